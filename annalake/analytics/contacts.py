@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import BUSINESS_YEARS, Years, month_start
 from annalake.ods.batches import current_tickets, read_batches, record_volumes
 from annalake.operators.temporal import as_of
-from annalake.session import materialize, run_concurrently
 from annalake.sources.feeds import ISSUE, TRAFFIC
 from annalake.vault.history import histories_from_feed
 from annalake.vault.model import SAT_USER_PROP
@@ -35,5 +32,4 @@ def asof_traffic_account(spark: SparkSession, source: str, years: Years = BUSINE
 
 def _with_contact(spark: SparkSession, source: str, years: Years, rows: DataFrame, time: str) -> DataFrame:
     (contacts,) = histories_from_feed(spark, source, years, SAT_USER_PROP)
-    rows, contacts = run_concurrently(spark, [partial(materialize, rows), partial(materialize, contacts)])
     return as_of(rows, contacts, ["user_id"], time)

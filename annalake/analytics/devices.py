@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import BUSINESS_YEARS, Years, year_end
+from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.ods.batches import read_batches
 from annalake.operators.combine import join_nulls_equal
 from annalake.operators.temporal import at_year_ends, intersect, overlaps
-from annalake.session import materialize, run_concurrently
+from annalake.session import materialize
 from annalake.sources.feeds import TRAFFIC
 from annalake.sources.tables import Warehouse
 from annalake.vault import holders
@@ -21,8 +19,7 @@ from annalake.vault.model import LINK_DEVICE_USER, SAT_DEVICE
 
 def device_timeline(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """Who used which address when: each device's address history and holder history laid over each other."""
-    histories = histories_from_feed(spark, source, years, LINK_DEVICE_USER, SAT_DEVICE)
-    held, addressed = run_concurrently(spark, [partial(materialize, history) for history in histories])
+    held, addressed = histories_from_feed(spark, source, years, LINK_DEVICE_USER, SAT_DEVICE)
     return intersect(held, addressed, ["device_id"])
 
 
@@ -44,9 +41,8 @@ def address_versions_by_holder(spark: SparkSession, source: str, years: Years =
 def address_conflicts(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """The pairs of devices whose histories claim the same address at the same time, and when."""
     (addressed,) = histories_from_feed(spark, source, years, SAT_DEVICE)
-    claims = materialize(addressed.where("device_ip_addr IS NOT NULL"))
     return (
-        overlaps(claims, ["device_ip_addr"], "device_id", last_start=year_end(years.last))
+        overlaps(addressed.where("device_ip_addr IS NOT NULL"), ["device_ip_addr"], "device_id")
         .selectExpr("*", "least(earlier, later) AS device_a", "greatest(earlier, later) AS device_b")
         .groupBy("device_ip_addr", "device_a", "device_b")
         .agg(F.expr("count(*) AS conflicts"), F.expr("min(eff_dt) AS first_at"), F.expr("max(exp_dt) AS last_at"))
@@ -64,10 +60,10 @@ def device_holder_late_repair(
     records = read_batches(spark, source, TRAFFIC, years)
     is_late = F.expr(f"load_dttm > timestamp_src + INTERVAL {grace_hours} HOURS")
     table = Warehouse(spark, folder).table(holders.HOLDER_HISTORY)
-    holders.rebuild(table, holders.sightings(records.where(~is_late)).distinct())
+    holders.rebuild(table, holders.sightings(records.where(~is_late)))
 
     arrived = holders.sightings(records.where(is_late))
-    changes = materialize(holders.changes_from(table, holders.sightings(records).distinct(), arrived))
+    changes = materialize(holders.changes_from(table, holders.sightings(records), arrived))
     holders.apply(table, changes)
     outcome = "CASE WHEN old_exp_dt IS NULL THEN 'added' WHEN new_exp_dt IS NULL THEN 'removed' ELSE 'end_moved' END"
     return changes.selectExpr("device_id", "user_id", "eff_dt", f"{outcome} AS outcome", "old_exp_dt", "new_exp_dt")

@@ -11,7 +11,6 @@ from annalake.functions.units import money_total
 from annalake.ods.batches import final_rows, listed_users, read_batches
 from annalake.operators.combine import union_all
 from annalake.operators.running import running
-from annalake.session import materialize
 from annalake.sources.feeds import BILLING, PAYMENT, TRAFFIC
 
 
@@ -46,7 +45,7 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
     Bills and payments are each laid end to end on an axis of roubles. A bill is cleared by the payment
     that covers its last kopeck, which is the last payment that begins before the bill ends.
     """
-    entries = materialize(ledger_entries(spark, source, years).where("amount > 0"))
+    entries = ledger_entries(spark, source, years).where("amount > 0")
     laid_out = running(
         entries.withColumn("total", F.col("amount").cast("decimal(38,2)")),
         keys=["user_id", "is_bill"],
@@ -54,7 +53,7 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
         stretch=hour_number("booked_at"),
         aggregates={"total": F.sum},
     )
-    on_axis = materialize(laid_out).selectExpr(
+    on_axis = laid_out.selectExpr(
         "*",
         "if(is_bill, total, total - amount) AS position",
         "if(is_bill, NULL, total) AS paid",

@@ -16,7 +16,6 @@ from annalake.mart.measures import known_periods
 from annalake.ods.batches import listed_users, live_rows, read_batches
 from annalake.operators.combine import union_all, union_labelled
 from annalake.operators.running import running
-from annalake.session import materialize
 from annalake.sources.feeds import BILLING, PAYMENT
 from annalake.vault import model
 from annalake.vault.history import histories_from_feed
@@ -68,7 +67,7 @@ def history_faults(histories: Mapping[str, DataFrame]) -> DataFrame:
     Overlaps and several open versions multiply the measures joined to a key; holes and missing open
     versions lose them. Each version is compared with the furthest end before it, in order of start.
     """
-    distinct = materialize(union_labelled("job", histories).groupBy("job", "key", "eff_dt", "exp_dt").count())
+    distinct = union_labelled("job", histories).groupBy("job", "key", "eff_dt", "exp_dt").count()
     swept = running(
         distinct.withColumn("reach", F.col("exp_dt")),
         keys=["job", "key"],

@@ -29,12 +29,12 @@ def chain(observations: str, keys: str, values: str, order: str = "eff_dt", open
     """The first row of each run of equal ``values``, with ``exp_dt``, where it lasts."""
     window = f"(PARTITION BY {keys} ORDER BY {order})"
     return f"""
-        SELECT *, coalesce(lead(eff_dt) OVER {window} - INTERVAL 1 SECOND, {open_end}) AS exp_dt
-        FROM (
+        WITH starts AS (
             SELECT * FROM ({observations})
             QUALIFY lag(struct_pack({values})) OVER {window} IS DISTINCT FROM struct_pack({values})
-        )
-        QUALIFY eff_dt < exp_dt"""
+        ),
+        runs AS (SELECT *, coalesce(lead(eff_dt) OVER {window} - INTERVAL 1 SECOND, {open_end}) AS exp_dt FROM starts)
+        SELECT * FROM runs WHERE eff_dt < exp_dt"""
 
 
 def streaks(snapshots: str, columns: str) -> str:

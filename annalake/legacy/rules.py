@@ -50,7 +50,7 @@ def frozen_versions(table: VaultTable, observed: DataFrame, stored: DataFrame |
     A key's first batch already reaches the shifted open end, so the later ones need not be looked at.
     """
     events = earliest_deliveries(first_batch_rows(observed, table.identity) if table.keys_recur else observed)
-    versions = lasting(event_versions(events, table.identity, table.tracked))
+    versions = lasting(event_versions(events, table.identity, table.tracked, sized_by=observed))
     shifted = versions.withColumn("exp_dt", F.expr(f"least(exp_dt, {OPEN_END} - INTERVAL 1 SECOND)"))
     if stored is None:
         return shifted

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from annalake.operators.skew import large_keys
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``; null keys form a group like any other.
@@ -21,11 +23,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def flag_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """All rows with ``del_ind``: 0 on the first row of each key in ``order``, 1 on the others.
 
-    Since the losers are kept, they cannot be reduced before the shuffle, and a plain window would put a
-    hot key into one task. The ranking is therefore a tournament: rows first compete in a heat with the
-    rows of their key from the same input partition, and only the heats' winners meet in the final.
+    Since the losers are kept, they cannot be reduced before the shuffle. A large key is therefore ranked in
+    a tournament: its rows first compete in one heat per input partition, and only the heats' winners meet
+    in the final.
     """
-    is_first = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
-    heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn("_in_final", is_first)
-    final = heats.withColumn("_heat", F.expr("if(_in_final, -1, _heat)")).withColumn("_won", is_first)
-    return final.withColumn("del_ind", F.expr("if(_in_final AND _won, 0, 1)")).drop("_heat", "_in_final", "_won")
+
+    def lost(*group: str) -> Column:
+        return (F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order)) > 1).cast("int")
+
+    is_large = large_keys(rows, keys)
+    if is_large is None:
+        return rows.withColumn("del_ind", lost())
+    heats = rows.where(is_large).withColumn("_heat", F.spark_partition_id()).withColumn("del_ind", lost("_heat"))
+    final = heats.withColumn("_heat", F.expr("if(del_ind = 0, -1, _heat)"))
+    ranked = final.withColumn("del_ind", F.greatest("del_ind", lost("_heat"))).drop("_heat")
+    return rows.where(~is_large).withColumn("del_ind", lost()).unionByName(ranked)

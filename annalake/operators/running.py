@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annalake.operators.combine import union_all
+from annalake.operators.skew import large_keys
+from annalake.session import materialize
 
 Aggregate = Callable[[str], Column]
 
@@ -22,28 +24,24 @@ def running(
 ) -> DataFrame:
     """Replace each column named in ``aggregates`` by its running ``sum``, ``min`` or ``max`` within the key.
 
-    The result equals that of a window partitioned by ``keys``, but no task gets a whole key. ``stretch``
-    is a number that never decreases along ``order``, such as the hour. Each stretch of a key is first
-    reduced to its total; the totals of the stretches before it then enter the stretch as an opening row.
-
-    ``rows`` is read twice, so materialize it first if it is costly.
+    The result equals that of a window partitioned by ``keys``, but no task gets the whole of a large key.
+    Such a key is cut by ``stretch``, a number that never decreases along ``order``, such as the hour. Each
+    stretch is first reduced to its total; the totals before a stretch then enter it as an opening row.
     """
-    rows = rows.withColumn("_stretch", stretch)
-    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        rows.groupBy(*keys, "_stretch")
-        .agg(*(aggregate(column).alias(column) for column, aggregate in aggregates.items()))
-        .withColumns({column: aggregate(column).over(earlier) for column, aggregate in aggregates.items()})
-        .withColumn("_opening", F.lit(True))
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_stretch")
-        .orderBy(F.desc_nulls_last("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
-    return (
-        union_all([rows, openings])
-        .withColumns({column: aggregate(column).over(so_far) for column, aggregate in aggregates.items()})
-        .where("_opening IS NULL")
-        .drop("_stretch", "_opening")
-    )
+
+    def accumulated(frame: DataFrame, window: WindowSpec, with_current: bool) -> DataFrame:
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
+        return frame.withColumns({column: aggregate(column).over(so_far) for column, aggregate in aggregates.items()})
+
+    rows = materialize(rows)
+    is_large = large_keys(rows, keys)
+    if is_large is None:
+        return accumulated(rows, Window.partitionBy(*keys).orderBy(*order), include_current)
+
+    rows = rows.withColumn("_stretch", F.when(is_large, stretch))
+    stretches = rows.where(is_large).groupBy(*keys, "_stretch")
+    totals = stretches.agg(*(aggregate(column).alias(column) for column, aggregate in aggregates.items()))
+    openings = accumulated(totals, Window.partitionBy(*keys).orderBy("_stretch"), with_current=False)
+    opened = union_all([rows, openings.withColumn("_opening", F.lit(True))])
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(F.desc_nulls_last("_opening"), *order)
+    return accumulated(opened, in_stretch, include_current).where("_opening IS NULL").drop("_stretch", "_opening")

@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import Years, hour_number, second_number
+from annalake.functions.calendar import Years, hour_number
 from annalake.operators.combine import join_nulls_equal, union_all
 from annalake.operators.running import running
+from annalake.session import materialize
 
-# Widths of the time cells in which overlaps are sought, as powers of two: from 16 seconds to 194 days.
-CELL_SCALES = (4, 8, 12, 16, 20, 24)
-VERSIONS_PER_LANE = 256
+# Overlaps are looked up in blocks of this many consecutive starts.
+STARTS_PER_BLOCK = 64
 
 
 def at_year_ends(versions: DataFrame, years: Years, end: str | None = "exp_dt") -> DataFrame:
@@ -71,42 +71,36 @@ def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def overlaps(versions: DataFrame, keys: Sequence[str], owner: str, last_start: Column) -> DataFrame:
-    """The overlaps between versions that have the same keys but different owners, each pair once.
+def overlaps(versions: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
+    """Each pair of versions with the same keys that share an instant, once.
 
-    Returns the keys, the owners ``earlier`` and ``later``, and the shared time as ``eff_dt`` and ``exp_dt``.
-    No version may start after ``last_start``.
+    The versions of one ``owner`` must not overlap. Returns the keys, the owners ``earlier`` and ``later``,
+    and the shared time as ``eff_dt`` and ``exp_dt``.
 
-    Two versions overlap if the later one starts inside the earlier one. Each version is filed under the
-    few time cells that it covers at the scale suiting its length, and each start looks into its own cell
-    at every scale. So the work follows the number of real overlaps, not the square of a key's versions.
-    A crowded cell is dealt out into lanes, which spreads its overlaps over many tasks.
+    A sweep numbers the starts of each key and notes how many have passed at each end. A version then
+    overlaps exactly the versions numbered from its own start to its end, which an equality join fetches
+    block by block. So the work follows the number of real overlaps, not the square of a key's versions.
     """
-    cell = [*keys, "_scale", "_cell"]
-    scales = f"array({', '.join(map(str, CELL_SCALES))})"
-    spans = versions.withColumn("_reach", F.least("exp_dt", last_start)).withColumns(
-        {"_first": second_number("eff_dt"), "_last": second_number("_reach")}
+    version = [*keys, owner, "eff_dt", "exp_dt"]
+    borders = versions.selectExpr(*version, "stack(2, eff_dt, false, 1L, exp_dt, true, 0L) AS (_at, _is_end, _starts)")
+    numbered = materialize(
+        running(borders, keys, ["_at", "_is_end", owner], hour_number("_at"), {"_starts": F.sum})
+        .groupBy(*version)
+        .agg(F.expr("min(_starts) AS _number"), F.expr("max(_starts) AS _reach"))
     )
-    fitting = f"filter({scales}, scale -> shiftright(_last - _first, scale) > 0)"
-    filed = spans.withColumn("_scale", F.expr(f"coalesce(array_max({fitting}), {CELL_SCALES[0]})")).selectExpr(
+    earlier = numbered.where("_reach > _number").selectExpr(
         *keys,
-        "_scale",
-        "explode(sequence(shiftright(_first, _scale), shiftright(_last, _scale))) AS _cell",
+        f"explode(sequence((_number + 1) DIV {STARTS_PER_BLOCK}, _reach DIV {STARTS_PER_BLOCK})) AS _block",
         f"{owner} AS earlier",
-        "eff_dt AS _from",
         "exp_dt AS _through",
+        "_number AS _after",
+        "_reach",
     )
-    starts = spans.withColumn("_scale", F.expr(f"explode({scales})")).selectExpr(
-        *keys, "_scale", "shiftright(_first, _scale) AS _cell", f"{owner} AS later", "eff_dt", "exp_dt"
-    )
-
-    lanes = filed.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {VERSIONS_PER_LANE}) AS _lanes"))
-    dealt = join_nulls_equal(filed, lanes, cell).withColumn("_lane", F.expr("pmod(xxhash64(earlier, _from), _lanes)"))
-    probes = join_nulls_equal(starts, lanes, cell).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
+    later = numbered.selectExpr(*version, f"_number DIV {STARTS_PER_BLOCK} AS _block", "_number")
     return (
-        probes.join(dealt, [*cell, "_lane"])
-        .where("earlier != later AND eff_dt <= _through AND (_from < eff_dt OR _from = eff_dt AND earlier < later)")
-        .selectExpr(*keys, "earlier", "later", "eff_dt", "least(exp_dt, _through) AS exp_dt")
+        earlier.join(later, [*keys, "_block"])
+        .where("_number > _after AND _number <= _reach")
+        .selectExpr(*keys, "earlier", f"{owner} AS later", "eff_dt", "least(exp_dt, _through) AS exp_dt")
     )
 
 

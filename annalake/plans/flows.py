@@ -85,13 +85,13 @@ def build_tables(
         if table.rule is not Rule.KEY_PART:
             readers.setdefault(table.feed, []).append(table)
 
+    raw = dict(zip(readers, read_feeds(spark, source, *readers)))
+    live = {feed: live_rows_for(readers[feed], rows, years) for feed, rows in raw.items()}
     with ExitStack() as caches:
-        live = {}
-        for feed, rows in zip(readers, read_feeds(spark, source, *readers)):
-            live[feed] = live_rows_for(readers[feed], rows, years)
-            if len(readers[feed]) > 1 or readers[feed][0].rejects_periods:
+        for feed, reading in readers.items():
+            if len(reading) > 1 or reading[0].rejects_periods:
                 caches.enter_context(cached(live[feed]))
-        layers = vault_layers(tables, partial(_given_rows, live))
+        layers = vault_layers(tables, partial(_given_rows, live), partial(vault.load_table, raw_rows=raw))
         layers["mart"] = {name: load for name, load in mart_layer().items() if name in mart_tables}
         run_flow(warehouse, Flow("tables", layers), years)
     return warehouse

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import OPEN_END
@@ -60,29 +60,21 @@ def register_views(warehouse: Warehouse) -> Sequence[str]:
 
 def job_counts(warehouse: Warehouse, jobs: Jobs = WAREHOUSE_JOBS) -> DataFrame:
     """``row_count`` and ``open_rows`` per job as of now, also for jobs whose tables are empty."""
-    counts = _marked_rows(warehouse, jobs).selectExpr("job", "1 AS present", "is_open")
-    every_job = warehouse.spark.range(1).select(F.explode(F.lit(sorted(set(jobs.values())))).alias("job"))
-    return (
-        union_all([counts, every_job])
-        .groupBy("job")
-        .agg(F.expr("count(present) AS row_count"), F.expr("count_if(is_open) AS open_rows"))
-    )
+    return _counts(warehouse, jobs, {})
 
 
 def yearly_job_counts(warehouse: Warehouse, jobs: Jobs) -> DataFrame:
     """``row_count`` and ``open_rows`` of vault tables per job and ``run_year``, the year in which rows start."""
-    return (
-        _marked_rows(warehouse, jobs, "year(eff_dt) AS run_year")
-        .groupBy("job", "run_year")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count_if(is_open) AS open_rows"))
-    )
+    return _counts(warehouse, jobs, {"run_year": F.year("eff_dt")})
 
 
-def _marked_rows(warehouse: Warehouse, jobs: Jobs, *columns: str) -> DataFrame:
-    def marked(name: str, job: str) -> DataFrame:
+def _counts(warehouse: Warehouse, jobs: Jobs, groups: Mapping[str, Column]) -> DataFrame:
+    def counted(name: str, job: str) -> DataFrame:
         rows = read_table(warehouse, name)
         end = next((column for column in ("exp_dt", "exp_dttm") if column in rows.columns), None)
-        is_open = f"{end} = {OPEN_END}" if end else "false"
-        return rows.selectExpr(f"'{job}' AS job", f"{is_open} AS is_open", *columns)
+        open_rows = f"count_if({end} = {OPEN_END})" if end else "0L"
+        grouped = rows.groupBy(*(column.alias(group) for group, column in groups.items()))
+        return grouped.agg(F.expr(f"'{job}' AS job"), F.expr("count(*) AS stored"), F.expr(f"{open_rows} AS open"))
 
-    return union_all(run_concurrently(warehouse.spark, [partial(marked, *item) for item in jobs.items()]))
+    tables = union_all(run_concurrently(warehouse.spark, [partial(counted, *item) for item in jobs.items()]))
+    return tables.groupBy("job", *groups).agg(F.expr("sum(stored) AS row_count"), F.expr("sum(open) AS open_rows"))

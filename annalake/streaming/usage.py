@@ -74,7 +74,7 @@ def merge_holders(warehouse: Warehouse, sightings: DataFrame) -> None:
     arrivals = remember(warehouse.table("device_holder_sightings"), sightings)
     table = warehouse.table(holders.HOLDER_HISTORY)
     if not table.exists:
-        holders.rebuild(table, arrivals.so_far)
+        holders.rebuild(table, arrivals.so_far, has_repeats=False)
         return
     with cached(holders.changes_from(table, arrivals.so_far, arrivals.new)) as changes:
         holders.apply(table, changes)

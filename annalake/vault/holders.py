@@ -22,15 +22,15 @@ def sightings(traffic: DataFrame) -> DataFrame:
     return known.selectExpr("device_id", "user_id", "timestamp_src AS eff_dt", "run_year")
 
 
-def rebuild(table: StoredTable, distinct_sightings: DataFrame) -> None:
-    """Replace the history by that of the given sightings."""
-    versions = lasting(event_versions(distinct_sightings, ["device_id"], ["user_id"]))
-    table.overwrite(versions, "run_year")
+def rebuild(table: StoredTable, seen: DataFrame, has_repeats: bool = True) -> None:
+    """Replace the history by that of the sightings ``seen``."""
+    versions = event_versions(seen.distinct() if has_repeats else seen, ["device_id"], ["user_id"], sized_by=seen)
+    table.overwrite(lasting(versions), "run_year")
 
 
-def changes_from(table: StoredTable, distinct_sightings: DataFrame, arrived: DataFrame) -> DataFrame:
-    """How the stored history must change for the ``arrived`` sightings, given all sightings so far."""
-    return splice(table.read(), distinct_sightings, arrived, ["device_id"], ["user_id"])
+def changes_from(table: StoredTable, seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """How the stored history must change for the ``arrived`` sightings; ``seen`` holds all of them so far."""
+    return splice(table.read(), seen, arrived, ["device_id"], ["user_id"])
 
 
 def apply(table: StoredTable, changes: DataFrame) -> None:

@@ -7,7 +7,7 @@ whose versions get closed are laid out as described in ``annalake.sources.histor
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,17 @@ FeedRows = Callable[[Warehouse, Feed, Years], DataFrame]
 REJECTED_PERIODS = "rejected_billing_periods"
 
 
-def load_table(warehouse: Warehouse, years: Years, table: VaultTable, feed_rows: FeedRows) -> None:
-    """Load ``years`` into one table by its rule; ``feed_rows`` must supply live rows only."""
+def load_table(
+    warehouse: Warehouse,
+    years: Years,
+    table: VaultTable,
+    feed_rows: FeedRows,
+    raw_rows: Mapping[Feed, DataFrame] | None = None,
+) -> None:
+    """Load ``years`` into one table by its rule.
+
+    ``feed_rows`` must supply live rows only. If it derives them on the fly, ``raw_rows`` holds their feeds.
+    """
     stored = warehouse.table(table.name)
     if table.rule is Rule.KEY_PART:
         new_keys = warehouse.read(HUB_OF[table.owner].name).where(years.include("run_year"))
@@ -43,7 +52,7 @@ def load_table(warehouse: Warehouse, years: Years, table: VaultTable, feed_rows:
     elif table.rule in (Rule.HUB, Rule.ONCE, Rule.FIXED_TERM):
         _append_first_seen(stored, table, observations(table, rows, years), years)
     else:
-        _merge_versions(stored, table, observations(table, rows, years), years)
+        _merge_versions(stored, table, observations(table, rows, years), years, raw_rows and raw_rows[table.feed])
 
 
 def load_rejected_periods(warehouse: Warehouse, years: Years, feed_rows: FeedRows) -> None:
@@ -87,8 +96,10 @@ def _append_first_seen(stored: StoredTable, table: VaultTable, observed: DataFra
     store_new_keys(stored, table, dated(table, new_keys), years)
 
 
-def _merge_versions(stored: StoredTable, table: VaultTable, observed: DataFrame, years: Years) -> None:
-    versions = versions_of(table, observed, years, _open_versions(stored, table, years))
+def _merge_versions(
+    stored: StoredTable, table: VaultTable, observed: DataFrame, years: Years, raw_rows: DataFrame | None
+) -> None:
+    versions = versions_of(table, observed, years, _open_versions(stored, table, years), raw_rows)
     # A version from a year's last second that the next year's first instant replaces has no length. It is
     # still the one valid at that year's end, so it is stored for that year's fact; read_vault hides it.
     kept = versions.where("eff_dt < exp_dt OR year(eff_dt) < year(exp_dt + INTERVAL 1 SECOND)")
