@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,27 +16,25 @@ from annalake.operators.running import running
 from annalake.sources.feeds import BILLING, PAYMENT, TRAFFIC
 
 
-def ledger_entries(spark: SparkSession, source: str, years: Years) -> DataFrame:
-    """The final issue of each subscriber's bills (``is_bill``) and payments, dated by ``booked_at``."""
-    bills = final_rows(read_batches(spark, source, BILLING, years), BILLING, "amount", "created_at")
-    payments = final_rows(read_batches(spark, source, PAYMENT, years), PAYMENT, "user_id", "amount", "pay_date")
+def ledger_entries(bill_batches: DataFrame, payment_batches: DataFrame) -> DataFrame:
+    """The final issue of each subscriber's bills and payments: ``billed`` or ``paid``, dated by ``booked_at``."""
+    bills = final_rows(bill_batches, BILLING, "amount", "created_at")
+    payments = final_rows(payment_batches, PAYMENT, "user_id", "amount", "pay_date")
     entries = [
-        bills.selectExpr(*BILLING.key, "amount", "created_at AS booked_at", "true AS is_bill"),
-        payments.selectExpr("user_id", "amount", "pay_date AS booked_at", "false AS is_bill"),
+        bills.selectExpr(*BILLING.key, "amount AS billed", "created_at AS booked_at"),
+        payments.selectExpr("user_id", "amount AS paid", "pay_date AS booked_at"),
     ]
     return union_all(entries).where("user_id IS NOT NULL")
 
 
 def user_monthly_balance(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """A ledger per subscriber and calendar month: billed, paid, and the running balance of the two."""
+    bills, payments = (read_batches(spark, source, feed, years) for feed in (BILLING, PAYMENT))
     so_far = Window.partitionBy("user_id").orderBy("month_start")
     return (
-        ledger_entries(spark, source, years)
+        ledger_entries(bills, payments)
         .groupBy("user_id", month_start("booked_at").alias("month_start"))
-        .agg(
-            money_total("if(is_bill, amount, NULL)").alias("billed"),
-            money_total("if(is_bill, NULL, amount)").alias("paid"),
-        )
+        .agg(money_total("billed").alias("billed"), money_total("paid").alias("paid"))
         .withColumn("balance", F.sum(F.expr("billed - paid")).over(so_far))
     )
 
@@ -45,30 +45,36 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
     Bills and payments are each laid end to end on an axis of roubles. A bill is cleared by the payment
     that covers its last kopeck, which is the last payment that begins before the bill ends.
     """
-    entries = ledger_entries(spark, source, years).where("amount > 0")
-    laid_out = running(
-        entries.withColumn("total", F.col("amount").cast("decimal(38,2)")),
-        keys=["user_id", "is_bill"],
+    bills, payments = (read_batches(spark, source, feed, years) for feed in (BILLING, PAYMENT))
+    per_user = partial(running, keys=["user_id"], sized_by=union_all([bills, payments]))
+    entries = ledger_entries(bills, payments).withColumn("amount", F.coalesce("billed", "paid")).where("amount > 0")
+    totals = per_user(
+        entries.withColumn("is_bill", F.expr("billed IS NOT NULL")),
         order=[F.asc_nulls_last(column) for column in ("booked_at", "billing_period", "service", "tariff")],
         stretch=hour_number("booked_at"),
-        aggregates={"total": F.sum},
+        aggregates={"billed": F.sum, "paid": F.sum},
     )
-    on_axis = laid_out.selectExpr(
-        "*",
-        "if(is_bill, total, total - amount) AS position",
-        "if(is_bill, NULL, total) AS paid",
-        "if(is_bill, NULL, booked_at) AS paid_at",
+    on_axis = totals.withColumns(
+        {
+            "position": F.expr("if(is_bill, billed, paid - amount)"),
+            "paid": F.expr("if(is_bill, NULL, paid)"),
+            "paid_at": F.expr("if(is_bill, NULL, booked_at)"),
+        }
     )
     # Stretches are 100,000 roubles wide at first and widen with the total, so that even the largest
     # account has neither too many of them nor more than a ten-thousandth of its money in one.
-    stretch = F.expr("floor(1e4 * log1p(CAST(position AS DOUBLE) / 1e9))")
-    swept = running(on_axis, ["user_id"], ["position", F.desc("is_bill")], stretch, {"paid": F.max, "paid_at": F.max})
+    swept = per_user(
+        on_axis,
+        order=["position", F.desc("is_bill")],
+        stretch=F.expr("floor(1e4 * log1p(CAST(position AS DOUBLE) / 1e9))"),
+        aggregates={"paid": F.max, "paid_at": F.max},
+    )
     return swept.where("is_bill").selectExpr(
         *BILLING.key,
         "booked_at AS created_at",
         "amount",
-        "CAST(greatest(least(total - coalesce(paid, 0), amount), 0) AS DECIMAL(18, 2)) AS open_amount",
-        "if(paid >= total, paid_at, NULL) AS settled_at",
+        "CAST(greatest(least(billed - coalesce(paid, 0), amount), 0) AS DECIMAL(18, 2)) AS open_amount",
+        "if(paid >= billed, paid_at, NULL) AS settled_at",
     )
 
 

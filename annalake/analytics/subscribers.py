@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.functions.units import ratio
 from annalake.ods.batches import in_extracts, read_batches, record_volumes
-from annalake.ods.master import master_versions
+from annalake.ods.master import REGISTER_ATTRIBUTES, master_versions
 from annalake.operators.combine import join_nulls_equal, union_labelled
 from annalake.sources.feeds import MASTER, TRAFFIC
 from annalake.sources.tables import Warehouse
 from annalake.vault.history import histories_from_feed
 from annalake.vault.model import SAT_USER_MDM, SAT_USER_PROP
 
-REGISTER_ATTRIBUTES = ("legal_type", "district", "registered_at", "billing_mode", "is_vip")
-
 
 def master_change_feed(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """The full extracts as a feed of events: 'joined', 'left', 'returned', and 'changed' with its columns."""

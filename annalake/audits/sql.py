@@ -104,3 +104,47 @@ AUDIT_FACT_LEAKAGE = f"""
            count(*) AS row_count, coalesce(sum(amount), 0) AS total_amount
     FROM live LEFT JOIN periods USING (billing_period) LEFT JOIN ({EXTRACTS}) USING (user_id, run_year)
     GROUP BY ALL"""
+
+AUDIT_PERIOD_REPAIRS = f"""
+    WITH live AS (
+        SELECT 'billing' AS feed, billing_period, amount FROM ({LIVE_BILLS})
+        UNION ALL SELECT 'payment', billing_period, amount FROM ({LIVE_PAYMENTS})
+    ),
+    guessed AS (
+        SELECT *, trim(billing_period, ' ') AS text,
+               CASE WHEN text SIMILAR TO '[0-9]{{2}}[.][0-9]{{4}}' THEN text[4:] || text[:2]
+                    WHEN text SIMILAR TO '[0-9]{{4}}[-/]?[0-9]{{2}}(-[0-9]{{2}})?' THEN translate(text, '-/', '')[:6]
+               END::INT AS guess
+        FROM live WHERE billing_period IS NULL OR NOT {VALID_PERIOD}
+    )
+    SELECT feed, billing_period, CASE WHEN guess % 100 BETWEEN 1 AND 12 THEN guess END AS intended_month,
+           count(*) AS row_count, coalesce(sum(amount), 0) AS total_amount
+    FROM guessed GROUP BY ALL"""
+
+_CODES = [
+    ("segment", "legal_type", "mdm_user"),
+    ("distr", "district", "mdm_user"),
+    ("billing_mode", "billing_mode", "mdm_user"),
+    ("tariff", "tariff", "stg_billing"),
+    ("service", "service", "stg_billing"),
+    ("payment_doc_type", "pay_doc_type", "stg_payment"),
+]
+_SPELLINGS = " UNION ALL ".join(
+    f"SELECT '{hub}' AS hub, {column} AS nkey, count(*) AS row_count FROM {table} WHERE nkey IS NOT NULL GROUP BY nkey"
+    for hub, column, table in _CODES
+)
+
+AUDIT_CODE_SPELLINGS = f"""
+    SELECT *, first(nkey) OVER (PARTITION BY hub, lower(trim(nkey, ' ')) ORDER BY row_count DESC, nkey DESC) AS usual_nkey
+    FROM ({_SPELLINGS}) QUALIFY nkey != usual_nkey"""
+
+_ATTRIBUTES = "struct_pack({0}.legal_type, {0}.district, {0}.registered_at, {0}.billing_mode, {0}.is_vip)"
+
+AUDIT_MASTER_HASHES = f"""
+    SELECT this.run_year AS snapshot_year,
+           CASE WHEN {_ATTRIBUTES.format("this")} IS DISTINCT FROM {_ATTRIBUTES.format("prior")}
+                THEN CASE WHEN this.hashsum != prior.hashsum THEN 'changed' ELSE 'missed_change' END
+                ELSE CASE WHEN this.hashsum != prior.hashsum THEN 'empty_change' ELSE 'unchanged' END END AS finding,
+           count(*) AS user_cnt
+    FROM ({EXTRACTS}) this JOIN ({EXTRACTS}) prior ON prior.user_id = this.user_id AND prior.run_year + 1 = this.run_year
+    GROUP BY ALL"""

@@ -17,3 +17,13 @@ def period_month(period: str = "billing_period") -> Column:
 def period_year(period: str = "billing_period") -> Column:
     """The period's year, or null if it cannot be read."""
     return F.expr(f"CASE WHEN {period} RLIKE r'{VALID_PERIOD}' THEN try_cast(left({period}, 4) AS INT) END")
+
+
+def intended_month(period: str = "billing_period") -> Column:
+    """The real month YYYYMM that a period most likely means, or null if its text does not tell.
+
+    Besides the valid forms this reads YYYY/MM, YYYY-MM-DD and MM.YYYY, and ignores surrounding spaces.
+    """
+    year_first = F.regexp_replace(F.trim(period), r"\A([0-9]{2})\.([0-9]{4})\z", "$2-$1")
+    shape = r"\A([0-9]{4})[-/]?(0[1-9]|1[0-2])(-[0-9]{2})?\z"
+    return F.concat(F.regexp_extract(year_first, shape, 1), F.regexp_extract(year_first, shape, 2)).try_cast("int")

@@ -71,6 +71,14 @@ def measure_traffic(spark: SparkSession, source: str, years: Years = BUSINESS_YE
     return measures.traffic_gibibytes(record_volumes(read_batches(spark, source, TRAFFIC, years)))
 
 
+def billing_calendar(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+    """The billing years that the fact can hold, each with the first run that knew it.
+
+    A run whose own year is not known by then loses its tickets and traffic.
+    """
+    return measures.calendar(measures.known_periods(read_batches(spark, source, BILLING, years)))
+
+
 def user_year_measures(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """The drill-down beneath the fact: all four measures per run, subscriber and billing year."""
     per_user = measures.user_measures(activity_in_feeds(spark, source, years))

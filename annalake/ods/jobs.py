@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import BUSINESS_YEARS, Years
-from annalake.ods.batches import flagged_rows, in_batches
+from annalake.functions.calendar import BUSINESS_YEARS, Years, year_start
+from annalake.ods.batches import flagged_rows, in_batches, precedence, read_batches
 from annalake.ods.loads import load_events, load_feed, ods_name, read_ods
 from annalake.operators.combine import join_nulls_equal
+from annalake.operators.duplicates import flag_duplicates
 from annalake.plans.flows import ods_flow
 from annalake.plans.runs import run_flow
 from annalake.sources.changes import run_years
@@ -42,6 +45,13 @@ def ods_issue(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, f
     return _load_events(spark, source, years, folder, ISSUE)
 
 
+def ods_issue_superseded(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+    """Like ``ods_issue``, but a ticket that reappears supersedes its earlier years: each has one live row."""
+    batches = read_batches(spark, source, ISSUE, years)
+    flagged = flag_duplicates(batches, ISSUE.key, [F.desc("run_year"), *precedence(ISSUE)])
+    return flagged.select(*ISSUE.columns, year_start("run_year").alias("tech_dt"), "del_ind")
+
+
 def ods_mdm_user(
     spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
 ) -> DataFrame:
@@ -59,7 +69,7 @@ def ods_late_reload(
     The table is first loaded from the timely rows. Then only the years that have late rows are loaded
     again; the files of the other years stay as they are.
     """
-    table = Warehouse(spark, folder).table(ods_name(BILLING))
+    table = Warehouse(spark, folder).stamped(asdict(years)).table(ods_name(BILLING))
     bills = BILLING.read(spark, source)
     is_late = F.expr("year(load_dttm) > year(created_at)")
     load_events(table, bills.where(~is_late), BILLING, years)
@@ -93,5 +103,5 @@ def ods_late_reload(
 def _load_events(spark: SparkSession, source: str, years: Years, folder: str | None, feed: Feed) -> DataFrame:
     """Event partitions do not build on each other, so any years may be loaded, in any order."""
     warehouse = Warehouse(spark, folder)
-    load_feed(warehouse, years, feed, source)
+    load_feed(warehouse.stamped(asdict(years)), years, feed, source)
     return read_ods(warehouse, feed)

@@ -9,6 +9,9 @@ from annalake.ods.batches import in_extracts
 from annalake.operators.temporal import at_year_ends
 from annalake.operators.versions import snapshot_versions
 
+# What the register says about a subscriber, and its change hash is meant to cover.
+REGISTER_ATTRIBUTES = ("legal_type", "district", "registered_at", "billing_mode", "is_vip")
+
 # The operational store has its own names for the validity columns.
 STORED_VALIDITY = {"eff_dt": "eff_dttm", "exp_dt": "exp_dttm"}
 PLAIN_VALIDITY = {stored: plain for plain, stored in STORED_VALIDITY.items()}

@@ -73,6 +73,11 @@ ODS_ISSUE = f"""
            CASE WHEN run_year = max(run_year) OVER (PARTITION BY hashsum) THEN del_ind ELSE 0 END AS del_ind
     FROM ({_TICKETS})"""
 
+ODS_ISSUE_SUPERSEDED = f"""
+    SELECT * EXCLUDE (run_year, del_ind),
+           CASE WHEN run_year = max(run_year) OVER (PARTITION BY hashsum) THEN del_ind ELSE 1 END AS del_ind
+    FROM ({_TICKETS})"""
+
 ODS_MDM_USER = f"""
     WITH profiles AS ({PROFILES}),
     versions AS (

@@ -21,20 +21,25 @@ def running(
     stretch: Column,
     aggregates: Mapping[str, Aggregate],
     include_current: bool = True,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column named in ``aggregates`` by its running ``sum``, ``min`` or ``max`` within the key.
 
     The result equals that of a window partitioned by ``keys``, but no task gets the whole of a large key.
     Such a key is cut by ``stretch``, a number that never decreases along ``order``, such as the hour. Each
     stretch is first reduced to its total; the totals before a stretch then enter it as an opening row.
+
+    Large keys are looked for in ``sized_by``, cheap rows with about the same key sizes. Without it, ``rows``
+    is materialized so that it can be read twice.
     """
 
     def accumulated(frame: DataFrame, window: WindowSpec, with_current: bool) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
         return frame.withColumns({column: aggregate(column).over(so_far) for column, aggregate in aggregates.items()})
 
-    rows = materialize(rows)
-    is_large = large_keys(rows, keys)
+    if sized_by is None:
+        rows = sized_by = materialize(rows)
+    is_large = large_keys(sized_by, keys)
     if is_large is None:
         return accumulated(rows, Window.partitionBy(*keys).orderBy(*order), include_current)
 

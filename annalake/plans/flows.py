@@ -93,7 +93,8 @@ def build_tables(
                 caches.enter_context(cached(live[feed]))
         layers = vault_layers(tables, partial(_given_rows, live), partial(vault.load_table, raw_rows=raw))
         layers["mart"] = {name: load for name, load in mart_layer().items() if name in mart_tables}
-        run_flow(warehouse, Flow("tables", layers), years)
+        grows_only = not mart_tables and all(table.grows_only for table in tables)
+        run_flow(warehouse, Flow("tables", layers, grows_only=grows_only), years)
     return warehouse
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from annalake.functions.calendar import Years
 from annalake.session import run_concurrently
 from annalake.sources.folders import Record, RecordLog
-from annalake.sources.tables import Warehouse
+from annalake.sources.tables import StoredTable, Warehouse
 
 # Loads one table for the given years, in one commit.
 Load = Callable[[Warehouse, Years], None]
@@ -26,12 +26,14 @@ class LoadOrderError(RuntimeError):
 class Flow:
     """Named layers of loads. A layer starts when all layers before it are stored.
 
-    ``needs`` names the tables that another flow must have loaded first.
+    ``needs`` names the tables that another flow must have loaded first. ``grows_only`` says that no table
+    of the flow closes rows, so that any stored year may be repeated on its own.
     """
 
     name: str
     layers: Mapping[str, Layer]
     needs: tuple[str, ...] = ()
+    grows_only: bool = False
 
     @property
     def tables(self) -> list[str]:
@@ -55,7 +57,7 @@ class RunJournal:
 
     def start(self, years: Years) -> Record:
         number = len(self._entries) + 1
-        run = {"flow": self._flow_name, "number": number, "first": years.first, "last": years.last}
+        run = {"flow": self._flow_name, "number": number, **asdict(years)}
         self._entries.put(number, {"run": run, "finished": False})
         return run
 
@@ -68,6 +70,11 @@ def years_of(run: Record) -> Years:
     return Years(run["first"], run["last"])
 
 
+def loaded_years(table: StoredTable) -> set[int]:
+    """The years for which the table's load has finished."""
+    return {year for run in table.stamps() for year in years_of(run)}
+
+
 def run_flow(warehouse: Warehouse, flow: Flow, years: Years, stop_after: str | None = None) -> None:
     """Load ``years`` into all tables of the flow, in one pass over the data.
 
@@ -112,14 +119,11 @@ def catch_up(warehouse: Warehouse, flow: Flow, years: Years, years_per_run: int
 
 def _check_order(warehouse: Warehouse, flow: Flow, years: Years) -> None:
     for table in flow.needs:
-        loaded = {year for run in warehouse.table(table).stamps() for year in years_of(run)}
-        if not loaded.issuperset(years):
+        if not loaded_years(warehouse.table(table)).issuperset(years):
             raise LoadOrderError(f"{table} does not hold all of {years}")
     for table in flow.tables:
-        stamp = warehouse.table(table).last_stamp
-        if stamp is None:
-            continue
-        if stamp["last"] < years.first - 1:
-            raise LoadOrderError(f"{years.first - 1} has not finished: {table} is loaded through {stamp['last']}")
-        if stamp["last"] > years.last:
-            raise LoadOrderError(f"{table} is loaded through {stamp['last']}, so a reload must reach that year too")
+        latest = max(loaded_years(warehouse.table(table)), default=years.first - 1)
+        if latest < years.first - 1:
+            raise LoadOrderError(f"{years.first - 1} has not finished: {table} is loaded through {latest}")
+        if latest > years.last and not flow.grows_only:
+            raise LoadOrderError(f"{table} is loaded through {latest}, so a reload must reach that year too")

@@ -12,6 +12,7 @@ from annalake.functions.calendar import OPEN_END
 from annalake.mart.loads import CODE_DIMENSIONS, FACT, REGISTRATION_DIMENSION
 from annalake.ods.loads import ods_name
 from annalake.operators.combine import union_all
+from annalake.plans.runs import loaded_years
 from annalake.session import run_concurrently
 from annalake.sources.feeds import FEEDS
 from annalake.sources.tables import Warehouse
@@ -58,6 +59,12 @@ def register_views(warehouse: Warehouse) -> Sequence[str]:
     return names
 
 
+def finished_loads(warehouse: Warehouse) -> dict[str, list[int]]:
+    """The years that each stored table of the yearly load holds."""
+    names = sorted({*WAREHOUSE_JOBS, *_VAULT_TABLES})
+    return {name: sorted(years) for name in names if (years := loaded_years(warehouse.table(name)))}
+
+
 def job_counts(warehouse: Warehouse, jobs: Jobs = WAREHOUSE_JOBS) -> DataFrame:
     """``row_count`` and ``open_rows`` per job as of now, also for jobs whose tables are empty."""
     return _counts(warehouse, jobs, {})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def merge_pieces(warehouse: Warehouse, rows: DataFrame, first_year: int) -> None
 
 def _merge(warehouse: Warehouse, register: DataFrame, years: Years) -> None:
     """Repeating a merge changes nothing, so its commit notes the years instead of the micro-batch."""
-    merge_extracts(warehouse.stamped({"first": years.first, "last": years.last}).table(MASTER_HISTORY), register, years)
+    merge_extracts(warehouse.stamped(asdict(years)).table(MASTER_HISTORY), register, years)
 
 
 def _merged_through(warehouse: Warehouse, first_year: int) -> int:

@@ -78,17 +78,17 @@ def stream_bill_payment_match(
 def merge_matches(warehouse: Warehouse, entries: DataFrame) -> None:
     """Match anew the bills of every subscriber and period that a micro-batch has a new entry for."""
     affected = remember(warehouse.table("bill_payment_entries"), entries).related(["user_id", "billing_period"])
-    matches = match_bills(affected.where("pay_doc_num IS NULL"), affected.where("pay_doc_num IS NOT NULL"))
-    upsert(warehouse.table(BILL_MATCHES), [*BILLING.key, "created_at"], matches)
+    upsert(warehouse.table(BILL_MATCHES), [*BILLING.key, "created_at"], match_bills(affected))
 
 
-def match_bills(bills: DataFrame, payments: DataFrame) -> DataFrame:
+def match_bills(entries: DataFrame) -> DataFrame:
     """Count the documents that answer each bill, without pairing bills with payments.
 
     A document answers the bills issued within a span around each of its postings. Going back in time, a
     counter rises where such a span is entered and falls where it is left, so at a bill it holds the number
     of documents. The spans of one document are merged first, so that it never counts twice.
     """
+    bills, payments = entries.where("pay_doc_num IS NULL"), entries.where("pay_doc_num IS NOT NULL")
     account = ["user_id", "billing_period"]
     document = [*account, "pay_doc_num"]
     daily = payments.groupBy(*document, F.col("booked_at").cast("date").alias("day")).agg(
@@ -104,8 +104,14 @@ def match_bills(bills: DataFrame, payments: DataFrame) -> DataFrame:
         ),
         payments.selectExpr(*account, f"booked_at + {early} AS at", "booked_at AS paid_at", "-1 AS turn"),
     ]
-    aggregates = {"documents": F.sum, "paid_at": F.min}
-    swept = running(union_all(events), account, [F.desc("at"), "turn"], -hour_number("at"), aggregates)
+    swept = running(
+        union_all(events),
+        keys=account,
+        order=[F.desc("at"), "turn"],
+        stretch=-hour_number("at"),
+        aggregates={"documents": F.sum, "paid_at": F.min},
+        sized_by=entries,
+    )
     return swept.where("turn = 0").selectExpr(
         *BILLING.key,
         "at AS created_at",

@@ -207,6 +207,14 @@ def link_fixed_term(
     return _partners(build_tables(spark, source, years, folder, [*links.values()]), links)
 
 
+def link_renewed_term(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
+    """Like ``link_fixed_term``, but a pair stays valid while it is billed every year, and reopens after a gap."""
+    links = model.RENEWED_TERM_LINKS
+    return _partners(build_tables(spark, source, years, folder, [*links.values()]), links)
+
+
 def _whole(spark: SparkSession, source: str, years: Years, folder: str | None, table: VaultTable) -> DataFrame:
     return read_vault(build_tables(spark, source, years, folder, [table]), table)
 

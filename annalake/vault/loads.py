@@ -49,7 +49,7 @@ def load_table(
     rows = feed_rows(warehouse, table.feed, years)
     if table.rule is Rule.MIRROR:
         _mirror_master(stored, table, rows, years)
-    elif table.rule in (Rule.HUB, Rule.ONCE, Rule.FIXED_TERM):
+    elif table.grows_only:
         _append_first_seen(stored, table, observations(table, rows, years), years)
     else:
         _merge_versions(stored, table, observations(table, rows, years), years, raw_rows and raw_rows[table.feed])

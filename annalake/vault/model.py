@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from typing import Any
 
 from annalake.sources.feeds import BILLING, ISSUE, MASTER, PAYMENT, TRAFFIC, Feed
 
@@ -63,7 +64,8 @@ class VaultTable:
     """A hub (owner only), a satellite (owner and attributes) or a link (owner and partners).
 
     ``attributes`` maps each stored name to the column it is taken from. Versions start at the time
-    ``starts_at``, or with their batch if that is None.
+    ``starts_at``, or with their batch if that is None. With ``many_partners``, an owner may have several
+    partners at once, so a new one does not replace the others.
     """
 
     name: str
@@ -73,6 +75,7 @@ class VaultTable:
     partners: tuple[Entity, ...] = ()
     attributes: Mapping[str, str] = field(default_factory=dict)
     starts_at: str | None = None
+    many_partners: bool = False
 
     @property
     def entities(self) -> tuple[Entity, ...]:
@@ -85,7 +88,7 @@ class VaultTable:
     @property
     def identity(self) -> list[str]:
         """The columns that the table keeps one row, or one chain of versions, for."""
-        return self.business_columns if self.rule is Rule.FIXED_TERM else list(self.owner.columns)
+        return self.business_columns if self.many_partners else list(self.owner.columns)
 
     @property
     def tracked(self) -> list[str]:
@@ -106,6 +109,11 @@ class VaultTable:
         """Whether the table splits billing periods, and so cannot take those that are unreadable."""
         return "billing_year" in self.attributes
 
+    @property
+    def grows_only(self) -> bool:
+        """Whether stored rows never change."""
+        return self.rule in (Rule.HUB, Rule.ONCE, Rule.KEY_PART, Rule.FIXED_TERM)
+
     @property
     def follows_records(self) -> bool:
         """Whether the table is keyed like its feed, so that a key has at most one live row a year."""
@@ -121,8 +129,8 @@ def _hub(entity: Entity, feed: Feed) -> VaultTable:
     return VaultTable(f"hub_{entity.name}", feed, Rule.HUB, entity)
 
 
-def _link(owner: Entity, partner: Entity, feed: Feed, rule: Rule, starts_at: str | None = None) -> VaultTable:
-    return VaultTable(f"link_{owner.name}_{partner.name}", feed, rule, owner, (partner,), starts_at=starts_at)
+def _link(owner: Entity, partner: Entity, feed: Feed, rule: Rule, **options: Any) -> VaultTable:
+    return VaultTable(f"link_{owner.name}_{partner.name}", feed, rule, owner, (partner,), **options)
 
 
 HUB_TRAFFIC = _hub(USAGE_RECORD, TRAFFIC)
@@ -217,8 +225,8 @@ LINK_BILLING_USER = _link(BILL, USER, BILLING, Rule.KEY_PART)
 LINK_BILLING_PERIOD = _link(BILL, PERIOD, BILLING, Rule.KEY_PART)
 LINK_BILLING_TARIFF = _link(BILL, TARIFF, BILLING, Rule.KEY_PART)
 LINK_BILLING_SERVICE = _link(BILL, SERVICE, BILLING, Rule.KEY_PART)
-LINK_USER_TARIFF = _link(USER, TARIFF, BILLING, Rule.FIXED_TERM)
-LINK_USER_SERVICE = _link(USER, SERVICE, BILLING, Rule.FIXED_TERM)
+LINK_USER_TARIFF = _link(USER, TARIFF, BILLING, Rule.FIXED_TERM, many_partners=True)
+LINK_USER_SERVICE = _link(USER, SERVICE, BILLING, Rule.FIXED_TERM, many_partners=True)
 LINK_PAYMENT_USER = _link(DOCUMENT, USER, PAYMENT, Rule.YEARLY)
 LINK_PAYMENT_DOC_TYPE = _link(DOCUMENT, DOCUMENT_TYPE, PAYMENT, Rule.YEARLY)
 LINK_PAYMENT_PERIOD = _link(DOCUMENT, PERIOD, PAYMENT, Rule.YEARLY)
@@ -289,3 +297,6 @@ BILLING_LINKS = {
 }
 ISSUE_LINKS = {"user": LINK_ISSUE_USER, "service": LINK_ISSUE_SERVICE}
 FIXED_TERM_LINKS = {"tariff": LINK_USER_TARIFF, "service": LINK_USER_SERVICE}
+RENEWED_TERM_LINKS = {
+    label: replace(link, name=f"{link.name}_renewed", rule=Rule.SNAPSHOT) for label, link in FIXED_TERM_LINKS.items()
+}

@@ -126,16 +126,23 @@ LINK_ISSUE = chain(
     _partners(LIVE_TICKETS, "issue_nkey", user="user_id", service="service"), keys="link, issue_nkey", values="partner"
 )
 
+_BILL_PARTS = _partners(
+    LIVE_BILLS, BILL, user="user_id", billing_per="billing_period", tariff="tariff", service="service"
+)
 LINK_BILLING = f"""
     SELECT link, {BILL}, partner, min(eff_dt) AS eff_dt, {OPEN_END} AS exp_dt
-    FROM ({_partners(LIVE_BILLS, BILL, user="user_id", billing_per="billing_period", tariff="tariff", service="service")})
+    FROM ({_BILL_PARTS})
     GROUP BY link, {BILL}, partner"""
 
+_BILLED_PARTNERS = _partners(LIVE_BILLS, "user_id", tariff="tariff", service="service")
 LINK_FIXED_TERM = f"""
     SELECT link, user_id, partner, min(eff_dt) AS eff_dt, {year_end("year(min(eff_dt))")} AS exp_dt
-    FROM ({_partners(LIVE_BILLS, "user_id", tariff="tariff", service="service")})
+    FROM ({_BILLED_PARTNERS})
     GROUP BY link, user_id, partner"""
 
+_BILLED_PAIRS = f"SELECT *, year(eff_dt) AS run_year FROM ({_BILLED_PARTNERS})"
+LINK_RENEWED_TERM = f"SELECT * EXCLUDE (first_year) FROM ({streaks(_BILLED_PAIRS, 'link, user_id, partner')})"
+
 LINK_TRAFFIC_USER = f"""
     SELECT {digest(*RECORD.split(", "))} AS traffic_key, {digest("user_id")} AS user_key, {RECORD}, load_dttm,
            tech_dt AS eff_dt, {OPEN_END} AS exp_dt
