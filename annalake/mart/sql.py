@@ -33,6 +33,8 @@ MEASURE_TRAFFIC = f"""
     SELECT run_year, user_id, {gibibytes("sum(bytes_sent + bytes_received)")} AS traffic_amount_gb
     FROM ({LIVE_RECORDS}) WHERE user_id IS NOT NULL GROUP BY ALL"""
 
+BILLING_CALENDAR = f"SELECT billing_year, year(min(eff_dt))::INT AS known_since FROM ({SAT_BILLING_PER}) GROUP BY ALL"
+
 USER_YEAR_MEASURES = f"""
     WITH calendar AS (SELECT billing_year FROM ({SAT_BILLING_PER}) WHERE year(eff_dt) <= billing_year)
     SELECT {year_start()} AS tech_dt, user_id, billing_year,
