@@ -27,8 +27,9 @@ def address_versions_by_holder(spark: SparkSession, source: str, years: Years =
     """Per year and subscriber, the address changes of the devices that they held at that year's end."""
     held, addressed = histories_from_feed(spark, source, years, LINK_DEVICE_USER, SAT_DEVICE)
     year_end_holders = at_year_ends(held.where("user_id IS NOT NULL"), years).select("device_id", "run_year", "user_id")
+    started = addressed.withColumn("run_year", F.year("eff_dt"))
     return (
-        join_nulls_equal(addressed.withColumn("run_year", F.year("eff_dt")), year_end_holders, ["device_id", "run_year"])
+        join_nulls_equal(started, year_end_holders, ["device_id", "run_year"])
         .groupBy("run_year", "user_id")
         .agg(
             F.expr("count(*) AS versions"),

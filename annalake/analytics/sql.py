@@ -18,12 +18,14 @@ from annalake.ods.sql import (
 from annalake.vault.sql import HUB_USER, LINK_DEVICE_USER, LINK_USER_PROFILE, SAT_DEVICE, SAT_USER_MDM, SAT_USER_PROP
 
 _FINAL_BILLS = f"SELECT * FROM ({LIVE_BILLS}) WHERE user_id IS NOT NULL QUALIFY {place(BILL, 'run_year')} = 1"
-_FINAL_PAYMENTS = f"SELECT * FROM ({LIVE_PAYMENTS}) QUALIFY {place('pay_doc_num', 'run_year')} = 1 AND user_id IS NOT NULL"
+_FINAL_PAYMENTS = f"""
+    SELECT * FROM ({LIVE_PAYMENTS}) QUALIFY {place("pay_doc_num", "run_year")} = 1 AND user_id IS NOT NULL"""
 
 BILLING_RESTATED = f"""
     SELECT {PERIOD_MONTH} AS billing_year_month, service, count(*) FILTER (age = 1) AS bills,
            count(*) FILTER (age = 2) AS reissued, coalesce(sum(amount), 0) AS booked,
-           coalesce(sum(amount) FILTER (age = 1), 0) AS restated, coalesce(sum(amount) FILTER (age > 1), 0) AS overstated
+           coalesce(sum(amount) FILTER (age = 1), 0) AS restated,
+           coalesce(sum(amount) FILTER (age > 1), 0) AS overstated
     FROM (SELECT *, {place(BILL, "run_year")} AS age FROM ({LIVE_BILLS}))
     WHERE {VALID_PERIOD} GROUP BY ALL"""
 
@@ -89,13 +91,15 @@ UNBILLED_USAGE = f"""
     ) u
     WHERE NOT EXISTS (
         FROM ({BILLING_BATCHES}) b
-        WHERE b.user_id = u.user_id AND billing_period IN (strftime(month_start, '%Y-%m'), strftime(month_start, '%Y%m'))
+        WHERE b.user_id = u.user_id
+          AND billing_period IN (strftime(month_start, '%Y-%m'), strftime(month_start, '%Y%m'))
     )"""
 
 PAYMENT_CURRENT_VIEW = f"""
     SELECT pay_doc_num, user_id, pay_doc_type, billing_period, amount, pay_date,
            min(run_year) OVER document AS first_year, count(*) OVER document AS postings
-    FROM ({LIVE_PAYMENTS}) WINDOW document AS (PARTITION BY pay_doc_num) QUALIFY run_year = max(run_year) OVER document"""
+    FROM ({LIVE_PAYMENTS}) WINDOW document AS (PARTITION BY pay_doc_num)
+    QUALIFY run_year = max(run_year) OVER document"""
 
 PAYMENT_POSTING_CONFLICTS = """
     SELECT pay_doc_num, count(*) AS row_count, count(DISTINCT [user_id]) AS user_cnt,
@@ -111,7 +115,8 @@ _CHANGED_COLUMNS = ", ".join(
 )
 MASTER_CHANGE_FEED = f"""
     WITH extracts AS (SELECT *, min(run_year) OVER (PARTITION BY user_id) AS first_year FROM ({EXTRACTS}))
-    SELECT coalesce(this.user_id, prior.user_id) AS user_id, coalesce(this.run_year, prior.run_year + 1) AS snapshot_year,
+    SELECT coalesce(this.user_id, prior.user_id) AS user_id,
+           coalesce(this.run_year, prior.run_year + 1) AS snapshot_year,
            CASE WHEN this.user_id IS NULL THEN 'left' WHEN this.run_year = this.first_year THEN 'joined'
                 WHEN prior.user_id IS NULL THEN 'returned' ELSE 'changed' END AS event,
            CASE WHEN event = 'changed' THEN concat_ws(',', {_CHANGED_COLUMNS}) END AS changed_columns

@@ -135,7 +135,8 @@ _SPELLINGS = " UNION ALL ".join(
 )
 
 AUDIT_CODE_SPELLINGS = f"""
-    SELECT *, first(nkey) OVER (PARTITION BY hub, lower(trim(nkey, ' ')) ORDER BY row_count DESC, nkey DESC) AS usual_nkey
+    SELECT *,
+           first(nkey) OVER (PARTITION BY hub, lower(trim(nkey, ' ')) ORDER BY row_count DESC, nkey DESC) AS usual_nkey
     FROM ({_SPELLINGS}) QUALIFY nkey != usual_nkey"""
 
 _ATTRIBUTES = "struct_pack({0}.legal_type, {0}.district, {0}.registered_at, {0}.billing_mode, {0}.is_vip)"
@@ -146,5 +147,6 @@ AUDIT_MASTER_HASHES = f"""
                 THEN CASE WHEN this.hashsum != prior.hashsum THEN 'changed' ELSE 'missed_change' END
                 ELSE CASE WHEN this.hashsum != prior.hashsum THEN 'empty_change' ELSE 'unchanged' END END AS finding,
            count(*) AS user_cnt
-    FROM ({EXTRACTS}) this JOIN ({EXTRACTS}) prior ON prior.user_id = this.user_id AND prior.run_year + 1 = this.run_year
+    FROM ({EXTRACTS}) this
+    JOIN ({EXTRACTS}) prior ON prior.user_id = this.user_id AND prior.run_year + 1 = this.run_year
     GROUP BY ALL"""

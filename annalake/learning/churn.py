@@ -57,7 +57,9 @@ def churn_examples(spark: SparkSession, source: str, years: Years) -> DataFrame:
     )
 
 
-def churn_score(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None) -> DataFrame:
+def churn_score(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """Score the subscribers of the last year but one with a model trained, and saved, on the years before.
 
     The last extract only supplies ``churned``, against which the scores can be measured. Scores are cut to six

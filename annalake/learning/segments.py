@@ -32,12 +32,12 @@ def usage_segments(
 
 
 def segment_points(points: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Cluster rows of ``run_year``, ``user_id`` and the four measures."""
+    """Cluster rows of ``run_year``, ``user_id`` and the four measures; if all are alike, there is one segment."""
     moments = points.agg(
         F.expr("count(*) AS points"),
         *(F.expr(f"struct(avg({log}) AS mean, stddev_pop({log}) AS spread) AS {m}") for m, log in LOGARITHMS.items()),
     ).first()
-    if moments.points == 0:
+    if not any(round(moments[measure].spread or 0, 9) for measure in MEASURES):
         return points.selectExpr("run_year", "user_id", "0 AS segment")
 
     # The seeding draws rows by position, so they are laid out in a way that depends on the data alone.

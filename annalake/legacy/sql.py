@@ -80,7 +80,8 @@ _FIRST_DEVICE_BATCH = f"""
     SELECT * FROM ({TRAFFIC_BATCHES}) WHERE device_id IS NOT NULL
     QUALIFY run_year = min(run_year) OVER (PARTITION BY device_id)"""
 
-HUB_DEVICE_LITERAL = f"SELECT DISTINCT device_id, load_dttm, src_name, {year_start()} AS eff_dt FROM ({_FIRST_DEVICE_BATCH})"
+HUB_DEVICE_LITERAL = f"""
+    SELECT DISTINCT device_id, load_dttm, src_name, {year_start()} AS eff_dt FROM ({_FIRST_DEVICE_BATCH})"""
 
 SAT_DEVICE_LITERAL = chain(
     f"SELECT DISTINCT device_id, device_ip_addr, timestamp_src AS eff_dt FROM ({_FIRST_DEVICE_BATCH})",

@@ -100,7 +100,8 @@ ODS_LATE_RELOAD = f"""
     )
     SELECT n.run_year, n.user_id, n.billing_period, n.service, n.tariff,
            CASE WHEN o.run_year IS NULL THEN 'added' ELSE 'replaced' END AS outcome,
-           o.amount AS old_amount, o.created_at AS old_created_at, n.amount AS new_amount, n.created_at AS new_created_at
+           o.amount AS old_amount, o.created_at AS old_created_at,
+           n.amount AS new_amount, n.created_at AS new_created_at
     FROM ({LIVE_BILLS}) n LEFT JOIN timely o
       ON o.run_year = n.run_year AND o.user_id IS NOT DISTINCT FROM n.user_id
      AND o.billing_period IS NOT DISTINCT FROM n.billing_period AND o.service IS NOT DISTINCT FROM n.service

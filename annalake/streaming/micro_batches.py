@@ -58,7 +58,7 @@ class Arrivals:
     is_first: bool
 
     def related(self, keys: Sequence[str]) -> DataFrame:
-        """All rows so far that share ``keys`` with a new row. With ``run_year`` among them, other years are not read."""
+        """All rows so far that share ``keys`` with a new row; a ``run_year`` among them prunes the scan."""
         if self.is_first:
             return self.so_far
         in_reach = self.so_far.where(F.col("run_year").isin(run_years(self.new))) if "run_year" in keys else self.so_far

@@ -16,8 +16,8 @@ def _hub(rows: str, key: str, columns: str) -> str:
 
 
 def _code_hubs(rows: str, **columns: str) -> str:
-    hubs = {hub: _hub(f"SELECT *, {column} AS nkey FROM ({rows})", "hub_key", "nkey") for hub, column in columns.items()}
-    return " UNION ALL ".join(f"SELECT '{hub}' AS hub, * FROM ({codes})" for hub, codes in hubs.items())
+    codes = {hub: f"SELECT *, {column} AS nkey FROM ({rows})" for hub, column in columns.items()}
+    return " UNION ALL ".join(f"SELECT '{hub}' AS hub, * FROM ({_hub(codes[hub], 'hub_key', 'nkey')})" for hub in codes)
 
 
 def _partners(rows: str, owner: str, **partners: str) -> str:

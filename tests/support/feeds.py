@@ -71,7 +71,9 @@ def awkward_feeds(seed: int) -> dict[Feed, Rows]:
     users = [*range(1, 9), 1, 1, 1, 99, None]
 
     def time() -> datetime | None:
-        return pick([None, at("1970-01-01"), at("2036-02-07")]) if chance.random() < 0.04 else pick(anchors) + pick(NUDGES)
+        if chance.random() < 0.04:
+            return pick([None, at("1970-01-01"), at("2036-02-07")])
+        return pick(anchors) + pick(NUDGES)
 
     def events(count: int, dated_by: str, **columns: Sequence[Any]) -> Rows:
         rows = []

@@ -42,7 +42,8 @@ def test_time_arithmetic_ignores_daylight_saving_and_rounds_down(spark):
 
 
 def test_digest_tells_apart_values_that_concatenate_alike(spark):
-    pairs = [("a|", "b"), ("a", "|b"), ("", None), (None, ""), (None, None), ("~", "~"), ("", ""), ("1:a", ""), ("a", "")]
+    pairs = [("a|", "b"), ("a", "|b"), ("", None), (None, ""), (None, None), ("~", "~"), ("1:a", ""), ("a", "")]
+    pairs += [("", ""), ("a|1:b", ""), ("a", "b|0:")]
     keys = [row[0] for row in spark.createDataFrame(pairs, "x string, y string").select(digest("x", "y")).collect()]
     assert None not in keys
     assert len(set(keys)) == len(pairs)

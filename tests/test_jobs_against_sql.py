@@ -27,12 +27,11 @@ def compare(spark, source, name):
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, started side by side because a single small job leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [(case["feeds"], case["job"]) for case in cases]
+    sources = {feeds: request.getfixturevalue(feeds) for feeds, _ in selected}
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["feeds"], case["job"]): pool.submit(compare, spark, request.getfixturevalue(case["feeds"]), case["job"])
-            for case in selected
-        }
+        yield {(feeds, job): pool.submit(compare, spark, sources[feeds], job) for feeds, job in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -94,10 +94,9 @@ def test_splice_gives_the_difference_to_a_rebuild(spark, seed, late):
 
 
 def test_snapshots_stay_change_vanish_and_return(spark):
-    snapshots = spark.createDataFrame(
-        [(1, "x", "first", 2013), (1, "x", "second", 2014), (1, "x", "back", 2017), (2, "x", "a", 2016), (2, None, "b", 2017)],
-        "key int, state string, note string, run_year int",
-    )
+    returning = [(1, "x", "first", 2013), (1, "x", "second", 2014), (1, "x", "back", 2017)]
+    changing = [(2, "x", "a", 2016), (2, None, "b", 2017)]
+    snapshots = spark.createDataFrame(returning + changing, "key int, state string, note string, run_year int")
     assert_rows(
         snapshot_versions(snapshots, None, ["key"], ["state"], Years(2013, 2017)),
         [
@@ -163,7 +162,6 @@ def test_spans_merge_up_to_the_gap_and_through_nested_ones(spark):
     def spans(*minutes):
         return [("k", *(at("2014-01-01") + timedelta(minutes=minute) for minute in span)) for span in minutes]
 
-    rows = spark.createDataFrame(
-        spans((0, 100), (10, 20), (130, 130), (160.001, 170)), "key string, first_at timestamp_ntz, last_at timestamp_ntz"
-    )
+    given = spans((0, 100), (10, 20), (130, 130), (160.001, 170))
+    rows = spark.createDataFrame(given, "key string, first_at timestamp_ntz, last_at timestamp_ntz")
     assert_rows(merge_spans(rows, ["key"], "30 MINUTES"), spans((0, 130), (160.001, 170)))

@@ -61,7 +61,7 @@ def test_a_table_can_be_rewritten_from_itself_and_end_up_empty(table, rows):
 
 def test_a_failed_write_leaves_the_earlier_state_readable(table, rows):
     table.overwrite(rows((1, 1, 2013)), "run_year")
-    failing = rows((2, 2, 2013), (3, 3, 2013)).selectExpr("key", "if(key = 3, raise_error('lost'), 0) AS value", "run_year")
+    failing = rows((2, 2, 2013), (3, 3, 2013)).where("if(key = 3, raise_error('lost'), true)")
     with pytest.raises(Exception, match="lost"):
         table.replace_partitions(failing, "run_year", [2013])
     assert_rows(table.read(), [(1, 1, 2013)])
