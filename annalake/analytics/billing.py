@@ -66,7 +66,7 @@ def bill_amount_history(spark: SparkSession, source: str, years: Years = BUSINES
     issues = read_batches(spark, source, BILLING, years).selectExpr(
         *BILLING.key, "amount", "created_at AS eff_dt", "load_dttm"
     )
-    versions = event_versions(issues.distinct(), BILLING.key, ["amount"], ties=["load_dttm", "amount"], sized_by=issues)
+    versions = event_versions(issues, BILLING.key, ["amount"], ties=["load_dttm", "amount"], sized_by=issues)
     return lasting(versions).drop("load_dttm")
 
 

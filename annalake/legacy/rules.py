@@ -24,7 +24,7 @@ from annalake.functions.keys import digest
 from annalake.operators.combine import join_nulls_equal, union_all, without_keys
 from annalake.operators.versions import event_versions, lasting
 from annalake.vault.model import Rule, VaultTable
-from annalake.vault.staging import content_columns, dated, earliest_deliveries
+from annalake.vault.staging import content_columns, dated
 
 
 def multiply_tombstones(versions: DataFrame, last_year: int) -> DataFrame:
@@ -49,8 +49,8 @@ def frozen_versions(table: VaultTable, observed: DataFrame, stored: DataFrame |
 
     A key's first batch already reaches the shifted open end, so the later ones need not be looked at.
     """
-    events = earliest_deliveries(first_batch_rows(observed, table.identity) if table.keys_recur else observed)
-    versions = lasting(event_versions(events, table.identity, table.tracked, sized_by=observed))
+    events = first_batch_rows(observed, table.identity) if table.keys_recur else observed
+    versions = lasting(event_versions(events, table.identity, table.tracked, table.ties, sized_by=observed))
     shifted = versions.withColumn("exp_dt", F.expr(f"least(exp_dt, {OPEN_END} - INTERVAL 1 SECOND)"))
     if stored is None:
         return shifted

@@ -66,7 +66,7 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     inner, found = ring.limit(0), [ring.limit(0)]
     for hops in count(1):
         tokens = ring.join(ties, "node").groupBy("token").agg(F.expr("min(origin) AS origin"))
-        neighbours = tokens.join(ties, "token").selectExpr("node", f"{hops} AS hops", "origin")
+        neighbours = join_nulls_equal(ties, tokens, ["token"]).selectExpr("node", f"{hops} AS hops", "origin")
         reached = union_all([neighbours, ring, inner]).groupBy("node")
         nearest = reached.agg(F.expr("min(hops) AS hops"), F.expr("min(origin) AS origin"))
         inner, ring = ring, materialize(nearest.where(f"hops = {hops}"))

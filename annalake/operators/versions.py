@@ -42,24 +42,32 @@ def event_versions(
     ties: Sequence[str] | None = None,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Versions of keys with any number of observations.
+    """Versions of keys with any number of observations, repeats included.
 
     Observations are ordered by ``eff_dt``, then by ``ties`` (the tracked columns unless given), nulls last.
     If they are costly to compute, ``sized_by`` can name the rows they come from, to find large keys in.
-
-    A large key is cut into hours. Runs are found within each hour first, which settles all but the hour's
-    first and last run. Only those two meet the other hours of their key, so the calendar bounds that
-    group: a first run may turn out to continue the one before it, and a last run learns where it ends.
     """
     order = [F.asc_nulls_last(column) for column in ("eff_dt", *(ties or tracked))]
     is_large = large_keys(observations if sized_by is None else sized_by, keys)
     if is_large is None:
         return sparse_versions(observations, keys, tracked, order)
+    small = sparse_versions(observations.where(~is_large), keys, tracked, order)
+    return small.unionByName(_hourly_versions(observations.where(is_large).distinct(), keys, tracked, order))
+
 
+def _hourly_versions(
+    observations: DataFrame, keys: Sequence[str], tracked: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
+    """Versions of large keys, which are cut into hours.
+
+    Runs are found within each hour first, which settles all but the hour's first and last run. Only those
+    two meet the other hours of their key, so the calendar bounds that group: a first run may turn out to
+    continue the one before it, and a last run learns where it ends.
+    """
     in_group = Window.partitionBy(*keys, "_hour").orderBy(*order)
     continues = _equals_previous(tracked, in_group)
     hourly_runs = (
-        observations.withColumn("_hour", F.when(is_large, hour_number("eff_dt")).otherwise(0))
+        observations.withColumn("_hour", hour_number("eff_dt"))
         .withColumns({"_continues": continues, "_opens_hour": F.row_number().over(in_group) == 1})
         .where("NOT _continues")
         .withColumn("_next", F.lead("eff_dt").over(in_group))
@@ -133,7 +141,7 @@ def splice(
     version = [*keys, *tracked, "eff_dt"]
     old = join_nulls_equal(stored, restarts, keys).where("_anchor IS NULL OR eff_dt >= _anchor")
     replayed = join_nulls_equal(observations, restarts, keys).where("_anchor IS NULL OR eff_dt >= _replay_from")
-    timeline = replayed.select(*version).distinct().union(old.where("eff_dt = _anchor").select(*version))
+    timeline = replayed.select(*version).union(old.where("eff_dt = _anchor").select(*version))
     new = lasting(event_versions(timeline, keys, tracked, sized_by=observations))
     return (
         union_all([old.selectExpr(*version, "exp_dt AS old_exp_dt"), new.selectExpr(*version, "exp_dt AS new_exp_dt")])

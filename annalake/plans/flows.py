@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from annalake.mart import loads as mart
 from annalake.mart.activity import activity_in_vault
 from annalake.ods import loads as ods
 from annalake.plans.runs import Flow, Layer, run_flow
-from annalake.session import cached
+from annalake.session import materialized
 from annalake.sources.feeds import FEEDS, Feed, read_feeds
 from annalake.sources.tables import Warehouse
 from annalake.vault import loads as vault
@@ -87,10 +86,9 @@ def build_tables(
 
     raw = dict(zip(readers, read_feeds(spark, source, *readers)))
     live = {feed: live_rows_for(readers[feed], rows, years) for feed, rows in raw.items()}
-    with ExitStack() as caches:
-        for feed, reading in readers.items():
-            if len(reading) > 1 or reading[0].rejects_periods:
-                caches.enter_context(cached(live[feed]))
+    shared = [feed for feed, reading in readers.items() if len(reading) > 1 or reading[0].rejects_periods]
+    with materialized(spark, *(live[feed] for feed in shared)) as copies:
+        live |= zip(shared, copies)
         layers = vault_layers(tables, partial(_given_rows, live), partial(vault.load_table, raw_rows=raw))
         layers["mart"] = {name: load for name, load in mart_layer().items() if name in mart_tables}
         grows_only = not mart_tables and all(table.grows_only for table in tables)

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, folder: str | None) -> str:
     """``folder`` if one is given, else a new shared folder that lasts as long as the application."""
-    return folder or Folder(spark, shared_folder(spark)).temporary_child("annalake")
+    return folder or Folder(spark, shared_folder(spark)).temporary_child()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,19 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet copy can be read column by column and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = f"{output_folder(spark, None)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy(rows, f"{output_folder(rows.sparkSession, None)}/rows")
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several jobs read them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def materialized(spark: SparkSession, *frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Like ``materialize``, for frames that are needed only within a block; their space is freed after it."""
+    with Folder(spark, shared_folder(spark)).scoped_child() as folder:
+        yield run_concurrently(spark, [partial(_copy, rows, f"{folder}/{index}") for index, rows in enumerate(frames)])
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -80,3 +75,8 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _copy(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

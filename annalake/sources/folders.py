@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,8 @@ class Folder:
         return self._files.exists(self._path(name))
 
     def children(self, name: str) -> list[str]:
-        return [child.getPath().getName() for child in self._files.listStatus(self._path(name))]
+        listed = self._files.listStatus(self._path(name)) if self.has(name) else []
+        return [child.getPath().getName() for child in listed]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -40,7 +42,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all."""
-        draft = self._path(f"draft-{uuid.uuid4().hex}")
+        draft = self._path(f"{name}.draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -49,13 +51,26 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path(name)):
             raise ConcurrentWriteError(f"{self.url}/{name} was written by someone else")
 
-    def temporary_child(self, label: str) -> str:
+    def temporary_child(self) -> str:
         """Make a subfolder with a new name, which is removed when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(name))
+        name = self._new_child()
         self._files.deleteOnExit(self._path(name))
         return f"{self.url}/{name}"
 
+    @contextmanager
+    def scoped_child(self) -> Iterator[str]:
+        """Make a subfolder with a new name, which is removed when the block ends."""
+        name = self._new_child()
+        try:
+            yield f"{self.url}/{name}"
+        finally:
+            self._files.delete(self._path(name), True)
+
+    def _new_child(self) -> str:
+        name = f"annalake-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        return name
+
     def _path(self, name: str) -> Any:
         return self._hadoop_path(f"{self.url}/{name}")
 

@@ -9,7 +9,7 @@ from annalake.functions.calendar import BUSINESS_YEARS, Years, second_number, ye
 from annalake.ods.batches import in_batches, winning_volume
 from annalake.operators.combine import join_nulls_equal, union_all, with_keys, without_keys
 from annalake.operators.temporal import merge_spans
-from annalake.session import cached
+from annalake.session import materialized
 from annalake.sources.changes import upsert
 from annalake.sources.feeds import TRAFFIC
 from annalake.sources.tables import Warehouse
@@ -74,9 +74,9 @@ def merge_holders(warehouse: Warehouse, sightings: DataFrame) -> None:
     arrivals = remember(warehouse.table("device_holder_sightings"), sightings)
     table = warehouse.table(holders.HOLDER_HISTORY)
     if not table.exists:
-        holders.rebuild(table, arrivals.so_far, has_repeats=False)
+        holders.rebuild(table, arrivals.so_far)
         return
-    with cached(holders.changes_from(table, arrivals.so_far, arrivals.new)) as changes:
+    with materialized(warehouse.spark, holders.changes_from(table, arrivals.so_far, arrivals.new)) as (changes,):
         holders.apply(table, changes)
 
 

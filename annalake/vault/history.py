@@ -32,7 +32,7 @@ def versions_of(
         return snapshot_versions(snapshots, carried, table.identity, table.tracked, years).where("del_ind = 0")
     timeline = union_all([dated(table, observed).drop("run_year"), open_versions])
     if table.rule is Rule.EVENTS:
-        return event_versions(timeline, table.identity, table.tracked, [*table.tracked, "load_dttm"], raw_rows)
+        return event_versions(timeline, table.identity, table.tracked, table.ties, sized_by=raw_rows)
     return sparse_versions(timeline, table.identity, table.tracked)
 
 

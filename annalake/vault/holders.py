@@ -22,9 +22,9 @@ def sightings(traffic: DataFrame) -> DataFrame:
     return known.selectExpr("device_id", "user_id", "timestamp_src AS eff_dt", "run_year")
 
 
-def rebuild(table: StoredTable, seen: DataFrame, has_repeats: bool = True) -> None:
+def rebuild(table: StoredTable, seen: DataFrame) -> None:
     """Replace the history by that of the sightings ``seen``."""
-    versions = event_versions(seen.distinct() if has_repeats else seen, ["device_id"], ["user_id"], sized_by=seen)
+    versions = event_versions(seen, ["device_id"], ["user_id"])
     table.overwrite(lasting(versions), "run_year")
 
 

@@ -95,6 +95,11 @@ class VaultTable:
         """The columns whose change starts a new version."""
         return [*(column for column in self.business_columns if column not in self.identity), *self.attributes]
 
+    @property
+    def ties(self) -> list[str]:
+        """What orders the events of one instant."""
+        return [*self.tracked, "load_dttm"]
+
     @property
     def lineage(self) -> list[str]:
         return ["load_dttm", "src_name"] if self.rule is Rule.HUB else ["load_dttm"]

@@ -55,15 +55,12 @@ def observations(table: VaultTable, rows: DataFrame, years: Years, *extra: str)
     return rows.selectExpr(*table.business_columns, *attributes, *table.lineage, "run_year", *start, *extra)
 
 
-def earliest_deliveries(observed: DataFrame) -> DataFrame:
-    """Reduce observations that differ only in load time to the one that was delivered first."""
-    alike = [column for column in observed.columns if column != "load_dttm"]
-    return observed.groupBy(*alike).agg(F.expr("min(load_dttm) AS load_dttm"))
-
-
 def one_per_year(table: VaultTable, observed: DataFrame) -> DataFrame:
     """Shrink undated observations to one per key, year and sending system, so a busy key is never sorted."""
-    return observed if table.follows_records else earliest_deliveries(observed)
+    if table.follows_records:
+        return observed
+    alike = [column for column in observed.columns if column != "load_dttm"]
+    return observed.groupBy(*alike).agg(F.expr("min(load_dttm) AS load_dttm"))
 
 
 def dated(table: VaultTable, observed: DataFrame) -> DataFrame:
