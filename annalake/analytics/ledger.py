@@ -50,7 +50,7 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
     entries = ledger_entries(bills, payments).withColumn("amount", F.coalesce("billed", "paid")).where("amount > 0")
     totals = per_user(
         entries.withColumn("is_bill", F.expr("billed IS NOT NULL")),
-        order=[F.asc_nulls_last(column) for column in ("booked_at", "billing_period", "service", "tariff")],
+        order=[F.asc_nulls_last(column) for column in ("booked_at", "billing_period", "service", "tariff", "amount")],
         stretch=hour_number("booked_at"),
         aggregates={"billed": F.sum, "paid": F.sum},
     )

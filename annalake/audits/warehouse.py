@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from annalake.functions.calendar import BUSINESS_YEARS, OPEN_END, Years, hour_number
 from annalake.functions.periods import period_month
 from annalake.functions.units import money_total
-from annalake.legacy.jobs import unflagged_feed
+from annalake.legacy.flows import unflagged_feed
 from annalake.legacy.loads import yearly_history
 from annalake.mart.measures import known_periods
 from annalake.ods.batches import listed_users, live_rows, read_batches

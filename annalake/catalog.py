@@ -29,8 +29,10 @@ from annalake.learning.routing import issue_service_routing
 from annalake.learning.segments import usage_segments
 from annalake.legacy.jobs import (
     hub_device_literal,
+    legacy_fact_inflation,
     link_payment_user_literal,
     ods_mdm_user_literal,
+    sat_billing_per_close_missing_literal,
     sat_device_literal,
     sat_user_mdm_literal,
     warehouse_literal,
@@ -150,6 +152,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sat_user_mdm_literal,
         link_payment_user_literal,
         warehouse_literal,
+        sat_billing_per_close_missing_literal,
+        legacy_fact_inflation,
         audit_period_repairs,
         audit_code_spellings,
         audit_master_hashes,

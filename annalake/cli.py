@@ -23,18 +23,20 @@ OPTIONS = {
     "--first-year": {"type": int, "default": BUSINESS_YEARS.first},
     "--last-year": {"type": int, "default": BUSINESS_YEARS.last},
     "--year": {"type": int, "required": True},
+    "--legacy": {"action": "store_true", "help": "keep the defects of a hand-written SQL warehouse"},
 }
 
 
 def backfill(args: argparse.Namespace) -> None:
     """Load all years that have not finished yet, resuming a stopped run."""
-    spark = start_session()
-    warehouse.backfill(spark, args.source, args.warehouse, args.first_year, args.last_year, args.years_per_run)
+    warehouse.backfill(
+        start_session(), args.source, args.warehouse, args.first_year, args.last_year, args.years_per_run, args.legacy
+    )
 
 
 def load_year(args: argparse.Namespace) -> None:
     """Load the next year, or the latest one again."""
-    warehouse.load_year(start_session(), args.source, args.warehouse, args.year, args.stop_after)
+    warehouse.load_year(start_session(), args.source, args.warehouse, args.year, args.stop_after, args.legacy)
 
 
 def reload_from(args: argparse.Namespace) -> None:
@@ -44,7 +46,7 @@ def reload_from(args: argparse.Namespace) -> None:
 
 def load_vault(args: argparse.Namespace) -> None:
     """Load only the vault, from the stored operational store."""
-    warehouse.load_vault(start_session(), args.warehouse, args.first_year, args.last_year)
+    warehouse.load_vault(start_session(), args.warehouse, args.first_year, args.last_year, args.legacy)
 
 
 def run(args: argparse.Namespace) -> None:
@@ -98,12 +100,12 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     span = ("--first-year", "--last-year")
-    backfilling = command(backfill, "--source", "--warehouse", *span)
+    backfilling = command(backfill, "--source", "--warehouse", *span, "--legacy")
     backfilling.add_argument("--years-per-run", type=int, help="years per pass over the data (default: all)")
-    yearly = command(load_year, "--source", "--warehouse", "--year")
+    yearly = command(load_year, "--source", "--warehouse", "--year", "--legacy")
     yearly.add_argument("--stop-after", choices=["ods", "hubs", "satellites_and_links"])
     command(reload_from, "--source", "--warehouse", "--year")
-    command(load_vault, "--warehouse", *span)
+    command(load_vault, "--warehouse", *span, "--legacy")
 
     running = command(run, "--source", *span)
     running.add_argument("job", choices=JOBS, metavar="job")

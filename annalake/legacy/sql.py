@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from annalake.functions.sql import OPEN_END, chain, year_end, year_start
-from annalake.ods.sql import EXTRACTS, PAYMENT_BATCHES, PROFILES, TRAFFIC_BATCHES
+from annalake.functions.sql import OPEN_END, PERIOD_MONTH, VALID_PERIOD, chain, year_end, year_start
+from annalake.ods.sql import BILLING_BATCHES, EXTRACTS, PAYMENT_BATCHES, PROFILES, TRAFFIC_BATCHES
 
 
 def _year_by_year(rows: str, empty: str, step: Callable[[str, str, str], str]) -> str:
@@ -60,6 +60,28 @@ def _payment_link_step(stored: str, batch: str, year: str) -> str:
         FROM {batch} ANTI JOIN {stored} USING (pay_doc_num, user_id)"""
 
 
+def _period_step(stored: str, batch: str, year: str) -> str:
+    return f"""
+        WITH updated AS (
+            SELECT * REPLACE (
+                CASE WHEN billing_period IN (SELECT billing_period FROM {batch}) THEN exp_dt
+                     ELSE {year_end(f"{year} - 1")} END AS exp_dt)
+            FROM {stored}
+        )
+        FROM updated
+        UNION ALL
+        SELECT * EXCLUDE (run_year), {year_start(year)}, {OPEN_END}
+        FROM {batch} ANTI JOIN (FROM updated WHERE exp_dt = {OPEN_END}) USING (billing_period)"""
+
+
+SAT_BILLING_PER_CLOSE_MISSING_LITERAL = _year_by_year(
+    f"""SELECT DISTINCT billing_period, {PERIOD_MONTH} // 100 AS billing_year, {PERIOD_MONTH} AS billing_year_month,
+               load_dttm, run_year
+        FROM ({BILLING_BATCHES}) WHERE {VALID_PERIOD}""",
+    f"* EXCLUDE (run_year), {OPEN_END} AS eff_dt, {OPEN_END} AS exp_dt",
+    _period_step,
+)
+
 ODS_MDM_USER_LITERAL = _year_by_year(
     EXTRACTS, f"* EXCLUDE (run_year), {OPEN_END} AS eff_dttm, {OPEN_END} AS exp_dttm, 0 AS del_ind", _master_step
 )

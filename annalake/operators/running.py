@@ -29,8 +29,8 @@ def running(
     Such a key is cut by ``stretch``, a number that never decreases along ``order``, such as the hour. Each
     stretch is first reduced to its total; the totals before a stretch then enter it as an opening row.
 
-    Large keys are looked for in ``sized_by``, cheap rows with about the same key sizes. Without it, ``rows``
-    is materialized so that it can be read twice.
+    Large keys are looked for in ``sized_by``, cheap rows with about the same key sizes; the large keys' rows
+    are then computed twice and must come out the same both times. Without it, ``rows`` is materialized.
     """
 
     def accumulated(frame: DataFrame, window: WindowSpec, with_current: bool) -> DataFrame:

@@ -19,7 +19,7 @@ Layer = Mapping[str, Load]
 
 
 class LoadOrderError(RuntimeError):
-    """The years asked for would leave a gap in the warehouse or undo later years."""
+    """A run does not fit what is stored: it would leave a gap, undo later years or mix two sets of rules."""
 
 
 @dataclass(frozen=True)
@@ -27,13 +27,15 @@ class Flow:
     """Named layers of loads. A layer starts when all layers before it are stored.
 
     ``needs`` names the tables that another flow must have loaded first. ``grows_only`` says that no table
-    of the flow closes rows, so that any stored year may be repeated on its own.
+    of the flow closes rows, so that any stored year may be repeated on its own. ``legacy`` marks the flows
+    whose tables must not be continued by the regular ones, nor the other way around.
     """
 
     name: str
     layers: Mapping[str, Layer]
     needs: tuple[str, ...] = ()
     grows_only: bool = False
+    legacy: bool = False
 
     @property
     def tables(self) -> list[str]:
@@ -55,9 +57,9 @@ class RunJournal:
         entry = self._entries.latest()
         return entry["run"] if entry and not entry["finished"] else None
 
-    def start(self, years: Years) -> Record:
+    def start(self, years: Years, legacy: bool) -> Record:
         number = len(self._entries) + 1
-        run = {"flow": self._flow_name, "number": number, **asdict(years)}
+        run = {"flow": self._flow_name, "number": number, "legacy": legacy, **asdict(years)}
         self._entries.put(number, {"run": run, "finished": False})
         return run
 
@@ -87,7 +89,7 @@ def run_flow(warehouse: Warehouse, flow: Flow, years: Years, stop_after: str | N
     run = journal.stopped_run()
     if run is None:
         _check_order(warehouse, flow, years)
-        run = journal.start(years)
+        run = journal.start(years, flow.legacy)
     elif years_of(run) != years:
         raise LoadOrderError(f"the run of {years_of(run)} has not finished; resume it before loading {years}")
 
@@ -122,7 +124,10 @@ def _check_order(warehouse: Warehouse, flow: Flow, years: Years) -> None:
         if not loaded_years(warehouse.table(table)).issuperset(years):
             raise LoadOrderError(f"{table} does not hold all of {years}")
     for table in flow.tables:
-        latest = max(loaded_years(warehouse.table(table)), default=years.first - 1)
+        runs = warehouse.table(table).stamps()
+        if any(run.get("legacy", flow.legacy) != flow.legacy for run in runs):
+            raise LoadOrderError(f"{table} was loaded by {'the regular' if flow.legacy else 'the legacy'} rules")
+        latest = max((run["last"] for run in runs), default=years.first - 1)
         if latest < years.first - 1:
             raise LoadOrderError(f"{years.first - 1} has not finished: {table} is loaded through {latest}")
         if latest > years.last and not flow.grows_only:

@@ -13,9 +13,11 @@ No file is ever changed or removed. A table has one writer at a time and any num
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annalake.session import output_folder
@@ -86,6 +88,17 @@ class StoredTable:
         replaced = tuple(f"/{column}={value}" for value in values)
         self._write(rows, column, keep=lambda folder: not folder.endswith(replaced))
 
+    def compact(self, column: str, most_folders: int) -> None:
+        """Rewrite the partitions that appends have spread over more than ``most_folders`` folders.
+
+        This is housekeeping, so it does not count as the current unit of work's write.
+        """
+        counts = Counter(int(folder.rpartition("=")[2]) for folder in self._latest_commit()["folders"])
+        scattered = [value for value, folders in counts.items() if folders > most_folders]
+        if scattered:
+            rows = self.read().where(F.col(column).isin(scattered))
+            StoredTable(self._spark, self._root, self.name).replace_partitions(rows, column, scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes. They may be cleared away once no job is using the table."""
         used = {folder.partition("/")[0] for folder in self._latest_commit()["folders"]}

@@ -20,6 +20,9 @@ from annalake.sources.tables import StoredTable, Warehouse
 
 Merge = Callable[[Warehouse, DataFrame], None]
 
+# A year of a log is rewritten into large files after this many micro-batches have added to it.
+APPENDS_PER_COMPACTION = 64
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,9 +69,13 @@ class Arrivals:
 
 
 def remember(log: StoredTable, rows: DataFrame) -> Arrivals:
-    """Append the rows that ``log`` does not hold yet; it is partitioned by ``run_year`` and never rewritten."""
+    """Append the rows that ``log`` does not hold yet. It is partitioned by ``run_year``."""
     is_first = not log.exists
-    if not log.is_written:
-        known = None if is_first else log.read().where(F.col("run_year").isin(run_years(rows)))
-        log.append(without_keys(rows.distinct(), known, rows.columns), "run_year")
+    if is_first:
+        log.append(rows.distinct(), "run_year")
+    elif not log.is_written:
+        log.compact("run_year", APPENDS_PER_COMPACTION)
+        # Looking the micro-batch up in the log first lets a small one be broadcast, which spares the log a shuffle.
+        repeats = with_keys(log.read().where(F.col("run_year").isin(run_years(rows))), rows, rows.columns)
+        log.append(without_keys(rows.distinct(), repeats, rows.columns), "run_year")
     return Arrivals(so_far=log.read(), new=log.read_last_write(), is_first=is_first)

@@ -74,6 +74,12 @@ def test_years_may_neither_skip_ahead_nor_stop_short(warehouse, toy):
     run_flow(warehouse, toy.flow, Years(2015, 2015))
 
 
+def test_legacy_and_regular_rules_do_not_mix(warehouse, toy):
+    run_flow(warehouse, toy.flow, Years(2013, 2013))
+    with pytest.raises(LoadOrderError, match="loaded by the regular rules"):
+        run_flow(warehouse, replace(toy.flow, legacy=True), Years(2014, 2014))
+
+
 def test_a_flow_waits_for_the_tables_it_needs(warehouse, toy):
     with pytest.raises(LoadOrderError, match="upstream does not hold"):
         run_flow(warehouse, replace(toy.flow, needs=("upstream",)), Years(2013, 2013))

@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from annalake.session import run_concurrently, shared_folder
+from annalake.session import materialized, run_concurrently, shared_folder
 from annalake.sources.changes import upsert
 from annalake.sources.feeds import BILLING, FeedSchemaError
 from annalake.sources.folders import ConcurrentWriteError, Folder, RecordLog
@@ -59,6 +60,22 @@ def test_a_table_can_be_rewritten_from_itself_and_end_up_empty(table, rows):
     assert table.read().columns == ["key", "value", "run_year"]
 
 
+def test_compaction_gathers_scattered_partitions_only(table, rows):
+    table.append(rows((1, 1, 2013), (2, 2, 2014)), "run_year")
+    table.append(rows((3, 3, 2014)), "run_year")
+    table.compact("run_year", most_folders=1)
+    assert_rows(table.read(), [(1, 1, 2013), (2, 2, 2014), (3, 3, 2014)])
+    folders = {(Path(path).parts[-3][:7], Path(path).parts[-2]) for path in table.read().inputFiles()}
+    assert folders == {("write=1", "run_year=2013"), ("write=3", "run_year=2014")}
+
+
+def test_a_scoped_copy_is_gone_after_its_block(spark):
+    with materialized(spark, spark.range(3)) as (copy,):
+        path = Path(urlparse(copy.inputFiles()[0]).path)
+        assert copy.count() == 3 and path.exists()
+    assert not path.exists()
+
+
 def test_a_failed_write_leaves_the_earlier_state_readable(table, rows):
     table.overwrite(rows((1, 1, 2013)), "run_year")
     failing = rows((2, 2, 2013), (3, 3, 2013)).where("if(key = 3, raise_error('lost'), true)")

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from annalake.catalog import JOBS
 from annalake.sources.feeds import BILLING, ISSUE, MASTER, PAYMENT, TRAFFIC
 from annalake.sources.folders import RecordLog
-from annalake.streaming.micro_batches import Pace
+from annalake.sources.tables import StoredTable
+from annalake.streaming import micro_batches
 from tests.support.compare import assert_matches_sql, sql_of
 from tests.support.feeds import awkward_feeds, write_feed
 
@@ -22,7 +23,7 @@ STREAMS = {
     "stream_bill_payment_match": [BILLING, PAYMENT],
     "stream_ticket_state": [ISSUE],
 }
-ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
+ONE_FILE_AT_A_TIME = micro_batches.Pace(files_per_batch=1)
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -42,20 +43,37 @@ def test_shuffled_deliveries_and_a_stop_after_every_commit(spark, tmp_path, monk
 
     put, stopped = RecordLog.put, set()
 
-    def stop_once_per_table(log, number, commit):
+    def stop_after_each_new_commit(log, number, commit):
         put(log, number, commit)
-        if str(commit["schema"]) not in stopped:
-            stopped.add(str(commit["schema"]))
+        work = (frozenset(field["name"] for field in commit["schema"]["fields"]), str(commit["stamp"]))
+        if work not in stopped:
+            stopped.add(work)
             raise OSError("power cut")
 
     deliver(1, slice(20, -10))
     deliver(2, slice(-10, None))
-    monkeypatch.setattr(RecordLog, "put", stop_once_per_table)
-    tables = 1 if job in ("stream_payment_upsert", "stream_device_hub") else 2
-    for _ in range(tables):
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            run()
-    assert_matches_sql(run(), sql_of(job), source)
+    monkeypatch.setattr(micro_batches, "APPENDS_PER_COMPACTION", 1)
+    monkeypatch.setattr(RecordLog, "put", stop_after_each_new_commit)
+    result, restarts = None, 0
+    while result is None:
+        try:
+            result = run()
+        except StreamingQueryException as stop:
+            restarts += 1
+            assert "power cut" in str(stop)
+    assert restarts == len(stopped) >= 2
+    assert_matches_sql(result, sql_of(job), source)
+
+
+def test_a_stop_within_the_very_first_micro_batch(spark, awkward, tmp_path, monkeypatch):
+    def power_cut(*arguments, **options):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(StoredTable, "overwrite", power_cut)
+        JOBS["stream_daily_usage"](spark, awkward, folder=str(tmp_path))
+    resumed = JOBS["stream_daily_usage"](spark, awkward, folder=str(tmp_path))
+    assert_matches_sql(resumed, sql_of("stream_daily_usage"), awkward)
 
 
 def test_extracts_may_arrive_backwards_and_with_missing_years(spark, tmp_path):
