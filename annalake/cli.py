@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from annalake.catalog import JOBS
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.plans import warehouse
@@ -125,5 +127,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     try:
         args.action(args)
-    except (FeedSchemaError, LoadOrderError) as refusal:
+    except (AnalysisException, FeedSchemaError, LoadOrderError) as refusal:
         raise SystemExit(f"annalake: {refusal}") from refusal

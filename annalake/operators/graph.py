@@ -38,11 +38,11 @@ def components(memberships: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         leader = F.expr(f"min_by(near, xxhash64(near, {len(choices)})) AS component")
-        choices.append(materialize(ends.groupBy("node").agg(leader)))
+        choices.append(ends.groupBy("node").agg(leader))
+        for end in ("a", "b"):
+            edges = join_nulls_equal(edges, choices[-1].toDF(end, f"{end}_leader"), [end])
         edges = materialize(
-            edges.join(choices[-1].toDF("a", "a_leader"), "a")
-            .join(choices[-1].toDF("b", "b_leader"), "b")
-            .where("a_leader != b_leader")
+            edges.where("a_leader != b_leader")
             .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
             .distinct()
         )
@@ -50,7 +50,7 @@ def components(memberships: DataFrame) -> DataFrame:
     # Going back from the last pass, every join is only as large as that pass was.
     labels = choices.pop() if choices else edges.toDF("node", "component")
     for choice in reversed(choices):
-        relabelled = choice.join(labels.toDF("component", "merged"), "component", "left")
+        relabelled = join_nulls_equal(choice, labels.toDF("component", "merged"), ["component"], "left")
         labels = relabelled.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 

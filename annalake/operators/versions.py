@@ -95,25 +95,33 @@ def snapshot_versions(
     payload = [column for column in snapshots.columns if column not in (*keys, "run_year")]
     listed = snapshots.withColumns({"eff_dt": year_start("run_year"), "del_ind": F.lit(0)})
     carried = None if open_versions is None else open_versions.withColumn("run_year", F.lit(years.first - 1))
-    in_time = Window.partitionBy(*keys).orderBy("eff_dt")
-
-    vanishes = f"del_ind = 0 AND coalesce(_next_year, {years.last + 1}) > run_year + 1"
-    observations = (
+    by_year = Window.partitionBy(*keys).orderBy("run_year")
+    all_years = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = (
         union_all([listed, carried])
-        .withColumn("_next_year", F.lead("run_year").over(in_time))
-        .withColumn("_absent", F.expr(f"explode(if({vanishes}, array(false, true), array(false)))"))
         .withColumns(
             {
-                "eff_dt": F.when(F.col("_absent"), year_start("run_year + 1")).otherwise(F.col("eff_dt")),
-                "del_ind": F.expr("if(_absent, 1, del_ind)"),
+                "_unchanged": _equals_previous([*tracked, "del_ind"], by_year),
+                "_year_before": F.lag("run_year").over(by_year),
+                "_final_year": F.max("run_year").over(all_years),
+            }
+        )
+        .where("NOT (_unchanged AND _year_before = run_year - 1)")
+        .withColumns(
+            {
+                "_listed_through": F.coalesce(F.lead("_year_before").over(by_year), "_final_year"),
+                "_next_year": F.lead("run_year").over(by_year),
             }
         )
     )
-    own = F.struct(*payload)
+    vanishes = F.expr(f"del_ind = 0 AND _listed_through + 1 < coalesce(_next_year, {years.last + 1})")
+    ends = {"_gone": F.when(vanishes, year_start("_listed_through + 1")), "_next": year_start("_next_year")}
+    version_and_tombstone = "stack(2, eff_dt, coalesce(_gone, _next), del_ind, _gone, _next, 1)"
     return (
-        sparse_versions(observations, keys, [*tracked, "del_ind"])
-        .withColumn("_payload", F.when(F.col("_absent"), F.lag(own).over(in_time)).otherwise(own))
-        .select(*keys, "_payload.*", "eff_dt", "exp_dt", "del_ind")
+        runs.withColumns(ends)
+        .selectExpr(*keys, *payload, f"{version_and_tombstone} AS (eff_dt, _until, del_ind)")
+        .where("eff_dt IS NOT NULL")
+        .select(*keys, *payload, "eff_dt", end_before("_until").alias("exp_dt"), "del_ind")
     )
 
 
