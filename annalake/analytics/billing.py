@@ -10,17 +10,22 @@ from annalake.functions.periods import period_month
 from annalake.functions.units import money_total
 from annalake.ods.batches import live_rows, precedence, read_batches
 from annalake.operators.duplicates import first_per_key
+from annalake.operators.skew import size_up
 from annalake.operators.versions import event_versions, lasting
 from annalake.sources.feeds import BILLING
 
 
 def billing_restated(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """Revenue per month and service as booked, and restated so that a bill reissued in a later year counts once."""
+
+    def per_bill(batches: DataFrame) -> DataFrame:
+        totals = ["count(*) AS issues", "sum(amount) AS total", "max_by(amount, run_year) AS last"]
+        return live_rows(batches, BILLING, "amount").groupBy(*BILLING.key).agg(*map(F.expr, totals))
+
     readable = read_batches(spark, source, BILLING, years).where(period_month().isNotNull())
     return (
-        live_rows(readable, BILLING, "amount")
-        .groupBy(*BILLING.key)
-        .agg(F.expr("count(*) AS issues"), F.expr("sum(amount) AS total"), F.expr("max_by(amount, run_year) AS last"))
+        size_up(readable, BILLING.key)
+        .in_one_shuffle(readable, per_bill)
         .groupBy(period_month().alias("billing_year_month"), "service")
         .agg(
             F.expr("count(*) AS bills"),
@@ -44,13 +49,9 @@ def billing_as_known(spark: SparkSession, source: str, years: Years = BUSINESS_Y
         .withColumn("known_from", F.expr(f"greatest(year(load_dttm), {years.first})"))
         .where(period_month().isNotNull() & F.expr(f"known_from <= {last_known}"))
     )
-    as_delivered = Window.partitionBy(*BILLING.key).orderBy("known_from")
     changes = (
-        first_per_key(delivered, [*BILLING.key, "known_from"], precedence(BILLING, ["amount"]))
-        .withColumn("latest_issue", F.max("created_at").over(as_delivered))
-        .where("created_at = latest_issue")
-        .withColumn("amount", F.expr("coalesce(amount, 0)"))
-        .withColumn("replaced", F.lag("amount").over(as_delivered))
+        size_up(delivered, BILLING.key)
+        .in_one_shuffle(delivered, _revisions)
         .groupBy(period_month().alias("billing_year_month"), "known_from")
         .agg(F.expr("count_if(replaced IS NULL) AS added"), F.expr("sum(amount - coalesce(replaced, 0)) AS change"))
     )
@@ -61,12 +62,24 @@ def billing_as_known(spark: SparkSession, source: str, years: Years = BUSINESS_Y
     )
 
 
+def _revisions(delivered: DataFrame) -> DataFrame:
+    """Each issue that was its bill's latest at the end of its year of delivery, with the amount it ``replaced``."""
+    as_delivered = Window.partitionBy(*BILLING.key).orderBy("known_from")
+    return (
+        first_per_key(delivered, [*BILLING.key, "known_from"], precedence(BILLING, ["amount"]))
+        .withColumn("latest_issue", F.max("created_at").over(as_delivered))
+        .where("created_at = latest_issue")
+        .withColumn("amount", F.expr("coalesce(amount, 0)"))
+        .withColumn("replaced", F.lag("amount").over(as_delivered))
+    )
+
+
 def bill_amount_history(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """Each bill's full chain of amounts, with the corrections within a year that the yearly load flags away."""
     issues = read_batches(spark, source, BILLING, years).selectExpr(
         *BILLING.key, "amount", "created_at AS eff_dt", "load_dttm"
     )
-    versions = event_versions(issues, BILLING.key, ["amount"], ties=["load_dttm", "amount"], sized_by=issues)
+    versions = event_versions(issues, size_up(issues, BILLING.key), ["amount"], ties=["load_dttm", "amount"])
     return lasting(versions).drop("load_dttm")
 
 
@@ -80,10 +93,15 @@ def tariff_moves(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS
         .withColumn("month", period_month())
         .dropna(subset=["user_id", "service", "tariff", "month"])
     )
-    by_month = Window.partitionBy("user_id", "service").orderBy("month")
+    subscription = ["user_id", "service"]
+
+    def with_previous_tariff(rows: DataFrame) -> DataFrame:
+        months = first_per_key(rows, [*subscription, "month"], [F.desc("created_at"), F.desc("tariff")])
+        return months.withColumn("from_tariff", F.lag("tariff").over(Window.partitionBy(subscription).orderBy("month")))
+
     return (
-        first_per_key(bills, ["user_id", "service", "month"], [F.desc("created_at"), F.desc("tariff")])
-        .withColumn("from_tariff", F.lag("tariff").over(by_month))
+        size_up(bills, subscription)
+        .in_one_shuffle(bills, with_previous_tariff)
         .where("from_tariff != tariff")
         .selectExpr("*", "CAST(month DIV 100 AS INT) AS billing_year", "tariff AS to_tariff")
         .groupBy("billing_year", "service", "from_tariff", "to_tariff")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from annalake.functions.units import money_total
 from annalake.ods.batches import final_rows, listed_users, read_batches
 from annalake.operators.combine import union_all
 from annalake.operators.running import running
+from annalake.operators.skew import size_up
 from annalake.sources.feeds import BILLING, PAYMENT, TRAFFIC
 
 
@@ -46,10 +45,11 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
     that covers its last kopeck, which is the last payment that begins before the bill ends.
     """
     bills, payments = (read_batches(spark, source, feed, years) for feed in (BILLING, PAYMENT))
-    per_user = partial(running, keys=["user_id"], sized_by=union_all([bills, payments]))
+    users = size_up(union_all([bills, payments]), ["user_id"])
     entries = ledger_entries(bills, payments).withColumn("amount", F.coalesce("billed", "paid")).where("amount > 0")
-    totals = per_user(
+    totals = running(
         entries.withColumn("is_bill", F.expr("billed IS NOT NULL")),
+        keys=users,
         order=[F.asc_nulls_last(column) for column in ("booked_at", "billing_period", "service", "tariff", "amount")],
         stretch=hour_number("booked_at"),
         aggregates={"billed": F.sum, "paid": F.sum},
@@ -63,8 +63,9 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
     )
     # Stretches are 100,000 roubles wide at first and widen with the total, so that even the largest
     # account has neither too many of them nor more than a ten-thousandth of its money in one.
-    swept = per_user(
+    swept = running(
         on_axis,
+        keys=users,
         order=["position", F.desc("is_bill")],
         stretch=F.expr("floor(1e4 * log1p(CAST(position AS DOUBLE) / 1e9))"),
         aggregates={"paid": F.max, "paid_at": F.max},

@@ -12,7 +12,7 @@ from annalake.ods.master import REGISTER_ATTRIBUTES, master_versions
 from annalake.operators.combine import join_nulls_equal, union_labelled
 from annalake.sources.feeds import MASTER, TRAFFIC
 from annalake.sources.tables import Warehouse
-from annalake.vault.history import histories_from_feed
+from annalake.vault.history import histories_from_feeds
 from annalake.vault.model import SAT_USER_MDM, SAT_USER_PROP
 
 
@@ -72,11 +72,8 @@ def user_point_in_time(
     With this table, a report joins those histories on equal keys instead of on ranges.
     """
     profiles = master_versions(MASTER.read(spark, source), years)
-    histories = {
-        "mdm_eff_dt": histories_from_feed(spark, source, years, SAT_USER_MDM)[0],
-        "prop_eff_dt": histories_from_feed(spark, source, years, SAT_USER_PROP)[0],
-        "profile_eff_dt": profiles.where("del_ind = 0"),
-    }
+    status, contacts = histories_from_feeds(spark, source, years, SAT_USER_MDM, SAT_USER_PROP)
+    histories = {"mdm_eff_dt": status, "prop_eff_dt": contacts, "profile_eff_dt": profiles.where("del_ind = 0")}
     # With its tombstones, the master history covers each subscriber without a gap from their first year on.
     parts = {**histories, "registered": profiles}
     versions = union_labelled("history", {name: part["user_id", "eff_dt", "exp_dt"] for name, part in parts.items()})

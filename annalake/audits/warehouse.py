@@ -18,7 +18,7 @@ from annalake.operators.combine import union_all, union_labelled
 from annalake.operators.running import running
 from annalake.sources.feeds import BILLING, PAYMENT
 from annalake.vault import model
-from annalake.vault.history import histories_from_feed
+from annalake.vault.history import histories_from_feeds
 
 
 def audit_fact_leakage(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
@@ -51,10 +51,9 @@ def audit_fact_leakage(spark: SparkSession, source: str, years: Years = BUSINESS
 
 def audit_history_integrity(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
     """Overlaps, holes and open versions in four regular histories and in two legacy ones."""
-    histories = {}
-    for tables in ([model.SAT_DEVICE, model.LINK_DEVICE_USER], [model.SAT_USER_PROP], [model.SAT_USER_MDM]):
-        for table, versions in zip(tables, histories_from_feed(spark, source, years, *tables)):
-            histories[table.name] = _by_key(table, versions)
+    regular = (model.SAT_DEVICE, model.LINK_DEVICE_USER, model.SAT_USER_PROP, model.SAT_USER_MDM)
+    built = zip(regular, histories_from_feeds(spark, source, years, *regular))
+    histories = {table.name: _by_key(table, versions) for table, versions in built}
     for table in (model.SAT_USER_MDM, model.LINK_PAYMENT_USER):
         versions = yearly_history(table, unflagged_feed(spark, source, table.feed, years), years)
         histories[f"{table.name}_literal"] = _by_key(table, versions)

@@ -16,6 +16,7 @@ from annalake.plans.flows import mart_layer, ods_layer, vault_flow, vault_layers
 from annalake.plans.runs import Flow
 from annalake.sources.feeds import MASTER, Feed
 from annalake.sources.tables import Warehouse
+from annalake.vault.inputs import TableInput
 from annalake.vault.model import VAULT, VAULT_CLOSING_PERIODS, VaultTable
 
 
@@ -23,7 +24,7 @@ def legacy_flow(source: str) -> Flow:
     """All 47 tables. Unreadable billing periods are set aside instead of failing the run."""
     layers = {
         "ods": {**ods_layer(source), **legacy_master_flow(source).layers["ods"]},
-        **vault_layers(VAULT, stored_rows, loads.load_table),
+        **vault_layers(VAULT, _all_stored_rows, loads.load_table),
         "mart": mart_layer(multiplied_activity),
     }
     return Flow("legacy_full", layers, legacy=True)
@@ -31,7 +32,7 @@ def legacy_flow(source: str) -> Flow:
 
 def legacy_vault_flow() -> Flow:
     """The vault alone, from a stored operational store. It closes the billing periods that a year lacks."""
-    layers = vault_layers(VAULT_CLOSING_PERIODS, stored_rows, loads.load_table)
+    layers = vault_layers(VAULT_CLOSING_PERIODS, _all_stored_rows, loads.load_table)
     return Flow("legacy_vault", layers, needs=vault_flow().needs, legacy=True)
 
 
@@ -43,10 +44,10 @@ def legacy_master_flow(source: str) -> Flow:
 def legacy_table_flow(source: str, table: VaultTable) -> Flow:
     """One vault table, straight from its feed."""
 
-    def feed_rows(warehouse: Warehouse, feed: Feed, years: Years) -> DataFrame:
-        return unflagged_feed(warehouse.spark, source, feed, years)
+    def read_input(warehouse: Warehouse, loaded: VaultTable, years: Years) -> TableInput:
+        return TableInput(unflagged_feed(warehouse.spark, source, loaded.feed, years))
 
-    return Flow(f"legacy_{table.name}", vault_layers([table], feed_rows, loads.load_table), legacy=True)
+    return Flow(f"legacy_{table.name}", vault_layers([table], read_input, loads.load_table), legacy=True)
 
 
 def unflagged_feed(spark: SparkSession, source: str, feed: Feed, years: Years) -> DataFrame:
@@ -54,3 +55,7 @@ def unflagged_feed(spark: SparkSession, source: str, feed: Feed, years: Years) -
     if feed is MASTER:
         return master_versions(feed.read(spark, source), years)
     return identified(read_batches(spark, source, feed, years), feed)
+
+
+def _all_stored_rows(warehouse: Warehouse, table: VaultTable, years: Years) -> TableInput:
+    return TableInput(stored_rows(warehouse, table.feed, years))

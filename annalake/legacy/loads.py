@@ -9,10 +9,12 @@ from annalake.legacy import rules
 from annalake.ods.loads import ods_name
 from annalake.ods.master import PLAIN_VALIDITY, STORED_VALIDITY, master_versions
 from annalake.operators.duplicates import first_per_key
+from annalake.operators.skew import size_up
 from annalake.sources import histories
 from annalake.sources.feeds import MASTER
 from annalake.sources.tables import Warehouse
 from annalake.vault import loads as vault
+from annalake.vault.inputs import ReadInput
 from annalake.vault.model import Rule, VaultTable
 from annalake.vault.staging import dated, keyed, observations
 
@@ -29,12 +31,12 @@ def load_master(warehouse: Warehouse, years: Years, source: str) -> None:
     histories.publish(table, multiplied.withColumnsRenamed(STORED_VALIDITY), years, "exp_dttm")
 
 
-def load_table(warehouse: Warehouse, years: Years, table: VaultTable, feed_rows: vault.FeedRows) -> None:
-    """Load ``years`` into one vault table; ``feed_rows`` must supply the flagged duplicates too."""
+def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input: ReadInput) -> None:
+    """Load ``years`` into one vault table; ``read_input`` must supply the flagged duplicates too."""
     if table.rule is Rule.MIRROR:
-        vault.load_table(warehouse, years, table, feed_rows)
+        vault.load_table(warehouse, years, table, read_input)
         return
-    stored, rows = warehouse.table(table.name), feed_rows(warehouse, table.feed, years)
+    stored, rows = warehouse.table(table.name), read_input(warehouse, table, years).rows
     if table.starts_at:
         others = vault.keys_of_other_years(stored, table, years)
         versions = rules.frozen_versions(table, observations(table, rows, years), others)
@@ -44,10 +46,11 @@ def load_table(warehouse: Warehouse, years: Years, table: VaultTable, feed_rows:
         stored.overwrite(keyed(table, yearly_history(table, rows, years, earlier), "exp_dt", "end_year"), "end_year")
     else:
         observed = observations(table, rows, years)
+        if table.keys_recur:
+            others = vault.keys_of_other_years(stored, table, years)
+            observed = rules.first_batch_rows(observed, size_up(observed, table.identity), others)
         if table.rule is Rule.FIXED_TERM or not table.partners:
             observed = observed.distinct()
-        if table.keys_recur:
-            observed = rules.first_batch_rows(observed, table.identity, vault.keys_of_other_years(stored, table, years))
         vault.store_new_keys(stored, table, dated(table, observed), years)
 
 

@@ -14,14 +14,13 @@ Each rule takes the observations of any number of years and gives what one run p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import OPEN_END, OPEN_YEAR, Years, open_end, year_end, year_start
 from annalake.functions.keys import digest
 from annalake.operators.combine import join_nulls_equal, union_all, without_keys
+from annalake.operators.skew import SizedKeys, size_up
 from annalake.operators.versions import event_versions, lasting
 from annalake.vault.model import Rule, VaultTable
 from annalake.vault.staging import content_columns, dated
@@ -38,10 +37,18 @@ def multiply_tombstones(versions: DataFrame, last_year: int) -> DataFrame:
     )
 
 
-def first_batch_rows(observed: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
+def first_batch_rows(observed: DataFrame, keys: SizedKeys, stored: DataFrame | None = None) -> DataFrame:
     """For each key that is not stored yet, all its rows in the first year that holds it."""
-    first_years = observed.groupBy(*keys).agg(F.expr("min(run_year) AS run_year"))
-    return join_nulls_equal(observed, without_keys(first_years, stored, keys), [*keys, "run_year"], "left_semi")
+
+    def by_window(few: DataFrame) -> DataFrame:
+        first_year = F.min("run_year").over(Window.partitionBy(*keys.columns))
+        return few.withColumn("_first_year", first_year).where("run_year = _first_year").drop("_first_year")
+
+    def by_join(many: DataFrame) -> DataFrame:
+        first_years = many.groupBy(*keys.columns).agg(F.expr("min(run_year) AS run_year"))
+        return join_nulls_equal(many, first_years, [*keys.columns, "run_year"], "left_semi")
+
+    return without_keys(keys.split(observed, small=by_window, large=by_join), stored, keys.columns)
 
 
 def frozen_versions(table: VaultTable, observed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -49,8 +56,9 @@ def frozen_versions(table: VaultTable, observed: DataFrame, stored: DataFrame |
 
     A key's first batch already reaches the shifted open end, so the later ones need not be looked at.
     """
-    events = first_batch_rows(observed, table.identity) if table.keys_recur else observed
-    versions = lasting(event_versions(events, table.identity, table.tracked, table.ties, sized_by=observed))
+    keys = size_up(observed, table.identity)
+    events = first_batch_rows(observed, keys) if table.keys_recur else observed
+    versions = lasting(event_versions(events, keys, table.tracked, table.ties))
     shifted = versions.withColumn("exp_dt", F.expr(f"least(exp_dt, {OPEN_END} - INTERVAL 1 SECOND)"))
     if stored is None:
         return shifted
@@ -72,7 +80,7 @@ def overwritten_history(
         observed = observed.dropna(subset=table.tracked)
     claims = _yearly_claims(table, observed)
     if table.partners:
-        added = first_batch_rows(observed, table.business_columns, stored)
+        added = first_batch_rows(observed, size_up(observed, table.business_columns), stored)
     else:
         added = _rows_without_open_version(table, observed.distinct(), claims, years, stored)
     added = dated(table, added).withColumns({"exp_dt": open_end(), "end_year": F.lit(OPEN_YEAR)})

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annalake.operators.skew import large_keys
+from annalake.operators.skew import size_up
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -31,10 +31,9 @@ def flag_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     def lost(*group: str) -> Column:
         return (F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order)) > 1).cast("int")
 
-    is_large = large_keys(rows, keys)
-    if is_large is None:
-        return rows.withColumn("del_ind", lost())
-    heats = rows.where(is_large).withColumn("_heat", F.spark_partition_id()).withColumn("del_ind", lost("_heat"))
-    final = heats.withColumn("_heat", F.expr("if(del_ind = 0, -1, _heat)"))
-    ranked = final.withColumn("del_ind", F.greatest("del_ind", lost("_heat"))).drop("_heat")
-    return rows.where(~is_large).withColumn("del_ind", lost()).unionByName(ranked)
+    def tournament(many: DataFrame) -> DataFrame:
+        heats = many.withColumn("_heat", F.spark_partition_id()).withColumn("del_ind", lost("_heat"))
+        final = heats.withColumn("_heat", F.expr("if(del_ind = 0, -1, _heat)"))
+        return final.withColumn("del_ind", F.greatest("del_ind", lost("_heat"))).drop("_heat")
+
+    return size_up(rows, keys).split(rows, small=lambda few: few.withColumn("del_ind", lost()), large=tournament)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annalake.operators.combine import union_all
-from annalake.operators.skew import large_keys
+from annalake.operators.skew import SizedKeys, size_up
 from annalake.session import materialize
 
 Aggregate = Callable[[str], Column]
@@ -16,12 +16,11 @@ Aggregate = Callable[[str], Column]
 
 def running(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: SizedKeys | Sequence[str],
     order: Sequence[Column | str],
     stretch: Column,
     aggregates: Mapping[str, Aggregate],
     include_current: bool = True,
-    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column named in ``aggregates`` by its running ``sum``, ``min`` or ``max`` within the key.
 
@@ -29,24 +28,24 @@ def running(
     Such a key is cut by ``stretch``, a number that never decreases along ``order``, such as the hour. Each
     stretch is first reduced to its total; the totals before a stretch then enter it as an opening row.
 
-    Large keys are looked for in ``sized_by``, cheap rows with about the same key sizes; the large keys' rows
-    are then computed twice and must come out the same both times. Without it, ``rows`` is materialized.
+    Given plain column names, this materializes ``rows`` to size the keys up. Given keys that are sized
+    already, the large ones' rows are computed twice instead, and must come out the same both times.
     """
 
     def accumulated(frame: DataFrame, window: WindowSpec, with_current: bool) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
         return frame.withColumns({column: aggregate(column).over(so_far) for column, aggregate in aggregates.items()})
 
-    if sized_by is None:
-        rows = sized_by = materialize(rows)
-    is_large = large_keys(sized_by, keys)
-    if is_large is None:
-        return accumulated(rows, Window.partitionBy(*keys).orderBy(*order), include_current)
+    if not isinstance(keys, SizedKeys):
+        rows = materialize(rows)
+        keys = size_up(rows, keys)
+    if keys.is_large is None:
+        return accumulated(rows, Window.partitionBy(*keys.columns).orderBy(*order), include_current)
 
-    rows = rows.withColumn("_stretch", F.when(is_large, stretch))
-    stretches = rows.where(is_large).groupBy(*keys, "_stretch")
+    rows = rows.withColumn("_stretch", F.when(keys.is_large, stretch))
+    stretches = rows.where(keys.is_large).groupBy(*keys.columns, "_stretch")
     totals = stretches.agg(*(aggregate(column).alias(column) for column, aggregate in aggregates.items()))
-    openings = accumulated(totals, Window.partitionBy(*keys).orderBy("_stretch"), with_current=False)
+    openings = accumulated(totals, Window.partitionBy(*keys.columns).orderBy("_stretch"), with_current=False)
     opened = union_all([rows, openings.withColumn("_opening", F.lit(True))])
-    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(F.desc_nulls_last("_opening"), *order)
+    in_stretch = Window.partitionBy(*keys.columns, "_stretch").orderBy(F.desc_nulls_last("_opening"), *order)
     return accumulated(opened, in_stretch, include_current).where("_opening IS NULL").drop("_stretch", "_opening")

@@ -6,11 +6,14 @@ themselves. That takes extra shuffles, so they do it only for the keys found her
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # The session setting for the number of rows from which a key is split. Keys are split by the hour, which
 # gains nothing below the number of hours in a few years.
 LARGE_KEY_ROWS = "spark.annalake.largeKeyRows"
@@ -22,9 +25,45 @@ ROWS_PER_ESTIMATE = 100
 # The most keys that are named in a plan. If more are large, all keys are split.
 MOST_LISTED_KEYS = 2_000
 
+LARGE_MARK = "_is_large"
+
+
+@dataclass(frozen=True)
+class SizedKeys:
+    """Key columns, with the condition on them that holds for the large keys; None if there are none."""
+
+    columns: tuple[str, ...]
+    is_large: Column | None
+
+    def split(self, rows: DataFrame, small: Transform, large: Transform) -> DataFrame:
+        """Transform the rows of the small keys in one way, and those of the large keys in another."""
+        if self.is_large is None:
+            return small(rows)
+        return small(rows.where(~self.is_large)).unionByName(large(rows.where(self.is_large)))
+
+    def in_one_shuffle(self, rows: DataFrame, transform: Transform) -> DataFrame:
+        """Apply several steps that each group by these keys and possibly more.
+
+        The small keys are shuffled once, up front, which then serves every step. The large ones are left
+        to the steps' own shuffles, so the first step must reduce its rows before it shuffles them. The
+        result has the additional column ``LARGE_MARK``.
+        """
+        return self.split(
+            rows,
+            small=lambda few: transform(few.repartition(*self.columns)).withColumn(LARGE_MARK, F.lit(False)),
+            large=lambda many: transform(many).withColumn(LARGE_MARK, F.lit(True)),
+        )
+
+    def by_mark(self) -> SizedKeys:
+        """The same keys, for splitting the result of ``in_one_shuffle`` again.
+
+        Going by the mark lets the planner see that each half stays on its side, and keep its partitioning.
+        """
+        return self if self.is_large is None else SizedKeys(self.columns, F.coalesce(LARGE_MARK, self.is_large))
+
 
-def large_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for the large ones, or None if there are none.
+def size_up(rows: DataFrame, keys: Sequence[str]) -> SizedKeys:
+    """Find the large keys in ``rows``, which may be any cheap rows that the actual input derives from.
 
     This runs one pass over the key columns and estimates sizes from a small share of them. The estimate
     only decides how the work is spread; results are the same whichever keys it picks.
@@ -34,8 +73,7 @@ def large_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = f"xxhash64({', '.join(keys)})"
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(f"{fingerprint} AS key")).count()
     found = sizes.where(f"count >= {large * share}").orderBy("key").take(MOST_LISTED_KEYS + 1)
-    if not found:
-        return None
     if len(found) > MOST_LISTED_KEYS:
-        return F.lit(True)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row.key}L' for row in found)})")
+        return SizedKeys(tuple(keys), F.lit(True))
+    listed = ", ".join(f"{row.key}L" for row in found)
+    return SizedKeys(tuple(keys), F.expr(f"{fingerprint} IN ({listed})") if found else None)

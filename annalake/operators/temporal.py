@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from annalake.functions.calendar import Years, hour_number
 from annalake.operators.combine import union_all
 from annalake.operators.running import running
+from annalake.operators.skew import SizedKeys
 from annalake.session import materialize
 
 # Overlaps are looked up in blocks of this many consecutive starts.
@@ -34,20 +35,18 @@ def join_valid_at(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at:
     return rows.join(dated, list(keys)).where(at.between(F.col("_from"), F.col("_through"))).drop("_from", "_through")
 
 
-def as_of(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, sized_by: DataFrame | None = None
-) -> DataFrame:
+def as_of(rows: DataFrame, versions: DataFrame, keys: SizedKeys, time: str) -> DataFrame:
     """Add to every row the columns of its key's version valid at ``time``; they are null if there is none.
 
-    The versions of a key must not overlap. ``sized_by`` is passed on to ``running``.
+    The versions of a key must not overlap.
     """
     probes = rows.withColumns({"_at": F.col(time), "_is_probe": F.lit(True)})
-    starts = _starts(versions, keys, "_version").withColumn("_is_probe", F.lit(False))
+    starts = _starts(versions, keys.columns, "_version").withColumn("_is_probe", F.lit(False))
     # Rows without a time match nothing; they are scattered over stretches that come before all real hours.
     scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(4096)) - 2**40
     stretch = F.coalesce(hour_number("_at"), scattered)
     events = union_all([probes, starts])
-    swept = running(events, keys, ["_at", "_is_probe"], stretch, {"_version": F.max}, sized_by=sized_by)
+    swept = running(events, keys, ["_at", "_is_probe"], stretch, {"_version": F.max})
     matched = swept.where("_is_probe").withColumn("_version", F.expr("if(_at <= _version.exp_dt, _version, NULL)"))
     return matched.select(*rows.columns, "_version.*")
 

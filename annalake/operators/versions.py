@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from annalake.functions.calendar import Years, end_before, hour_number, year_start
 from annalake.operators.combine import join_nulls_equal, union_all
-from annalake.operators.skew import large_keys
+from annalake.operators.skew import SizedKeys, size_up
 
 
 def lasting(versions: DataFrame) -> DataFrame:
@@ -36,23 +36,18 @@ def sparse_versions(
 
 
 def event_versions(
-    observations: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    ties: Sequence[str] | None = None,
-    sized_by: DataFrame | None = None,
+    observations: DataFrame, keys: SizedKeys, tracked: Sequence[str], ties: Sequence[str] | None = None
 ) -> DataFrame:
     """Versions of keys with any number of observations, repeats included.
 
     Observations are ordered by ``eff_dt``, then by ``ties`` (the tracked columns unless given), nulls last.
-    If they are costly to compute, ``sized_by`` can name the rows they come from, to find large keys in.
     """
     order = [F.asc_nulls_last(column) for column in ("eff_dt", *(ties or tracked))]
-    is_large = large_keys(observations if sized_by is None else sized_by, keys)
-    if is_large is None:
-        return sparse_versions(observations, keys, tracked, order)
-    small = sparse_versions(observations.where(~is_large), keys, tracked, order)
-    return small.unionByName(_hourly_versions(observations.where(is_large).distinct(), keys, tracked, order))
+    return keys.split(
+        observations,
+        small=lambda few: sparse_versions(few, keys.columns, tracked, order),
+        large=lambda many: _hourly_versions(many.distinct(), keys.columns, tracked, order),
+    )
 
 
 def _hourly_versions(
@@ -150,7 +145,7 @@ def splice(
     old = join_nulls_equal(stored, restarts, keys).where("_anchor IS NULL OR eff_dt >= _anchor")
     replayed = join_nulls_equal(observations, restarts, keys).where("_anchor IS NULL OR eff_dt >= _replay_from")
     timeline = replayed.select(*version).union(old.where("eff_dt = _anchor").select(*version))
-    new = lasting(event_versions(timeline, keys, tracked, sized_by=observations))
+    new = lasting(event_versions(timeline, size_up(observations, keys), tracked))
     return (
         union_all([old.selectExpr(*version, "exp_dt AS old_exp_dt"), new.selectExpr(*version, "exp_dt AS new_exp_dt")])
         .groupBy(*version)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from annalake.functions.calendar import Years
 from annalake.mart import loads as mart
@@ -16,10 +16,10 @@ from annalake.session import materialized
 from annalake.sources.feeds import FEEDS, Feed, read_feeds
 from annalake.sources.tables import Warehouse
 from annalake.vault import loads as vault
+from annalake.vault.inputs import ReadInput, TableInput, common_input, input_from_feed, input_from_store
 from annalake.vault.model import VAULT, VAULT_CLOSING_PERIODS, Rule, VaultTable
-from annalake.vault.staging import live_rows_for
 
-LoadTable = Callable[[Warehouse, Years, VaultTable, vault.FeedRows], None]
+LoadTable = Callable[[Warehouse, Years, VaultTable, ReadInput], None]
 
 
 def ods_layer(source: str, feeds: Sequence[Feed] = FEEDS) -> Layer:
@@ -29,15 +29,16 @@ def ods_layer(source: str, feeds: Sequence[Feed] = FEEDS) -> Layer:
 
 def vault_layers(
     tables: Sequence[VaultTable],
-    feed_rows: vault.FeedRows = ods.stored_live_rows,
+    read_input: ReadInput = input_from_store,
     load_table: LoadTable = vault.load_table,
 ) -> dict[str, Layer]:
     """The hubs, then the satellites and links, with the table of rejected periods beside their satellite."""
-    loads = {table: partial(load_table, table=table, feed_rows=feed_rows) for table in tables}
+    loads = {table: partial(load_table, table=table, read_input=read_input) for table in tables}
     hubs = {table.name: load for table, load in loads.items() if table.rule is Rule.HUB}
     others = {table.name: load for table, load in loads.items() if table.rule is not Rule.HUB}
-    if any(table.rejects_periods for table in tables):
-        others[vault.REJECTED_PERIODS] = partial(vault.load_rejected_periods, feed_rows=feed_rows)
+    for table in tables:
+        if table.rejects_periods:
+            others[vault.REJECTED_PERIODS] = partial(vault.load_rejected_periods, table=table, read_input=read_input)
     return {"hubs": hubs, "satellites_and_links": others}
 
 
@@ -75,26 +76,23 @@ def build_tables(
 ) -> Warehouse:
     """Load chosen vault tables straight from the feeds, then the mart tables that read them.
 
-    This gives the same tables as the full flow without storing the operational store. A feed's live rows
-    are found once, with only the columns that these tables use.
+    This gives the same tables as the full flow without storing the operational store.
     """
-    warehouse = Warehouse(spark, folder)
-    readers: dict[Feed, list[VaultTable]] = {}
-    for table in tables:
-        if table.rule is not Rule.KEY_PART:
-            readers.setdefault(table.feed, []).append(table)
-
-    raw = dict(zip(readers, read_feeds(spark, source, *readers)))
-    live = {feed: live_rows_for(readers[feed], rows, years) for feed, rows in raw.items()}
-    shared = [feed for feed, reading in readers.items() if len(reading) > 1 or reading[0].rejects_periods]
-    with materialized(spark, *(live[feed] for feed in shared)) as copies:
-        live |= zip(shared, copies)
-        layers = vault_layers(tables, partial(_given_rows, live), partial(vault.load_table, raw_rows=raw))
+    feeds = list(dict.fromkeys(table.feed for table in tables))
+    raw = dict(zip(feeds, read_feeds(spark, source, *feeds)))
+    # The code hubs of one feed would each look for the same live rows, so they share one copy of them.
+    code_hubs = [table for table in tables if table.rule is Rule.HUB and not table.follows_records]
+    groups = [group for feed in feeds if len(group := [hub for hub in code_hubs if hub.feed is feed]) > 1]
+
+    with materialized(spark, *(common_input(group, raw[group[0].feed], years) for group in groups)) as copies:
+        shared = {hub: TableInput(copy) for group, copy in zip(groups, copies) for hub in group}
+
+        def read_input(warehouse: Warehouse, table: VaultTable, run: Years) -> TableInput:
+            return shared.get(table) or input_from_feed(table, raw[table.feed], run)
+
+        layers = vault_layers(tables, read_input)
         layers["mart"] = {name: load for name, load in mart_layer().items() if name in mart_tables}
         grows_only = not mart_tables and all(table.grows_only for table in tables)
+        warehouse = Warehouse(spark, folder)
         run_flow(warehouse, Flow("tables", layers, grows_only=grows_only), years)
     return warehouse
-
-
-def _given_rows(rows: Mapping[Feed, DataFrame], warehouse: Warehouse, feed: Feed, years: Years) -> DataFrame:
-    return rows[feed]

@@ -10,6 +10,7 @@ from annalake.functions.ordering import greatest_row
 from annalake.ods.batches import identified, in_batches
 from annalake.operators.combine import union_all, with_keys
 from annalake.operators.running import running
+from annalake.operators.skew import size_up
 from annalake.operators.temporal import merge_spans
 from annalake.sources.changes import run_years, upsert
 from annalake.sources.feeds import BILLING, PAYMENT
@@ -106,11 +107,10 @@ def match_bills(entries: DataFrame) -> DataFrame:
     ]
     swept = running(
         union_all(events),
-        keys=account,
+        keys=size_up(entries, account),
         order=[F.desc("at"), "turn"],
         stretch=-hour_number("at"),
         aggregates={"documents": F.sum, "paid_at": F.min},
-        sized_by=entries,
     )
     return swept.where("turn = 0").selectExpr(
         *BILLING.key,

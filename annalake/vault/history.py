@@ -9,40 +9,35 @@ from pyspark.sql import functions as F
 
 from annalake.functions.calendar import Years
 from annalake.operators.combine import union_all
+from annalake.operators.skew import LARGE_MARK, size_up
 from annalake.operators.versions import event_versions, lasting, snapshot_versions, sparse_versions
 from annalake.session import run_concurrently
+from annalake.vault.inputs import TableInput, input_from_feed
 from annalake.vault.model import Rule, VaultTable
-from annalake.vault.staging import dated, live_rows_for, observations, one_per_year
+from annalake.vault.staging import dated, observations, one_per_year
 
 
 def versions_of(
-    table: VaultTable,
-    observed: DataFrame,
-    years: Years,
-    open_versions: DataFrame | None = None,
-    raw_rows: DataFrame | None = None,
+    table: VaultTable, given: TableInput, years: Years, open_versions: DataFrame | None = None
 ) -> DataFrame:
-    """Continue ``open_versions`` with the observations of ``years``, by the table's rule.
-
-    ``raw_rows`` is the feed that the observations come from, if that is cheaper to find large keys in.
-    """
+    """Continue ``open_versions`` with the input of ``years``, by the table's rule."""
+    marks = [LARGE_MARK] if LARGE_MARK in given.rows.columns else []
+    observed = observations(table, given.rows, years, *marks)
     if table.rule is Rule.SNAPSHOT:
         carried = None if open_versions is None else open_versions.withColumn("del_ind", F.lit(0))
         snapshots = one_per_year(table, observed)
         return snapshot_versions(snapshots, carried, table.identity, table.tracked, years).where("del_ind = 0")
     timeline = union_all([dated(table, observed).drop("run_year"), open_versions])
     if table.rule is Rule.EVENTS:
-        return event_versions(timeline, table.identity, table.tracked, table.ties, sized_by=raw_rows)
+        return event_versions(timeline, given.keys or size_up(observed, table.identity), table.tracked, table.ties)
     return sparse_versions(timeline, table.identity, table.tracked)
 
 
-def histories_from_feed(spark: SparkSession, source: str, years: Years, *tables: VaultTable) -> list[DataFrame]:
-    """What tables of one feed would hold after ``years``, by business key and without storing anything."""
-    raw_rows = tables[0].feed.read(spark, source)
-    live = live_rows_for(tables, raw_rows, years)
+def histories_from_feeds(spark: SparkSession, source: str, years: Years, *tables: VaultTable) -> list[DataFrame]:
+    """What the tables would hold after ``years``, by business key and without storing anything."""
 
     def history(table: VaultTable) -> DataFrame:
-        versions = versions_of(table, observations(table, live, years), years, raw_rows=raw_rows)
+        versions = versions_of(table, input_from_feed(table, table.feed.read(spark, source), years), years)
         return lasting(versions).select(*table.identity, *table.tracked, "eff_dt", "exp_dt")
 
     return run_concurrently(spark, [partial(history, table) for table in tables])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annalake.operators.skew import size_up
 from annalake.operators.versions import event_versions, lasting, splice
 from annalake.sources.changes import upsert
 from annalake.sources.tables import StoredTable
@@ -24,7 +25,7 @@ def sightings(traffic: DataFrame) -> DataFrame:
 
 def rebuild(table: StoredTable, seen: DataFrame) -> None:
     """Replace the history by that of the sightings ``seen``."""
-    versions = event_versions(seen, ["device_id"], ["user_id"])
+    versions = event_versions(seen, size_up(seen, ["device_id"]), ["user_id"])
     table.overwrite(lasting(versions), "run_year")
 
 

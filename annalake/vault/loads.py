@@ -7,8 +7,6 @@ whose versions get closed are laid out as described in ``annalake.sources.histor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,47 +16,35 @@ from annalake.operators.combine import without_keys
 from annalake.operators.duplicates import first_per_key
 from annalake.operators.versions import lasting
 from annalake.sources import histories
-from annalake.sources.feeds import BILLING, Feed
 from annalake.sources.tables import StoredTable, Warehouse
 from annalake.vault.history import versions_of
+from annalake.vault.inputs import ReadInput, TableInput
 from annalake.vault.model import HUB_OF, Rule, VaultTable
 from annalake.vault.staging import content_columns, dated, keyed, observations, one_per_year, with_derived_columns
 
-# Supplies what a feed holds for some years: batch rows, or the versions of the master history.
-FeedRows = Callable[[Warehouse, Feed, Years], DataFrame]
-
 REJECTED_PERIODS = "rejected_billing_periods"
 
 
-def load_table(
-    warehouse: Warehouse,
-    years: Years,
-    table: VaultTable,
-    feed_rows: FeedRows,
-    raw_rows: Mapping[Feed, DataFrame] | None = None,
-) -> None:
-    """Load ``years`` into one table by its rule.
-
-    ``feed_rows`` must supply live rows only. If it derives them on the fly, ``raw_rows`` holds their feeds.
-    """
+def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input: ReadInput) -> None:
+    """Load ``years`` into one table by its rule."""
     stored = warehouse.table(table.name)
     if table.rule is Rule.KEY_PART:
         new_keys = warehouse.read(HUB_OF[table.owner].name).where(years.include("run_year"))
         store_new_keys(stored, table, new_keys, years)
         return
-    rows = feed_rows(warehouse, table.feed, years)
+    given = read_input(warehouse, table, years)
     if table.rule is Rule.MIRROR:
-        _mirror_master(stored, table, rows, years)
+        _mirror_master(stored, table, given.rows, years)
     elif table.grows_only:
-        _append_first_seen(stored, table, observations(table, rows, years), years)
+        _append_first_seen(stored, table, observations(table, given.rows, years), years)
     else:
-        _merge_versions(stored, table, observations(table, rows, years), years, raw_rows and raw_rows[table.feed])
+        _merge_versions(stored, table, given, years)
 
 
-def load_rejected_periods(warehouse: Warehouse, years: Years, feed_rows: FeedRows) -> None:
-    """Set aside the billing periods that cannot be read, with the number of bills naming each."""
-    unreadable = feed_rows(warehouse, BILLING, years).where(period_month().isNull())
-    rejected = unreadable.groupBy("billing_period", "run_year").agg(F.expr("count(*) AS bills"))
+def load_rejected_periods(warehouse: Warehouse, years: Years, table: VaultTable, read_input: ReadInput) -> None:
+    """Set aside the billing periods that ``table`` cannot read, with the number of rows naming each."""
+    unreadable = read_input(warehouse, table, years).rows.where(period_month().isNull())
+    rejected = unreadable.groupBy("billing_period", "run_year").agg(F.expr("count(*) AS row_count"))
     warehouse.table(REJECTED_PERIODS).replace_partitions(rejected, "run_year", years)
 
 
@@ -90,16 +76,16 @@ def store_new_keys(stored: StoredTable, table: VaultTable, rows: DataFrame, year
 
 
 def _append_first_seen(stored: StoredTable, table: VaultTable, observed: DataFrame, years: Years) -> None:
+    """Add the keys that are not stored yet, each from its first year and earliest delivery."""
     if table.keys_recur:
         observed = first_per_key(one_per_year(table, observed), table.identity, ["run_year", *table.lineage])
     new_keys = without_keys(observed, keys_of_other_years(stored, table, years), table.identity)
     store_new_keys(stored, table, dated(table, new_keys), years)
 
 
-def _merge_versions(
-    stored: StoredTable, table: VaultTable, observed: DataFrame, years: Years, raw_rows: DataFrame | None
-) -> None:
-    versions = versions_of(table, observed, years, _open_versions(stored, table, years), raw_rows)
+def _merge_versions(stored: StoredTable, table: VaultTable, given: TableInput, years: Years) -> None:
+    """Close the open versions that ``years`` change, and add the new ones."""
+    versions = versions_of(table, given, years, _open_versions(stored, table, years))
     # A version from a year's last second that the next year's first instant replaces has no length. It is
     # still the one valid at that year's end, so it is stored for that year's fact; read_vault hides it.
     kept = versions.where("eff_dt < exp_dt OR year(eff_dt) < year(exp_dt + INTERVAL 1 SECOND)")

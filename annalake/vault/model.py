@@ -106,8 +106,16 @@ class VaultTable:
 
     @property
     def source_columns(self) -> list[str]:
+        """The columns of its input that the table takes its content from."""
         start = [self.starts_at] if self.starts_at else []
-        return [*self.business_columns, *self.attributes.values(), *self.lineage, *start]
+        return [*self.business_columns, *self.attributes.values(), *start]
+
+    @property
+    def needs_winners(self) -> bool:
+        """Whether duplicates must be left out. They agree in the record key, so a table of nothing else takes all."""
+        if self.feed is MASTER or self.rule is Rule.HUB or self.follows_records:
+            return True
+        return any(column in self.feed.columns and column not in self.feed.key for column in self.source_columns)
 
     @property
     def rejects_periods(self) -> bool:

@@ -5,29 +5,17 @@ Loads shuffle the narrow business keys, and the digests are computed only as row
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import Years, year_month, year_start
 from annalake.functions.keys import digest
 from annalake.functions.periods import period_month, period_year
-from annalake.ods.batches import in_batches, live_rows
-from annalake.ods.master import master_versions, yearly_profiles
+from annalake.ods.master import yearly_profiles
 from annalake.sources.feeds import BILLING, ISSUE, MASTER, Feed
 from annalake.vault.model import Entity, VaultTable
 
 
-def live_rows_for(tables: Sequence[VaultTable], rows: DataFrame, years: Years) -> DataFrame:
-    """Turn the raw rows of the tables' feed into their input, keeping only the columns that they use."""
-    feed = tables[0].feed
-    if feed is MASTER:
-        return master_versions(rows, years)
-    used = {column for table in tables for column in table.source_columns}
-    return live_rows(in_batches(rows, feed, years), feed, *(column for column in feed.columns if column in used))
-
-
 def with_derived_columns(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add the business keys and attributes that a feed does not deliver as columns of their own."""
     if feed is BILLING:

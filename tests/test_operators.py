@@ -12,6 +12,7 @@ from annalake.functions.calendar import Years
 from annalake.operators import skew
 from annalake.operators.duplicates import first_per_key, flag_duplicates
 from annalake.operators.running import running
+from annalake.operators.skew import size_up
 from annalake.operators.temporal import as_of, intersect, merge_spans, overlaps
 from annalake.operators.versions import event_versions, lasting, snapshot_versions, splice
 from tests.support.compare import assert_rows
@@ -47,10 +48,10 @@ def brute_versions(observations):
 
 def test_large_keys_are_found_and_the_list_is_bounded(spark, monkeypatch):
     rows = spark.createDataFrame([("hot",)] * 40 + [(None,)] * 25 + [("cold",)] * 24, "key string")
-    assert_rows(rows.where(skew.large_keys(rows, ["key"])).distinct(), [("hot",), (None,)])
-    assert skew.large_keys(rows.where("key = 'cold'"), ["key"]) is None
+    assert_rows(rows.where(size_up(rows, ["key"]).is_large).distinct(), [("hot",), (None,)])
+    assert size_up(rows.where("key = 'cold'"), ["key"]).is_large is None
     monkeypatch.setattr(skew, "MOST_LISTED_KEYS", 1)
-    assert rows.where(skew.large_keys(rows, ["key"])).count() == rows.count()
+    assert rows.where(size_up(rows, ["key"]).is_large).count() == rows.count()
 
 
 def test_exactly_one_row_per_key_stays_unflagged(spark, any_split):
@@ -68,14 +69,16 @@ def test_exactly_one_row_per_key_stays_unflagged(spark, any_split):
 @pytest.mark.parametrize("seed, count", [(1, 60), (2, 150), (3, 500)])
 def test_event_versions(spark, any_split, seed, count):
     observations = random_observations(seed, count)
-    versions = event_versions(spark.createDataFrame(observations, OBSERVATIONS), ["key"], ["value"])
+    rows = spark.createDataFrame(observations, OBSERVATIONS)
+    versions = event_versions(rows, size_up(rows, ["key"]), ["value"])
     assert_rows(lasting(versions), brute_versions(observations))
 
 
 def test_a_fleeting_version_leaves_a_hole_and_does_not_merge_its_neighbours(spark, any_split):
     start = at("2014-01-01T00:59:00")
     observations = [("k", 1, start), ("k", 2, start + 60 * SECOND), ("k", 1, start + 61 * SECOND)]
-    versions = lasting(event_versions(spark.createDataFrame(observations, OBSERVATIONS), ["key"], ["value"]))
+    rows = spark.createDataFrame(observations, OBSERVATIONS)
+    versions = lasting(event_versions(rows, size_up(rows, ["key"]), ["value"]))
     assert_rows(versions, [("k", 1, start, start + 59 * SECOND), ("k", 1, start + 61 * SECOND, OPEN)])
 
 
@@ -125,12 +128,8 @@ def test_as_of_keeps_every_row_and_respects_holes(spark, any_split):
     versions = [version for version in brute_versions(random_observations(8)) if version[0]]
     probes = [(key, moment) for key, _, moment in random_observations(9)]
     probes += [(key, end) for key, _, _, end in versions] + [("hot", None), ("hot", at("1970-01-01"))]
-    matched = as_of(
-        spark.createDataFrame(probes, "key string, moment timestamp_ntz"),
-        spark.createDataFrame(versions, VERSIONS),
-        ["key"],
-        "moment",
-    )
+    rows = spark.createDataFrame(probes, "key string, moment timestamp_ntz")
+    matched = as_of(rows, spark.createDataFrame(versions, VERSIONS), size_up(rows, ["key"]), "moment")
 
     def valid(key, moment):
         return next((v[1:] for v in versions if v[0] == key and moment and v[2] <= moment <= v[3]), (None,) * 3)

@@ -2,12 +2,16 @@
 
 import re
 
+import pytest
+
 from annalake.catalog import JOBS
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.ods.batches import flagged_rows, live_rows, read_batches
 from annalake.sources import histories
 from annalake.sources.feeds import BILLING, TRAFFIC
 from annalake.sources.tables import Warehouse
+from annalake.vault.history import histories_from_feeds
+from annalake.vault.model import SAT_BILLING_PROP, SAT_DEVICE
 from tests.support.compare import physical_plan
 
 
@@ -37,3 +41,10 @@ def test_a_run_does_not_read_closed_history(spark, sample, tmp_path):
     JOBS["sat_device"](spark, sample, Years(2013, 2016), str(tmp_path))
     open_versions = histories.open_before(Warehouse(spark, str(tmp_path)).table("sat_device"), Years(2017, 2017))
     assert re.search(r"PartitionFilters: \[[^]]*end_year#\d+ >= 2017", physical_plan(open_versions))
+
+
+@pytest.mark.parametrize("table", [SAT_DEVICE, SAT_BILLING_PROP], ids=lambda table: table.name)
+def test_winners_and_versions_of_the_small_keys_share_one_shuffle(spark, sample, table):
+    (history,) = histories_from_feeds(spark, sample, BUSINESS_YEARS, table)
+    small_keys, _, _ = physical_plan(history).partition("FileScan")
+    assert small_keys.count("Exchange") == 1
