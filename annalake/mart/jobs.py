@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from annalake.functions.calendar import BUSINESS_YEARS, Years, year_start
-from annalake.functions.units import ratio
-from annalake.mart import measures
+from annalake.mart import measures, reports
 from annalake.mart.activity import FACT_INPUTS, activity_in_feeds
 from annalake.mart.loads import CODE_DIMENSIONS, FACT, REGISTRATION_DIMENSION, read_fact
 from annalake.mart.measures import MEASURES
@@ -17,8 +15,6 @@ from annalake.plans.flows import build_tables
 from annalake.sources.feeds import BILLING, ISSUE, PAYMENT, TRAFFIC
 from annalake.vault.model import SAT_REG_PER
 
-SUBTOTAL_DIMENSIONS = ("legal_type", "district", "billing_mode", "is_vip")
-
 
 def dm_fact_year(
     spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
@@ -86,39 +82,16 @@ def user_year_measures(spark: SparkSession, source: str, years: Years = BUSINESS
 
 
 def mart_yearly_report(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
-    """The measures, collection rate and growth per billing year, segment and registration year.
-
-    The registration year is that of the dimension, so it is null for months that are no longer in use.
-    """
+    """The measures, collection rate and growth per billing year, segment and registration year."""
     activity = activity_in_feeds(spark, source, years)
     months_in_use = (
         activity.profiles.where(f"run_year = {years.last}")
         .selectExpr("reg_year_month", "CAST(reg_year_month DIV 100 AS INT) AS reg_year")
         .distinct()
     )
-    year_before = Window.partitionBy("segment_name", "reg_year").orderBy("billing_year").rangeBetween(-1, -1)
-    return (
-        measures.yearly_fact(activity)
-        .join(months_in_use, "reg_year_month", "left")
-        .groupBy("billing_year", F.col("legal_type").alias("segment_name"), "reg_year")
-        .agg(*measures.measure_sums())
-        .withColumn("collection_rate", ratio("payment_sum_rub_th", "billing_sum_rub_th"))
-        .withColumn("billed_before", F.sum("billing_sum_rub_th").over(year_before))
-        .withColumn("billing_index", ratio("billing_sum_rub_th", "billed_before"))
-        .drop("billed_before")
-    )
+    return reports.yearly_report(measures.yearly_fact(activity), months_in_use)
 
 
 def mart_subtotals(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
-    """Every subtotal of the fact per billing year, over segment, district, billing mode and premium status.
-
-    ``rolled_up`` has a bit for each dimension that is summed over (8, 4, 2, 1 in that order), which tells a
-    subtotal from a real null.
-    """
-    return (
-        measures.yearly_fact(activity_in_feeds(spark, source, years))
-        .cube("billing_year", *SUBTOTAL_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *measures.measure_sums())
-        .where(f"rolled_up < {2 ** len(SUBTOTAL_DIMENSIONS)}")
-        .select("rolled_up", "billing_year", *SUBTOTAL_DIMENSIONS, *MEASURES)
-    )
+    """Every subtotal of the fact per billing year, over segment, district, billing mode and premium status."""
+    return reports.subtotals(measures.yearly_fact(activity_in_feeds(spark, source, years)))

@@ -89,6 +89,7 @@ def user_measures(activity: Activity) -> DataFrame:
         .where("known_since <= run_year")
     )
     money = [billed_thousands(activity.bills), paid_thousands(activity.payments, activity.periods)]
+    # Partitioning by run and subscriber serves both the sum and the join.
     return (
         union_all([*money, in_calendar])
         .repartition("run_year", "user_id")

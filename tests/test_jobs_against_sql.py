@@ -1,12 +1,11 @@
 """Every job whose result can be stated in SQL returns exactly that, on awkward, ordinary and empty feeds."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from annalake.catalog import JOBS
 from annalake.mart import sql as mart_sql
 from tests.support.compare import assert_matches_sql, sql_of
+from tests.support.parallel import start_cases
 
 # Whole warehouse runs are compared in test_warehouse.py.
 STATEMENTS = {name: sql_of(name) for name, job in JOBS.items() if sql_of(name) and ".plans." not in job.__module__}
@@ -25,17 +24,12 @@ def compare(spark, source, name):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, started side by side because a single small job leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    selected = [(case["feeds"], case["job"]) for case in cases]
-    sources = {feeds: request.getfixturevalue(feeds) for feeds, _ in selected}
-    with ThreadPoolExecutor(6) as pool:
-        yield {(feeds, job): pool.submit(compare, spark, sources[feeds], job) for feeds, job in selected}
-        pool.shutdown(cancel_futures=True)
+def comparisons(request, spark, awkward, sample, empty):
+    sources = {"awkward": awkward, "sample": sample, "empty": empty}
+    yield from start_cases(request, lambda job, feeds: compare(spark, sources[feeds], job))
 
 
 @pytest.mark.parametrize("feeds", ["awkward", "sample", "empty"])
 @pytest.mark.parametrize("job", [*STATEMENTS, *DIMENSIONS])
-def test_job_matches_its_sql(comparisons, job, feeds):
-    comparisons[feeds, job].result()
+def test_job_matches_its_sql(request, comparisons, job, feeds):
+    comparisons[request.node.nodeid].result()

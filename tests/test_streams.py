@@ -1,5 +1,6 @@
 """Streams give their exact result whatever the order of arrival, the micro-batch borders and the stops."""
 
+import json
 import random
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from annalake.catalog import JOBS
 from annalake.sources.feeds import BILLING, ISSUE, MASTER, PAYMENT, TRAFFIC
-from annalake.sources.folders import RecordLog
+from annalake.sources.folders import Folder
 from annalake.sources.tables import StoredTable
 from annalake.streaming import micro_batches
 from tests.support.compare import assert_matches_sql, sql_of
 from tests.support.feeds import awkward_feeds, write_feed
+from tests.support.parallel import start_cases
 
 STREAMS = {
     "stream_payment_upsert": [PAYMENT],
@@ -26,9 +28,28 @@ STREAMS = {
 ONE_FILE_AT_A_TIME = micro_batches.Pace(files_per_batch=1)
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_deliveries_and_a_stop_after_every_commit(spark, tmp_path, monkeypatch, job):
-    source, folder = tmp_path / "source", str(tmp_path / "warehouse")
+def test_a_stop_within_the_very_first_micro_batch(spark, awkward, tmp_path, monkeypatch):
+    def power_cut(*arguments, **options):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(StoredTable, "overwrite", power_cut)
+        JOBS["stream_daily_usage"](spark, awkward, folder=str(tmp_path))
+    resumed = JOBS["stream_daily_usage"](spark, awkward, folder=str(tmp_path))
+    assert_matches_sql(resumed, sql_of("stream_daily_usage"), awkward)
+
+
+def test_extracts_may_arrive_backwards_and_with_missing_years(spark, tmp_path):
+    source, rows = tmp_path / "source", awkward_feeds(seed=3)[MASTER]
+    for year in (2016, 2014):
+        write_feed(source, MASTER, [row for row in rows if row["snapshot_year"] == year], part=year)
+        history = JOBS["stream_master_merge"](spark, str(source), folder=str(tmp_path / "warehouse"))
+        assert_matches_sql(history, sql_of("stream_master_merge"), source)
+
+
+def deliver_with_power_cuts(spark, job, root, cuts):
+    """Deliver shuffled feeds in three pieces, and restart the stream until it has taken them all."""
+    source, folder = root / "source", str(root / "warehouse")
     feeds = {feed: random.Random(2).sample(rows, len(rows)) for feed, rows in awkward_feeds(seed=2).items()}
 
     def deliver(part, piece):
@@ -41,19 +62,9 @@ def test_shuffled_deliveries_and_a_stop_after_every_commit(spark, tmp_path, monk
     deliver(0, slice(20))
     assert_matches_sql(run(), sql_of(job), source)
 
-    put, stopped = RecordLog.put, set()
-
-    def stop_after_each_new_commit(log, number, commit):
-        put(log, number, commit)
-        work = (frozenset(field["name"] for field in commit["schema"]["fields"]), str(commit["stamp"]))
-        if work not in stopped:
-            stopped.add(work)
-            raise OSError("power cut")
-
     deliver(1, slice(20, -10))
     deliver(2, slice(-10, None))
-    monkeypatch.setattr(micro_batches, "APPENDS_PER_COMPACTION", 1)
-    monkeypatch.setattr(RecordLog, "put", stop_after_each_new_commit)
+    cuts[folder] = set()
     result, restarts = None, 0
     while result is None:
         try:
@@ -61,24 +72,29 @@ def test_shuffled_deliveries_and_a_stop_after_every_commit(spark, tmp_path, monk
         except StreamingQueryException as stop:
             restarts += 1
             assert "power cut" in str(stop)
-    assert restarts == len(stopped) >= 2
+    assert restarts == len(cuts[folder]) >= 2
     assert_matches_sql(result, sql_of(job), source)
 
 
-def test_a_stop_within_the_very_first_micro_batch(spark, awkward, tmp_path, monkeypatch):
-    def power_cut(*arguments, **options):
-        raise OSError("power cut")
+@pytest.fixture(scope="module")
+def interrupted_streams(request, spark, tmp_path_factory):
+    """In the warehouses that enter themselves in ``cuts``, each new commit is followed by a failure."""
+    publish, cuts = Folder.publish_text, {}
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(StoredTable, "overwrite", power_cut)
-        JOBS["stream_daily_usage"](spark, awkward, folder=str(tmp_path))
-    resumed = JOBS["stream_daily_usage"](spark, awkward, folder=str(tmp_path))
-    assert_matches_sql(resumed, sql_of("stream_daily_usage"), awkward)
+    def publish_and_fail(folder, name, text):
+        publish(folder, name, text)
+        work = (name.partition("/")[0], str(json.loads(text).get("stamp")))
+        if folder.url in cuts and work not in cuts[folder.url]:
+            cuts[folder.url].add(work)
+            raise OSError("power cut")
 
+    root = tmp_path_factory.mktemp("streams")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_and_fail)
+        patch.setattr(micro_batches, "APPENDS_PER_COMPACTION", 1)
+        yield from start_cases(request, lambda job: deliver_with_power_cuts(spark, job, root / job, cuts))
 
-def test_extracts_may_arrive_backwards_and_with_missing_years(spark, tmp_path):
-    source, rows = tmp_path / "source", awkward_feeds(seed=3)[MASTER]
-    for year in (2016, 2014):
-        write_feed(source, MASTER, [row for row in rows if row["snapshot_year"] == year], part=year)
-        history = JOBS["stream_master_merge"](spark, str(source), folder=str(tmp_path / "warehouse"))
-        assert_matches_sql(history, sql_of("stream_master_merge"), source)
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_shuffled_deliveries_and_a_stop_after_every_commit(request, interrupted_streams, job):
+    interrupted_streams[request.node.nodeid].result()
