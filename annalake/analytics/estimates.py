@@ -58,7 +58,7 @@ def approx_delivery_delay(spark: SparkSession, source: str, years: Years = BUSIN
         feed.name: in_batches(rows, feed, years).select(
             "src_name", "run_year", seconds_between(feed.time, "load_dttm").alias("delay")
         )
-        for feed, rows in zip(feeds, read_feeds(spark, source, *feeds))
+        for feed, rows in zip(feeds, read_feeds(spark, source, *feeds, years=years))
     }
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (

@@ -88,7 +88,7 @@ def audit_orphan_keys(spark: SparkSession, source: str, years: Years = BUSINESS_
     Subscribers come from the register only, and periods and services from bills only, so payments and
     tickets can point at keys that the vault does not have.
     """
-    rows = dict(zip(FEEDS, read_feeds(spark, source, *FEEDS)))
+    rows = dict(zip(FEEDS, read_feeds(spark, source, *FEEDS, years=years)))
     batches = {feed: in_batches(rows[feed], feed, years) for feed in EVENT_FEEDS}
     extracts = rows[MASTER].where(years.include("snapshot_year")).withColumnRenamed("snapshot_year", "run_year")
 

@@ -37,7 +37,7 @@ def churn_examples(spark: SparkSession, source: str, years: Years) -> DataFrame:
     A year's features use only the rows that had been delivered by its end.
     """
     observed = Years(years.first, years.last - 1)
-    feeds = zip(EVENT_FEEDS, read_feeds(spark, source, *EVENT_FEEDS))
+    feeds = zip(EVENT_FEEDS, read_feeds(spark, source, *EVENT_FEEDS, years=observed))
     activity = [_yearly_activity(in_batches(rows, feed, observed), feed) for feed, rows in feeds]
     listings = listed_users(spark, source, years).selectExpr(
         "user_id", "stack(2, run_year, 1, 0, run_year - 1, 0, 1) AS (run_year, listed, listed_next_year)"

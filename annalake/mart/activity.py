@@ -33,7 +33,8 @@ FACT_INPUTS = (
 
 def activity_in_feeds(spark: SparkSession, source: str, years: Years) -> Activity:
     """The activity of ``years`` without storing anything, for reports that need no warehouse."""
-    billing, payment, issue, traffic, register = read_feeds(spark, source, BILLING, PAYMENT, ISSUE, TRAFFIC, MASTER)
+    feeds = read_feeds(spark, source, BILLING, PAYMENT, ISSUE, TRAFFIC, MASTER, years=years)
+    billing, payment, issue, traffic, register = feeds
     bills = in_batches(billing, BILLING, years)
     profiles = with_derived_columns(yearly_profiles(master_versions(register, years), years), MASTER)
     return Activity(

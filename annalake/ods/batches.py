@@ -22,7 +22,7 @@ def in_batches(rows: DataFrame, feed: EventFeed, years: Years) -> DataFrame:
 
 def read_batches(spark: SparkSession, source: str, feed: EventFeed, years: Years) -> DataFrame:
     """The batch rows of an event feed in the source folder."""
-    return in_batches(feed.read(spark, source), feed, years)
+    return in_batches(feed.read(spark, source, years), feed, years)
 
 
 def identified(rows: DataFrame, feed: EventFeed) -> DataFrame:

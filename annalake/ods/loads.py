@@ -22,7 +22,7 @@ def ods_name(feed: Feed) -> str:
 
 def load_feed(warehouse: Warehouse, years: Years, feed: Feed, source: str) -> None:
     """Load the rows of ``years`` from a feed in the source folder."""
-    table, rows = warehouse.table(ods_name(feed)), feed.read(warehouse.spark, source)
+    table, rows = warehouse.table(ods_name(feed)), feed.read(warehouse.spark, source, years)
     if feed is MASTER:
         merge_extracts(table, rows, years)
     elif feed is ISSUE:

@@ -79,7 +79,7 @@ def build_tables(
     This gives the same tables as the full flow without storing the operational store.
     """
     feeds = list(dict.fromkeys(table.feed for table in tables))
-    raw = dict(zip(feeds, read_feeds(spark, source, *feeds)))
+    raw = dict(zip(feeds, read_feeds(spark, source, *feeds, years=years)))
     # The code hubs of one feed would each look for the same live rows, so they share one copy of them.
     code_hubs = [table for table in tables if table.rule is Rule.HUB and not table.follows_records]
     groups = [group for feed in feeds if len(group := [hub for hub in code_hubs if hub.feed is feed]) > 1]

@@ -9,8 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from annalake.functions.calendar import Years
 from annalake.session import run_concurrently
 
+# Spark skips no Parquet row groups by zoneless timestamps. A feed can instead be partitioned by this column,
+# the year of its ``time``, so that a yearly run reads only that year's files.
+YEAR_PARTITION = "event_year"
+
 
 class FeedSchemaError(ValueError):
     """A feed lacks a declared column or delivers it with another type."""
@@ -39,18 +44,21 @@ class Feed:
         if faults:
             raise FeedSchemaError(f"{self.table}: {'; '.join(faults)}")
 
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """All rows, with the declared columns only."""
-        return spark.read.schema(self.schema).parquet(self._checked_path(spark, source))
+    def read(self, spark: SparkSession, source: str, years: Years | None = None) -> DataFrame:
+        """The declared columns of all rows, leaving out the partitions, if any, that lie outside ``years``."""
+        rows = spark.read.schema(self.schema).parquet(self._checked_path(spark, source))
+        if years is not None and YEAR_PARTITION in rows.columns:
+            rows = rows.where(years.include(YEAR_PARTITION))
+        return rows.select(*self.columns)
 
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as a stream that picks up each file once."""
+        """The rows as a stream that picks up each file once, however old its time stamp."""
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path only if it is a folder; a pattern may name a single file as well.
         folder, _, name = self._checked_path(spark, source).rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}")
+        return reader.parquet(f"{folder}/{{{name}}}").select(*self.columns)
 
     def _checked_path(self, spark: SparkSession, source: str) -> str:
         path = f"{source}/{self.table}.parquet"
@@ -169,6 +177,6 @@ EVENT_FEEDS = (TRAFFIC, BILLING, PAYMENT, ISSUE)
 FEEDS = (*EVENT_FEEDS, MASTER)
 
 
-def read_feeds(spark: SparkSession, source: str, *feeds: Feed) -> list[DataFrame]:
+def read_feeds(spark: SparkSession, source: str, *feeds: Feed, years: Years | None = None) -> list[DataFrame]:
     """Read several feeds, checking their schemas side by side."""
-    return run_concurrently(spark, [partial(feed.read, spark, source) for feed in feeds])
+    return run_concurrently(spark, [partial(feed.read, spark, source, years) for feed in feeds])

@@ -37,7 +37,7 @@ def histories_from_feeds(spark: SparkSession, source: str, years: Years, *tables
     """What the tables would hold after ``years``, by business key and without storing anything."""
 
     def history(table: VaultTable) -> DataFrame:
-        versions = versions_of(table, input_from_feed(table, table.feed.read(spark, source), years), years)
+        versions = versions_of(table, input_from_feed(table, table.feed.read(spark, source, years), years), years)
         return lasting(versions).select(*table.identity, *table.tracked, "eff_dt", "exp_dt")
 
     return run_concurrently(spark, [partial(history, table) for table in tables])

@@ -6,12 +6,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from annalake.functions.calendar import Years
 from annalake.session import materialized, run_concurrently, shared_folder
 from annalake.sources.changes import upsert
-from annalake.sources.feeds import BILLING, FeedSchemaError
+from annalake.sources.feeds import BILLING, PAYMENT, FeedSchemaError
 from annalake.sources.folders import ConcurrentWriteError, Folder, RecordLog
 from annalake.sources.tables import MissingTableError, Warehouse
-from tests.support.compare import assert_rows
+from annalake.streaming.payments import stream_payment_upsert
+from tests.support.compare import assert_matches_sql, assert_rows, physical_plan, sql_of
 from tests.support.feeds import write_feed
 
 
@@ -41,6 +43,16 @@ def test_undeclared_columns_are_ignored(spark, tmp_path):
     assert BILLING.read(spark, str(tmp_path)).columns == list(BILLING.columns)
 
 
+def test_a_feed_partitioned_by_year_is_pruned_and_can_be_streamed(spark, awkward, tmp_path):
+    rows = PAYMENT.read(spark, awkward).selectExpr("*", "year(pay_date) AS event_year")
+    rows.write.partitionBy("event_year").parquet(str(tmp_path / "stg_payment.parquet"))
+    assert_rows(PAYMENT.read(spark, str(tmp_path)), rows.drop("event_year"))
+    one_year = PAYMENT.read(spark, str(tmp_path), Years(2015, 2015))
+    assert_rows(one_year, rows.where("event_year = 2015").drop("event_year"))
+    assert "PartitionFilters: [isnotnull(event_year" in physical_plan(one_year)
+    assert_matches_sql(stream_payment_upsert(spark, str(tmp_path)), sql_of("stream_payment_upsert"), awkward)
+
+
 def test_replacing_partitions_keeps_the_others_and_can_empty_one(table, rows):
     table.overwrite(rows((1, 1, 2013), (2, 2, 2014), (3, 3, 2015)), "run_year")
     before = table.read()
