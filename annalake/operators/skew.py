@@ -25,6 +25,7 @@ ROWS_PER_ESTIMATE = 100
 # The most keys that are named in a plan. If more are large, all keys are split.
 MOST_LISTED_KEYS = 2_000
 
+# The column that tells which half of ``SizedKeys.in_one_shuffle`` a row went through.
 LARGE_MARK = "_is_large"
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from annalake.functions.calendar import Years
 from annalake.session import run_concurrently
+from annalake.sources.folders import Folder
 
 # Spark skips no Parquet row groups by zoneless timestamps. A feed can instead be partitioned by this column,
 # the year of its ``time``, so that a yearly run reads only that year's files.
@@ -56,12 +57,18 @@ class Feed:
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a plain path only if it is a folder; a pattern may name a single file as well.
-        folder, _, name = self._checked_path(spark, source).rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}").select(*self.columns)
+        path = self._checked_path(spark, source)
+        if not Folder(spark, source).has_folder(self._file_name):
+            # A stream refuses the path of a single file, but takes a pattern that matches it.
+            path = f"{source}/{{{self._file_name}}}"
+        return reader.parquet(path).select(*self.columns)
+
+    @property
+    def _file_name(self) -> str:
+        return f"{self.table}.parquet"
 
     def _checked_path(self, spark: SparkSession, source: str) -> str:
-        path = f"{source}/{self.table}.parquet"
+        path = f"{source}/{self._file_name}"
         self.check(spark.read.parquet(path).schema)
         return path
 

@@ -29,6 +29,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self._files.isDirectory(self._path(name))
+
     def children(self, name: str) -> list[str]:
         listed = self._files.listStatus(self._path(name)) if self.has(name) else []
         return [child.getPath().getName() for child in listed]

@@ -101,9 +101,19 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes. They may be cleared away once no job is using the table."""
-        used = {folder.partition("/")[0] for folder in self._latest_commit()["folders"]}
-        writes = {child for child in self._root.children(self.name) if child.startswith("write=")}
-        return [f"{self._url}/{write}" for write in sorted(writes - used)]
+        used = set(self._latest_commit()["folders"])
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        unused = []
+        for write in self._subfolders(self.name):
+            parts = self._partitions(write) if write in partly_used else [write]
+            unused += [f"{self._url}/{part}" for part in parts if part not in used]
+        return unused
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return sorted(child for child in self._root.children(folder) if "=" in child)
+
+    def _partitions(self, write: str) -> list[str]:
+        return [f"{write}/{partition}" for partition in self._subfolders(f"{self.name}/{write}")]
 
     def _latest_commit(self) -> Record:
         commit = self._commits.latest()
@@ -120,11 +130,7 @@ class StoredTable:
         before = self._commits.get(number - 1) if number > 1 else {"folders": [], "stamp": None}
         write = f"write={number}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self._url}/{write}", partitionBy=column)
-        if column is None:
-            written = [write]
-        else:
-            children = sorted(self._root.children(f"{self.name}/{write}"))
-            written = [f"{write}/{child}" for child in children if child.startswith(f"{column}=")]
+        written = [write] if column is None else self._partitions(write)
         commit = {
             "write": write,
             "stamp": self._stamp or before["stamp"],

@@ -61,7 +61,9 @@ def common_input(tables: Sequence[VaultTable], raw_rows: DataFrame, years: Years
 
 
 def _relevant_rows(tables: Sequence[VaultTable], batches: DataFrame) -> DataFrame:
+    """The live rows with the columns that the tables use, or all rows if duplicates do not matter to them."""
     if not any(table.needs_winners for table in tables):
         return batches
-    feed, used = tables[0].feed, {column for table in tables for column in (*table.source_columns, *table.lineage)}
+    feed = tables[0].feed
+    used = {column for table in tables for column in (*table.source_columns, *table.lineage)}
     return live_rows(batches, feed, *(column for column in feed.columns if column in used))

@@ -60,6 +60,7 @@ def test_replacing_partitions_keeps_the_others_and_can_empty_one(table, rows):
     assert_rows(table.read(), [(1, 1, 2013), (2, 20, 2014)])
     assert [path for path in before.inputFiles() if "run_year=2013" in path][0] in table.read().inputFiles()
     assert before.count() == 3
+    assert [Path(folder).name for folder in table.unused_folders()] == ["run_year=2014", "run_year=2015"]
 
 
 def test_a_table_can_be_rewritten_from_itself_and_end_up_empty(table, rows):
