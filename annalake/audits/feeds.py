@@ -70,10 +70,11 @@ def audit_source_validation(spark: SparkSession, source: str, folder: str | None
 
 def _validate(warehouse: Warehouse, source: str, feed: EventFeed) -> DataFrame:
     rules = validation_rules(feed)
-    broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
-    checked = feed.read(warehouse.spark, source).withColumn("broken_rules", broken)
+    # Joining and splitting text stays in generated code, which filtering an array would not.
+    broken = F.nullif(F.concat_ws(",", *(F.when(breaks, name) for name, breaks in rules.items())), F.lit(""))
+    checked = feed.read(warehouse.spark, source).withColumn("broken_rules", F.split(broken, ","))
     table = warehouse.table(f"validated_{feed.name}")
-    table.overwrite(checked.withColumn("quarantined", F.expr("least(size(broken_rules), 1)")), "quarantined")
+    table.overwrite(checked.withColumn("quarantined", F.expr("if(broken_rules IS NULL, 0, 1)")), "quarantined")
 
     breaking = [F.expr(f"count_if(array_contains(broken_rules, '{name}')) AS {name}") for name in rules]
     totals = table.read().agg(F.expr("count(*) AS checked_rows"), *breaking)

@@ -70,4 +70,5 @@ def keyed(table: VaultTable, rows: DataFrame, *extra: str) -> DataFrame:
     """Rows in the table's stored shape: surrogate keys, content, ``extra`` columns and change hash."""
     own_key = [digest(*table.business_columns).alias("link_key")] if len(table.partners) > 1 else []
     change_hash = [digest(*table.attributes).alias("hashsum")] if table.attributes else []
-    return rows.select(*own_key, *map(surrogate_key, table.entities), *content_columns(table), *extra, *change_hash)
+    hub_keys = [entity.key if entity.key in rows.columns else surrogate_key(entity) for entity in table.entities]
+    return rows.select(*own_key, *hub_keys, *content_columns(table), *extra, *change_hash)

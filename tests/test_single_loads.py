@@ -67,4 +67,4 @@ def test_passing_and_quarantined_rows_together_are_the_feed(spark, awkward, tmp_
     for feed in EVENT_FEEDS:
         stored = Warehouse(spark, str(tmp_path)).read(f"validated_{feed.name}")
         assert_rows(stored.select(*feed.columns), feed.read(spark, awkward))
-        assert_rows(stored.selectExpr("quarantined", "size(broken_rules) > 0").distinct(), [(0, False), (1, True)])
+        assert_rows(stored.selectExpr("quarantined", "size(broken_rules) > 0").distinct(), [(0, None), (1, True)])
