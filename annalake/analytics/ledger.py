@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import BUSINESS_YEARS, Years, hour_number, month_start, year_month
+from annalake.functions.calendar import BUSINESS_YEARS, Years, month_start, year_month
 from annalake.functions.periods import period_month
 from annalake.functions.units import money_total
 from annalake.ods.batches import final_rows, listed_users, read_batches
@@ -47,11 +47,11 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
     bills, payments = (read_batches(spark, source, feed, years) for feed in (BILLING, PAYMENT))
     users = size_up(union_all([bills, payments]), ["user_id"])
     entries = ledger_entries(bills, payments).withColumn("amount", F.coalesce("billed", "paid")).where("amount > 0")
+    # The amount orders payments of the same instant, so that a retried task lays them out the same way.
     totals = running(
         entries.withColumn("is_bill", F.expr("billed IS NOT NULL")),
         keys=users,
         order=[F.asc_nulls_last(column) for column in ("booked_at", "billing_period", "service", "tariff", "amount")],
-        stretch=hour_number("booked_at"),
         aggregates={"billed": F.sum, "paid": F.sum},
     )
     on_axis = totals.withColumns(
@@ -61,13 +61,10 @@ def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YE
             "paid_at": F.expr("if(is_bill, NULL, booked_at)"),
         }
     )
-    # Stretches are 100,000 roubles wide at first and widen with the total, so that even the largest
-    # account has neither too many of them nor more than a ten-thousandth of its money in one.
     swept = running(
         on_axis,
         keys=users,
         order=["position", F.desc("is_bill")],
-        stretch=F.expr("floor(1e4 * log1p(CAST(position AS DOUBLE) / 1e9))"),
         aggregates={"paid": F.max, "paid_at": F.max},
     )
     return swept.where("is_bill").selectExpr(

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import BUSINESS_YEARS, OPEN_END, Years, hour_number
+from annalake.functions.calendar import BUSINESS_YEARS, OPEN_END, Years
 from annalake.functions.periods import period_month
 from annalake.functions.units import money_total
 from annalake.legacy.flows import unflagged_feed
@@ -71,7 +71,6 @@ def history_faults(histories: Mapping[str, DataFrame]) -> DataFrame:
         distinct.withColumn("reach", F.col("exp_dt")),
         keys=["job", "key"],
         order=["eff_dt", "exp_dt"],
-        stretch=hour_number("eff_dt"),
         aggregates={"reach": F.max},
         include_current=False,
     )

@@ -97,11 +97,6 @@ def year_month(time: str) -> Column:
     return F.expr(f"year({time}) * 100 + month({time})")
 
 
-def hour_number(time: str) -> Column:
-    """Whole hours since 1970."""
-    return F.expr(f"unix_date(CAST({time} AS DATE)) * 24L + hour({time})")
-
-
 def seconds_between(start: str, end: str) -> Column:
     """Whole seconds from one time to another, rounded down also when negative."""
     return F.expr(f"CAST(floor(CAST({end} - {start} AS DECIMAL(20, 6))) AS BIGINT)")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annalake.operators.combine import union_all
-from annalake.operators.skew import SizedKeys, size_up
+from annalake.operators.skew import SizedKeys, in_stretches, size_up
 from annalake.session import materialize
 
 Aggregate = Callable[[str], Column]
@@ -18,34 +18,34 @@ def running(
     rows: DataFrame,
     keys: SizedKeys | Sequence[str],
     order: Sequence[Column | str],
-    stretch: Column,
     aggregates: Mapping[str, Aggregate],
     include_current: bool = True,
 ) -> DataFrame:
     """Replace each column named in ``aggregates`` by its running ``sum``, ``min`` or ``max`` within the key.
 
     The result equals that of a window partitioned by ``keys``, but no task gets the whole of a large key.
-    Such a key is cut by ``stretch``, a number that never decreases along ``order``, such as the hour. Each
-    stretch is first reduced to its total; the totals before a stretch then enter it as an opening row.
-
-    Given plain column names, this materializes ``rows`` to size the keys up. Given keys that are sized
-    already, the large ones' rows are computed twice instead, and must come out the same both times.
+    Such a key is cut into stretches, each stretch is reduced to its total, and the totals before a stretch
+    then enter it as an opening row. Keys given as plain column names are sized up on a copy of ``rows``.
     """
 
     def accumulated(frame: DataFrame, window: WindowSpec, with_current: bool) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
         return frame.withColumns({column: aggregate(column).over(so_far) for column, aggregate in aggregates.items()})
 
+    def whole(few: DataFrame) -> DataFrame:
+        return accumulated(few, Window.partitionBy(*keys.columns).orderBy(*order), include_current)
+
+    def piecewise(many: DataFrame) -> DataFrame:
+        # The cuts depend on a sample, so they are fixed before the rows are read twice.
+        cut = materialize(in_stretches(many, keys.columns, order))
+        stretches = cut.groupBy(*keys.columns, "_stretch")
+        totals = stretches.agg(*(aggregate(column).alias(column) for column, aggregate in aggregates.items()))
+        openings = accumulated(totals, Window.partitionBy(*keys.columns).orderBy("_stretch"), with_current=False)
+        opened = union_all([cut, openings.withColumn("_opening", F.lit(True))])
+        in_stretch = Window.partitionBy(*keys.columns, "_stretch").orderBy(F.desc_nulls_last("_opening"), *order)
+        return accumulated(opened, in_stretch, include_current).where("_opening IS NULL").drop("_stretch", "_opening")
+
     if not isinstance(keys, SizedKeys):
         rows = materialize(rows)
         keys = size_up(rows, keys)
-    if keys.is_large is None:
-        return accumulated(rows, Window.partitionBy(*keys.columns).orderBy(*order), include_current)
-
-    rows = rows.withColumn("_stretch", F.when(keys.is_large, stretch))
-    stretches = rows.where(keys.is_large).groupBy(*keys.columns, "_stretch")
-    totals = stretches.agg(*(aggregate(column).alias(column) for column, aggregate in aggregates.items()))
-    openings = accumulated(totals, Window.partitionBy(*keys.columns).orderBy("_stretch"), with_current=False)
-    opened = union_all([rows, openings.withColumn("_opening", F.lit(True))])
-    in_stretch = Window.partitionBy(*keys.columns, "_stretch").orderBy(F.desc_nulls_last("_opening"), *order)
-    return accumulated(opened, in_stretch, include_current).where("_opening IS NULL").drop("_stretch", "_opening")
+    return keys.split(rows, small=whole, large=piecewise)

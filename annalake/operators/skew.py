@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The session setting for the number of rows from which a key is split. Keys are split by the hour, which
-# gains nothing below the number of hours in a few years.
+# The session setting for the number of rows from which a key is split.
 LARGE_KEY_ROWS = "spark.annalake.largeKeyRows"
 DEFAULT_LARGE_KEY_ROWS = 50_000
 
@@ -78,3 +77,13 @@ def size_up(rows: DataFrame, keys: Sequence[str]) -> SizedKeys:
         return SizedKeys(tuple(keys), F.lit(True))
     listed = ", ".join(f"{row.key}L" for row in found)
     return SizedKeys(tuple(keys), F.expr(f"{fingerprint} IN ({listed})") if found else None)
+
+
+def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Cut each key along ``order`` into task-sized pieces, which ``_stretch`` numbers in that order.
+
+    The cuts follow the data, not the clock, so a burst is spread as evenly as a steady flow. Even rows
+    that tie in ``order`` are parted, by the input partition they come from.
+    """
+    ranged = rows.withColumn("_stretch", F.spark_partition_id()).repartitionByRange(*keys, *order, "_stretch")
+    return ranged.withColumn("_stretch", F.spark_partition_id())

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import Years, hour_number
+from annalake.functions.calendar import Years
 from annalake.operators.combine import union_all
 from annalake.operators.running import running
 from annalake.operators.skew import SizedKeys
@@ -42,11 +42,7 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: SizedKeys, time: str) -> D
     """
     probes = rows.withColumns({"_at": F.col(time), "_is_probe": F.lit(True)})
     starts = _starts(versions, keys.columns, "_version").withColumn("_is_probe", F.lit(False))
-    # Rows without a time match nothing; they are scattered over stretches that come before all real hours.
-    scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(4096)) - 2**40
-    stretch = F.coalesce(hour_number("_at"), scattered)
-    events = union_all([probes, starts])
-    swept = running(events, keys, ["_at", "_is_probe"], stretch, {"_version": F.max})
+    swept = running(union_all([probes, starts]), keys, ["_at", "_is_probe"], {"_version": F.max})
     matched = swept.where("_is_probe").withColumn("_version", F.expr("if(_at <= _version.exp_dt, _version, NULL)"))
     return matched.select(*rows.columns, "_version.*")
 
@@ -63,7 +59,7 @@ def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
             _starts(right, keys, "_right").withColumn("_side", F.lit(1)),
         ]
     )
-    swept = running(starts, keys, ["_at", "_side"], hour_number("_at"), {"_left": F.max, "_right": F.max})
+    swept = running(starts, keys, ["_at", "_side"], {"_left": F.max, "_right": F.max})
     return swept.where("_at <= _left.exp_dt AND _at <= _right.exp_dt").selectExpr(
         *keys,
         *(f"_left.{column}" for column in _attributes(left, keys)),
@@ -86,7 +82,7 @@ def overlaps(versions: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
     version = [*keys, owner, "eff_dt", "exp_dt"]
     borders = versions.selectExpr(*version, "stack(2, eff_dt, false, 1L, exp_dt, true, 0L) AS (_at, _is_end, _starts)")
     numbered = materialize(
-        running(borders, keys, ["_at", "_is_end", owner], hour_number("_at"), {"_starts": F.sum})
+        running(borders, keys, ["_at", "_is_end", owner], {"_starts": F.sum})
         .groupBy(*version)
         .agg(F.expr("min(_starts) AS _number"), F.expr("max(_starts) AS _reach"))
     )

@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import Years, end_before, hour_number, year_start
+from annalake.functions.calendar import Years, end_before, year_start
 from annalake.operators.combine import join_nulls_equal, union_all
-from annalake.operators.skew import SizedKeys, size_up
+from annalake.operators.skew import SizedKeys, in_stretches, size_up
+from annalake.session import materialize
 
 
 def lasting(versions: DataFrame) -> DataFrame:
@@ -46,36 +47,38 @@ def event_versions(
     return keys.split(
         observations,
         small=lambda few: sparse_versions(few, keys.columns, tracked, order),
-        large=lambda many: _hourly_versions(many.distinct(), keys.columns, tracked, order),
+        large=lambda many: _stitched_versions(many, keys.columns, tracked, order),
     )
 
 
-def _hourly_versions(
+def _stitched_versions(
     observations: DataFrame, keys: Sequence[str], tracked: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
-    """Versions of large keys, which are cut into hours.
+    """Versions of large keys, which are cut into stretches.
 
-    Runs are found within each hour first, which settles all but the hour's first and last run. Only those
-    two meet the other hours of their key, so the calendar bounds that group: a first run may turn out to
-    continue the one before it, and a last run learns where it ends.
+    Runs are found within each stretch first, which settles all but its first and last run. Only those two
+    meet the other stretches of their key: a first run may turn out to continue the one before it, and a
+    last run learns where it ends.
     """
-    in_group = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    continues = _equals_previous(tracked, in_group)
-    hourly_runs = (
-        observations.withColumn("_hour", hour_number("eff_dt"))
-        .withColumns({"_continues": continues, "_opens_hour": F.row_number().over(in_group) == 1})
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    local_runs = (
+        in_stretches(observations, keys, order)
+        .withColumn("_continues", _equals_previous(tracked, in_stretch))
+        .withColumn("_is_first", F.row_number().over(in_stretch) == 1)
         .where("NOT _continues")
-        .withColumn("_next", F.lead("eff_dt").over(in_group))
+        .withColumn("_next", F.lead("eff_dt").over(in_stretch))
     )
-    next_change = F.lead(F.expr("if(_continues, _next, eff_dt)")).over(in_group)
-    stitched = (
-        hourly_runs.withColumn("_hour", F.expr("if(_opens_hour OR _next IS NULL, NULL, _hour)"))
-        .withColumn("_continues", F.col("_opens_hour") & continues)
+    inner_stretch = F.expr("if(_is_first OR _next IS NULL, NULL, _stretch)")
+    borders = Window.partitionBy(*keys, "_inner_stretch").orderBy("_stretch", *order)
+    next_change = F.lead(F.expr("if(_continues, _next, eff_dt)")).over(borders)
+    return (
+        local_runs.withColumn("_inner_stretch", inner_stretch)
+        .withColumn("_continues", F.col("_is_first") & _equals_previous(tracked, borders))
         .where("NOT _continues OR _next IS NOT NULL")
         .withColumn("_next", F.coalesce("_next", next_change))
         .where("NOT _continues")
+        .select(*observations.columns, end_before("_next").alias("exp_dt"))
     )
-    return stitched.withColumn("exp_dt", end_before("_next")).drop("_hour", "_continues", "_opens_hour", "_next")
 
 
 def snapshot_versions(
@@ -131,7 +134,7 @@ def splice(
     is null where the version is new or gone.
     """
     since = arrived.groupBy(*keys).agg(F.expr("min(eff_dt) AS _since"))
-    restarts = (
+    restarts = materialize(
         join_nulls_equal(stored.select(*keys, "eff_dt", "exp_dt"), since, keys)
         .where("eff_dt < _since")
         .unionByName(since, allowMissingColumns=True)

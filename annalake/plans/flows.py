@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from annalake.functions.calendar import Years
 from annalake.mart import loads as mart
 from annalake.mart.activity import activity_in_vault
 from annalake.ods import loads as ods
 from annalake.plans.runs import Flow, Layer, run_flow
-from annalake.session import materialized
+from annalake.session import materialize, scratch_scope
 from annalake.sources.feeds import FEEDS, Feed, read_feeds
 from annalake.sources.tables import Warehouse
 from annalake.vault import loads as vault
@@ -80,19 +80,27 @@ def build_tables(
     """
     feeds = list(dict.fromkeys(table.feed for table in tables))
     raw = dict(zip(feeds, read_feeds(spark, source, *feeds, years=years)))
-    # The code hubs of one feed would each look for the same live rows, so they share one copy of them.
-    code_hubs = [table for table in tables if table.rule is Rule.HUB and not table.follows_records]
-    groups = [group for feed in feeds if len(group := [hub for hub in code_hubs if hub.feed is feed]) > 1]
+    warehouse = Warehouse(spark, folder)
+    with scratch_scope(spark):
+        shared = _shared_inputs(tables, raw, years)
 
-    with materialized(spark, *(common_input(group, raw[group[0].feed], years) for group in groups)) as copies:
-        shared = {hub: TableInput(copy) for group, copy in zip(groups, copies) for hub in group}
-
-        def read_input(warehouse: Warehouse, table: VaultTable, run: Years) -> TableInput:
+        def read_input(_: Warehouse, table: VaultTable, run: Years) -> TableInput:
             return shared.get(table) or input_from_feed(table, raw[table.feed], run)
 
         layers = vault_layers(tables, read_input)
         layers["mart"] = {name: load for name, load in mart_layer().items() if name in mart_tables}
         grows_only = not mart_tables and all(table.grows_only for table in tables)
-        warehouse = Warehouse(spark, folder)
         run_flow(warehouse, Flow("tables", layers, grows_only=grows_only), years)
     return warehouse
+
+
+def _shared_inputs(
+    tables: Sequence[VaultTable], raw: Mapping[Feed, DataFrame], years: Years
+) -> dict[VaultTable, TableInput]:
+    """The code hubs of one feed would each look for the same live rows, so they share one copy of them."""
+    shared = {}
+    for feed, rows in raw.items():
+        hubs = [hub for hub in tables if hub.feed is feed and hub.rule is Rule.HUB and not hub.follows_records]
+        if len(hubs) > 1:
+            shared |= dict.fromkeys(hubs, TableInput(materialize(common_input(hubs, rows, years))))
+    return shared

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 12
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 # The jobs give the same results without these settings; they only make them faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,16 +59,24 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, which cuts their lineage and survives lost executors.
 
-    Unlike a checkpoint, a Parquet copy can be read column by column and tells the planner its true size.
+    Unlike a checkpoint, a Parquet copy can be read column by column and tells the planner its true size. It
+    lasts as long as the enclosing ``scratch_scope``, or else as the application.
     """
-    return _copy(rows, f"{output_folder(rows.sparkSession, None)}/rows")
+    spark = rows.sparkSession
+    path = f"{output_folder(spark, _scope_folder.get())}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def materialized(spark: SparkSession, *frames: DataFrame) -> Iterator[list[DataFrame]]:
-    """Like ``materialize``, for frames that are needed only within a block; their space is freed after it."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the space of everything that is materialized within the block when it ends."""
     with Folder(spark, shared_folder(spark)).scoped_child() as folder:
-        yield run_concurrently(spark, [partial(_copy, rows, f"{folder}/{index}") for index, rows in enumerate(frames)])
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -74,10 +85,5 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
     Every job runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
-
-
-def _copy(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

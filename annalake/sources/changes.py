@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.operators.combine import union_all, without_keys
-from annalake.session import materialized
+from annalake.session import materialize
 from annalake.sources.tables import StoredTable
 
 
@@ -28,9 +28,7 @@ def upsert(table: StoredTable, keys: Sequence[str], fresh: DataFrame, stale: Dat
         table.overwrite(fresh, "run_year")
         return
     removals = None if stale is None else stale.select(*dict.fromkeys([*keys, "run_year"]))
-    marked = union_all([fresh.withColumn("_is_fresh", F.lit(True)), removals])
-    with materialized(fresh.sparkSession, marked) as (changes,):
-        touched = run_years(changes)
-        kept = without_keys(stored.where(F.col("run_year").isin(touched)), changes, keys)
-        rows = kept.unionByName(changes.where("_is_fresh").drop("_is_fresh"))
-        table.replace_partitions(rows, "run_year", touched)
+    changes = materialize(union_all([fresh.withColumn("_is_fresh", F.lit(True)), removals]))
+    touched = run_years(changes)
+    kept = without_keys(stored.where(F.col("run_year").isin(touched)), changes, keys)
+    table.replace_partitions(kept.unionByName(changes.where("_is_fresh").drop("_is_fresh")), "run_year", touched)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.operators.combine import with_keys, without_keys
+from annalake.session import scratch_scope
 from annalake.sources.changes import run_years
 from annalake.sources.tables import StoredTable, Warehouse
 
@@ -45,7 +46,8 @@ def consume(stream: DataFrame, warehouse: Warehouse, table: str, merge: Merge, p
     def merge_once(rows: DataFrame, batch_id: int) -> None:
         writing = warehouse.stamped({"stream": table, "batch": batch_id})
         if not writing.table(table).is_written:
-            merge(writing, rows)
+            with scratch_scope(warehouse.spark):
+                merge(writing, rows)
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.foreachBatch(merge_once).trigger(**trigger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import BUSINESS_YEARS, Years, hour_number, year_start
+from annalake.functions.calendar import BUSINESS_YEARS, Years, year_start
 from annalake.functions.ordering import greatest_row
 from annalake.ods.batches import identified, in_batches
 from annalake.operators.combine import union_all, with_keys
@@ -105,13 +105,8 @@ def match_bills(entries: DataFrame) -> DataFrame:
         ),
         payments.selectExpr(*account, f"booked_at + {early} AS at", "booked_at AS paid_at", "-1 AS turn"),
     ]
-    swept = running(
-        union_all(events),
-        keys=size_up(entries, account),
-        order=[F.desc("at"), "turn"],
-        stretch=-hour_number("at"),
-        aggregates={"documents": F.sum, "paid_at": F.min},
-    )
+    aggregates = {"documents": F.sum, "paid_at": F.min}
+    swept = running(union_all(events), size_up(entries, account), [F.desc("at"), "turn"], aggregates)
     return swept.where("turn = 0").selectExpr(
         *BILLING.key,
         "at AS created_at",

@@ -9,7 +9,7 @@ from annalake.functions.calendar import BUSINESS_YEARS, Years, second_number, ye
 from annalake.ods.batches import in_batches, winning_volume
 from annalake.operators.combine import join_nulls_equal, union_all, with_keys, without_keys
 from annalake.operators.temporal import merge_spans
-from annalake.session import materialized
+from annalake.session import materialize
 from annalake.sources.changes import upsert
 from annalake.sources.feeds import TRAFFIC
 from annalake.sources.tables import Warehouse
@@ -73,11 +73,10 @@ def merge_holders(warehouse: Warehouse, sightings: DataFrame) -> None:
     """Replay each device of a micro-batch from its earliest new sighting on."""
     arrivals = remember(warehouse.table("device_holder_sightings"), sightings)
     table = warehouse.table(holders.HOLDER_HISTORY)
-    if not table.exists:
+    if table.exists:
+        holders.apply(table, materialize(holders.changes_from(table, arrivals.so_far, arrivals.new)))
+    else:
         holders.rebuild(table, arrivals.so_far)
-        return
-    with materialized(warehouse.spark, holders.changes_from(table, arrivals.so_far, arrivals.new)) as (changes,):
-        holders.apply(table, changes)
 
 
 def stream_daily_usage(

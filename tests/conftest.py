@@ -33,8 +33,16 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep tiny shuffles from being merged into one partition, so that a large key really is cut."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(params=[1, 25, 10**6], ids=["all keys split", "some keys split", "no key split"])
-def any_split(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+def any_split(request: pytest.FixtureRequest, spark: SparkSession, many_partitions: None) -> Iterator[None]:
     """Run a test with each choice of the keys that count as large."""
     usual = spark.conf.get(LARGE_KEY_ROWS)
     spark.conf.set(LARGE_KEY_ROWS, str(request.param))

@@ -2,7 +2,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
-from annalake.functions.calendar import Years, hour_number, seconds_between
+from annalake.functions.calendar import Years, second_number, seconds_between
 from annalake.functions.keys import digest
 from annalake.functions.periods import intended_month, period_month, period_year
 from annalake.functions.units import gibibytes, thousands
@@ -37,8 +37,8 @@ def test_a_batch_ends_at_the_last_whole_second(spark):
 def test_time_arithmetic_ignores_daylight_saving_and_rounds_down(spark):
     rows = [(at("2015-03-08T01:59:59.5"), at("2015-03-08T02:30:00"))]
     times = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
-    distances = times.select(seconds_between("a", "b"), seconds_between("b", "a"), hour_number("b") - hour_number("a"))
-    assert_rows(distances, [(1800, -1801, 1)])
+    assert_rows(times.select(seconds_between("a", "b"), seconds_between("b", "a")), [(1800, -1801)])
+    assert_rows(times.select(second_number("b") - second_number("a")), [(1801,)])
 
 
 def test_digest_tells_apart_values_that_concatenate_alike(spark):

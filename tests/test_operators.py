@@ -2,7 +2,7 @@
 
 import random
 from datetime import timedelta
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +12,7 @@ from annalake.functions.calendar import Years
 from annalake.operators import skew
 from annalake.operators.duplicates import first_per_key, flag_duplicates
 from annalake.operators.running import running
-from annalake.operators.skew import size_up
+from annalake.operators.skew import in_stretches, size_up
 from annalake.operators.temporal import as_of, intersect, merge_spans, overlaps
 from annalake.operators.versions import event_versions, lasting, snapshot_versions, splice
 from tests.support.compare import assert_rows
@@ -54,6 +54,14 @@ def test_large_keys_are_found_and_the_list_is_bounded(spark, monkeypatch):
     assert rows.where(size_up(rows, ["key"]).is_large).count() == rows.count()
 
 
+def test_a_burst_of_one_key_at_one_instant_is_cut_into_ordered_stretches(spark, many_partitions):
+    burst = spark.range(0, 800, numPartitions=8).selectExpr("'hot' AS key", "if(id % 10 = 0, id, 0) AS moment")
+    stretches = in_stretches(burst, ["key"], ["moment"]).groupBy("_stretch")
+    extents = sorted(stretches.agg(F.min("moment"), F.max("moment"), F.count("*")).collect())
+    assert all(rows <= 200 for *_, rows in extents)
+    assert all(earlier[2] <= later[1] for earlier, later in pairwise(extents))
+
+
 def test_exactly_one_row_per_key_stays_unflagged(spark, any_split):
     observations = random_observations(1)
     rows = spark.createDataFrame(observations, OBSERVATIONS)
@@ -83,7 +91,7 @@ def test_a_fleeting_version_leaves_a_hole_and_does_not_merge_its_neighbours(spar
 
 
 @pytest.mark.parametrize("seed, late", [(4, 3), (5, 12), (6, 100)])
-def test_splice_gives_the_difference_to_a_rebuild(spark, seed, late):
+def test_splice_gives_the_difference_to_a_rebuild(spark, many_partitions, seed, late):
     observations = random_observations(seed, 160)
     old, new = ({row[:3]: row[3] for row in brute_versions(rows)} for rows in (observations[late:], observations))
     changes = splice(
@@ -119,7 +127,7 @@ def test_running_equals_a_plain_window(spark, any_split, include_current):
     so_far = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, include_current - 1)
     aggregates = {"total": F.sum, "peak": F.max}
     assert_rows(
-        running(rows, ["key"], ["step"], F.expr("step DIV 7"), aggregates, include_current),
+        running(rows, ["key"], ["step"], aggregates, include_current),
         rows.withColumns({column: aggregate(column).over(so_far) for column, aggregate in aggregates.items()}),
     )
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from annalake.functions.calendar import Years
-from annalake.session import materialized, run_concurrently, shared_folder
+from annalake.session import materialize, run_concurrently, scratch_scope, shared_folder
 from annalake.sources.changes import upsert
 from annalake.sources.feeds import BILLING, PAYMENT, FeedSchemaError
 from annalake.sources.folders import ConcurrentWriteError, Folder, RecordLog
@@ -83,7 +83,8 @@ def test_compaction_gathers_scattered_partitions_only(table, rows):
 
 
 def test_a_scoped_copy_is_gone_after_its_block(spark):
-    with materialized(spark, spark.range(3)) as (copy,):
+    with scratch_scope(spark):
+        (copy,) = run_concurrently(spark, [lambda: materialize(spark.range(3))])
         path = Path(urlparse(copy.inputFiles()[0]).path)
         assert copy.count() == 3 and path.exists()
     assert not path.exists()
