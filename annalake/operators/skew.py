@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The session setting for the number of rows from which a key is split.
+# A key is large if it has this many rows and would fill this part of an average task. The second condition
+# grows with the data, so ordinary keys keep their single shuffle however long their histories get.
+LEAST_LARGE_KEY_ROWS = 50_000
+LARGE_PART_OF_TASK = 0.5
+
+# Spark would broadcast an input of this size whole, so none of its keys can be too large for a task.
+ONE_TASK_BYTES = 10 * 1024**2
+
+# The session setting that puts a fixed number of rows in place of all these conditions.
 LARGE_KEY_ROWS = "spark.annalake.largeKeyRows"
-DEFAULT_LARGE_KEY_ROWS = 50_000
 
 # How many of a barely large key's rows the estimate rests on.
 ROWS_PER_ESTIMATE = 100
@@ -68,14 +75,22 @@ def size_up(rows: DataFrame, keys: Sequence[str]) -> SizedKeys:
     This runs one pass over the key columns and estimates sizes from a small share of them. The estimate
     only decides how the work is spread; results are the same whichever keys it picks.
     """
-    large = int(rows.sparkSession.conf.get(LARGE_KEY_ROWS, str(DEFAULT_LARGE_KEY_ROWS)))
-    share = min(1.0, ROWS_PER_ESTIMATE / large)
+    settings = rows.sparkSession.conf
+    fixed = settings.get(LARGE_KEY_ROWS, None)
+    if not fixed and _planned_bytes(rows) <= ONE_TASK_BYTES:
+        return SizedKeys(tuple(keys), None)
+    least = int(fixed or LEAST_LARGE_KEY_ROWS)
+    part_of_all = 0 if fixed else LARGE_PART_OF_TASK / int(settings.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, ROWS_PER_ESTIMATE / least)
+
     fingerprint = f"xxhash64({', '.join(keys)})"
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(f"{fingerprint} AS key")).count()
-    found = sizes.where(f"count >= {large * share}").orderBy("key").take(MOST_LISTED_KEYS + 1)
+    sizes = rows.select(*keys).sample(share, seed=0).selectExpr(f"{fingerprint} AS key").rollup("key").count()
+    # The total has a null key, and so comes first.
+    largest = sizes.where(f"count >= {least * share}").orderBy(F.desc("count"), "key").take(MOST_LISTED_KEYS + 2)
+    found = sorted(key for key, count in largest[1:] if count >= largest[0]["count"] * part_of_all)
     if len(found) > MOST_LISTED_KEYS:
         return SizedKeys(tuple(keys), F.lit(True))
-    listed = ", ".join(f"{row.key}L" for row in found)
+    listed = ", ".join(f"{key}L" for key in found)
     return SizedKeys(tuple(keys), F.expr(f"{fingerprint} IN ({listed})") if found else None)
 
 
@@ -87,3 +102,8 @@ def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     ranged = rows.withColumn("_stretch", F.spark_partition_id()).repartitionByRange(*keys, *order, "_stretch")
     return ranged.withColumn("_stretch", F.spark_partition_id())
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, which it takes from the sizes of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

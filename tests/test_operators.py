@@ -54,6 +54,17 @@ def test_large_keys_are_found_and_the_list_is_bounded(spark, monkeypatch):
     assert rows.where(size_up(rows, ["key"]).is_large).count() == rows.count()
 
 
+def test_by_default_a_key_is_large_only_beside_an_average_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "LARGE_KEY_ROWS", "spark.annalake.unset")
+    monkeypatch.setattr(skew, "LEAST_LARGE_KEY_ROWS", 10)
+    rows = spark.range(3000).selectExpr("if(id < 1000, -1, id % 100) AS key")
+    assert size_up(rows, ["key"]).is_large is None
+    monkeypatch.setattr(skew, "ONE_TASK_BYTES", 1000)
+    assert_rows(rows.where(size_up(rows, ["key"]).is_large).distinct(), [(-1,)])
+    assert size_up(rows.where("key >= 0"), ["key"]).is_large is None
+    assert rows.where(size_up(rows.where("key < 0"), ["key"]).is_large).count() == 1000
+
+
 def test_a_burst_of_one_key_at_one_instant_is_cut_into_ordered_stretches(spark, many_partitions):
     burst = spark.range(0, 800, numPartitions=8).selectExpr("'hot' AS key", "if(id % 10 = 0, id, 0) AS moment")
     stretches = in_stretches(burst, ["key"], ["moment"]).groupBy("_stretch")
