@@ -10,25 +10,30 @@ from annalake.ods.batches import current_tickets, read_batches, record_volumes
 from annalake.operators.combine import union_all
 from annalake.operators.skew import SizedKeys, size_up
 from annalake.operators.temporal import as_of
-from annalake.sources.feeds import ISSUE, PAYMENT, TRAFFIC
-from annalake.vault.history import histories_from_feeds
+from annalake.plans import reuse
+from annalake.session import materialize
+from annalake.sources.feeds import ISSUE, TRAFFIC
 from annalake.vault.model import SAT_USER_PROP
 
 
-def asof_issue_contact(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def asof_issue_contact(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """Each ticket with the account and phone that its subscriber had when it was opened, if they had any."""
     deliveries = ISSUE.read(spark, source)
     tickets = current_tickets(deliveries).select("issue_nkey", "user_id", "start_time")
-    contacts, users = _contacts(spark, source, years, deliveries)
+    contacts, users = _contacts(spark, source, years, folder, deliveries)
     matched = as_of(tickets, contacts, users, "start_time")
     return matched.selectExpr(*tickets.columns, "user_account", "user_phone", "eff_dt AS contact_since")
 
 
-def asof_traffic_account(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def asof_traffic_account(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """Usage records and bytes per month and paying account; records that no account covers go to null."""
     traffic = read_batches(spark, source, TRAFFIC, years)
     records = record_volumes(traffic).select("user_id", "timestamp_src", "total_bytes")
-    contacts, users = _contacts(spark, source, years, traffic)
+    contacts, users = _contacts(spark, source, years, folder, traffic)
     return (
         as_of(records, contacts.drop("user_phone"), users, "timestamp_src")
         .groupBy("user_account", month_start("timestamp_src").alias("month_start"))
@@ -36,7 +41,9 @@ def asof_traffic_account(spark: SparkSession, source: str, years: Years = BUSINE
     )
 
 
-def _contacts(spark: SparkSession, source: str, years: Years, lookups: DataFrame) -> tuple[DataFrame, SizedKeys]:
-    """The contact history, and the subscribers sized up by their payments and their rows in ``lookups``."""
-    (contacts,) = histories_from_feeds(spark, source, years, SAT_USER_PROP)
-    return contacts, size_up(union_all([lookups, PAYMENT.read(spark, source)]), ["user_id"])
+def _contacts(
+    spark: SparkSession, source: str, years: Years, folder: str | None, lookups: DataFrame
+) -> tuple[DataFrame, SizedKeys]:
+    """The contact history, and the subscribers sized up by their versions and their rows in ``lookups``."""
+    (contacts,) = map(materialize, reuse.histories(spark, source, years, folder, SAT_USER_PROP))
+    return contacts, size_up(union_all([lookups, contacts]), ["user_id"])

@@ -9,23 +9,27 @@ from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.ods.batches import read_batches
 from annalake.operators.combine import join_nulls_equal
 from annalake.operators.temporal import at_year_ends, intersect, overlaps
+from annalake.plans import reuse
 from annalake.session import materialize
 from annalake.sources.feeds import TRAFFIC
 from annalake.sources.tables import Warehouse
 from annalake.vault import holders
-from annalake.vault.history import histories_from_feeds
 from annalake.vault.model import LINK_DEVICE_USER, SAT_DEVICE
 
 
-def device_timeline(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def device_timeline(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """Who used which address when: each device's address history and holder history laid over each other."""
-    held, addressed = histories_from_feeds(spark, source, years, LINK_DEVICE_USER, SAT_DEVICE)
+    held, addressed = reuse.histories(spark, source, years, folder, LINK_DEVICE_USER, SAT_DEVICE)
     return intersect(held, addressed, ["device_id"])
 
 
-def address_versions_by_holder(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def address_versions_by_holder(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """Per year and subscriber, the address changes of the devices that they held at that year's end."""
-    held, addressed = histories_from_feeds(spark, source, years, LINK_DEVICE_USER, SAT_DEVICE)
+    held, addressed = reuse.histories(spark, source, years, folder, LINK_DEVICE_USER, SAT_DEVICE)
     year_end_holders = at_year_ends(held.where("user_id IS NOT NULL"), years).select("device_id", "run_year", "user_id")
     started = addressed.withColumn("run_year", F.year("eff_dt"))
     return (
@@ -39,9 +43,11 @@ def address_versions_by_holder(spark: SparkSession, source: str, years: Years =
     )
 
 
-def address_conflicts(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def address_conflicts(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """The pairs of devices whose histories claim the same address at the same time, and when."""
-    (addressed,) = histories_from_feeds(spark, source, years, SAT_DEVICE)
+    (addressed,) = reuse.histories(spark, source, years, folder, SAT_DEVICE)
     return (
         overlaps(addressed.where("device_ip_addr IS NOT NULL"), ["device_ip_addr"], "device_id")
         .selectExpr("*", "least(earlier, later) AS device_a", "greatest(earlier, later) AS device_b")

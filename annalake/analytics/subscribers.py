@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.functions.units import ratio
 from annalake.ods.batches import in_extracts, read_batches, record_volumes
-from annalake.ods.master import REGISTER_ATTRIBUTES, master_versions
+from annalake.ods.master import REGISTER_ATTRIBUTES
 from annalake.operators.combine import join_nulls_equal, union_labelled
+from annalake.plans import reuse
 from annalake.sources.feeds import MASTER, TRAFFIC
 from annalake.sources.tables import Warehouse
-from annalake.vault.history import histories_from_feeds
 from annalake.vault.model import SAT_USER_MDM, SAT_USER_PROP
 
 
@@ -71,8 +71,8 @@ def user_point_in_time(
 
     With this table, a report joins those histories on equal keys instead of on ranges.
     """
-    profiles = master_versions(MASTER.read(spark, source), years)
-    status, contacts = histories_from_feeds(spark, source, years, SAT_USER_MDM, SAT_USER_PROP)
+    profiles = reuse.master_history(spark, source, years, folder)
+    status, contacts = reuse.histories(spark, source, years, folder, SAT_USER_MDM, SAT_USER_PROP)
     histories = {"mdm_eff_dt": status, "prop_eff_dt": contacts, "profile_eff_dt": profiles.where("del_ind = 0")}
     # With its tombstones, the master history covers each subscriber without a gap from their first year on.
     parts = {**histories, "registered": profiles}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from annalake.functions.sql import OPEN_END, VALID_PERIOD, year_end
 from annalake.legacy.sql import LINK_PAYMENT_USER_LITERAL, SAT_USER_MDM_LITERAL
+from annalake.mart.sql import DM_FACT_YEAR
 from annalake.ods.sql import BILL, BILLING_BATCHES, EXTRACTS, LIVE_BILLS, LIVE_PAYMENTS, RECORD, batches
 from annalake.vault.sql import LINK_DEVICE_USER, SAT_DEVICE, SAT_USER_MDM, SAT_USER_PROP
 
@@ -150,3 +151,23 @@ AUDIT_MASTER_HASHES = f"""
     FROM ({EXTRACTS}) this
     JOIN ({EXTRACTS}) prior ON prior.user_id = this.user_id AND prior.run_year + 1 = this.run_year
     GROUP BY ALL"""
+
+_PUNCTUAL_FEEDS = ", ".join(
+    f"stg_{feed} AS (SELECT * FROM main.stg_{feed} WHERE load_dttm < make_timestamp(year({time}) + 1, 1, 8, 0, 0, 0))"
+    for feed, time in _TIMES.items()
+)
+_MEASURE_VALUES = " UNION ALL ".join(
+    f"SELECT is_punctual, tech_dt, billing_year, '{measure}' AS measure, {measure}::DECIMAL(38, 12) AS value FROM facts"
+    for measure in ("billing_sum_rub_th", "payment_sum_rub_th", "issue_cnt", "traffic_amount_gb")
+)
+
+# A wide decimal becomes the nearest double only by way of its text.
+AUDIT_LATE_ARRIVALS = f"""
+    WITH facts AS MATERIALIZED (
+        SELECT true AS is_punctual, * FROM (WITH {_PUNCTUAL_FEEDS} SELECT * FROM ({DM_FACT_YEAR}))
+        UNION ALL SELECT false, * FROM ({DM_FACT_YEAR})
+    )
+    SELECT tech_dt, billing_year, measure,
+           sum(if(is_punctual, value, 0)) AS punctual_total, sum(if(is_punctual, 0, value)) AS final_total,
+           punctual_total::VARCHAR::DOUBLE / nullif(final_total, 0)::VARCHAR::DOUBLE AS punctual_share
+    FROM ({_MEASURE_VALUES}) GROUP BY tech_dt, billing_year, measure"""

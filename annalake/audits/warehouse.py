@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import BUSINESS_YEARS, OPEN_END, Years
+from annalake.functions.keys import digest
 from annalake.functions.periods import period_month
-from annalake.functions.units import money_total
+from annalake.functions.units import money_total, ratio
 from annalake.legacy.flows import unflagged_feed
 from annalake.legacy.loads import yearly_history
-from annalake.mart.measures import known_periods
+from annalake.mart.activity import activity_in_feeds
+from annalake.mart.measures import known_periods, yearly_fact
+from annalake.mart.reports import totals_side_by_side
 from annalake.ods.batches import listed_users, live_rows, read_batches
 from annalake.operators.combine import union_all, union_labelled
 from annalake.operators.running import running
+from annalake.plans import reuse
 from annalake.sources.feeds import BILLING, PAYMENT
+from annalake.sources.tables import MissingTableError, Warehouse
 from annalake.vault import model
-from annalake.vault.history import histories_from_feeds
+from annalake.vault.loads import read_vault
 
 
 def audit_fact_leakage(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
@@ -49,10 +54,27 @@ def audit_fact_leakage(spark: SparkSession, source: str, years: Years = BUSINESS
     )
 
 
-def audit_history_integrity(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def audit_late_arrivals(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, wait_days: int = 7
+) -> DataFrame:
+    """Per run, billing year and measure: what a punctual run saw, and what late rows have since made of it.
+
+    A punctual run starts ``wait_days`` after its year has ended. Where ``punctual_share`` is far from 1, the
+    year is worth reloading.
+    """
+    facts = {
+        "punctual": yearly_fact(activity_in_feeds(spark, source, years, wait_days)),
+        "final": yearly_fact(activity_in_feeds(spark, source, years)),
+    }
+    return totals_side_by_side(facts).withColumn("punctual_share", ratio("punctual_total", "final_total"))
+
+
+def audit_history_integrity(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """Overlaps, holes and open versions in four regular histories and in two legacy ones."""
     regular = (model.SAT_DEVICE, model.LINK_DEVICE_USER, model.SAT_USER_PROP, model.SAT_USER_MDM)
-    built = zip(regular, histories_from_feeds(spark, source, years, *regular))
+    built = zip(regular, reuse.histories(spark, source, years, folder, *regular))
     histories = {table.name: _by_key(table, versions) for table, versions in built}
     for table in (model.SAT_USER_MDM, model.LINK_PAYMENT_USER):
         versions = yearly_history(table, unflagged_feed(spark, source, table.feed, years), years)
@@ -60,6 +82,15 @@ def audit_history_integrity(spark: SparkSession, source: str, years: Years = BUS
     return history_faults(histories)
 
 
+def stored_history_faults(warehouse: Warehouse) -> DataFrame:
+    """The fault counts of every satellite and link that a warehouse holds, whichever rules loaded it."""
+    known = (*model.SATELLITES, model.SAT_BILLING_PER_CLOSING, *model.LINKS)
+    tables = [table for table in known if warehouse.table(table.name).exists]
+    if not tables:
+        raise MissingTableError(f"{warehouse.root.url} holds no satellite or link")
+    return history_faults({table.name: _by_key(table, read_vault(warehouse, table)) for table in tables})
+
+
 def history_faults(histories: Mapping[str, DataFrame]) -> DataFrame:
     """One row of fault counts per history, given by name as rows of ``key``, ``eff_dt`` and ``exp_dt``.
 
@@ -102,4 +133,5 @@ def history_faults(histories: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _by_key(table: model.VaultTable, versions: DataFrame) -> DataFrame:
-    return versions.selectExpr(f"CAST({table.identity[0]} AS STRING) AS key", "eff_dt", "exp_dt")
+    key = digest(*table.identity) if len(table.identity) > 1 else F.col(table.identity[0]).cast("string")
+    return versions.select(key.alias("key"), "eff_dt", "exp_dt")

@@ -22,7 +22,7 @@ from annalake.analytics.tickets import issue_backlog_daily
 from annalake.analytics.ties import former_user_distance, same_as_user_groups
 from annalake.audits.codes import audit_code_spellings, audit_master_hashes, audit_period_repairs
 from annalake.audits.feeds import audit_batch_reconciliation, audit_orphan_keys, audit_source_validation
-from annalake.audits.warehouse import audit_fact_leakage, audit_history_integrity
+from annalake.audits.warehouse import audit_fact_leakage, audit_history_integrity, audit_late_arrivals
 from annalake.learning.churn import churn_score
 from annalake.learning.forecast import billing_forecast
 from annalake.learning.routing import issue_service_routing
@@ -162,6 +162,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audit_orphan_keys,
         audit_history_integrity,
         audit_fact_leakage,
+        audit_late_arrivals,
         billing_restated,
         billing_as_known,
         bill_amount_history,

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
+from annalake.audits.warehouse import stored_history_faults
 from annalake.catalog import JOBS
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.plans import warehouse
@@ -15,8 +18,9 @@ from annalake.plans.runs import LoadOrderError
 from annalake.plans.summaries import finished_loads, register_views
 from annalake.session import start_session
 from annalake.sources.feeds import FeedSchemaError
-from annalake.sources.tables import Warehouse
+from annalake.sources.tables import MissingTableError, Warehouse
 from annalake.streaming.micro_batches import Pace
+from annalake.vault.model import VAULT
 
 # The options that several commands share.
 OPTIONS = {
@@ -32,23 +36,23 @@ OPTIONS = {
 def backfill(args: argparse.Namespace) -> None:
     """Load all years that have not finished yet, resuming a stopped run."""
     warehouse.backfill(
-        start_session(), args.source, args.warehouse, args.first_year, args.last_year, args.years_per_run, args.legacy
+        _session(args), args.source, args.warehouse, args.first_year, args.last_year, args.years_per_run, args.legacy
     )
 
 
 def load_year(args: argparse.Namespace) -> None:
     """Load the next year, or the latest one again."""
-    warehouse.load_year(start_session(), args.source, args.warehouse, args.year, args.stop_after, args.legacy)
+    warehouse.load_year(_session(args), args.source, args.warehouse, args.year, args.stop_after, args.legacy)
 
 
 def reload_from(args: argparse.Namespace) -> None:
     """Load a year and all later ones again, to take in late rows."""
-    warehouse.reload_from(start_session(), args.source, args.warehouse, args.year)
+    warehouse.reload_from(_session(args), args.source, args.warehouse, args.year)
 
 
 def load_vault(args: argparse.Namespace) -> None:
     """Load only the vault, from the stored operational store."""
-    warehouse.load_vault(start_session(), args.warehouse, args.first_year, args.last_year, args.legacy)
+    warehouse.load_vault(_session(args), args.warehouse, args.first_year, args.last_year, args.legacy)
 
 
 def run(args: argparse.Namespace) -> None:
@@ -60,7 +64,7 @@ def run(args: argparse.Namespace) -> None:
         "pace": Pace(args.files_per_batch, args.interval),
     }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(start_session(), args.source, **taken)
+    result = job(_session(args), args.source, **taken)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -75,7 +79,7 @@ def jobs(args: argparse.Namespace) -> None:
 
 def status(args: argparse.Namespace) -> None:
     """Show the years that each table holds, and the folders that no table uses any more."""
-    stored = Warehouse(start_session(), args.warehouse)
+    stored = Warehouse(_session(args), args.warehouse)
     for table, years in finished_loads(stored).items():
         print(table, *years)
     for table in stored.table_names():
@@ -83,13 +87,29 @@ def status(args: argparse.Namespace) -> None:
             print("unused", folder)
 
 
+def audit(args: argparse.Namespace) -> None:
+    """Count the overlaps, holes and open versions in every stored satellite and link."""
+    faults = stored_history_faults(Warehouse(_session(args), args.warehouse))
+    faults.orderBy("job").show(len(VAULT), truncate=False)
+
+
 def sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the stored tables."""
-    spark = start_session()
+    spark = _session(args)
     register_views(Warehouse(spark, args.warehouse))
     spark.sql(args.query).show(args.rows, truncate=False)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read a Spark setting given as ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return start_session(settings=dict(args.conf))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="annalake", description="A historised subscriber warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -97,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(action: Callable[[argparse.Namespace], None], *options: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__)
         subparser.set_defaults(action=action)
+        subparser.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, name=value")
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
         return subparser
@@ -117,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--interval", help="streams: keep running, and look for new files this often")
     command(jobs)
     command(status, "--warehouse")
+    command(audit, "--warehouse")
     querying = command(sql, "--warehouse")
     querying.add_argument("query")
     querying.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -125,7 +147,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("annalake").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (AnalysisException, FeedSchemaError, LoadOrderError) as refusal:
+    except (AnalysisException, FeedSchemaError, LoadOrderError, MissingTableError) as refusal:
         raise SystemExit(f"annalake: {refusal}") from refusal

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.learning.models import save_model
-from annalake.mart.activity import activity_in_feeds
 from annalake.mart.measures import MEASURES, user_measures
+from annalake.plans import reuse
 from annalake.session import materialize
 from annalake.sources.tables import Warehouse
 
@@ -27,7 +27,7 @@ def usage_segments(
     spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
 ) -> DataFrame:
     """Put each subscriber-year into one of five segments by k-means, and save the scaling and the centres."""
-    measures = user_measures(activity_in_feeds(spark, source, years)).where("billing_year = run_year")
+    measures = user_measures(reuse.activity(spark, source, years, folder)).where("billing_year = run_year")
     return segment_points(materialize(measures.select("run_year", "user_id", *MEASURES)), Warehouse(spark, folder))
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from annalake.functions.calendar import Years, year_end
+from annalake.functions.calendar import Years, year_end, year_start
 from annalake.mart.measures import PROFILE, Activity, known_periods
 from annalake.ods.batches import in_batches, live_rows, record_volumes
 from annalake.ods.master import master_versions, yearly_profiles
 from annalake.operators.temporal import at_year_ends, join_valid_at
-from annalake.sources.feeds import BILLING, ISSUE, MASTER, PAYMENT, TRAFFIC, read_feeds
+from annalake.sources.feeds import BILLING, FEEDS, ISSUE, MASTER, PAYMENT, TRAFFIC, EventFeed, read_feeds
 from annalake.sources.tables import Warehouse
 from annalake.vault import model
 from annalake.vault.staging import with_derived_columns
@@ -31,17 +32,26 @@ FACT_INPUTS = (
 )
 
 
-def activity_in_feeds(spark: SparkSession, source: str, years: Years) -> Activity:
-    """The activity of ``years`` without storing anything, for reports that need no warehouse."""
-    feeds = read_feeds(spark, source, BILLING, PAYMENT, ISSUE, TRAFFIC, MASTER, years=years)
-    billing, payment, issue, traffic, register = feeds
-    bills = in_batches(billing, BILLING, years)
-    profiles = with_derived_columns(yearly_profiles(master_versions(register, years), years), MASTER)
+def activity_in_feeds(spark: SparkSession, source: str, years: Years, wait_days: int | None = None) -> Activity:
+    """The activity of ``years`` without storing anything, for reports that need no warehouse.
+
+    With ``wait_days``, a year has only the events delivered within that many days of its end.
+    """
+    feeds = dict(zip(FEEDS, read_feeds(spark, source, *FEEDS, years=years)))
+
+    def batches(feed: EventFeed) -> DataFrame:
+        rows = in_batches(feeds[feed], feed, years)
+        if wait_days is None:
+            return rows
+        return rows.where(F.col("load_dttm") < year_start("run_year + 1") + F.expr(f"INTERVAL {wait_days} DAYS"))
+
+    bills = batches(BILLING)
+    profiles = with_derived_columns(yearly_profiles(master_versions(feeds[MASTER], years), years), MASTER)
     return Activity(
         bills=live_rows(bills, BILLING, "amount"),
-        payments=live_rows(in_batches(payment, PAYMENT, years), PAYMENT, "user_id", "billing_period", "amount"),
-        tickets=live_rows(in_batches(issue, ISSUE, years), ISSUE, "user_id", "start_time"),
-        usage=record_volumes(in_batches(traffic, TRAFFIC, years)),
+        payments=live_rows(batches(PAYMENT), PAYMENT, "user_id", "billing_period", "amount"),
+        tickets=live_rows(batches(ISSUE), ISSUE, "user_id", "start_time"),
+        usage=record_volumes(batches(TRAFFIC)),
         profiles=profiles.select("run_year", "user_id", *PROFILE),
         periods=known_periods(bills),
     )

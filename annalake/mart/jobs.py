@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annalake.functions.calendar import BUSINESS_YEARS, Years, year_start
 from annalake.mart import measures, reports
-from annalake.mart.activity import FACT_INPUTS, activity_in_feeds
+from annalake.mart.activity import FACT_INPUTS
 from annalake.mart.loads import CODE_DIMENSIONS, FACT, REGISTRATION_DIMENSION, read_fact
 from annalake.mart.measures import MEASURES
 from annalake.ods.batches import live_rows, read_batches, record_volumes
 from annalake.operators.combine import union_labelled
+from annalake.plans import reuse
 from annalake.plans.flows import build_tables
 from annalake.sources.feeds import BILLING, ISSUE, PAYMENT, TRAFFIC
 from annalake.vault.model import SAT_REG_PER
@@ -75,23 +76,24 @@ def billing_calendar(spark: SparkSession, source: str, years: Years = BUSINESS_Y
     return measures.calendar(measures.known_periods(read_batches(spark, source, BILLING, years)))
 
 
-def user_year_measures(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def user_year_measures(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """The drill-down beneath the fact: all four measures per run, subscriber and billing year."""
-    per_user = measures.user_measures(activity_in_feeds(spark, source, years))
+    per_user = measures.user_measures(reuse.activity(spark, source, years, folder))
     return per_user.select(year_start("run_year").alias("tech_dt"), "user_id", "billing_year", *MEASURES)
 
 
-def mart_yearly_report(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def mart_yearly_report(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """The measures, collection rate and growth per billing year, segment and registration year."""
-    activity = activity_in_feeds(spark, source, years)
-    months_in_use = (
-        activity.profiles.where(f"run_year = {years.last}")
-        .selectExpr("reg_year_month", "CAST(reg_year_month DIV 100 AS INT) AS reg_year")
-        .distinct()
-    )
-    return reports.yearly_report(measures.yearly_fact(activity), months_in_use)
+    months_in_use = reuse.registration_months(spark, source, years, folder)
+    return reports.yearly_report(reuse.fact(spark, source, years, folder), months_in_use)
 
 
-def mart_subtotals(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
+def mart_subtotals(
+    spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
+) -> DataFrame:
     """Every subtotal of the fact per billing year, over segment, district, billing mode and premium status."""
-    return reports.subtotals(measures.yearly_fact(activity_in_feeds(spark, source, years)))
+    return reports.subtotals(reuse.fact(spark, source, years, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -11,6 +13,8 @@ from annalake.session import run_concurrently
 from annalake.sources.folders import Record, RecordLog
 from annalake.sources.tables import StoredTable, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Loads one table for the given years, in one commit.
 Load = Callable[[Warehouse, Years], None]
 
@@ -95,11 +99,12 @@ def run_flow(warehouse: Warehouse, flow: Flow, years: Years, stop_after: str | N
 
     writing = warehouse.stamped(run)
     for name, layer in flow.layers.items():
-        pending = [load for table, load in layer.items() if not writing.table(table).is_written]
-        run_concurrently(warehouse.spark, [partial(load, writing, years) for load in pending])
+        pending = [table for table in layer if not writing.table(table).is_written]
+        run_concurrently(warehouse.spark, [partial(_logged, table, layer[table], writing, years) for table in pending])
         if name == stop_after:
             return
     journal.finish(run)
+    log.info("finished the %s run of %s", flow.name, years)
 
 
 def catch_up(warehouse: Warehouse, flow: Flow, years: Years, years_per_run: int | None = None) -> None:
@@ -119,6 +124,19 @@ def catch_up(warehouse: Warehouse, flow: Flow, years: Years, years_per_run: int
             run_flow(warehouse, flow, piece)
 
 
+def _logged(table: str, load: Load, warehouse: Warehouse, years: Years) -> None:
+    """Run one load, naming its table in the log, in Spark's job descriptions and in any failure."""
+    label, started = f"{table} {years}", time.monotonic()
+    warehouse.spark.sparkContext.setJobDescription(label)
+    try:
+        load(warehouse, years)
+    except Exception as failure:
+        log.error("failed to load %s", label)
+        failure.add_note(f"while loading {label}")
+        raise
+    log.info("loaded %s in %.1f s", label, time.monotonic() - started)
+
+
 def _check_order(warehouse: Warehouse, flow: Flow, years: Years) -> None:
     for table in flow.needs:
         if not loaded_years(warehouse.table(table)).issuperset(years):

@@ -32,8 +32,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(name: str = "annalake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with the recommended settings and without a web page, unless ``settings`` say otherwise."""
+    chosen = {**RECOMMENDED_SETTINGS, "spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

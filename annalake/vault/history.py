@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from annalake.functions.calendar import Years
 from annalake.operators.combine import union_all
 from annalake.operators.skew import LARGE_MARK, size_up
 from annalake.operators.versions import event_versions, lasting, snapshot_versions, sparse_versions
-from annalake.session import run_concurrently
 from annalake.vault.inputs import TableInput, input_from_feed
 from annalake.vault.model import Rule, VaultTable
 from annalake.vault.staging import dated, observations, one_per_year
@@ -33,11 +30,7 @@ def versions_of(
     return sparse_versions(timeline, table.identity, table.tracked)
 
 
-def histories_from_feeds(spark: SparkSession, source: str, years: Years, *tables: VaultTable) -> list[DataFrame]:
-    """What the tables would hold after ``years``, by business key and without storing anything."""
-
-    def history(table: VaultTable) -> DataFrame:
-        versions = versions_of(table, input_from_feed(table, table.feed.read(spark, source, years), years), years)
-        return lasting(versions).select(*table.identity, *table.tracked, "eff_dt", "exp_dt")
-
-    return run_concurrently(spark, [partial(history, table) for table in tables])
+def history_from_feed(spark: SparkSession, source: str, years: Years, table: VaultTable) -> DataFrame:
+    """What the table would hold after ``years``, by business key and without storing anything."""
+    versions = versions_of(table, input_from_feed(table, table.feed.read(spark, source, years), years), years)
+    return lasting(versions).select(*table.identity, *table.tracked, "eff_dt", "exp_dt")

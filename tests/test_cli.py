@@ -23,3 +23,18 @@ def test_a_job_stores_tables_that_can_be_inspected_and_queried(spark, sample, tm
 def test_a_refused_load_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not hold all of 2013-2017"):
         main(["load-vault", "--warehouse", str(tmp_path)])
+
+
+def test_stored_histories_can_be_audited(spark, sample, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="holds no satellite or link"):
+        main(["audit", "--warehouse", str(tmp_path)])
+    JOBS["sat_user_mdm"](spark, sample, folder=str(tmp_path))
+    main(["audit", "--warehouse", str(tmp_path)])
+    assert "|sat_user_mdm|" in capsys.readouterr().out
+
+
+def test_settings_reach_the_session(spark, tmp_path):
+    main(["status", "--warehouse", str(tmp_path), "--conf", "spark.annalake.note=a=b"])
+    assert spark.conf.get("spark.annalake.note") == "a=b"
+    with pytest.raises(SystemExit):
+        main(["status", "--warehouse", str(tmp_path), "--conf", "no value"])

@@ -10,7 +10,7 @@ from annalake.ods.batches import flagged_rows, live_rows, read_batches
 from annalake.sources import histories
 from annalake.sources.feeds import BILLING, TRAFFIC
 from annalake.sources.tables import Warehouse
-from annalake.vault.history import histories_from_feeds
+from annalake.vault.history import history_from_feed
 from annalake.vault.model import SAT_BILLING_PROP, SAT_DEVICE
 from tests.support.compare import physical_plan
 
@@ -45,6 +45,6 @@ def test_a_run_does_not_read_closed_history(spark, sample, tmp_path):
 
 @pytest.mark.parametrize("table", [SAT_DEVICE, SAT_BILLING_PROP], ids=lambda table: table.name)
 def test_winners_and_versions_of_the_small_keys_share_one_shuffle(spark, sample, table):
-    (history,) = histories_from_feeds(spark, sample, BUSINESS_YEARS, table)
+    history = history_from_feed(spark, sample, BUSINESS_YEARS, table)
     small_keys, _, _ = physical_plan(history).partition("FileScan")
     assert small_keys.count("Exchange") == 1

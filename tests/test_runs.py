@@ -50,6 +50,13 @@ def test_a_restart_runs_only_the_unfinished_loads_and_then_the_later_years(wareh
     assert RunJournal(warehouse, "toy").finished_years() == {2013, 2014, 2015}
 
 
+def test_the_log_and_a_failure_name_the_table(warehouse, toy, caplog):
+    toy.broken = {"b"}
+    with caplog.at_level("INFO", "annalake"), pytest.raises(OSError, match="while loading b 2013-2014"):
+        run_flow(warehouse, toy.flow, Years(2013, 2014))
+    assert "loaded c 2013-2014" in caplog.text and "failed to load b 2013-2014" in caplog.text
+
+
 def test_a_stopped_repeat_of_a_finished_year_is_resumed_too(warehouse, toy):
     run_flow(warehouse, toy.flow, Years(2013, 2013))
     run_flow(warehouse, toy.flow, Years(2013, 2013), stop_after="first")
