@@ -14,11 +14,10 @@ Each rule takes the observations of any number of years and gives what one run p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import OPEN_END, OPEN_YEAR, Years, open_end, year_end, year_start
-from annalake.functions.keys import digest
 from annalake.operators.combine import join_nulls_equal, union_all, without_keys
 from annalake.operators.skew import SizedKeys, size_up
 from annalake.operators.versions import event_versions, lasting
@@ -78,7 +77,7 @@ def overwritten_history(
     """
     if table.partners:
         observed = observed.dropna(subset=table.tracked)
-    claims = _yearly_claims(table, observed)
+    claims = _yearly_claims(table, observed, years)
     if table.partners:
         added = first_batch_rows(observed, size_up(observed, table.business_columns), stored)
     else:
@@ -88,29 +87,38 @@ def overwritten_history(
     rows = union_all(part.select(*columns) for part in (stored, added) if part is not None)
 
     # A year that lacks the key makes no claim; only snapshot tables read that as a contradiction.
-    contradicts = f"coalesce(_claims[year].state != _state, {table.rule is Rule.SNAPSHOT})"
+    closes_missing = table.rule is Rule.SNAPSHOT
+    contradicts = f"if(_claims[year] IS NULL, {closes_missing}, _claims[year].state IS DISTINCT FROM _state)"
     closings = f"filter(sequence({years.first}, {years.last}), year -> year > year(eff_dt) AND {contradicts})"
+    if stored is None and not closes_missing:
+        # Most keys occur in one year only, and then nothing can close their rows.
+        claims = claims.where("_recurs")
     last_end = year_end("coalesce(_claims[array_max(_closings)].since, array_max(_closings)) - 1")
     return (
         join_nulls_equal(rows, claims, table.identity, "left")
-        .withColumn("_state", digest(*table.tracked))
-        .withColumn("_closings", F.expr(closings))
+        .withColumn("_state", _state(table))
+        .withColumn("_closings", F.expr(f"if({closes_missing} OR _claims IS NOT NULL, {closings}, NULL)"))
         .withColumn("exp_dt", F.coalesce(last_end, "exp_dt"))
         .withColumn("end_year", F.expr("least(end_year, array_min(_closings))"))
         .select(*columns)
     )
 
 
-def _yearly_claims(table: VaultTable, observed: DataFrame) -> DataFrame:
-    """Per key, a map with one entry per year: the ``state`` that all its rows agree on, or 'mixed'."""
-    claim = "struct(if(min(_state) = max(_state), min(_state), 'mixed') AS state, min(since) AS since)"
-    return (
-        observed.withColumn("_state", digest(*table.tracked))
-        .groupBy(*table.identity, "run_year")
-        .agg(F.expr(f"{claim} AS _claim"))
-        .groupBy(*table.identity)
-        .agg(F.expr("map_from_entries(collect_list(struct(run_year, _claim))) AS _claims"))
-    )
+def _state(table: VaultTable) -> Column:
+    """A number for the tracked values, which is only ever compared within one key."""
+    return F.xxhash64(*table.tracked, *map(F.isnull, table.tracked))
+
+
+def _yearly_claims(table: VaultTable, observed: DataFrame, years: Years) -> DataFrame:
+    """Per key, a map from each year that holds it to the ``state`` of its rows, which is null if they disagree."""
+
+    def claim(year: int) -> str:
+        state, since = (f"if(run_year = {year}, {column}, NULL)" for column in ("_state", "since"))
+        agreed = f"if(min({state}) = max({state}), min({state}), NULL)"
+        return f"{year}, if(min({since}) IS NULL, NULL, struct({agreed} AS state, min({since}) AS since))"
+
+    claims = [f"map({', '.join(map(claim, years))}) AS _claims", "min(run_year) < max(run_year) AS _recurs"]
+    return observed.withColumn("_state", _state(table)).groupBy(*table.identity).agg(*map(F.expr, claims))
 
 
 def _rows_without_open_version(
@@ -122,14 +130,15 @@ def _rows_without_open_version(
     such year only if all rows of that year agree on one of those states.
     """
     state = [*table.identity, "_state"]
-    observed = observed.withColumn("_state", digest(*table.tracked))
+    observed = observed.withColumn("_state", _state(table))
     held = observed.select(*state, "run_year")
     if stored is not None:
-        still_open = stored.where(f"end_year >= {years.first}").withColumn("_state", digest(*table.tracked))
+        still_open = stored.where(f"end_year >= {years.first}").withColumn("_state", _state(table))
         held = held.union(still_open.select(*state, F.lit(years.first - 1)))
     held_in = held.groupBy(*state).agg(F.expr("collect_set(run_year) AS _held_in"))
 
-    last_claim = f"coalesce(array_max(filter(map_keys(_claims), year -> year < run_year)), {years.first - 1})"
+    earlier_claims = "filter(map_keys(_claims), year -> year < run_year AND _claims[year] IS NOT NULL)"
+    last_claim = f"coalesce(array_max({earlier_claims}), {years.first - 1})"
     previous_year = "run_year - 1" if table.rule is Rule.SNAPSHOT else last_claim
     candidates = join_nulls_equal(join_nulls_equal(observed, held_in, state), claims, table.identity)
-    return candidates.where(f"_claims[run_year].state != _state OR NOT array_contains(_held_in, {previous_year})")
+    return candidates.where(f"_claims[run_year].state IS NULL OR NOT array_contains(_held_in, {previous_year})")
