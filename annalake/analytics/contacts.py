@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import BUSINESS_YEARS, Years, month_start
-from annalake.ods.batches import current_tickets, read_batches, record_volumes
+from annalake.ods.batches import current_tickets, read_batches, winning_volume
 from annalake.operators.combine import union_all
 from annalake.operators.skew import SizedKeys, size_up
 from annalake.operators.temporal import as_of
@@ -32,15 +32,21 @@ def asof_traffic_account(
 ) -> DataFrame:
     """Usage records and bytes per month and paying account; records that no account covers go to null."""
     traffic = read_batches(spark, source, TRAFFIC, years)
-    records = record_volumes(traffic).select("user_id", "timestamp_src", "total_bytes")
+    readings = traffic.selectExpr(*TRAFFIC.key, f"{TRAFFIC.rank_by} AS total_bytes")
     contacts, users = _contacts(spark, source, years, folder, traffic)
     return (
-        as_of(records, contacts.drop("user_phone"), users, "timestamp_src")
+        users.apart(_charged_records, readings, contacts.drop("user_phone"))
         .groupBy("user_account", month_start("timestamp_src").alias("month_start"))
         .agg(F.expr("count(*) AS record_cnt"), F.expr("coalesce(sum(total_bytes), 0) AS total_bytes"))
     )
 
 
+def _charged_records(users: SizedKeys, readings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All readings of a record get the same account, so its winner can be picked after the lookup's shuffle."""
+    charged = as_of(readings, accounts, users, "timestamp_src")
+    return charged.groupBy(*TRAFFIC.key, "user_account").agg(winning_volume())
+
+
 def _contacts(
     spark: SparkSession, source: str, years: Years, folder: str | None, lookups: DataFrame
 ) -> tuple[DataFrame, SizedKeys]:

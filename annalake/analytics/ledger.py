@@ -11,7 +11,7 @@ from annalake.functions.units import money_total
 from annalake.ods.batches import final_rows, listed_users, read_batches
 from annalake.operators.combine import union_all
 from annalake.operators.running import running
-from annalake.operators.skew import size_up
+from annalake.operators.skew import SizedKeys, size_up
 from annalake.sources.feeds import BILLING, PAYMENT, TRAFFIC
 
 
@@ -39,14 +39,19 @@ def user_monthly_balance(spark: SparkSession, source: str, years: Years = BUSINE
 
 
 def bill_settlement(spark: SparkSession, source: str, years: Years = BUSINESS_YEARS) -> DataFrame:
-    """Settle each subscriber's bills oldest first: when each one was cleared, or how much of it is still owed.
-
-    Bills and payments are each laid end to end on an axis of roubles. A bill is cleared by the payment
-    that covers its last kopeck, which is the last payment that begins before the bill ends.
-    """
+    """Settle each subscriber's bills oldest first: when each one was cleared, or how much of it is still owed."""
     bills, payments = (read_batches(spark, source, feed, years) for feed in (BILLING, PAYMENT))
     users = size_up(union_all([bills, payments]), ["user_id"])
     entries = ledger_entries(bills, payments).withColumn("amount", F.coalesce("billed", "paid")).where("amount > 0")
+    return users.apart(_settled, entries)
+
+
+def _settled(users: SizedKeys, entries: DataFrame) -> DataFrame:
+    """Lay bills and payments each end to end on an axis of roubles.
+
+    A bill is cleared by the payment that covers its last kopeck, which is the last payment that begins
+    before the bill ends.
+    """
     # The amount orders payments of the same instant, so that a retried task lays them out the same way.
     totals = running(
         entries.withColumn("is_bill", F.expr("billed IS NOT NULL")),

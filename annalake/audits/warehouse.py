@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import BUSINESS_YEARS, OPEN_END, Years
+from annalake.functions.calendar import BUSINESS_YEARS, OPEN_END, Years, open_end
 from annalake.functions.keys import digest
 from annalake.functions.periods import period_month
 from annalake.functions.units import money_total, ratio
@@ -19,7 +19,9 @@ from annalake.mart.reports import totals_side_by_side
 from annalake.ods.batches import listed_users, live_rows, read_batches
 from annalake.operators.combine import union_all, union_labelled
 from annalake.operators.running import running
+from annalake.operators.skew import SizedKeys, size_up
 from annalake.plans import reuse
+from annalake.session import materialize
 from annalake.sources.feeds import BILLING, PAYMENT
 from annalake.sources.tables import MissingTableError, Warehouse
 from annalake.vault import model
@@ -83,11 +85,13 @@ def audit_history_integrity(
 
 
 def stored_history_faults(warehouse: Warehouse) -> DataFrame:
-    """The fault counts of every satellite and link that a warehouse holds, whichever rules loaded it."""
-    known = (*model.SATELLITES, model.SAT_BILLING_PER_CLOSING, *model.LINKS)
-    tables = [table for table in known if warehouse.table(table.name).exists]
+    """The fault counts of every vault table that a warehouse holds, whichever rules loaded it.
+
+    Hub rows count as open for good, so a key that is registered twice shows in ``many_open``.
+    """
+    tables = [table for table in (*model.VAULT, model.SAT_BILLING_PER_CLOSING) if warehouse.table(table.name).exists]
     if not tables:
-        raise MissingTableError(f"{warehouse.root.url} holds no satellite or link")
+        raise MissingTableError(f"{warehouse.root.url} holds no vault table")
     return history_faults({table.name: _by_key(table, read_vault(warehouse, table)) for table in tables})
 
 
@@ -97,27 +101,9 @@ def history_faults(histories: Mapping[str, DataFrame]) -> DataFrame:
     Overlaps and several open versions multiply the measures joined to a key; holes and missing open
     versions lose them. Each version is compared with the furthest end before it, in order of start.
     """
-    distinct = union_labelled("job", histories).groupBy("job", "key", "eff_dt", "exp_dt").count()
-    swept = running(
-        distinct.withColumn("reach", F.col("exp_dt")),
-        keys=["job", "key"],
-        order=["eff_dt", "exp_dt"],
-        aggregates={"reach": F.max},
-        include_current=False,
-    )
-
-    def rows_starting(relation: str) -> str:
-        """The first of identical rows is compared with the earlier ones, its repeats with it as well."""
-        first, repeats = relation.format(end="reach"), relation.format(end="greatest(reach, exp_dt)")
-        return f"sum(if(eff_dt {first}, 1, 0) + if(eff_dt {repeats}, count - 1, 0))"
-
-    per_key = swept.groupBy("job", "key").agg(
-        F.expr("sum(count) AS versions"),
-        F.expr(f"sum(if(exp_dt = {OPEN_END}, count, 0)) AS open_versions"),
-        F.expr(rows_starting("<= {end}")).alias("overlap_cnt"),
-        F.expr(rows_starting("> {end} + INTERVAL 1 SECOND")).alias("gap_cnt"),
-    )
-    every_job = distinct.sparkSession.range(1).select(F.explode(F.lit(list(histories))).alias("job"))
+    versions = materialize(union_labelled("job", histories))
+    per_key = size_up(versions, ["key", "job"]).apart(_faults_per_key, versions)
+    every_job = versions.sparkSession.range(1).select(F.explode(F.lit(list(histories))).alias("job"))
     return (
         union_all([per_key, every_job])
         .groupBy("job")
@@ -132,6 +118,18 @@ def history_faults(histories: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _faults_per_key(keys: SizedKeys, versions: DataFrame) -> DataFrame:
+    ends = versions.withColumn("reach", F.col("exp_dt"))
+    swept = running(ends, keys, ["eff_dt", "exp_dt"], {"reach": F.max}, include_current=False)
+    return swept.groupBy(*keys.columns).agg(
+        F.expr("count(*) AS versions"),
+        F.expr(f"count_if(exp_dt = {OPEN_END}) AS open_versions"),
+        F.expr("count_if(eff_dt <= reach) AS overlap_cnt"),
+        F.expr("count_if(eff_dt > reach + INTERVAL 1 SECOND) AS gap_cnt"),
+    )
+
+
 def _by_key(table: model.VaultTable, versions: DataFrame) -> DataFrame:
     key = digest(*table.identity) if len(table.identity) > 1 else F.col(table.identity[0]).cast("string")
-    return versions.select(key.alias("key"), "eff_dt", "exp_dt")
+    end = open_end() if table.rule is model.Rule.HUB else F.col("exp_dt")
+    return versions.select(key.alias("key"), "eff_dt", end.alias("exp_dt"))

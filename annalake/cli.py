@@ -10,17 +10,20 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from annalake.audits.comparison import table_differences
 from annalake.audits.warehouse import stored_history_faults
 from annalake.catalog import JOBS
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.plans import warehouse
 from annalake.plans.runs import LoadOrderError
 from annalake.plans.summaries import finished_loads, register_views
-from annalake.session import start_session
+from annalake.session import materialize, start_session
 from annalake.sources.feeds import FeedSchemaError
 from annalake.sources.tables import MissingTableError, Warehouse
 from annalake.streaming.micro_batches import Pace
-from annalake.vault.model import VAULT
+
+# Enough rows to show a report with one row per table in full.
+MOST_TABLES = 1000
 
 # The options that several commands share.
 OPTIONS = {
@@ -88,9 +91,19 @@ def status(args: argparse.Namespace) -> None:
 
 
 def audit(args: argparse.Namespace) -> None:
-    """Count the overlaps, holes and open versions in every stored satellite and link."""
+    """Count the overlaps, holes and open versions in every stored hub, satellite and link."""
     faults = stored_history_faults(Warehouse(_session(args), args.warehouse))
-    faults.orderBy("job").show(len(VAULT), truncate=False)
+    faults.orderBy("job").show(MOST_TABLES, truncate=False)
+
+
+def compare(args: argparse.Namespace) -> None:
+    """Compare the tables row by row with another warehouse or an export, and fail if any differ."""
+    spark = _session(args)
+    report = materialize(table_differences(Warehouse(spark, args.warehouse), Warehouse(spark, args.other)))
+    report.orderBy("table").show(MOST_TABLES, truncate=False)
+    differing = sorted(row.table for row in report.where("only_ours + only_theirs > 0").collect())
+    if differing:
+        raise SystemExit(f"annalake: rows differ in {', '.join(differing)}")
 
 
 def sql(args: argparse.Namespace) -> None:
@@ -139,6 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(jobs)
     command(status, "--warehouse")
     command(audit, "--warehouse")
+    comparing = command(compare, "--warehouse")
+    comparing.add_argument("--other", required=True, help="another warehouse, or a folder of <table>.parquet exports")
     querying = command(sql, "--warehouse")
     querying.add_argument("query")
     querying.add_argument("--rows", type=int, default=50, help="how many rows to show")

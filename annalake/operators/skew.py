@@ -48,6 +48,18 @@ class SizedKeys:
             return small(rows)
         return small(rows.where(~self.is_large)).unionByName(large(rows.where(self.is_large)))
 
+    def apart(self, steps: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        """Run ``steps(keys, *inputs)`` once for the small keys and once for the large ones.
+
+        Steps that each split and reunite the rows would shuffle the small keys anew every time. Kept apart
+        from start to end, these stay where the first step's shuffle puts them.
+        """
+        if self.is_large is None:
+            return steps(self, *inputs)
+        few = steps(SizedKeys(self.columns, None), *(rows.where(~self.is_large) for rows in inputs))
+        many = steps(SizedKeys(self.columns, F.lit(True)), *(rows.where(self.is_large) for rows in inputs))
+        return few.unionByName(many)
+
     def in_one_shuffle(self, rows: DataFrame, transform: Transform) -> DataFrame:
         """Apply several steps that each group by these keys and possibly more.
 

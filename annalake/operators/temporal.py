@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from annalake.functions.calendar import Years
 from annalake.operators.combine import union_all
 from annalake.operators.running import running
-from annalake.operators.skew import SizedKeys
+from annalake.operators.skew import SizedKeys, size_up
 from annalake.session import materialize
 
 # Overlaps are looked up in blocks of this many consecutive starts.
@@ -80,12 +80,14 @@ def overlaps(versions: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
     block by block. So the work follows the number of real overlaps, not the square of a key's versions.
     """
     version = [*keys, owner, "eff_dt", "exp_dt"]
-    borders = versions.selectExpr(*version, "stack(2, eff_dt, false, 1L, exp_dt, true, 0L) AS (_at, _is_end, _starts)")
-    numbered = materialize(
-        running(borders, keys, ["_at", "_is_end", owner], {"_starts": F.sum})
-        .groupBy(*version)
-        .agg(F.expr("min(_starts) AS _number"), F.expr("max(_starts) AS _reach"))
-    )
+
+    def sweep(sized: SizedKeys, rows: DataFrame) -> DataFrame:
+        borders = rows.selectExpr(*version, "stack(2, eff_dt, false, 1L, exp_dt, true, 0L) AS (_at, _is_end, _starts)")
+        counted = running(borders, sized, ["_at", "_is_end", owner], {"_starts": F.sum})
+        return counted.groupBy(*version).agg(F.expr("min(_starts) AS _number"), F.expr("max(_starts) AS _reach"))
+
+    versions = materialize(versions)
+    numbered = materialize(size_up(versions, keys).apart(sweep, versions))
     earlier = numbered.where("_reach > _number").selectExpr(
         *keys,
         f"explode(sequence((_number + 1) DIV {STARTS_PER_BLOCK}, _reach DIV {STARTS_PER_BLOCK})) AS _block",

@@ -26,7 +26,7 @@ def test_a_refused_load_ends_with_a_message(spark, tmp_path):
 
 
 def test_stored_histories_can_be_audited(spark, sample, tmp_path, capsys):
-    with pytest.raises(SystemExit, match="holds no satellite or link"):
+    with pytest.raises(SystemExit, match="holds no vault table"):
         main(["audit", "--warehouse", str(tmp_path)])
     JOBS["sat_user_mdm"](spark, sample, folder=str(tmp_path))
     main(["audit", "--warehouse", str(tmp_path)])

@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from annalake.catalog import JOBS
 from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.ods.batches import flagged_rows, live_rows, read_batches
+from annalake.operators.running import running
+from annalake.operators.skew import size_up
 from annalake.sources import histories
 from annalake.sources.feeds import BILLING, TRAFFIC
 from annalake.sources.tables import Warehouse
 from annalake.vault.history import history_from_feed
 from annalake.vault.model import SAT_BILLING_PROP, SAT_DEVICE
-from tests.support.compare import physical_plan
+from tests.support.compare import assert_rows, physical_plan
 
 
 def test_live_rows_are_reduced_before_their_only_shuffle(spark, sample):
@@ -48,3 +51,15 @@ def test_winners_and_versions_of_the_small_keys_share_one_shuffle(spark, sample,
     history = history_from_feed(spark, sample, BUSINESS_YEARS, table)
     small_keys, _, _ = physical_plan(history).partition("FileScan")
     assert small_keys.count("Exchange") == 1
+
+
+def test_small_keys_that_are_kept_apart_are_shuffled_once_for_all_steps(spark):
+    rows = spark.range(100).selectExpr("if(id < 50, 0, id) AS key", "id", "1L AS total")
+
+    def two_steps(keys, part):
+        return running(running(part, keys, ["id"], {"total": F.sum}), keys, [F.desc("id")], {"total": F.max})
+
+    sizes = size_up(rows, ["key"]).apart(two_steps, rows)
+    small_keys, _, _ = physical_plan(sizes).partition("Range (")
+    assert small_keys.count("Exchange") == 1
+    assert_rows(sizes, [(0, number, 50) if number < 50 else (number, number, 1) for number in range(100)])
