@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from annalake.catalog import JOBS
@@ -11,6 +14,11 @@ def test_jobs_are_listed_with_what_they_do(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documented_jobs_are_those_of_the_catalog():
+    documented = re.findall(r"^\| \[`(\w+)`\]", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(JOBS)
+
+
 def test_a_job_stores_tables_that_can_be_inspected_and_queried(spark, sample, tmp_path, capsys):
     folder, output = str(tmp_path / "warehouse"), str(tmp_path / "result")
     main(["run", "hub_user", "--source", sample, "--warehouse", folder, "--last-year", "2014", "--output", output])
