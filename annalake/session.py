@@ -63,8 +63,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet copy can be read column by column and tells the planner its true size. It
     lasts as long as the enclosing ``scratch_scope``, or else as the application.
     """
+    return _copy_into(_scope_folder.get(), rows)
+
+
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that ``steps`` returns, and free whatever it materialized on the way there."""
+    outer = _scope_folder.get()
+    with scratch_scope(spark):
+        return _copy_into(outer, steps())
+
+
+def _copy_into(folder: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{output_folder(spark, _scope_folder.get())}/{uuid.uuid4().hex}"
+    path = f"{output_folder(spark, folder)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
