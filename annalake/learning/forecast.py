@@ -15,6 +15,8 @@ from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.functions.units import money_total
 from annalake.ods.batches import listed_users, live_rows, read_batches
 from annalake.operators.combine import union_all
+from annalake.operators.running import running
+from annalake.operators.skew import size_up
 from annalake.session import materialize
 from annalake.sources.feeds import BILLING
 from annalake.sources.tables import Warehouse
@@ -24,9 +26,6 @@ FORECAST_MODEL = "billing_forecast_model"
 # The run rate is taken from the bills issued in this month of the year and later.
 FIRST_RECENT_MONTH = 10
 
-# Growth is counted in thousandths up to this factor, which bounds the histogram that medians are read from.
-GREATEST_GROWTH = 10
-
 
 def run_rates(bills: DataFrame) -> DataFrame:
     """Per subscriber and year: the billed ``total``, the ``run_rate`` and the ``idle_months`` at the year's end."""
@@ -53,19 +52,20 @@ def run_rates(bills: DataFrame) -> DataFrame:
 
 
 def fit_growth(rates: DataFrame, last_year: int) -> DataFrame:
-    """The median ``growth`` from run rate to the next year's total by ``idle_months``, up to ``last_year``."""
+    """The exact median ``growth`` from run rate to the next year's total by ``idle_months``, up to ``last_year``.
+
+    Of two middle values it is the lower. Most subscribers have no idle month, so their ranking is split up.
+    """
     next_year = Window.partitionBy("user_id").orderBy("run_year").rangeBetween(1, 1)
-    growth = f"round(least(greatest(coalesce(next_total, 0) / run_rate, 0), {GREATEST_GROWTH}), 3) AS growth"
-    histogram = (
+    growths = materialize(
         rates.withColumn("next_total", F.max("total").over(next_year))
         .where(f"run_year < {last_year} AND run_rate > 0")
-        .groupBy("idle_months", F.expr(growth))
-        .count()
+        .selectExpr("idle_months", "coalesce(next_total, 0) / run_rate AS growth", "1L AS rank")
     )
-    alike = Window.partitionBy("idle_months")
-    past_half = 2 * F.sum("count").over(alike.orderBy("growth")) >= F.sum("count").over(alike)
-    upper_half = histogram.withColumn("past_half", past_half).where("past_half")
-    return upper_half.groupBy("idle_months").agg(F.expr("min(growth) AS growth"))
+    ranked = running(growths, size_up(growths, ["idle_months"]), ["growth"], {"rank": F.sum})
+    # There is at most one size per month of the year.
+    sizes = F.broadcast(growths.groupBy("idle_months").count())
+    return ranked.join(sizes, "idle_months").where("rank = (count + 1) div 2").select("idle_months", "growth")
 
 
 def billing_forecast(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from annalake.learning.churn import churn_score
-from annalake.learning.forecast import FORECAST_MODEL, billing_forecast
+from annalake.learning.forecast import FORECAST_MODEL, billing_forecast, fit_growth
 from annalake.learning.models import load_model
 from annalake.learning.routing import ROUTING_MODEL, issue_service_routing
 from annalake.learning.segments import SEGMENT_MODEL, usage_segments
@@ -110,6 +110,17 @@ def test_the_forecast_beats_last_year_and_ignores_the_future(spark, large, witho
     assert_rows(blind, [(row.user_id, row.forecast) for row in rows])
 
 
+def test_growth_is_the_exact_median_however_large(spark, any_split):
+    growths = [*((0, 25.0) for _ in range(60)), (1, -3.0), (1, -2.0), (1, 7.0), *((2, n / 4096) for n in range(1, 41))]
+    rates = [
+        row
+        for user, (idle_months, growth) in enumerate(growths)
+        for row in ((user, 2015, 1.0, 8.0, idle_months), (user, 2016, 8 * growth, 8.0, 0))
+    ]
+    table = spark.createDataFrame(rates, "user_id long, run_year int, total double, run_rate double, idle_months int")
+    assert_rows(fit_growth(table, 2016), [(0, 25.0), (1, -2.0), (2, 20 / 4096)])
+
+
 def test_segments_are_tight_and_repeatable(spark, large, shuffled, tmp_path):
     rows = sorted(usage_segments(spark, large, folder=str(tmp_path)).collect())
     measures = connect(large).sql(f"SELECT {', '.join(MEASURES)} FROM ({POINTS}) ORDER BY run_year, user_id")
