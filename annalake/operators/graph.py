@@ -12,12 +12,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annalake.operators.combine import join_nulls_equal, union_all
+from annalake.operators.combine import join_nulls_equal, union_all, without_keys
 from annalake.session import materialize
 
 # How many passes' results are read as one union before they are rewritten as a single table.
 PASSES_PER_UNION = 32
 
+# After this many hops, a search drops the ties that it has left behind.
+HOPS_PER_PRUNING = 3
+
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
     """The memberships of tokens that tie several nodes, each with the token's least node as ``hub``."""
@@ -60,10 +63,11 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
     A breadth-first search from all origins at once, until nothing new is reached. The neighbours of one
     ring lie in that ring or the adjacent ones, so only the last two rings are needed to tell what is new.
+    The ties of the inner rings are spent, and are dropped every few hops.
     """
     ties = materialize(shared_memberships(memberships).drop("hub"))
     ring = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))
-    inner, found = ring.limit(0), [ring.limit(0)]
+    inner, found, spent = ring.limit(0), [ring.limit(0)], []
     for hops in count(1):
         tokens = ring.join(ties, "node").groupBy("token").agg(F.expr("min(origin) AS origin"))
         neighbours = join_nulls_equal(ties, tokens, ["token"]).selectExpr("node", f"{hops} AS hops", "origin")
@@ -73,6 +77,9 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         if ring.isEmpty():
             break
         found.append(ring)
+        spent.append(inner)
+        if len(spent) == HOPS_PER_PRUNING:
+            ties, spent = materialize(without_keys(ties, union_all(spent), ["node"])), []
         if len(found) == PASSES_PER_UNION:
             found = [materialize(union_all(found))]
     return union_all(found)

@@ -44,3 +44,19 @@ def test_nearest_origins_against_a_search_from_each_origin(spark, monkeypatch):
         spark.createDataFrame(memberships, MEMBERSHIPS), spark.createDataFrame(zip(origins), "node bigint")
     )
     assert_rows(found, [(node, *nearest) for node, nearest in best.items() if node not in origins])
+
+
+def test_a_search_drops_the_ties_behind_it(spark, monkeypatch):
+    sizes, materialize = [], graph.materialize
+
+    def measured(rows):
+        written = materialize(rows)
+        if "token" in rows.columns:
+            sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(graph, "materialize", measured)
+    ties = spark.createDataFrame(chain(list(range(8))), MEMBERSHIPS)
+    found = graph.nearest_origins(ties, spark.createDataFrame([(0,)], "node bigint"))
+    assert_rows(found, [(node, node, 0) for node in range(1, 8)])
+    assert sizes == [14, 9, 3]
