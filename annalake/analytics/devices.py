@@ -69,7 +69,7 @@ def device_holder_late_repair(
     table = Warehouse(spark, folder).table(holders.HOLDER_HISTORY)
     holders.rebuild(table, holders.sightings(records.where(~is_late)))
 
-    arrived = holders.sightings(records.where(is_late))
+    arrived = materialize(holders.sightings(records.where(is_late)))
     changes = materialize(holders.changes_from(table, holders.sightings(records), arrived))
     holders.apply(table, changes)
     outcome = "CASE WHEN old_exp_dt IS NULL THEN 'added' WHEN new_exp_dt IS NULL THEN 'removed' ELSE 'end_moved' END"

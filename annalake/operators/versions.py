@@ -128,27 +128,18 @@ def splice(
 ) -> DataFrame:
     """How the lasting versions in ``stored`` change when observations arrive out of order.
 
-    ``observations`` holds all of them, the ``arrived`` ones included. Only the keys with an arrival are
-    replayed, and only from their last stored version that starts before it. Returns the keys, the tracked
+    ``observations`` includes the ``arrived`` ones. Only the keys with an arrival are replayed, and only from a
+    second before it: a run that began earlier and reaches the arrival is long enough to be a stored version. So
+    older observations, and versions that ended before, need not be given. Returns the keys, the tracked
     columns and ``eff_dt`` of each version that changes, with ``old_exp_dt`` and ``new_exp_dt``; one of these
     is null where the version is new or gone.
     """
-    since = arrived.groupBy(*keys).agg(F.expr("min(eff_dt) AS _since"))
-    restarts = materialize(
-        join_nulls_equal(stored.select(*keys, "eff_dt", "exp_dt"), since, keys)
-        .where("eff_dt < _since")
-        .unionByName(since, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.expr("max(eff_dt) AS _anchor"),
-            F.expr("least(max(_since), max(exp_dt) + INTERVAL 1 SECOND) AS _replay_from"),
-        )
-    )
+    since = materialize(arrived.groupBy(*keys).agg(F.expr("min(eff_dt) - INTERVAL 1 SECOND AS _since")))
     version = [*keys, *tracked, "eff_dt"]
-    old = join_nulls_equal(stored, restarts, keys).where("_anchor IS NULL OR eff_dt >= _anchor")
-    replayed = join_nulls_equal(observations, restarts, keys).where("_anchor IS NULL OR eff_dt >= _replay_from")
-    timeline = replayed.select(*version).union(old.where("eff_dt = _anchor").select(*version))
-    new = lasting(event_versions(timeline, size_up(observations, keys), tracked))
+    old = materialize(join_nulls_equal(stored.select(*version, "exp_dt"), since, keys).where("exp_dt >= _since"))
+    replayed = join_nulls_equal(observations, since, keys).where("eff_dt >= _since")
+    timeline = materialize(replayed.select(*version).union(old.where("eff_dt < _since").select(*version)))
+    new = lasting(event_versions(timeline, size_up(timeline, keys), tracked))
     return (
         union_all([old.selectExpr(*version, "exp_dt AS old_exp_dt"), new.selectExpr(*version, "exp_dt AS new_exp_dt")])
         .groupBy(*version)

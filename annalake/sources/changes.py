@@ -7,28 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annalake.operators.combine import union_all, without_keys
-from annalake.session import materialize
+from annalake.operators.combine import union_all
+from annalake.sources.amendments import KIND, REMOVAL, REPLACEMENT
 from annalake.sources.tables import StoredTable
 
+# A partition is rewritten, with its changes worked in, once it is spread over more folders than this.
+FOLDERS_PER_COMPACTION = 64
+
 
 def run_years(rows: DataFrame) -> list[int]:
     """The distinct values of ``run_year``, of which there are only as many as partitions."""
     return sorted(row.run_year for row in rows.select("run_year").distinct().collect())
 
 
+def from_year_of(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The partitions of ``stored`` from the year of the earliest ``time`` in ``rows`` on; none without rows."""
+    return stored.where(F.col("run_year") >= F.lit(rows.selectExpr(f"year(min({time}))").first()[0]))
+
+
 def upsert(table: StoredTable, keys: Sequence[str], fresh: DataFrame, stale: DataFrame | None = None) -> None:
     """In one commit, put ``fresh`` rows in place of those with their keys, and take out the ``stale`` rows.
 
-    Only the partitions that these rows name are rewritten. A row that moves to another partition must
-    therefore be given as stale too.
+    Only these rows are written, as amendments to the partitions that they name. A row that moves to another
+    partition must therefore be given as stale too.
     """
-    stored = table.read_if_exists()
-    if stored is None:
+    if not table.exists:
         table.overwrite(fresh, "run_year")
         return
-    removals = None if stale is None else stale.select(*dict.fromkeys([*keys, "run_year"]))
-    changes = materialize(union_all([fresh.withColumn("_is_fresh", F.lit(True)), removals]))
-    touched = run_years(changes)
-    kept = without_keys(stored.where(F.col("run_year").isin(touched)), changes, keys)
-    table.replace_partitions(kept.unionByName(changes.where("_is_fresh").drop("_is_fresh")), "run_year", touched)
+    table.compact("run_year", FOLDERS_PER_COMPACTION)
+    placed = list(dict.fromkeys([*keys, "run_year"]))
+    removals = None if stale is None else stale.select(*placed, F.lit(REMOVAL).alias(KIND))
+    table.amend(union_all([fresh.withColumn(KIND, F.lit(REPLACEMENT)), removals]), "latest", placed)

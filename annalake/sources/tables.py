@@ -12,15 +12,18 @@ No file is ever changed or removed. A table has one writer at a time and any num
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annalake.session import output_folder
+from annalake.sources.amendments import KIND, ROW, RULES
 from annalake.sources.folders import Folder, Record, RecordLog
 
 
@@ -65,7 +68,16 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change them. Filters on the partition column prune."""
         commit = self._latest_commit()
-        return self._read(commit, commit["folders"])
+        rows, rule = self._read_rows(commit, commit["folders"]), commit.get("amended")
+        if rule is None:
+            return rows
+        amending = list(filter(_amends, commit["folders"]))
+        return RULES[rule["by"]](rows, self._read(commit, amending) if amending else None, rule["keys"])
+
+    def read_unamended(self) -> DataFrame:
+        """The rows as they were first written, for readers to whom no amendment matters."""
+        commit = self._latest_commit()
+        return self._read_rows(commit, commit["folders"])
 
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists else None
@@ -73,7 +85,7 @@ class StoredTable:
     def read_last_write(self) -> DataFrame:
         """The rows that the latest commit wrote."""
         commit = self._latest_commit()
-        return self._read(commit, [folder for folder in commit["folders"] if folder.startswith(commit["write"])])
+        return self._read_rows(commit, [folder for folder in commit["folders"] if folder.startswith(commit["write"])])
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace the whole table."""
@@ -88,6 +100,15 @@ class StoredTable:
         replaced = tuple(f"/{column}={value}" for value in values)
         self._write(rows, column, keep=lambda folder: not folder.endswith(replaced))
 
+    def amend(self, entries: DataFrame, rule: str, keys: Sequence[str], replacing: Iterable[int] = ()) -> None:
+        """Add rows and amendments by ``run_year``, in place of all that the years ``replacing`` had.
+
+        Readers apply amendments to the rows with their ``keys``, by a ``rule`` of ``annalake.sources.amendments``.
+        """
+        replaced = tuple(f"/run_year={year}" for year in replacing)
+        amended = {"by": rule, "keys": list(keys)}
+        self._write(entries, [KIND, "run_year"], keep=lambda folder: not folder.endswith(replaced), amended=amended)
+
     def compact(self, column: str, most_folders: int) -> None:
         """Rewrite the partitions that appends have spread over more than ``most_folders`` folders.
 
@@ -99,21 +120,36 @@ class StoredTable:
             rows = self.read().where(F.col(column).isin(scattered))
             StoredTable(self._spark, self._root, self.name).replace_partitions(rows, column, scattered)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes. They may be cleared away once no job is using the table."""
-        used = set(self._latest_commit()["folders"])
+    def unused_folders(self, retention: timedelta | None = None) -> list[str]:
+        """Folders of replaced or stopped writes. They may be cleared away once no job is using the table.
+
+        With a ``retention``, only those that have been out of use for that long, and no write that may still be
+        under way. These can go at any time, provided that no reader runs for longer.
+        """
+        number, commit = len(self._commits), self._latest_commit()
+        used = set(commit["folders"])
+        while retention is not None and number:
+            commit = self._commits.get(number)
+            used.update(commit["folders"])
+            if commit.get("time", 0) <= time.time() - retention.total_seconds():
+                break
+            number -= 1
         partly_used = {folder.partition("/")[0] for folder in used} - used
         unused = []
         for write in self._subfolders(self.name):
-            parts = self._partitions(write) if write in partly_used else [write]
-            unused += [f"{self._url}/{part}" for part in parts if part not in used]
+            if retention is None or int(write.removeprefix("write=").partition("-")[0]) <= number:
+                parts = self._partitions(write) if write in partly_used else [write]
+                unused += [f"{self._url}/{part}" for part in parts if part not in used]
         return unused
 
     def _subfolders(self, folder: str) -> list[str]:
         return sorted(child for child in self._root.children(folder) if "=" in child)
 
-    def _partitions(self, write: str) -> list[str]:
-        return [f"{write}/{partition}" for partition in self._subfolders(f"{self.name}/{write}")]
+    def _partitions(self, folder: str) -> list[str]:
+        found = []
+        for child in self._subfolders(f"{self.name}/{folder}"):
+            found += self._partitions(f"{folder}/{child}") if child.startswith(KIND) else [f"{folder}/{child}"]
+        return found
 
     def _latest_commit(self) -> Record:
         commit = self._commits.latest()
@@ -121,25 +157,39 @@ class StoredTable:
             raise MissingTableError(f"{self._url} has not been written yet")
         return commit
 
-    def _read(self, commit: Record, folders: Iterable[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self._url)
-        return reader.parquet(*(f"{self._url}/{folder}" for folder in folders)).drop("write")
+    def _read_rows(self, commit: Record, folders: Iterable[str]) -> DataFrame:
+        return self._read(commit, [folder for folder in folders if not _amends(folder)]).drop("write", KIND)
 
-    def _write(self, rows: DataFrame, column: str | None, keep: Callable[[str], bool]) -> None:
+    def _read(self, commit: Record, folders: Iterable[str]) -> DataFrame:
+        """The entries of some folders, with the number of their ``write``."""
+        reader = self._spark.read.schema(StructType.fromJson(commit["schema"]).add("write", "string"))
+        entries = reader.option("basePath", self._url).parquet(*(f"{self._url}/{folder}" for folder in folders))
+        return entries.withColumn("write", F.expr("int(substring_index(write, '-', 1))"))
+
+    def _write(
+        self, rows: DataFrame, column: str | list[str] | None, keep: Callable[[str], bool], amended: Record | None = None
+    ) -> None:
         number = len(self._commits) + 1
         before = self._commits.get(number - 1) if number > 1 else {"folders": [], "stamp": None}
         write = f"write={number}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self._url}/{write}", partitionBy=column)
         written = [write] if column is None else self._partitions(write)
+        kept = list(filter(keep, before["folders"]))
         commit = {
             "write": write,
+            "time": time.time(),
             "stamp": self._stamp or before["stamp"],
-            "folders": [*filter(keep, before["folders"]), *written],
-            "schema": rows.schema.jsonValue(),
+            "folders": [*kept, *written],
+            "schema": StructType([field for field in rows.schema if field.name != KIND]).jsonValue(),
+            "amended": amended or (before.get("amended") if kept else None),
         }
         self._commits.put(number, commit)
 
 
+def _amends(folder: str) -> bool:
+    return f"/{KIND}=" in folder and f"/{KIND}={ROW}/" not in folder
+
+
 class Warehouse:
     """A folder of stored tables. Without a folder, it lives in the session's shared scratch space."""
 

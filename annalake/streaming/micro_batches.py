@@ -63,11 +63,10 @@ class Arrivals:
     is_first: bool
 
     def related(self, keys: Sequence[str]) -> DataFrame:
-        """All rows so far that share ``keys`` with a new row; a ``run_year`` among them prunes the scan."""
+        """All rows so far that share ``keys``, one of which must be ``run_year``, with a new row."""
         if self.is_first:
             return self.so_far
-        in_reach = self.so_far.where(F.col("run_year").isin(run_years(self.new))) if "run_year" in keys else self.so_far
-        return with_keys(in_reach, self.new, keys)
+        return with_keys(self.so_far.where(F.col("run_year").isin(run_years(self.new))), self.new, keys)
 
 
 def remember(log: StoredTable, rows: DataFrame) -> Arrivals:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from annalake.functions.calendar import BUSINESS_YEARS, Years, year_start
 from annalake.functions.ordering import greatest_row
 from annalake.ods.batches import identified, in_batches
-from annalake.operators.combine import union_all, with_keys
+from annalake.operators.combine import join_nulls_equal, union_all, with_keys
 from annalake.operators.running import running
 from annalake.operators.skew import size_up
 from annalake.operators.temporal import merge_spans
-from annalake.sources.changes import run_years, upsert
+from annalake.session import materialize
+from annalake.sources.changes import from_year_of, run_years, upsert
 from annalake.sources.feeds import BILLING, PAYMENT
 from annalake.sources.tables import Warehouse
 from annalake.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, consume, remember
@@ -77,9 +78,20 @@ def stream_bill_payment_match(
 
 
 def merge_matches(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Match anew the bills of every subscriber and period that a micro-batch has a new entry for."""
-    affected = remember(warehouse.table("bill_payment_entries"), entries).related(["user_id", "billing_period"])
-    upsert(warehouse.table(BILL_MATCHES), [*BILLING.key, "created_at"], match_bills(affected))
+    """Match anew the bills that a micro-batch's new entries can concern, from the entries near them in time."""
+    arrivals, table = remember(warehouse.table("bill_payment_entries"), entries), warehouse.table(BILL_MATCHES)
+    account, bill = ["user_id", "billing_period"], [*BILLING.key, "created_at"]
+    if arrivals.is_first:
+        upsert(table, bill, match_bills(arrivals.so_far))
+        return
+    early, late = f"INTERVAL {DAYS_EARLY} DAYS", f"INTERVAL {DAYS_LATE} DAYS"
+    concerned = arrivals.new.groupBy(*account).agg(
+        F.expr(f"min(booked_at) - {late} AS _from"), F.expr(f"max(booked_at) + {early} AS _through")
+    )
+    recent = from_year_of(arrivals.so_far, arrivals.new, f"booked_at - {late} - {early}")
+    near = join_nulls_equal(recent, concerned, account).where(f"booked_at BETWEEN _from - {early} AND _through + {late}")
+    matches = join_nulls_equal(match_bills(materialize(near)), concerned, account)
+    upsert(table, bill, matches.where("created_at BETWEEN _from AND _through").drop("_from", "_through"))
 
 
 def match_bills(entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from annalake.functions.ordering import greatest_row
 from annalake.ods.batches import DELIVERY_ORDER
 from annalake.operators.combine import union_all, with_keys
+from annalake.session import materialize
 from annalake.sources.changes import upsert
 from annalake.sources.feeds import ISSUE
 from annalake.sources.tables import Warehouse
@@ -36,7 +37,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     closed = deliveries.where("end_time IS NOT NULL").selectExpr("issue_nkey", "end_time", "year(end_time) AS run_year")
     new_closings = remember(warehouse.table("ticket_closings"), closed).new.selectExpr("issue_nkey", "1L AS closings")
     table = warehouse.table(TICKET_STATE)
-    known = with_keys(table.read(), deliveries, ["issue_nkey"]) if table.exists else None
+    known = materialize(with_keys(table.read(), deliveries, ["issue_nkey"])) if table.exists else None
     tickets = (
         union_all([deliveries, new_closings, known])
         .groupBy("issue_nkey")

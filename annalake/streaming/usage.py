@@ -10,7 +10,7 @@ from annalake.ods.batches import in_batches, winning_volume
 from annalake.operators.combine import join_nulls_equal, union_all, with_keys, without_keys
 from annalake.operators.temporal import merge_spans
 from annalake.session import materialize
-from annalake.sources.changes import upsert
+from annalake.sources.changes import from_year_of, upsert
 from annalake.sources.feeds import TRAFFIC
 from annalake.sources.tables import Warehouse
 from annalake.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace, consume, remember
@@ -42,7 +42,7 @@ def stream_device_hub(
 def merge_hub(warehouse: Warehouse, records: DataFrame) -> None:
     """Fold a micro-batch into the hub. Known devices mostly stay as they are, and are then not rewritten."""
     table = warehouse.table(DEVICE_HUB)
-    known = with_keys(table.read(), records, DEVICE.columns) if table.exists else None
+    known = materialize(with_keys(table.read(), records, DEVICE.columns)) if table.exists else None
     devices = (
         union_all([records, known])
         .groupBy("device_id", "src_name")
@@ -128,7 +128,8 @@ def merge_sessions(warehouse: Warehouse, sightings: DataFrame) -> None:
     """Merge a micro-batch's new records with the stored sessions that lie near them.
 
     Records in the same half hour of the clock always share a session. They are reduced to one span first,
-    so the calendar bounds the rows of even the busiest device.
+    so the calendar bounds the rows of even the busiest device. Sessions are partitioned by the year of their
+    end, which lets a micro-batch skip the years before its earliest record.
     """
     gap = f"{SESSION_GAP_MINUTES} MINUTES"
     new = remember(warehouse.table("device_session_records"), sightings).new
@@ -138,12 +139,12 @@ def merge_sessions(warehouse: Warehouse, sightings: DataFrame) -> None:
 
     table, near = warehouse.table(SESSIONS), None
     if table.exists:
-        near = join_nulls_equal(table.read(), new.groupBy("device_id").agg(*extent), ["device_id"]).where(
-            f"session_end >= first_at - INTERVAL {gap} AND session_start <= last_at + INTERVAL {gap}"
-        )
+        recent = from_year_of(table.read(), new, f"eff_dt - INTERVAL {gap}")
+        is_near = f"session_end >= first_at - INTERVAL {gap} AND session_start <= last_at + INTERVAL {gap}"
+        near = materialize(join_nulls_equal(recent, new.groupBy("device_id").agg(*extent), ["device_id"]).where(is_near))
         spans = spans.union(near.select("device_id", "session_start", "session_end", "record_cnt"))
     sessions = merge_spans(spans, ["device_id"], gap, F.expr("sum(record_cnt) AS record_cnt")).selectExpr(
-        "device_id", "first_at AS session_start", "last_at AS session_end", "record_cnt", "year(first_at) AS run_year"
+        "device_id", "first_at AS session_start", "last_at AS session_end", "record_cnt", "year(last_at) AS run_year"
     )
     upsert(table, ["device_id", "session_start"], sessions, stale=near)
 

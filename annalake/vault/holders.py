@@ -1,7 +1,8 @@
 """A history of device holders that takes usage records in any order.
 
 The yearly link only moves forward in time. This table has the same versions, but a record that arrives
-late may split, shorten or remove them. It is partitioned by the year in which versions start.
+late may split, shorten or remove them. Its ``run_year`` is the year in which a version is closed, so that
+a late record only concerns the partitions from its own year on.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annalake.functions.calendar import closing_year
 from annalake.operators.skew import size_up
 from annalake.operators.versions import event_versions, lasting, splice
-from annalake.sources.changes import upsert
+from annalake.sources.changes import from_year_of, upsert
 from annalake.sources.tables import StoredTable
 
 HOLDER_HISTORY = "device_holder_history"
@@ -26,16 +28,20 @@ def sightings(traffic: DataFrame) -> DataFrame:
 def rebuild(table: StoredTable, seen: DataFrame) -> None:
     """Replace the history by that of the sightings ``seen``."""
     versions = event_versions(seen, size_up(seen, ["device_id"]), ["user_id"])
-    table.overwrite(lasting(versions), "run_year")
+    table.overwrite(_ending_at(lasting(versions), "exp_dt"), "run_year")
 
 
 def changes_from(table: StoredTable, seen: DataFrame, arrived: DataFrame) -> DataFrame:
     """How the stored history must change for the ``arrived`` sightings; ``seen`` holds all of them so far."""
-    return splice(table.read(), seen, arrived, ["device_id"], ["user_id"])
+    stored, recent = (from_year_of(rows, arrived, "eff_dt - INTERVAL 1 SECOND") for rows in (table.read(), seen))
+    return splice(stored, recent, arrived, ["device_id"], ["user_id"])
 
 
 def apply(table: StoredTable, changes: DataFrame) -> None:
-    """Store the outcome of ``changes_from``, rewriting only the years that it touches."""
-    versions = changes.select("device_id", "user_id", "eff_dt", F.col("new_exp_dt").alias("exp_dt"))
-    dated = versions.withColumn("run_year", F.year("eff_dt"))
-    upsert(table, ["device_id", "eff_dt"], dated.where("exp_dt IS NOT NULL"), stale=dated.where("exp_dt IS NULL"))
+    """Store the outcome of ``changes_from``, writing only the versions that it names."""
+    upsert(table, ["device_id", "eff_dt"], _ending_at(changes, "new_exp_dt"), stale=_ending_at(changes, "old_exp_dt"))
+
+
+def _ending_at(versions: DataFrame, end: str) -> DataFrame:
+    dated = versions.where(f"{end} IS NOT NULL").selectExpr("device_id", "user_id", "eff_dt", f"{end} AS exp_dt")
+    return dated.withColumn("run_year", closing_year("exp_dt"))

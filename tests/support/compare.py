@@ -9,6 +9,7 @@ from functools import partial
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from annalake.catalog import JOBS
@@ -52,6 +53,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_of(warehouse: Warehouse, pattern: str = "*") -> set[str]:
+    """The data files and commit records of the tables whose names match, relative to the warehouse."""
+    root = Path(warehouse.root.url)
+    found = [*root.glob(f"{pattern}/write=*/**/*.parquet"), *root.glob(f"{pattern}/_commits/*.json")]
+    return {str(path.relative_to(root)) for path in found}
+
+
+def rows_last_written(warehouse: Warehouse, table: str) -> int:
+    """How many rows and amendments the files of a table's latest write hold."""
+    folder = Path(warehouse.root.url, table)
+    number = len(list(folder.glob("_commits/*.json")))
+    return sum(pq.read_metadata(path).num_rows for path in folder.glob(f"write={number}-*/**/*.parquet"))
+
+
 def assert_same_tables(actual: Warehouse, expected: Warehouse, names: Iterable[str] | None = None) -> None:
     """The stored tables are equal, apart from the mart's times of writing."""
 

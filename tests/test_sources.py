@@ -1,3 +1,5 @@
+import time
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -118,6 +120,34 @@ def test_upsert_replaces_moves_and_removes_rows(table, rows):
     assert set(untouched) <= set(table.read().inputFiles())
 
 
+def test_upserts_only_add_files_until_a_compaction_works_them_in(table, rows):
+    upsert(table, ["key"], rows((1, 0, 2013), (2, 0, 2013), (3, 0, 2014)))
+    for value in range(1, 11):
+        upsert(table, ["key"], rows((1, value, 2013)), stale=rows((1, None, 2013)))
+    upsert(table, ["key"], rows((3, 1, 2014)), stale=rows((2, 0, 2013)))
+    assert table.unused_folders() == []
+    assert_rows(table.read(), [(1, 10, 2013), (3, 1, 2014)])
+    table.compact("run_year", most_folders=5)
+    assert_rows(table.read(), [(1, 10, 2013), (3, 1, 2014)])
+    assert_rows(table.read_unamended(), [(1, 10, 2013), (3, 0, 2014)])
+
+
+def test_a_retention_spares_current_recently_replaced_and_unfinished_writes(table, rows, monkeypatch):
+    long_ago = time.time() - timedelta(days=30).total_seconds()
+    with monkeypatch.context() as patch:
+        patch.setattr(time, "time", lambda: long_ago)
+        table.overwrite(rows((1, 1, 2013)), "run_year")
+        table.overwrite(rows((1, 2, 2013)), "run_year")
+    table.overwrite(rows((1, 3, 2013)), "run_year")
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(rows((1, 4, 2013)).where("if(key = 1, raise_error('lost'), true)"), "run_year")
+
+    def writes(days):
+        return [Path(folder).name[:7] for folder in table.unused_folders(timedelta(days=days))]
+
+    assert [writes(60), writes(7), writes(0)] == [[], ["write=1"], ["write=1", "write=2"]]
+
+
 def test_a_record_log_finds_its_end_and_refuses_a_second_writer(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     for number in range(1, 12):
