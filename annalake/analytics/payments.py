@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from annalake.functions.calendar import BUSINESS_YEARS, OPEN_YEAR, Years
 from annalake.operators.combine import join_nulls_equal
-from annalake.plans.flows import build_tables
+from annalake.plans import reuse
+from annalake.session import materialize
 from annalake.sources.feeds import PAYMENT
 from annalake.sources.tables import Warehouse
 from annalake.vault.model import HUB_PAYMENT, PAYMENT_LINKS, SAT_PAYMENT_PROP
@@ -44,9 +45,9 @@ def current_payments(warehouse: Warehouse) -> DataFrame:
 def payment_current_view(
     spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
 ) -> DataFrame:
-    """Load the payment tables of the vault, and return each document as last posted."""
+    """Each document as last posted, from the vault's payment tables. A stored vault is only read."""
     tables = [HUB_PAYMENT, SAT_PAYMENT_PROP, *PAYMENT_LINKS.values()]
-    return current_payments(build_tables(spark, source, years, folder, tables))
+    return current_payments(reuse.vault_tables(spark, source, years, folder, *tables))
 
 
 def payment_posting_conflicts(spark: SparkSession, source: str) -> DataFrame:
@@ -55,10 +56,10 @@ def payment_posting_conflicts(spark: SparkSession, source: str) -> DataFrame:
     The costly counts of distinct values are taken only for the few documents that have a conflict.
     """
     postings = PAYMENT.read(spark, source).where("pay_doc_num IS NOT NULL")
+    extent = [F.expr("count(*) AS copies"), F.expr("min(pay_date) AS first_at"), F.expr("max(pay_date) AS last_at")]
+    variants = materialize(postings.groupBy("pay_doc_num", *POSTED_COLUMNS.values()).agg(*extent))
     conflicts = (
-        postings.groupBy("pay_doc_num", *POSTED_COLUMNS.values())
-        .agg(F.expr("count(*) AS copies"), F.expr("min(pay_date) AS first_at"), F.expr("max(pay_date) AS last_at"))
-        .groupBy("pay_doc_num")
+        variants.groupBy("pay_doc_num")
         .agg(
             F.expr("count(*) AS variants"),
             F.expr("sum(copies) AS row_count"),
@@ -68,7 +69,7 @@ def payment_posting_conflicts(spark: SparkSession, source: str) -> DataFrame:
         .where("variants > 1")
     )
     return (
-        join_nulls_equal(postings, conflicts, ["pay_doc_num"])
+        join_nulls_equal(variants, conflicts, ["pay_doc_num"])
         .groupBy("pay_doc_num", "row_count", "amount_spread", "crosses_years")
         .agg(
             *(

@@ -64,11 +64,8 @@ def audit_late_arrivals(
     A punctual run starts ``wait_days`` after its year has ended. Where ``punctual_share`` is far from 1, the
     year is worth reloading.
     """
-    facts = {
-        "punctual": yearly_fact(activity_in_feeds(spark, source, years, wait_days)),
-        "final": yearly_fact(activity_in_feeds(spark, source, years)),
-    }
-    return totals_side_by_side(facts).withColumn("punctual_share", ratio("punctual_total", "final_total"))
+    totals = totals_side_by_side(yearly_fact(activity_in_feeds(spark, source, years, wait_days)), ["punctual", "final"])
+    return totals.withColumn("punctual_share", ratio("punctual_total", "final_total"))
 
 
 def audit_history_integrity(
@@ -79,7 +76,7 @@ def audit_history_integrity(
     built = zip(regular, reuse.histories(spark, source, years, folder, *regular))
     histories = {table.name: _by_key(table, versions) for table, versions in built}
     for table in (model.SAT_USER_MDM, model.LINK_PAYMENT_USER):
-        versions = yearly_history(table, unflagged_feed(spark, source, table.feed, years), years)
+        versions = yearly_history(table, unflagged_feed(spark, source, table, years), years)
         histories[f"{table.name}_literal"] = _by_key(table, versions)
     return history_faults(histories)
 

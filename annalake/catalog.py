@@ -59,7 +59,14 @@ from annalake.ods.jobs import (
     ods_payment,
     ods_traffic,
 )
-from annalake.plans.warehouse import vault_only_load, warehouse_backfill, warehouse_next_year, warehouse_restart
+from annalake.plans.tasks import mart_only_load, warehouse_task_rerun
+from annalake.plans.warehouse import (
+    vault_only_load,
+    warehouse_backfill,
+    warehouse_late_reload,
+    warehouse_next_year,
+    warehouse_restart,
+)
 from annalake.streaming.master import stream_master_merge
 from annalake.streaming.payments import stream_bill_payment_match, stream_payment_upsert
 from annalake.streaming.tickets import stream_ticket_state
@@ -100,7 +107,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         warehouse_backfill,
         warehouse_next_year,
         warehouse_restart,
+        warehouse_late_reload,
+        warehouse_task_rerun,
         vault_only_load,
+        mart_only_load,
         ods_payment,
         ods_billing,
         ods_traffic,

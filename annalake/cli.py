@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -14,9 +15,9 @@ from annalake.audits.comparison import table_differences
 from annalake.audits.warehouse import stored_history_faults
 from annalake.catalog import JOBS
 from annalake.functions.calendar import BUSINESS_YEARS, Years
-from annalake.plans import warehouse
+from annalake.plans import tasks, warehouse
 from annalake.plans.runs import LoadOrderError
-from annalake.plans.summaries import finished_loads, register_views
+from annalake.plans.summaries import WAREHOUSE_JOBS, finished_loads, register_views
 from annalake.session import materialize, start_session
 from annalake.sources.feeds import FeedSchemaError
 from annalake.sources.tables import MissingTableError, Warehouse
@@ -53,6 +54,24 @@ def reload_from(args: argparse.Namespace) -> None:
     warehouse.reload_from(_session(args), args.source, args.warehouse, args.year)
 
 
+def reload_late(args: argparse.Namespace) -> None:
+    """Reload from the earliest year with rows delivered since a cutoff, and count the fact's changes."""
+    changes = warehouse.reload_late_rows(_session(args), args.source, args.warehouse, args.cutoff)
+    changes.groupBy("from_year", "tech_dt", "outcome").count().orderBy("tech_dt", "outcome").show(MOST_TABLES)
+
+
+def load_table(args: argparse.Namespace) -> None:
+    """Run or repeat the load of one table for one year, from the stored tables before it."""
+    if args.source is None and args.table.startswith("ods_"):
+        raise SystemExit(f"annalake: {args.table} is loaded from its feed, and so needs --source")
+    tasks.load_table(_session(args), args.warehouse, args.table, args.year, args.source)
+
+
+def load_mart(args: argparse.Namespace) -> None:
+    """Build the dimensions and some years of the fact again, from the stored vault."""
+    tasks.load_mart(_session(args), args.warehouse, args.first_year, args.last_year)
+
+
 def load_vault(args: argparse.Namespace) -> None:
     """Load only the vault, from the stored operational store."""
     warehouse.load_vault(_session(args), args.warehouse, args.first_year, args.last_year, args.legacy)
@@ -81,13 +100,17 @@ def jobs(args: argparse.Namespace) -> None:
 
 
 def status(args: argparse.Namespace) -> None:
-    """Show the years that each table holds, and the folders that no table uses any more."""
-    stored = Warehouse(_session(args), args.warehouse)
-    for table, years in finished_loads(stored).items():
+    """Show the years that each table holds."""
+    for table, years in finished_loads(Warehouse(_session(args), args.warehouse)).items():
         print(table, *years)
+
+
+def unused(args: argparse.Namespace) -> None:
+    """List the folders that have been out of use for a retention period, and can safely be removed."""
+    stored = Warehouse(_session(args), args.warehouse)
     for table in stored.table_names():
-        for folder in stored.table(table).unused_folders():
-            print("unused", folder)
+        for folder in stored.table(table).unused_folders(timedelta(days=args.retention_days)):
+            print(folder)
 
 
 def audit(args: argparse.Namespace) -> None:
@@ -141,7 +164,13 @@ def build_parser() -> argparse.ArgumentParser:
     yearly = command(load_year, "--source", "--warehouse", "--year", "--legacy")
     yearly.add_argument("--stop-after", choices=["ods", "hubs", "satellites_and_links"])
     command(reload_from, "--source", "--warehouse", "--year")
+    reloading = command(reload_late, "--source", "--warehouse")
+    reloading.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="when the last load began")
     command(load_vault, "--warehouse", *span, "--legacy")
+    command(load_mart, "--warehouse", *span)
+    single = command(load_table, "--warehouse", "--year")
+    single.add_argument("table", choices=WAREHOUSE_JOBS, metavar="table")
+    single.add_argument("--source", help="folder that holds the feeds; only the operational store needs it")
 
     running = command(run, "--source", *span)
     running.add_argument("job", choices=JOBS, metavar="job")
@@ -151,6 +180,8 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--interval", help="streams: keep running, and look for new files this often")
     command(jobs)
     command(status, "--warehouse")
+    listing = command(unused, "--warehouse")
+    listing.add_argument("--retention-days", type=float, default=7, help="longer than any reader runs (default: 7)")
     command(audit, "--warehouse")
     comparing = command(compare, "--warehouse")
     comparing.add_argument("--other", required=True, help="another warehouse, or a folder of <table>.parquet exports")

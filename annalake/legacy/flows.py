@@ -14,10 +14,10 @@ from annalake.ods.loads import ods_name, stored_rows
 from annalake.ods.master import master_versions
 from annalake.plans.flows import mart_layer, ods_layer, vault_flow, vault_layers
 from annalake.plans.runs import Flow
-from annalake.sources.feeds import MASTER, Feed
+from annalake.sources.feeds import MASTER
 from annalake.sources.tables import Warehouse
 from annalake.vault.inputs import TableInput
-from annalake.vault.model import VAULT, VAULT_CLOSING_PERIODS, VaultTable
+from annalake.vault.model import LINK_PAYMENT_USER, VAULT, VAULT_CLOSING_PERIODS, VaultTable
 
 
 def legacy_flow(source: str) -> Flow:
@@ -45,16 +45,21 @@ def legacy_table_flow(source: str, table: VaultTable) -> Flow:
     """One vault table, straight from its feed."""
 
     def read_input(warehouse: Warehouse, loaded: VaultTable, years: Years) -> TableInput:
-        return TableInput(unflagged_feed(warehouse.spark, source, loaded.feed, years))
+        return TableInput(unflagged_feed(warehouse.spark, source, loaded, years))
 
     return Flow(f"legacy_{table.name}", vault_layers([table], read_input, loads.load_table), legacy=True)
 
 
-def unflagged_feed(spark: SparkSession, source: str, feed: Feed, years: Years) -> DataFrame:
-    """What the legacy vault reads: batch rows with their duplicates, or the versions of the master history."""
+def unflagged_feed(spark: SparkSession, source: str, table: VaultTable, years: Years) -> DataFrame:
+    """What a legacy table reads on its own: batch rows with their duplicates, or the master history's versions.
+
+    On its own, the link from payments to subscribers covers only the postings that name one.
+    """
+    feed = table.feed
     if feed is MASTER:
         return master_versions(feed.read(spark, source), years)
-    return identified(read_batches(spark, source, feed, years), feed)
+    rows = identified(read_batches(spark, source, feed, years), feed)
+    return rows.where("user_id IS NOT NULL") if table is LINK_PAYMENT_USER else rows
 
 
 def _all_stored_rows(warehouse: Warehouse, table: VaultTable, years: Years) -> TableInput:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from annalake.functions.calendar import Years
 from annalake.legacy import rules
 from annalake.ods.loads import ods_name
 from annalake.ods.master import PLAIN_VALIDITY, STORED_VALIDITY, master_versions
+from annalake.operators.combine import with_keys
 from annalake.operators.duplicates import first_per_key
 from annalake.operators.skew import size_up
+from annalake.session import materialize
 from annalake.sources import histories
 from annalake.sources.feeds import MASTER
-from annalake.sources.tables import Warehouse
+from annalake.sources.tables import StoredTable, Warehouse
 from annalake.vault import loads as vault
 from annalake.vault.inputs import ReadInput
 from annalake.vault.model import Rule, VaultTable
@@ -41,9 +44,12 @@ def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input
         others = vault.keys_of_other_years(stored, table, years)
         versions = rules.frozen_versions(table, observations(table, rows, years), others)
         stored.replace_partitions(keyed(table, versions, "exp_dt", "run_year"), "run_year", years)
-    elif table.rule in (Rule.YEARLY, Rule.SNAPSHOT):
-        earlier = stored.read().where(f"year(eff_dt) < {years.first}") if stored.exists else None
-        stored.overwrite(keyed(table, yearly_history(table, rows, years, earlier), "exp_dt", "end_year"), "end_year")
+    elif table.rule is Rule.SNAPSHOT:
+        # Every run moves the ends of all keys that it lacks, so there is nothing to leave in place.
+        history = yearly_history(table, rows, years, histories.started_before(stored, years))
+        stored.overwrite(keyed(table, history, "exp_dt", "end_year"), "end_year")
+    elif table.rule is Rule.YEARLY:
+        _amend_history(stored, table, rows, years)
     else:
         observed = observations(table, rows, years)
         if table.keys_recur:
@@ -54,6 +60,17 @@ def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input
         vault.store_new_keys(stored, table, dated(table, observed), years)
 
 
+def _amend_history(stored: StoredTable, table: VaultTable, rows: DataFrame, years: Years) -> None:
+    """Rework only the keys that the batches hold, and store their new rows and moved ends."""
+    earlier = histories.started_before(stored, years)
+    if earlier is not None:
+        earlier = materialize(with_keys(earlier, observations(table, rows, years), table.identity))
+    ends = F.expr("transform(closed_in, year -> make_timestamp_ntz(year - 1, 12, 31, 23, 59, 59))")
+    history = keyed(table, yearly_history(table, rows, years, earlier).withColumn("ends", ends), "exp_dt", "ends")
+    state = ["hashsum"] if table.attributes else table.tracked
+    histories.publish_changes(stored, history, years, [*table.identity, *state, "eff_dt"])
+
+
 def yearly_history(table: VaultTable, rows: DataFrame, years: Years, earlier: DataFrame | None = None) -> DataFrame:
     """A yearly satellite or link from its feed's rows. Master values hold since their version began."""
     since = "year(eff_dt)" if table.feed is MASTER else "run_year"

@@ -47,7 +47,9 @@ def first_batch_rows(observed: DataFrame, keys: SizedKeys, stored: DataFrame | N
         first_years = many.groupBy(*keys.columns).agg(F.expr("min(run_year) AS run_year"))
         return join_nulls_equal(many, first_years, [*keys.columns, "run_year"], "left_semi")
 
-    return without_keys(keys.split(observed, small=by_window, large=by_join), stored, keys.columns)
+    # A stored key has a row for every delivery, and no task could be spared a hot one on this side of the join.
+    known = None if stored is None else stored.select(*keys.columns).distinct()
+    return without_keys(keys.split(observed, small=by_window, large=by_join), known, keys.columns)
 
 
 def frozen_versions(table: VaultTable, observed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -69,14 +71,13 @@ def frozen_versions(table: VaultTable, observed: DataFrame, stored: DataFrame |
 def overwritten_history(
     table: VaultTable, observed: DataFrame, years: Years, stored: DataFrame | None = None
 ) -> DataFrame:
-    """A whole yearly satellite or link after ``years``, with the ends of closed rows moved as well.
+    """The ``stored`` and the new rows of a yearly satellite or link after ``years``, with moved ends.
 
     ``observed`` carries ``since``, the year from which each observation holds. Each run closes every row
     of a key that its batch contradicts, so a row ends where the last such run put it. ``end_year`` keeps
-    the first such run, which tells the rows that were open at any one run.
+    the first such run, which tells the rows that were open at any one run, and ``closed_in`` lists those among
+    ``years``. A null partner is a partner like any other.
     """
-    if table.partners:
-        observed = observed.dropna(subset=table.tracked)
     claims = _yearly_claims(table, observed, years)
     if table.partners:
         added = first_batch_rows(observed, size_up(observed, table.business_columns), stored)
@@ -100,7 +101,7 @@ def overwritten_history(
         .withColumn("_closings", F.expr(f"if({closes_missing} OR _claims IS NOT NULL, {closings}, NULL)"))
         .withColumn("exp_dt", F.coalesce(last_end, "exp_dt"))
         .withColumn("end_year", F.expr("least(end_year, array_min(_closings))"))
-        .select(*columns)
+        .selectExpr(*columns, "coalesce(_closings, array()) AS closed_in")
     )
 
 

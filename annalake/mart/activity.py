@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from annalake.functions.calendar import Years, year_end, year_start
 from annalake.mart.measures import PROFILE, Activity, known_periods
-from annalake.ods.batches import in_batches, live_rows, record_volumes
+from annalake.ods.batches import VARIANT, in_batches, live_rows, record_volumes
 from annalake.ods.master import master_versions, yearly_profiles
 from annalake.operators.temporal import at_year_ends, join_valid_at
+from annalake.session import materialize
 from annalake.sources.feeds import BILLING, FEEDS, ISSUE, MASTER, PAYMENT, TRAFFIC, EventFeed, read_feeds
+from annalake.sources.histories import start_year
 from annalake.sources.tables import Warehouse
 from annalake.vault import model
 from annalake.vault.staging import with_derived_columns
@@ -35,7 +37,8 @@ FACT_INPUTS = (
 def activity_in_feeds(spark: SparkSession, source: str, years: Years, wait_days: int | None = None) -> Activity:
     """The activity of ``years`` without storing anything, for reports that need no warehouse.
 
-    With ``wait_days``, a year has only the events delivered within that many days of its end.
+    With ``wait_days``, one pass gives it in two variants: 'final', and 'punctual', in which a year has only the
+    events delivered within that many days of its end.
     """
     feeds = dict(zip(FEEDS, read_feeds(spark, source, *FEEDS, years=years)))
 
@@ -43,7 +46,9 @@ def activity_in_feeds(spark: SparkSession, source: str, years: Years, wait_days:
         rows = in_batches(feeds[feed], feed, years)
         if wait_days is None:
             return rows
-        return rows.where(F.col("load_dttm") < year_start("run_year + 1") + F.expr(f"INTERVAL {wait_days} DAYS"))
+        is_timely = F.col("load_dttm") < year_start("run_year + 1") + F.expr(f"INTERVAL {wait_days} DAYS")
+        variants = F.when(is_timely, F.lit(["final", "punctual"])).otherwise(F.lit(["final"]))
+        return rows.withColumn(VARIANT, F.explode(variants))
 
     bills = batches(BILLING)
     profiles = with_derived_columns(yearly_profiles(master_versions(feeds[MASTER], years), years), MASTER)
@@ -53,7 +58,7 @@ def activity_in_feeds(spark: SparkSession, source: str, years: Years, wait_days:
         tickets=live_rows(batches(ISSUE), ISSUE, "user_id", "start_time"),
         usage=record_volumes(batches(TRAFFIC)),
         profiles=profiles.select("run_year", "user_id", *PROFILE),
-        periods=known_periods(bills),
+        periods=materialize(known_periods(bills)),
     )
 
 
@@ -61,11 +66,12 @@ def activity_in_vault(warehouse: Warehouse, years: Years) -> Activity:
     """The satellite versions that each run started, with the links valid at that run's last second."""
 
     def valid_at_some_year_end(table: model.VaultTable) -> DataFrame:
-        return warehouse.read(table.name).where(f"end_year > {years.first} AND year(eff_dt) <= {years.last}")
+        versions = warehouse.read(table.name)
+        return versions.where(f"end_year > {years.first} AND {start_year(versions)} <= {years.last}")
 
     def started(table: model.VaultTable, *columns: str) -> DataFrame:
-        versions = valid_at_some_year_end(table).where(years.include("year(eff_dt)"))
-        return versions.selectExpr("year(eff_dt) AS run_year", *table.identity, *columns)
+        versions = warehouse.table(table.name).read_unamended().where(years.include("run_year"))
+        return versions.selectExpr("run_year", *table.identity, *columns)
 
     def joined(rows: DataFrame, *tables: model.VaultTable) -> DataFrame:
         for table in tables:

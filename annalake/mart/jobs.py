@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annalake.functions.calendar import BUSINESS_YEARS, Years, year_start
 from annalake.mart import measures, reports
-from annalake.mart.activity import FACT_INPUTS
 from annalake.mart.loads import CODE_DIMENSIONS, FACT, REGISTRATION_DIMENSION, read_fact
 from annalake.mart.measures import MEASURES
 from annalake.ods.batches import live_rows, read_batches, record_volumes
 from annalake.operators.combine import union_labelled
 from annalake.plans import reuse
-from annalake.plans.flows import build_tables
+from annalake.plans.flows import build_mart
 from annalake.sources.feeds import BILLING, ISSUE, PAYMENT, TRAFFIC
-from annalake.vault.model import SAT_REG_PER
 
 
 def dm_fact_year(
@@ -22,16 +20,17 @@ def dm_fact_year(
 ) -> DataFrame:
     """Billed and paid thousands, tickets and GiB per run, billing year and subscriber profile.
 
-    Stores the vault tables that the fact reads, and builds it from them.
+    Replaces the partitions of ``years`` from the stored vault. The feeds are read only for years that the vault
+    does not hold yet.
     """
-    return read_fact(build_tables(spark, source, years, folder, FACT_INPUTS, [FACT]))
+    return read_fact(build_mart(spark, source, years, folder, [FACT]))
 
 
 def dm_code_dimensions(
     spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
 ) -> DataFrame:
     """The segment, district and billing mode dimensions, each refreshed in full from its hub."""
-    warehouse = build_tables(spark, source, years, folder, [*CODE_DIMENSIONS.values()], [*CODE_DIMENSIONS])
+    warehouse = build_mart(spark, source, years, folder, [*CODE_DIMENSIONS])
     dimensions = {
         hub.owner.name: warehouse.read(name).toDF("dim_key", "dim_name", "load_dttm")
         for name, hub in CODE_DIMENSIONS.items()
@@ -43,7 +42,7 @@ def dm_dim_reg_per(
     spark: SparkSession, source: str, years: Years = BUSINESS_YEARS, folder: str | None = None
 ) -> DataFrame:
     """The registration month dimension, refreshed in full from the open versions of its satellite."""
-    warehouse = build_tables(spark, source, years, folder, [SAT_REG_PER], [REGISTRATION_DIMENSION])
+    warehouse = build_mart(spark, source, years, folder, [REGISTRATION_DIMENSION])
     return warehouse.read(REGISTRATION_DIMENSION)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from annalake.functions.calendar import year_end, year_start
 from annalake.functions.periods import period_year
 from annalake.functions.units import gibibytes, thousands
+from annalake.ods.batches import variant_of
 from annalake.operators.combine import union_all
 
 MEASURES = ("billing_sum_rub_th", "payment_sum_rub_th", "issue_cnt", "traffic_amount_gb")
@@ -41,13 +42,13 @@ class Activity:
 
 def known_periods(bills: DataFrame) -> DataFrame:
     """The readable billing periods, each with the first run that saw it on a bill."""
-    periods = bills.groupBy("billing_period").agg(F.expr("min(run_year) AS known_since"))
+    periods = bills.groupBy("billing_period", *variant_of(bills)).agg(F.expr("min(run_year) AS known_since"))
     return periods.withColumn("billing_year", period_year()).where("billing_year IS NOT NULL")
 
 
 def calendar(periods: DataFrame) -> DataFrame:
     """The billing years that the warehouse knows, each with the first run that knew it."""
-    return periods.groupBy("billing_year").agg(F.expr("min(known_since) AS known_since"))
+    return periods.groupBy("billing_year", *variant_of(periods)).agg(F.expr("min(known_since) AS known_since"))
 
 
 def billed_thousands(bills: DataFrame) -> DataFrame:
@@ -58,21 +59,21 @@ def billed_thousands(bills: DataFrame) -> DataFrame:
 def paid_thousands(payments: DataFrame, periods: DataFrame) -> DataFrame:
     """Paid thousands per run, subscriber and billing year, for the periods known at that run."""
     # Only two million texts are readable periods, so the broadcast cannot grow with the data.
-    dated = payments.join(F.broadcast(periods), "billing_period").where("known_since <= run_year")
-    return _thousands_per_user(dated, "payment_sum_rub_th")
+    dated = payments.join(F.broadcast(periods), ["billing_period", *variant_of(periods)])
+    return _thousands_per_user(dated.where("known_since <= run_year"), "payment_sum_rub_th")
 
 
 def ticket_counts(tickets: DataFrame) -> DataFrame:
     """Tickets per run and subscriber that started within the run's own batch."""
     started = tickets.where(F.col("start_time").between(year_start("run_year"), year_end("run_year")))
-    return started.where("user_id IS NOT NULL").groupBy("run_year", "user_id").agg(F.expr("count(*) AS issue_cnt"))
+    return started.where("user_id IS NOT NULL").groupBy(*_per_user(tickets)).agg(F.expr("count(*) AS issue_cnt"))
 
 
 def traffic_gibibytes(usage: DataFrame) -> DataFrame:
     """GiB per run and subscriber. Bytes are summed as decimals, since one heavy user can overflow 64 bits."""
-    per_user = usage.where("user_id IS NOT NULL").groupBy("run_year", "user_id")
+    per_user = usage.where("user_id IS NOT NULL").groupBy(*_per_user(usage))
     totals = per_user.agg(F.expr("sum(CAST(total_bytes AS DECIMAL(28, 0))) AS total"))
-    return totals.select("run_year", "user_id", gibibytes("total").alias("traffic_amount_gb"))
+    return totals.select(*_per_user(usage), gibibytes("total").alias("traffic_amount_gb"))
 
 
 def user_measures(activity: Activity) -> DataFrame:
@@ -85,7 +86,7 @@ def user_measures(activity: Activity) -> DataFrame:
     # A billing year has four digits, which bounds the calendar.
     in_calendar = (
         by_run_year.withColumn("billing_year", F.col("run_year"))
-        .join(F.broadcast(calendar(activity.periods)), "billing_year")
+        .join(F.broadcast(calendar(activity.periods)), ["billing_year", *variant_of(by_run_year)])
         .where("known_since <= run_year")
     )
     money = [billed_thousands(activity.bills), paid_thousands(activity.payments, activity.periods)]
@@ -93,7 +94,7 @@ def user_measures(activity: Activity) -> DataFrame:
     return (
         union_all([*money, in_calendar])
         .repartition("run_year", "user_id")
-        .groupBy("run_year", "user_id", "billing_year")
+        .groupBy(*_per_user(by_run_year), "billing_year")
         .agg(*(F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in MEASURES))
         .join(activity.profiles, ["run_year", "user_id"])
     )
@@ -101,8 +102,8 @@ def user_measures(activity: Activity) -> DataFrame:
 
 def yearly_fact(activity: Activity) -> DataFrame:
     """The measures summed per run, billing year and profile; ``tech_dt`` is the run's first instant."""
-    cells = user_measures(activity).groupBy("run_year", "billing_year", *PROFILE).agg(*measure_sums())
-    return cells.withColumn("tech_dt", year_start("run_year"))
+    cells = user_measures(activity).groupBy("run_year", "billing_year", *PROFILE, *variant_of(activity.bills))
+    return cells.agg(*measure_sums()).withColumn("tech_dt", year_start("run_year"))
 
 
 def measure_sums() -> list[Column]:
@@ -110,7 +111,11 @@ def measure_sums() -> list[Column]:
     return [F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES]
 
 
+def _per_user(rows: DataFrame) -> list[str]:
+    return ["run_year", "user_id", *variant_of(rows)]
+
+
 def _thousands_per_user(amounts: DataFrame, name: str) -> DataFrame:
-    keys = ["run_year", "user_id", "billing_year"]
+    keys = [*_per_user(amounts), "billing_year"]
     placed = amounts.where("user_id IS NOT NULL AND billing_year IS NOT NULL")
     return placed.groupBy(*keys).agg(thousands("sum(amount)").alias(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ from annalake.sources.feeds import ISSUE, MASTER, PAYMENT, TRAFFIC, EventFeed
 # The columns by which one delivery of a ticket is later than another; null is least.
 DELIVERY_ORDER = ("load_dttm", "end_time", "user_id", "start_time", "title", "description", "service", "src_name")
 
+# Batch rows with this column hold several variants of the feeds, which winners and measures keep apart.
+VARIANT = "variant"
+
+
+def variant_of(rows: DataFrame) -> list[str]:
+    """The further key, if any, that rows must be grouped and joined by."""
+    return [VARIANT] if VARIANT in rows.columns else []
+
 
 def in_batches(rows: DataFrame, feed: EventFeed, years: Years) -> DataFrame:
     """The rows that fall into the batch of one of ``years``, which is added as ``run_year``."""
@@ -25,6 +34,11 @@ def read_batches(spark: SparkSession, source: str, feed: EventFeed, years: Years
     return in_batches(feed.read(spark, source, years), feed, years)
 
 
+def delivered_before(cutoff: datetime) -> Column:
+    """Whether a row arrived before a time that, like all times here, has no zone."""
+    return F.expr(f"load_dttm < TIMESTAMP_NTZ '{cutoff.isoformat(' ')}'")
+
+
 def identified(rows: DataFrame, feed: EventFeed) -> DataFrame:
     """Leave out payments without a document number: nothing past the operational store can refer to them."""
     return rows.where("pay_doc_num IS NOT NULL") if feed is PAYMENT else rows
@@ -65,7 +79,7 @@ def record_volumes(traffic: DataFrame) -> DataFrame:
     sorting: it is the greatest reading, or null if any reading is incomplete.
     """
     readings = traffic.withColumn("total_bytes", F.expr(TRAFFIC.rank_by))
-    return readings.groupBy(*TRAFFIC.key, "run_year").agg(winning_volume())
+    return readings.groupBy(*TRAFFIC.key, "run_year", *variant_of(traffic)).agg(winning_volume())
 
 
 def winning_volume() -> Column:
@@ -96,5 +110,6 @@ def listed_users(spark: SparkSession, source: str, years: Years) -> DataFrame:
 
 
 def _winners(batches: DataFrame, feed: EventFeed, keys: list[str], columns: Collection[str]) -> DataFrame:
-    winners = first_per_key(identified(batches, feed), keys, precedence(feed, columns or None))
-    return winners.select(*dict.fromkeys([*feed.key, *columns, "run_year"])) if columns else winners
+    variant = variant_of(batches)
+    winners = first_per_key(identified(batches, feed), [*keys, *variant], precedence(feed, columns or None))
+    return winners.select(*dict.fromkeys([*feed.key, *columns, "run_year", *variant])) if columns else winners

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.functions.calendar import Years
-from annalake.ods.batches import flagged_rows, identified, in_batches, live_rows
+from annalake.ods.batches import delivered_before, flagged_rows, identified, in_batches, live_rows
 from annalake.ods.master import PLAIN_VALIDITY, STORED_VALIDITY, master_versions
 from annalake.operators.combine import join_nulls_equal, union_all, with_keys
 from annalake.sources import histories
@@ -20,9 +22,11 @@ def ods_name(feed: Feed) -> str:
     return f"ods_{feed.name}"
 
 
-def load_feed(warehouse: Warehouse, years: Years, feed: Feed, source: str) -> None:
-    """Load the rows of ``years`` from a feed in the source folder."""
+def load_feed(warehouse: Warehouse, years: Years, feed: Feed, source: str, cutoff: datetime | None = None) -> None:
+    """Load the rows of ``years`` from a feed in the source folder, without events delivered from ``cutoff`` on."""
     table, rows = warehouse.table(ods_name(feed)), feed.read(warehouse.spark, source, years)
+    if cutoff is not None and feed is not MASTER:
+        rows = rows.where(delivered_before(cutoff))
     if feed is MASTER:
         merge_extracts(table, rows, years)
     elif feed is ISSUE:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,9 @@ from annalake.functions.calendar import Years
 from annalake.mart import loads as mart
 from annalake.mart.activity import activity_in_vault
 from annalake.ods import loads as ods
-from annalake.plans.runs import Flow, Layer, run_flow
+from annalake.plans.runs import Flow, Layer, next_year, run_flow
 from annalake.session import materialize, scratch_scope
-from annalake.sources.feeds import FEEDS, Feed, read_feeds
+from annalake.sources.feeds import FEEDS, MASTER, Feed, read_feeds
 from annalake.sources.tables import Warehouse
 from annalake.vault import loads as vault
 from annalake.vault.inputs import ReadInput, TableInput, common_input, input_from_feed, input_from_store
@@ -22,9 +24,9 @@ from annalake.vault.model import VAULT, VAULT_CLOSING_PERIODS, Rule, VaultTable
 LoadTable = Callable[[Warehouse, Years, VaultTable, ReadInput], None]
 
 
-def ods_layer(source: str, feeds: Sequence[Feed] = FEEDS) -> Layer:
+def ods_layer(source: str, feeds: Sequence[Feed] = FEEDS, cutoff: datetime | None = None) -> Layer:
     """The loads that copy feeds from the source folder into the operational store."""
-    return {ods.ods_name(feed): partial(ods.load_feed, feed=feed, source=source) for feed in feeds}
+    return {ods.ods_name(feed): partial(ods.load_feed, feed=feed, source=source, cutoff=cutoff) for feed in feeds}
 
 
 def vault_layers(
@@ -51,9 +53,26 @@ def mart_layer(read_activity: mart.ReadActivity = activity_in_vault) -> Layer:
     }
 
 
-def full_flow(source: str) -> Flow:
-    """All 47 tables, from the feeds to the mart."""
-    return Flow("full", {"ods": ods_layer(source), **vault_layers(VAULT), "mart": mart_layer()})
+def full_flow(source: str, cutoff: datetime | None = None) -> Flow:
+    """All 47 tables, from the feeds to the mart. With a ``cutoff``, only events delivered before it are loaded."""
+    return Flow("full", {"ods": ods_layer(source, cutoff=cutoff), **vault_layers(VAULT), "mart": mart_layer()})
+
+
+def part_of(whole: Flow, name: str, tables: Sequence[str]) -> Flow:
+    """Some loads of one layer of a flow of all tables, as a flow that needs their inputs to be stored."""
+    in_vault = [table for table in VAULT if table.name in tables]
+    written = [*tables, *(vault.REJECTED_PERIODS for table in in_vault if table.rejects_periods)]
+    loads = {table: load for layer in whole.layers.values() for table, load in layer.items() if table in written}
+    needs = [ods.ods_name(table.feed) for table in in_vault]
+    needs += [needed.name for table in tables for needed in mart.MART_INPUTS.get(table, ())]
+    return replace(
+        whole,
+        name=f"only_{name}",
+        layers={name: loads},
+        needs=tuple(needs),
+        grows_only=ods.ods_name(MASTER) not in tables and all(table.grows_only for table in in_vault),
+        any_order=set(tables) <= set(mart.MART_TABLES),
+    )
 
 
 def ods_flow(source: str, feeds: Sequence[Feed] = FEEDS) -> Flow:
@@ -66,15 +85,21 @@ def vault_flow() -> Flow:
     return Flow("vault", vault_layers(VAULT_CLOSING_PERIODS), needs=tuple(map(ods.ods_name, FEEDS)))
 
 
+def build_mart(spark: SparkSession, source: str, years: Years, folder: str | None, tables: Sequence[str]) -> Warehouse:
+    """Load chosen mart tables from the stored vault, to which only the years that it lacks are added first."""
+    warehouse = Warehouse(spark, folder)
+    inputs = {table: next_year(warehouse.table(table.name), years) for name in tables for table in mart.MART_INPUTS[name]}
+    for first in sorted(year for year in set(inputs.values()) if year <= years.last):
+        lacking = [table for table, year in inputs.items() if year == first]
+        build_tables(spark, source, Years(first, years.last), warehouse.root.url, lacking)
+    run_flow(warehouse, part_of(full_flow(source), tables[0], tables), years)
+    return warehouse
+
+
 def build_tables(
-    spark: SparkSession,
-    source: str,
-    years: Years,
-    folder: str | None,
-    tables: Sequence[VaultTable],
-    mart_tables: Sequence[str] = (),
+    spark: SparkSession, source: str, years: Years, folder: str | None, tables: Sequence[VaultTable]
 ) -> Warehouse:
-    """Load chosen vault tables straight from the feeds, then the mart tables that read them.
+    """Load chosen vault tables straight from the feeds.
 
     This gives the same tables as the full flow without storing the operational store.
     """
@@ -87,20 +112,19 @@ def build_tables(
         def read_input(_: Warehouse, table: VaultTable, run: Years) -> TableInput:
             return shared.get(table) or input_from_feed(table, raw[table.feed], run)
 
-        layers = vault_layers(tables, read_input)
-        layers["mart"] = {name: load for name, load in mart_layer().items() if name in mart_tables}
-        grows_only = not mart_tables and all(table.grows_only for table in tables)
-        run_flow(warehouse, Flow("tables", layers, grows_only=grows_only), years)
+        grows_only = all(table.grows_only for table in tables)
+        run_flow(warehouse, Flow("tables", vault_layers(tables, read_input), grows_only=grows_only), years)
     return warehouse
 
 
 def _shared_inputs(
     tables: Sequence[VaultTable], raw: Mapping[Feed, DataFrame], years: Years
 ) -> dict[VaultTable, TableInput]:
-    """The code hubs of one feed would each look for the same live rows, so they share one copy of them."""
+    """Several tables of one feed would each look for the same live rows, so they share one copy of them."""
     shared = {}
     for feed, rows in raw.items():
-        hubs = [hub for hub in tables if hub.feed is feed and hub.rule is Rule.HUB and not hub.follows_records]
-        if len(hubs) > 1:
-            shared |= dict.fromkeys(hubs, TableInput(materialize(common_input(hubs, rows, years))))
+        readers = [table for table in tables if table.feed is feed and table.needs_winners]
+        readers = [table for table in readers if table.rule is not Rule.KEY_PART]
+        if len(readers) > 1:
+            shared |= dict.fromkeys(readers, TableInput(materialize(common_input(readers, rows, years))))
     return shared

@@ -16,6 +16,7 @@ from annalake.mart.loads import FACT, REGISTRATION_DIMENSION, read_fact
 from annalake.mart.measures import FACT_COLUMNS, Activity, yearly_fact
 from annalake.ods.loads import ods_name, stored_rows
 from annalake.ods.master import master_versions, yearly_profiles
+from annalake.plans.flows import build_tables
 from annalake.plans.runs import loaded_years
 from annalake.session import run_concurrently
 from annalake.sources.feeds import MASTER
@@ -38,6 +39,12 @@ def histories(
     return run_concurrently(spark, [partial(history, table) for table in tables])
 
 
+def vault_tables(spark: SparkSession, source: str, years: Years, folder: str | None, *tables: VaultTable) -> Warehouse:
+    """A warehouse that holds the tables. If the one in ``folder`` does not, they are built in scratch space."""
+    stored = _holding(spark, folder, years, *(table.name for table in tables))
+    return stored or build_tables(spark, source, years, None, tables)
+
+
 def master_history(spark: SparkSession, source: str, years: Years, folder: str | None) -> DataFrame:
     """The versions and tombstones of the subscriber register after ``years``."""
     warehouse = _holding(spark, folder, years, ods_name(MASTER))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from annalake.functions.calendar import Years
@@ -31,14 +31,16 @@ class Flow:
     """Named layers of loads. A layer starts when all layers before it are stored.
 
     ``needs`` names the tables that another flow must have loaded first. ``grows_only`` says that no table
-    of the flow closes rows, so that any stored year may be repeated on its own. ``legacy`` marks the flows
-    whose tables must not be continued by the regular ones, nor the other way around.
+    of the flow closes rows, so that any stored year may be repeated on its own, and ``any_order`` that years
+    may even be skipped. ``legacy`` marks the flows whose tables must not be read or continued by the regular
+    ones, and which do not continue regular tables either.
     """
 
     name: str
     layers: Mapping[str, Layer]
     needs: tuple[str, ...] = ()
     grows_only: bool = False
+    any_order: bool = False
     legacy: bool = False
 
     @property
@@ -124,6 +126,33 @@ def catch_up(warehouse: Warehouse, flow: Flow, years: Years, years_per_run: int
             run_flow(warehouse, flow, piece)
 
 
+def load_missing(warehouse: Warehouse, flow: Flow, years: Years) -> None:
+    """Bring each table of the flow up to the last of ``years``, whichever flows have loaded it so far.
+
+    No table gets a year again that it already holds.
+    """
+    stopped = RunJournal(warehouse, flow.name).stopped_run()
+    if stopped is not None:
+        run_flow(warehouse, _lacking(warehouse, flow, years_of(stopped).first, years), years_of(stopped))
+    for first in sorted({next_year(warehouse.table(table), years) for table in flow.tables}):
+        if first <= years.last:
+            run_flow(warehouse, _lacking(warehouse, flow, first, years), Years(first, years.last))
+
+
+def next_year(table: StoredTable, years: Years) -> int:
+    """The year after those that the table holds; the first of ``years`` for a new table."""
+    return max(loaded_years(table), default=years.first - 1) + 1
+
+
+def _lacking(warehouse: Warehouse, flow: Flow, year: int, years: Years) -> Flow:
+    """The flow with only those of its tables whose next year is ``year``."""
+    layers = {
+        name: {table: load for table, load in layer.items() if next_year(warehouse.table(table), years) == year}
+        for name, layer in flow.layers.items()
+    }
+    return replace(flow, layers=layers)
+
+
 def _logged(table: str, load: Load, warehouse: Warehouse, years: Years) -> None:
     """Run one load, naming its table in the log, in Spark's job descriptions and in any failure."""
     label, started = f"{table} {years}", time.monotonic()
@@ -141,12 +170,14 @@ def _check_order(warehouse: Warehouse, flow: Flow, years: Years) -> None:
     for table in flow.needs:
         if not loaded_years(warehouse.table(table)).issuperset(years):
             raise LoadOrderError(f"{table} does not hold all of {years}")
+        if warehouse.table(table).last_stamp.get("legacy") and not flow.legacy:
+            raise LoadOrderError(f"{table} was loaded by the legacy rules")
     for table in flow.tables:
         runs = warehouse.table(table).stamps()
         if any(run.get("legacy", flow.legacy) != flow.legacy for run in runs):
             raise LoadOrderError(f"{table} was loaded by {'the regular' if flow.legacy else 'the legacy'} rules")
         latest = max((run["last"] for run in runs), default=years.first - 1)
-        if latest < years.first - 1:
+        if latest < years.first - 1 and not flow.any_order:
             raise LoadOrderError(f"{years.first - 1} has not finished: {table} is loaded through {latest}")
         if latest > years.last and not flow.grows_only:
             raise LoadOrderError(f"{table} is loaded through {latest}, so a reload must reach that year too")

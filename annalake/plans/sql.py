@@ -60,6 +60,12 @@ WAREHOUSE_BACKFILL = f"""
 
 WAREHOUSE_RESTART = mart.DM_FACT_YEAR
 
+# The code dimensions keep every member for good, so only a registration month can be lacking.
+MART_ONLY_LOAD = f"""
+    SELECT tech_dt, billing_year, count(*) AS row_count,
+           count(*) FILTER (reg_year_month IS NOT NULL AND reg_year IS NULL) AS unmatched_rows, {mart.SUMS}
+    FROM ({mart.DM_FACT_YEAR}) LEFT JOIN ({mart.REGISTRATION_MONTHS_IN_USE}) USING (reg_year_month) GROUP BY ALL"""
+
 _BY_YEAR = "year(eff_dt)::INT AS run_year,"
 _CLOSING_PERIODS = {"sat_billing_per_close_missing": vault.SAT_BILLING_PER_CLOSE_MISSING}
 VAULT_ONLY_LOAD = f"""

@@ -1,26 +1,60 @@
-"""How validity-dated tables are laid out, so that a run never reads or rewrites closed history.
+"""How validity-dated tables are laid out, so that a run writes little more than its own years.
 
-They are partitioned by ``end_year``, the year whose run closed a version; open versions share the
-partition ``OPEN_YEAR``. A run reads the versions that were open before its first year, and replaces the
-open partition and those of its own years. Repeating a run thereby undoes its earlier attempt.
+Where keys are few and most versions get closed, the table is partitioned by ``end_year``, the year whose run
+closed a version; open versions share the partition ``OPEN_YEAR``. A run replaces the open partition and those
+of its own years, and never touches closed history (``publish``).
+
+Bills, payments and tickets hardly ever change, so their open versions are nearly the whole table. These are
+partitioned by ``run_year``, the year that started a version. A run adds its new versions and a note for each
+end, which readers join (``publish_changes``).
+
+Either way readers see an ``end_year``, and repeating a run undoes its earlier attempt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from annalake.functions.calendar import OPEN_YEAR, Years, closing_year
+from annalake.functions.calendar import OPEN_END, OPEN_YEAR, Years, closing_year
+from annalake.sources.amendments import END, KIND, ROW
 from annalake.sources.tables import StoredTable
 
 
 def open_before(table: StoredTable, years: Years, start: str = "eff_dt", end: str = "exp_dt") -> DataFrame | None:
     """The versions that were open when ``years`` began, without their ends; None for a new table."""
+    stored = started_before(table, years, start)
+    return None if stored is None else stored.where(f"end_year >= {years.first}").drop(end, "end_year")
+
+
+def started_before(table: StoredTable, years: Years, start: str = "eff_dt") -> DataFrame | None:
+    """The versions of earlier years; None for a new table."""
     stored = table.read_if_exists()
-    if stored is None:
-        return None
-    return stored.where(f"end_year >= {years.first} AND year({start}) < {years.first}").drop(end, "end_year")
+    return None if stored is None else stored.where(f"{start_year(stored, start)} < {years.first}").drop("run_year")
+
+
+def start_year(versions: DataFrame, start: str = "eff_dt") -> str:
+    """The year in which a stored version starts, in the form that lets a filter on it prune partitions."""
+    return "run_year" if "run_year" in versions.columns else f"year({start})"
 
 
 def publish(table: StoredTable, versions: DataFrame, years: Years, end: str = "exp_dt") -> None:
     """Store the outcome of a run: the versions that it closed and all that are open after it."""
     table.replace_partitions(versions.withColumn("end_year", closing_year(end)), "end_year", [*years, OPEN_YEAR])
+
+
+def publish_changes(table: StoredTable, versions: DataFrame, years: Years, version_key: Sequence[str]) -> None:
+    """Store the versions that ``years`` started, and the ``ends`` that they gave to any version.
+
+    ``ends`` is an array of times, in which the open end counts for nothing.
+    """
+    opening = f"if(year(eff_dt) >= {years.first}, array({OPEN_END}), array())"
+    entries = versions.withColumn("exp_dt", F.expr(f"explode(concat({opening}, array_remove(ends, {OPEN_END})))"))
+    is_row = F.expr(f"exp_dt = {OPEN_END}")
+    places = {
+        KIND: F.when(is_row, ROW).otherwise(END),
+        "run_year": F.when(is_row, F.year("eff_dt")).otherwise(closing_year("exp_dt")),
+    }
+    table.amend(entries.drop("ends").withColumns(places), "ends", version_key, replacing=years)

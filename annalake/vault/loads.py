@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from annalake.functions.calendar import OPEN_END, Years, open_end, year_end
 from annalake.functions.periods import period_month
-from annalake.operators.combine import without_keys
+from annalake.operators.combine import with_keys, without_keys
 from annalake.operators.duplicates import first_per_key
 from annalake.operators.versions import lasting
 from annalake.sources import histories
@@ -28,7 +28,8 @@ REJECTED_PERIODS = "rejected_billing_periods"
 def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input: ReadInput) -> None:
     """Load ``years`` into one table by its rule."""
     stored = warehouse.table(table.name)
-    if table.rule is Rule.KEY_PART:
+    if table.rule is Rule.KEY_PART and warehouse.table(HUB_OF[table.owner].name).is_written:
+        # The same run has just found the new keys for the hub.
         new_keys = warehouse.read(HUB_OF[table.owner].name).where(years.include("run_year"))
         store_new_keys(stored, table, new_keys, years)
         return
@@ -85,11 +86,17 @@ def _append_first_seen(stored: StoredTable, table: VaultTable, observed: DataFra
 
 def _merge_versions(stored: StoredTable, table: VaultTable, given: TableInput, years: Years) -> None:
     """Close the open versions that ``years`` change, and add the new ones."""
-    versions = versions_of(table, given, years, _open_versions(stored, table, years))
+    open_versions = _open_versions(stored, table, years)
+    if open_versions is not None and table.rule is Rule.YEARLY:
+        open_versions = with_keys(open_versions, observations(table, given.rows, years), table.identity)
+    versions = versions_of(table, given, years, open_versions)
     # A version from a year's last second that the next year's first instant replaces has no length. It is
     # still the one valid at that year's end, so it is stored for that year's fact; read_vault hides it.
-    kept = versions.where("eff_dt < exp_dt OR year(eff_dt) < year(exp_dt + INTERVAL 1 SECOND)")
-    histories.publish(stored, keyed(table, kept, "exp_dt"), years)
+    kept = keyed(table, versions.where("eff_dt < exp_dt OR year(eff_dt) < year(exp_dt + INTERVAL 1 SECOND)"), "exp_dt")
+    if table.rule is Rule.YEARLY:
+        histories.publish_changes(stored, kept.withColumn("ends", F.array("exp_dt")), years, [*table.identity, "eff_dt"])
+    else:
+        histories.publish(stored, kept, years)
 
 
 def _mirror_master(stored: StoredTable, table: VaultTable, master: DataFrame, years: Years) -> None:

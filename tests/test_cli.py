@@ -28,6 +28,19 @@ def test_a_job_stores_tables_that_can_be_inspected_and_queried(spark, sample, tm
     assert f"users={spark.read.parquet(output).count()}" in capsys.readouterr().out
 
 
+def test_single_tables_are_loaded_and_replaced_folders_listed(spark, sample, tmp_path, capsys):
+    stored = ["--warehouse", str(tmp_path)]
+    with pytest.raises(SystemExit, match="needs --source"):
+        main(["load-table", "ods_mdm_user", *stored, "--year", "2013"])
+    main(["load-table", "ods_mdm_user", *stored, "--year", "2013", "--source", sample])
+    for table in ("hub_segment", "dm_dim_segment", "dm_dim_segment"):
+        main(["load-table", table, *stored, "--year", "2013"])
+    main(["unused", *stored])
+    assert capsys.readouterr().out == ""
+    main(["unused", *stored, "--retention-days", "0"])
+    assert re.fullmatch(r".*/dm_dim_segment/write=1-\w+\n", capsys.readouterr().out)
+
+
 def test_a_refused_load_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not hold all of 2013-2017"):
         main(["load-vault", "--warehouse", str(tmp_path)])

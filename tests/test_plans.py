@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from annalake.catalog import JOBS
 from annalake.functions.calendar import BUSINESS_YEARS, Years
+from annalake.legacy.rules import first_batch_rows
 from annalake.ods.batches import flagged_rows, live_rows, read_batches
 from annalake.operators.running import running
 from annalake.operators.skew import size_up
 from annalake.sources import histories
-from annalake.sources.feeds import BILLING, TRAFFIC
+from annalake.sources.feeds import BILLING, FEEDS, TRAFFIC
 from annalake.sources.tables import Warehouse
+from annalake.vault import inputs
 from annalake.vault.history import history_from_feed
 from annalake.vault.model import SAT_BILLING_PROP, SAT_DEVICE
 from tests.support.compare import assert_rows, physical_plan
@@ -46,6 +48,33 @@ def test_a_run_does_not_read_closed_history(spark, sample, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*end_year#\d+ >= 2017", physical_plan(open_versions))
 
 
+def test_the_stored_keys_of_a_legacy_table_are_reduced_before_the_anti_join(spark):
+    rows = spark.range(10).selectExpr("id % 3 AS key", "2014 AS run_year")
+    _, _, stored_side = physical_plan(first_batch_rows(rows, size_up(rows, ["key"]), rows)).partition("Range (")
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate\(keys=\[key", stored_side)
+
+
+def test_late_arrivals_are_audited_in_one_pass_over_each_feed(spark, sample):
+    scanned = re.findall(r"FileScan .*?/(\w+)\.parquet", physical_plan(JOBS["audit_late_arrivals"](spark, sample)))
+    assert sorted(scanned) == sorted(feed.table for feed in FEEDS)
+
+
+def test_posting_conflicts_go_back_to_the_variants_and_not_to_the_feed(spark, sample):
+    assert "stg_payment" not in physical_plan(JOBS["payment_posting_conflicts"](spark, sample))
+
+
+def test_the_tables_of_the_fact_share_the_winners_of_each_feed(spark, sample, monkeypatch):
+    searched = []
+
+    def counted(batches, feed, *columns):
+        searched.append(feed.name)
+        return live_rows(batches, feed, *columns)
+
+    monkeypatch.setattr(inputs, "live_rows", counted)
+    JOBS["dm_fact_year"](spark, sample)
+    assert sorted(searched) == ["billing", "issue", "payment", "traffic"]
+
+
 @pytest.mark.parametrize("table", [SAT_DEVICE, SAT_BILLING_PROP], ids=lambda table: table.name)
 def test_winners_and_versions_of_the_small_keys_share_one_shuffle(spark, sample, table):
     history = history_from_feed(spark, sample, BUSINESS_YEARS, table)
