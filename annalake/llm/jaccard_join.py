@@ -38,7 +38,7 @@ VERIFICATION_COST = 0.25
 CROWD = 6
 CENTRES_TRIED = 2
 
-_SETS = "digest binary, first_id long, size long, matches long, shared array<long>"
+_SETS = "digest binary, first_id long, size long, matches long, bitmap long, shared array<long>"
 
 
 def near_duplicate_classes(
@@ -102,7 +102,8 @@ def _classes(documents: DataFrame, threshold: float, shingle_words: int, layout:
 def _ordered_sets(texts: DataFrame, least: Fraction, shingle_words: int, layout: Layout) -> DataFrame:
     """Per distinct text, a ``node`` with its set's ``size`` and the shingles it has ``shared``, rarest first.
 
-    ``matches`` is how many prefix shingles it wants a partner to share, or 0 if too much of it is unique.
+    ``matches`` is how many prefix shingles it wants a partner to share, or 0 if too much of it is unique. Each
+    shared shingle flips one bit of ``bitmap``, so two sets differ in at least as many shingles as bits.
     """
     distinct = texts.groupBy("digest").agg(F.expr("min(doc_id) AS first_id"), F.expr("first(text) AS text"))
     blocks, n_words = store_blocks(word_blocks(distinct, layout, lower_ascii=True))
@@ -144,9 +145,10 @@ def _in_rarity_order(least: Fraction, length: int, batches: Iterable[pa.RecordBa
         for index in np.flatnonzero(linkable):
             others = holders[chosen[bounds[index] : bounds[index + 1]]] - 1
             matches[index] = cheapest_matches(others, int(sizes[index]), least)
-        shared = as_lists(bounds, keys[key[chosen]].view(np.int64))
-        details = {name: block.details[name] for name in ("digest", "first_id")}
-        yield pa.record_batch(details | {"size": sizes, "matches": matches, "shared": shared})
+        shared, bitmaps = keys[key[chosen]].view(np.int64), np.zeros(n_texts, np.int64)
+        np.bitwise_xor.at(bitmaps, text[chosen], 1 << (shared & 63))
+        sets = {"size": sizes, "matches": matches, "bitmap": bitmaps, "shared": as_lists(bounds, shared)}
+        yield pa.record_batch({name: block.details[name] for name in ("digest", "first_id")} | sets)
 
 
 def cheapest_matches(others: np.ndarray, size: int, least: Fraction) -> int:
@@ -168,7 +170,7 @@ def _at_least(share: Fraction, part: str, whole: str) -> str:
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     overlap = f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
     prefix = f"slice(shared, 1, int(size(shared) - {overlap} + matches)) AS prefix"
-    return sets.selectExpr("node", "component", "size", "matches", "bigint(size(shared)) AS n_shared", prefix)
+    return sets.selectExpr("node", "component", "size", "matches", "bitmap", "bigint(size(shared)) AS n_shared", prefix)
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
@@ -199,7 +201,8 @@ def _candidate_pairs(prefixes: DataFrame, least: Fraction) -> DataFrame:
     met = probes.join(holders, "shingle").where("component != b_component").join(index, ["shingle", "b_component"])
     asked = met.where("size > b_size OR (size = b_size AND node > b_node)")
     asked = asked.withColumn("asked", F.least("matches", "b_matches"))
-    reachable = "least(n_shared, b_n_shared, least(rest, b_rest) + asked - 1)"
+    by_bitmap = "shiftright(n_shared + b_n_shared - bit_count(bitmap ^ b_bitmap), 1)"
+    reachable = f"least(n_shared, b_n_shared, {by_bitmap}, least(rest, b_rest) + asked - 1)"
     pairs = asked.where(_at_least(needed, reachable, "size + b_size")).selectExpr(
         "node AS a", "b_node AS b", "component AS a_group", "b_component AS b_group", "asked"
     )
