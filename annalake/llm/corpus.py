@@ -7,7 +7,8 @@ id together with a hash of its text, so rows that only share an id never get eac
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,16 @@ def in_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
 
     Once a step's table is in the shared folder, no retry needs its shuffle files, so Spark drops them at once.
     """
-    usual = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         return materialize_last(spark, steps)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block. No result may depend on it."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+        spark.conf.set(name, usual)

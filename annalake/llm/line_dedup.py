@@ -3,7 +3,7 @@
 With every line's words in one order, rarest first, two similar lines share a word among the first few of each.
 Pairs that do are thinned by their lengths, by the positions of that word (Xiao, Wang, Lin and Yu, "Efficient
 similarity joins for near duplicate detection", 2008) and by a bitmap of their words (Sandes, Teodoro and Melo,
-"Bitmap filter", 2020). No filter loses a match, and what is left is verified on the words themselves.
+"Bitmap filter", 2020). No filter loses a match, and what is left is verified on the whole sets.
 
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
@@ -11,12 +11,11 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annalake.llm.corpus import DOCUMENT_KEY, LAST_ID, in_steps, keyed_texts, rewritten, with_findings
+from annalake.llm.corpus import DOCUMENT_KEY, LAST_ID, in_steps, keyed_texts, rewritten, setting, with_findings
 from annalake.session import materialize
 
 # Words are counted in this many hashed counters, which is all that every task gets a copy of. Words that share
@@ -30,6 +29,8 @@ CROWD = 200
 _GRADE = "least(floor(3 * log2({})), 127)"
 _IS_CROWDED = f"shiftright(word, 32) > {_GRADE.format(CROWD)}"
 
+_LENGTH_CLASS = "int(log2({}))"
+
 # The bitmap says little about a long line. Its prefix is therefore a word longer, and a partner must share two.
 _MATCHES = "if({} > 64, 2, 1)"
 
@@ -41,9 +42,9 @@ def line_dedup_report(documents: DataFrame, threshold: float = 0.8, counters: in
     """One row per row of ``documents``: ``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` and ``text``.
 
     Lines end at line feeds and are numbered from 0. A line's set holds its distinct lower-cased words, which are
-    runs of characters other than ASCII white space. A line goes if its set has a Jaccard similarity of at least
-    ``threshold`` with that of any earlier line of the input: in a document with a smaller id, or further up in
-    its own. Lines without words always stay. ``text`` is what is left.
+    runs of characters other than ASCII white space, as 64-bit hashes. A line goes if its set has a Jaccard
+    similarity of at least ``threshold`` with that of any earlier line of the input: in a document with a smaller
+    id, or further up in its own. Lines without words always stay. ``text`` is what is left.
 
     A null text has no lines and stays null. A null id comes after all others, and a hash of the text orders
     different texts under one id. Repeated rows are one document and each get its result. Other columns are
@@ -94,10 +95,11 @@ def _first_lines(documents: DataFrame, least: Fraction, counters: int) -> DataFr
 
 def _commonness(lines: DataFrame, counters: int) -> Column:
     """All counters, in one byte each. As a scalar subquery, they are looked up without a shuffle."""
-    words = lines.selectExpr(f"explode_outer({_parts('line')}) AS word")
+    words = lines.selectExpr("explode_outer(split(lower(line), ' ')) AS word")
     counted = words.groupBy(F.expr(f"xxhash64(word) & {counters - 1} AS id")).count()
-    every = lines.sparkSession.range(counters).join(counted, "id", "left")
-    tagged = materialize(every.selectExpr(f"shiftleft(id, 8) + {_GRADE.format('coalesce(count, 1)')} AS counter"))
+    every = lines.sparkSession.range(counters).join(counted.hint("shuffle_hash"), "id", "left")
+    with setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
+        tagged = materialize(every.selectExpr(f"shiftleft(id, 8) + {_GRADE.format('coalesce(count, 1)')} AS counter"))
     return tagged.selectExpr("transform(sort_array(collect_list(counter)), counter -> tinyint(counter & 255))").scalar()
 
 
@@ -149,15 +151,18 @@ def _candidate_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
     """The pairs that pass all filters. They include every match of which at least one line is not ``settled``.
 
     The longer line of a pair probes with its whole prefix. The shorter one must share more of itself, and so is
-    indexed by fewer words. A settled line looks up the complement of a common word, under which only unsettled
-    lines are indexed once more.
+    indexed by fewer words. A common word has an index key for each class of lengths, and a settled line looks
+    up the complement of that key, under which only unsettled lines are indexed once more.
     """
     kept = ("rank", "size", "bitmap", "position")
     probes = lines.selectExpr("*", "posexplode(prefix) AS (position, word)")
-    probes = probes.selectExpr(*kept, f"if({_IS_CROWDED} AND settled, ~word, word) AS word")
+    classes = f"sequence({_LENGTH_CLASS.format('size - ' + _spare('size', least))}, {_LENGTH_CLASS.format('size')})"
+    probes = probes.selectExpr("*", f"explode(if({_IS_CROWDED}, {classes}, array(0))) AS class")
+    probes = probes.selectExpr(*kept, f"if({_IS_CROWDED} AND settled, ~(word + class), word + class) AS word")
     indexed = f"slice(prefix, 1, {_spare('size', 2 * least / (1 + least))} + {_MATCHES.format('size')})"
     index = lines.selectExpr("*", f"posexplode({indexed}) AS (position, word)")
-    spellings = f"if({_IS_CROWDED} AND settled IS NULL, array(word, ~word), array(word))"
+    key = f"(word + {_LENGTH_CLASS.format('size')})"
+    spellings = f"if(NOT {_IS_CROWDED}, array(word), if(settled, array({key}), array({key}, ~{key})))"
     index = index.selectExpr(*kept, f"explode({spellings}) AS word")
     matches = f"least({_MATCHES.format('b.size')}, b.size - {_spare('b.size', least)})"
     met = _filtered_join(probes, index, least, matches, "(a.size > b.size OR (a.size = b.size AND a.rank > b.rank))")
@@ -185,12 +190,13 @@ def _verified(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, least
     wanted = distinct.join(pairs.selectExpr("explode(array(later, earlier)) AS rank").distinct(), "rank")
     wanted = wanted.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(rank, line_no)) AS wanted"))
     holders = with_findings(documents.select("doc_id", "text"), wanted, "inner")
-    found = holders.selectExpr("wanted", r"array(split(document.text, '\n')) AS split").selectExpr(
-        "inline(transform(split, lines -> transform(wanted, it -> (it.rank AS rank, lines[it.line_no] AS line)))[0])"
-    )
-    found = materialize(found.dropDuplicates(["rank"]))
+    # The outer array makes sure that a text is split once, however many of its lines are wanted.
+    picked = "lines -> transform(wanted, one -> (one.rank AS rank, lines[one.line_no] AS line))"
+    found = holders.selectExpr(rf"inline(transform(array(split(document.text, '\n')), {picked})[0])")
+    words = f"transform({_parts('line')}, word -> xxhash64(word)) AS words"
+    found = materialize(found.dropDuplicates(["rank"]).selectExpr("rank", words))
     loaded = pairs.join(found.toDF("later", "a"), "later").join(found.toDF("earlier", "b"), "earlier")
-    common = f"size(array_remove(array_intersect({_parts('a')}, {_parts('b')}), ''))"
+    common = "size(array_remove(array_intersect(a, b), xxhash64('')))"
     return materialize(loaded.where(_suffices(common, "sizes", least)).selectExpr("later AS rank").distinct())
 
 
@@ -199,9 +205,9 @@ def _is_blank(line: str) -> str:
 
 
 def _parts(line: str) -> str:
-    """A line's words, among empty strings. Splitting at a plain space is far cheaper than at a pattern."""
-    spaced = reduce(lambda text, blank: f"replace({text}, '{blank}', ' ')", _BLANKS, f"lower({line})")
-    return f"split({spaced}, ' ')"
+    """A line's words, among empty strings. Where it will do, splitting at a plain space is far cheaper."""
+    has_blanks = " OR ".join(f"contains({line}, '{blank}')" for blank in _BLANKS)
+    return rf"if({has_blanks}, split(lower({line}), '\\s'), split(lower({line}), ' '))"
 
 
 def _spare(size: str, share: Fraction) -> str:
