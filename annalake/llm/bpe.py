@@ -58,7 +58,8 @@ def encode(documents: DataFrame, tokenizer: str, packed: bool = False, with_deco
             bounds, ids = codec.encode(chunk["text"])
             token_ids = as_binaries(bounds, ids.astype("<u4")) if packed else as_lists(bounds, ids)
             decoded = {"decoded": codec.decode(bounds, ids)} if with_decoded else {}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds), "token_ids": token_ids} | decoded)
+            encoded = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds), "token_ids": token_ids}
+            yield pa.record_batch(encoded | decoded)
 
     schema = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     return texts_of(documents).drop("text_hash").mapInArrow(encode_all, schema + ", decoded string" * with_decoded)
@@ -83,7 +84,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 bounds = bounds_of(pc.list_value_length(batch["token_ids"]).to_numpy())
                 ids = batch["token_ids"].flatten().to_numpy()
             for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(bounds[:-1] // TOKENS_PER_SLICE)) + 1):
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "text": codec.decode(*_pick((bounds, ids), rows))})
+                texts = codec.decode(*_pick((bounds, ids), rows))
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "text": texts})
 
     ids = F.expr("coalesce(token_ids, X'')" if packed else "array_compact(coalesce(token_ids, array()))")
     rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("token_ids"))

@@ -141,7 +141,8 @@ def _seeds(rule: OverlapRule, wanted: Broadcast | None, batches: Iterable[pa.Rec
                 inside = starts + len(mask) <= bounds[text + 1]
                 starts, text = starts[inside], text[inside]
                 near = starts[:, None] + np.arange(-rule.lead, rule.window)
-                around = hashes.take(near, mode="clip") * ((near >= bounds[text, None]) & (near < bounds[text + 1, None]))
+                in_text = (near >= bounds[text, None]) & (near < bounds[text + 1, None])
+                around = hashes.take(near, mode="clip") * in_text
                 found = {
                     "n_words": np.diff(bounds)[text],
                     "position": starts - bounds[text],
@@ -164,7 +165,8 @@ def _masked_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
 def _verified(rule: OverlapRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hits that lie in an overlap, with the words of the document that it covers."""
     for hits in batches:
-        own, item = (bytes_of(hits[name])[1].view(np.uint64).reshape(len(hits), -1) for name in ("around", "item_around"))
+        sides = (bytes_of(hits[name])[1] for name in ("around", "item_around"))
+        own, item = (side.view(np.uint64).reshape(-1, rule.lead + rule.window) for side in sides)
         present, item_words = (own != 0) & (item != 0), hits["item_words"].to_numpy()
         equal = present & (own == item)
         windows = sliding_window_view(present, rule.window, axis=1).all(axis=2)

@@ -75,7 +75,10 @@ def token_digests(spark: SparkSession, source: str, tokenizer_folder: str | None
 def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Each document's size, check sum, shard and slot among 16 shards, and its shard once there is a 17th."""
     entries = read_table(spark, source, "documents").selectExpr(
-        "doc_id", "octet_length(coalesce(text, '')) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32", "'key' AS law"
+        "doc_id",
+        "octet_length(coalesce(text, '')) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'key' AS law",
     )
     return assign_shards(entries, TOPOLOGY).withColumn("grown_shard", GROWN_TOPOLOGY.shard_of(F.col("doc_id")))
 
@@ -113,4 +116,5 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the benchmark items of which it holds 13 consecutive words with at most two replaced."""
     found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
-    return found.selectExpr("doc_id", "contaminated", "bigint(size(item_ids)) AS n_items", "to_json(`overlaps`) AS `overlaps`")
+    details = ("bigint(size(item_ids)) AS n_items", "to_json(`overlaps`) AS `overlaps`")
+    return found.selectExpr("doc_id", "contaminated", *details)

@@ -95,7 +95,8 @@ class PieceSplitter:
         if self._by_word and _LATIN_WORD.fullmatch(text):
             return _LATIN_PIECE.findall(text.lower())
         normal = text if self._steps.normalizer is None else self._steps.normalizer.normalize_str(text)
-        return [bytes(map(BYTE_OF.get, piece)) for piece, _ in self._steps.pre_tokenizer.pre_tokenize_str(normal) if piece]
+        spelt = self._steps.pre_tokenizer.pre_tokenize_str(normal)
+        return [bytes(map(BYTE_OF.get, piece)) for piece, _ in spelt if piece]
 
 
 def _listed_steps(definition: dict) -> list[dict]:

@@ -24,7 +24,7 @@ from annalake.llm.words import chunks
 SHAPED_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*SHAPED_KINDS, "login", "local_phone", "iban", "account", "ssn", "secret")
 
-SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgres://", "postgresql://", "mysql://", "mongodb://", "redis://")
+SCHEMES = ("http", "https", "ftp", "ssh", "postgres", "postgresql", "mysql", "mongodb", "redis")
 
 # The words that announce each kind. They count in lower case, in upper case and with a capital.
 CUES = {
@@ -42,6 +42,7 @@ Span = tuple[str, int, int]
 Match = tuple[int, int, bool]
 Parser = Callable[[str, int, int, int], Match | None]
 
+_SPELLINGS = (str.lower, str.upper, str.capitalize, str.title)
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
@@ -126,12 +127,12 @@ def _anchors() -> ahocorasick.Automaton:
         ("ip", _ip, [f"{digit}." for digit in string.digits]),
         ("card", _shaped(_GROUPED_DIGITS, _is_card), string.digits),
         ("phone", _shaped(_DIALLED, partial(_has_digits, 10, 15)), [f"+{digit}" for digit in string.digits]),
-        ("login", _login, SCHEMES),
+        ("login", _login, [f"{scheme}://" for scheme in SCHEMES]),
         *((kind, after_cue[kind], cues) for kind, cues in CUES.items()),
     ]
     parsers = defaultdict(list)
     for kind, parse, anchors in rules:
-        for anchor in {spell(anchor) for anchor in anchors for spell in (str.lower, str.upper, str.capitalize, str.title)}:
+        for anchor in {spell(anchor) for anchor in anchors for spell in _SPELLINGS}:
             parsers[anchor].append((kind, parse))
     automaton = ahocorasick.Automaton()
     for anchor, its_parsers in parsers.items():

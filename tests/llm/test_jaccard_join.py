@@ -40,7 +40,8 @@ def families(seed):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "length", "layout"), [(0.75, 5, Layout()), (0.5, 2, SEVERAL_HOPS), (0.9, 1, Layout()), (1, 3, Layout())]
+    ("threshold", "length", "layout"),
+    [(0.75, 5, Layout()), (0.5, 2, SEVERAL_HOPS), (0.9, 1, Layout()), (1, 3, Layout())],
 )
 def test_classes_equal_those_of_all_pairs(spark, threshold, length, layout):
     rows = families(length)
@@ -58,7 +59,8 @@ def test_threshold_is_inclusive_and_long_texts_count_in_full(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = "one two three four five six"
-    rows = [(3, text), (3, text), (3, text.upper()), (4, text), (None, text), (None, "other"), (5, None), (6, ""), (6, "")]
+    rows = [(3, text), (3, text), (3, text.upper()), (4, text), (None, text)]
+    rows += [(None, "other"), (5, None), (6, ""), (6, "")]
     table = documents(spark, rows)
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes

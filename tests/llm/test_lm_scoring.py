@@ -53,7 +53,8 @@ def test_scores_under_a_separate_corpus(spark, counted):
 
 
 def test_hand_worked_backoff(spark):
-    row = score_documents(documents(spark, [(1, "a b c a b z")]), documents(spark, [(2, "a b c"), (3, "a b d")])).first()
+    counted = documents(spark, [(2, "a b c"), (3, "a b d")])
+    row = score_documents(documents(spark, [(1, "a b c a b z")]), counted).first()
     product = 2 / 6 * 2 / 2 * 1 / 2 * (0.4**2 * 2 / 6) * (0.4 * 2 / 2) * (0.4**3 / 7)
     assert row.matched_orders == [1, 2, 2, 1]
     assert row.perplexity == pytest.approx(product ** (-1 / 6))

@@ -51,7 +51,8 @@ def test_accuracy_on_held_out_labels_of_both_kinds(spark, test_data, size):
 def test_held_out_labels_are_not_learnt_from(spark, sample, tmp_path):
     spark.read.parquet(f"{sample}/documents.parquet").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
-    spark.read.parquet(f"{sample}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{sample}/labels.parquet")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert quality_model(spark, str(tmp_path)) == quality_model(spark, sample)
 
 

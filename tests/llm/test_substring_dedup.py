@@ -28,7 +28,9 @@ def brute_force(rows, window):
         yield id_, len(words), len(removed), " ".join(word for n, word in enumerate(words) if n not in removed)
 
 
-@pytest.mark.parametrize(("window", "first_window", "layout"), [(20, 5, Layout()), (7, 2, SEVERAL_HOPS), (1, 5, Layout())])
+@pytest.mark.parametrize(
+    ("window", "first_window", "layout"), [(20, 5, Layout()), (7, 2, SEVERAL_HOPS), (1, 5, Layout())]
+)
 def test_removed_words_equal_those_of_a_plain_scan(spark, window, first_window, layout):
     rng = random.Random(window)
     passages = [prose(rng, n) for n in (6, 7, 19, 20, 21, 45)] + [["ha"] * 30, ["tick", "tock"] * 15]
