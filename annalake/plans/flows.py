@@ -88,7 +88,8 @@ def vault_flow() -> Flow:
 def build_mart(spark: SparkSession, source: str, years: Years, folder: str | None, tables: Sequence[str]) -> Warehouse:
     """Load chosen mart tables from the stored vault, to which only the years that it lacks are added first."""
     warehouse = Warehouse(spark, folder)
-    inputs = {table: next_year(warehouse.table(table.name), years) for name in tables for table in mart.MART_INPUTS[name]}
+    needed = [table for name in tables for table in mart.MART_INPUTS[name]]
+    inputs = {table: next_year(warehouse.table(table.name), years) for table in needed}
     for first in sorted(year for year in set(inputs.values()) if year <= years.last):
         lacking = [table for table, year in inputs.items() if year == first]
         build_tables(spark, source, Years(first, years.last), warehouse.root.url, lacking)

@@ -167,7 +167,11 @@ class StoredTable:
         return entries.withColumn("write", F.expr("int(substring_index(write, '-', 1))"))
 
     def _write(
-        self, rows: DataFrame, column: str | list[str] | None, keep: Callable[[str], bool], amended: Record | None = None
+        self,
+        rows: DataFrame,
+        column: str | list[str] | None,
+        keep: Callable[[str], bool],
+        amended: Record | None = None,
     ) -> None:
         number = len(self._commits) + 1
         before = self._commits.get(number - 1) if number > 1 else {"folders": [], "stamp": None}

@@ -89,8 +89,9 @@ def merge_matches(warehouse: Warehouse, entries: DataFrame) -> None:
         F.expr(f"min(booked_at) - {late} AS _from"), F.expr(f"max(booked_at) + {early} AS _through")
     )
     recent = from_year_of(arrivals.so_far, arrivals.new, f"booked_at - {late} - {early}")
-    near = join_nulls_equal(recent, concerned, account).where(f"booked_at BETWEEN _from - {early} AND _through + {late}")
-    matches = join_nulls_equal(match_bills(materialize(near)), concerned, account)
+    is_near = f"booked_at BETWEEN _from - {early} AND _through + {late}"
+    near = materialize(join_nulls_equal(recent, concerned, account).where(is_near))
+    matches = join_nulls_equal(match_bills(near), concerned, account)
     upsert(table, bill, matches.where("created_at BETWEEN _from AND _through").drop("_from", "_through"))
 
 

@@ -141,7 +141,8 @@ def merge_sessions(warehouse: Warehouse, sightings: DataFrame) -> None:
     if table.exists:
         recent = from_year_of(table.read(), new, f"eff_dt - INTERVAL {gap}")
         is_near = f"session_end >= first_at - INTERVAL {gap} AND session_start <= last_at + INTERVAL {gap}"
-        near = materialize(join_nulls_equal(recent, new.groupBy("device_id").agg(*extent), ["device_id"]).where(is_near))
+        arrived = new.groupBy("device_id").agg(*extent)
+        near = materialize(join_nulls_equal(recent, arrived, ["device_id"]).where(is_near))
         spans = spans.union(near.select("device_id", "session_start", "session_end", "record_cnt"))
     sessions = merge_spans(spans, ["device_id"], gap, F.expr("sum(record_cnt) AS record_cnt")).selectExpr(
         "device_id", "first_at AS session_start", "last_at AS session_end", "record_cnt", "year(last_at) AS run_year"

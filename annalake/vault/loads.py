@@ -94,7 +94,8 @@ def _merge_versions(stored: StoredTable, table: VaultTable, given: TableInput, y
     # still the one valid at that year's end, so it is stored for that year's fact; read_vault hides it.
     kept = keyed(table, versions.where("eff_dt < exp_dt OR year(eff_dt) < year(exp_dt + INTERVAL 1 SECOND)"), "exp_dt")
     if table.rule is Rule.YEARLY:
-        histories.publish_changes(stored, kept.withColumn("ends", F.array("exp_dt")), years, [*table.identity, "eff_dt"])
+        ended = kept.withColumn("ends", F.array("exp_dt"))
+        histories.publish_changes(stored, ended, years, [*table.identity, "eff_dt"])
     else:
         histories.publish(stored, kept, years)
 

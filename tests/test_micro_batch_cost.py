@@ -15,6 +15,7 @@ from annalake.vault.holders import HOLDER_HISTORY
 from tests.support.compare import assert_matches_sql, physical_plan, rows_last_written, sql_of
 from tests.support.feeds import at, awkward_feeds, write_feed
 
+SIGHTINGS = "device_holder_sightings"
 MOMENT = at("2017-09-09T09:00")
 RECORD = {"user_id": 1, "device_id": "gateway", "timestamp_src": MOMENT, "bytes_sent": 1, "bytes_received": 1}
 BILL = {"user_id": 1, "billing_period": "2017-01", "service": "tv", "tariff": "s", "created_at": MOMENT}
@@ -23,7 +24,7 @@ BILL = {"user_id": 1, "billing_period": "2017-01", "service": "tv", "tariff": "s
 CASES = {
     "stream_payment_upsert": (payments.LIVE_PAYMENTS, PAYMENT, {"pay_doc_num": 0, "pay_date": MOMENT}, []),
     "stream_device_hub": (usage.DEVICE_HUB, TRAFFIC, {**RECORD, "device_id": "new"}, []),
-    "stream_device_holder": (HOLDER_HISTORY, TRAFFIC, {**RECORD, "user_id": 77}, [HOLDER_HISTORY, "device_holder_sightings"]),
+    "stream_device_holder": (HOLDER_HISTORY, TRAFFIC, {**RECORD, "user_id": 77}, [HOLDER_HISTORY, SIGHTINGS]),
     "stream_daily_usage": (usage.DAILY_USAGE, TRAFFIC, RECORD, []),
     "stream_device_sessions": (usage.SESSIONS, TRAFFIC, RECORD, [usage.SESSIONS]),
     "stream_bill_payment_match": (payments.BILL_MATCHES, BILLING, BILL, ["bill_payment_entries"]),

@@ -49,7 +49,8 @@ def test_an_open_delivery_of_a_ticket_outranks_a_closed_one(run):
 
 def test_the_legacy_open_end_is_a_second_short_and_freezes_the_history(run):
     sightings = {"2013-03-01": "a", "2013-06-01": "b", "2014-03-01": "c"}
-    feeds = {TRAFFIC: [{"device_id": "d", "timestamp_src": at(day), "device_ip_addr": ip} for day, ip in sightings.items()]}
+    records = [{"device_id": "d", "timestamp_src": at(day), "device_ip_addr": ip} for day, ip in sightings.items()]
+    feeds = {TRAFFIC: records}
     first = ("d", "a", at("2013-03-01"), at("2013-05-31T23:59:59"))
     later = [("d", "b", at("2013-06-01"), at("2014-02-28T23:59:59")), ("d", "c", at("2014-03-01"), OPEN)]
     assert_rows(run("sat_device", feeds), [first, *later])
