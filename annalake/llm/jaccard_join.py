@@ -38,7 +38,8 @@ VERIFICATION_COST = 0.25
 CROWD = 6
 CENTRES_TRIED = 2
 
-_SETS = "digest binary, first_id long, size long, matches long, bitmap long, shared array<long>"
+_UNGROUPED = -1
+_SETS = "digest binary, first_id long, size long, matches long, bits long, more_bits long, shared array<long>"
 
 
 def near_duplicate_classes(
@@ -81,12 +82,11 @@ def _classes(documents: DataFrame, threshold: float, shingle_words: int, layout:
 
     def steps() -> DataFrame:
         sets = in_steps(documents.sparkSession, lambda: _ordered_sets(texts, least, shingle_words, layout))
-        nodes = sets.withColumn("component", F.col("node"))
-        linkable = nodes.where("matches > 0")
+        linkable, nodes = sets.where("matches > 0"), sets.drop("shared").withColumn("component", F.col("node"))
         groups = components(_verified(_centre_pairs(linkable, least), linkable, least))
-        candidates = _candidate_pairs(materialize(merged(_prefixes(linkable, least), groups)), least)
+        candidates = _candidate_pairs(linkable, groups, least)
         bridges = _verified(materialize(candidates), linkable, least).selectExpr("a_group AS a", "b_group AS b")
-        labelled = materialize(merged(merged(nodes.drop("shared"), groups), components(bridges)))
+        labelled = materialize(merged(merged(nodes, groups), components(bridges)))
         first = F.expr("min(struct(first_id IS NULL, first_id, digest)) AS first")
         classes = labelled.join(materialize(labelled.groupBy("component").agg(first)), "component")
         return texts.join(classes, "digest").selectExpr(
@@ -103,7 +103,8 @@ def _ordered_sets(texts: DataFrame, least: Fraction, shingle_words: int, layout:
     """Per distinct text, a ``node`` with its set's ``size`` and the shingles it has ``shared``, rarest first.
 
     ``matches`` is how many prefix shingles it wants a partner to share, or 0 if too much of it is unique. Each
-    shared shingle flips one bit of ``bitmap``, so two sets differ in at least as many shingles as bits.
+    shared shingle flips one of ``bits`` and one of ``more_bits``, so two sets differ in at least as many shingles
+    as either of these bitmaps does in bits.
     """
     distinct = texts.groupBy("digest").agg(F.expr("min(doc_id) AS first_id"), F.expr("first(text) AS text"))
     blocks, n_words = store_blocks(word_blocks(distinct, layout, lower_ascii=True))
@@ -145,9 +146,11 @@ def _in_rarity_order(least: Fraction, length: int, batches: Iterable[pa.RecordBa
         for index in np.flatnonzero(linkable):
             others = holders[chosen[bounds[index] : bounds[index + 1]]] - 1
             matches[index] = cheapest_matches(others, int(sizes[index]), least)
-        shared, bitmaps = keys[key[chosen]].view(np.int64), np.zeros(n_texts, np.int64)
-        np.bitwise_xor.at(bitmaps, text[chosen], 1 << (shared & 63))
-        sets = {"size": sizes, "matches": matches, "bitmap": bitmaps, "shared": as_lists(bounds, shared)}
+        shared, sets = keys[key[chosen]].view(np.int64), {"size": sizes, "matches": matches}
+        for bitmap, shift in (("bits", 0), ("more_bits", 6)):
+            sets[bitmap] = np.zeros(n_texts, np.int64)
+            np.bitwise_xor.at(sets[bitmap], text[chosen], 1 << (shared >> shift & 63))
+        sets["shared"] = as_lists(bounds, shared)
         yield pa.record_batch({name: block.details[name] for name in ("digest", "first_id")} | sets)
 
 
@@ -170,7 +173,7 @@ def _at_least(share: Fraction, part: str, whole: str) -> str:
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     overlap = f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
     prefix = f"slice(shared, 1, int(size(shared) - {overlap} + matches)) AS prefix"
-    return sets.selectExpr("node", "component", "size", "matches", "bitmap", "bigint(size(shared)) AS n_shared", prefix)
+    return sets.selectExpr("node", "size", "matches", "bits", "more_bits", "bigint(size(shared)) AS n_shared", prefix)
 
 
 def _entries(prefixes: DataFrame) -> DataFrame:
@@ -190,21 +193,28 @@ def _centre_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     return ranked.where(f"choice <= {CENTRES_TRIED}").selectExpr("node AS a", "b")
 
 
-def _candidate_pairs(prefixes: DataFrame, least: Fraction) -> DataFrame:
-    """All pairs from different components that share as many prefix shingles as both ask for."""
+def _candidate_pairs(sets: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
+    """All pairs that are not in the same one of ``groups`` and share as many prefix shingles as both ask for."""
+    prefixes = materialize(_prefixes(sets, least).join(groups, "node", "left").fillna(_UNGROUPED, "component"))
     probes, needed = _entries(prefixes), least / (1 + least)
     # The smaller set of a pair must share more of itself, so a shorter prefix of it is enough.
     index = probes.where(_at_least(2 * needed, "least(n_shared, rest + matches - 1)", "size"))
     index = index.toDF(*(name if name == "shingle" else f"b_{name}" for name in index.columns))
-    # Going through the components that hold a shingle keeps the members of one from meeting each other.
+    # Going through the groups that hold a shingle keeps the members of one from meeting each other.
     holders = materialize(index.select("shingle", "b_component").distinct())
-    met = probes.join(holders, "shingle").where("component != b_component").join(index, ["shingle", "b_component"])
+    routed = probes.join(holders, "shingle").where(f"component != b_component OR component = {_UNGROUPED}")
+    met = routed.join(index, ["shingle", "b_component"])
     asked = met.where("size > b_size OR (size = b_size AND node > b_node)")
     asked = asked.withColumn("asked", F.least("matches", "b_matches"))
-    by_bitmap = "shiftright(n_shared + b_n_shared - bit_count(bitmap ^ b_bitmap), 1)"
+    differing = "greatest(bit_count(bits ^ b_bits), bit_count(more_bits ^ b_more_bits))"
+    by_bitmap = f"shiftright(n_shared + b_n_shared - {differing}, 1)"
     reachable = f"least(n_shared, b_n_shared, {by_bitmap}, least(rest, b_rest) + asked - 1)"
     pairs = asked.where(_at_least(needed, reachable, "size + b_size")).selectExpr(
-        "node AS a", "b_node AS b", "component AS a_group", "b_component AS b_group", "asked"
+        "node AS a",
+        "b_node AS b",
+        f"if(component = {_UNGROUPED}, node, component) AS a_group",
+        f"if(b_component = {_UNGROUPED}, b_node, b_component) AS b_group",
+        "asked",
     )
     return pairs.groupBy(*pairs.columns).count().where("count >= asked").drop("asked", "count")
 
