@@ -118,3 +118,20 @@ def benchmark_overlaps(spark: SparkSession, source: str) -> DataFrame:
     found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     details = ("bigint(size(item_ids)) AS n_items", "to_json(`overlaps`) AS `overlaps`")
     return found.selectExpr("doc_id", "contaminated", *details)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        embedding_near_duplicates,
+        repeated_lines,
+        quality_scores,
+        token_digests,
+        shard_manifest,
+        document_near_duplicates,
+        personal_data,
+        language_model_scores,
+        repeated_passages,
+        benchmark_overlaps,
+    )
+}

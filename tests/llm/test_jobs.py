@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from annalake.llm import jobs, sql
+from annalake.llm.__main__ import main
 from annalake.llm.corpus import read_table
 from annalake.session import materialize, shared_folder
 from tests.llm.support import bag, documents, odd_documents
@@ -30,6 +31,11 @@ def test_job_equals_its_sql(spark, sample, job):
     assert bag(found) == bag(expected.fetchall())
 
 
+def test_the_command_line_writes_a_jobs_result(spark, sample, tmp_path):
+    main(["benchmark_overlaps", "--source", sample, "--output", str(tmp_path / "result")])
+    assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(jobs.benchmark_overlaps(spark, sample))
+
+
 def sentences(seed, count):
     """Made-up prose."""
     rng, syllables = random.Random(seed), "th an er on re in ed nd ha at en es or nt ea ti".split()
