@@ -57,11 +57,11 @@ def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out from learning."""
+    """Each document's quality score and prediction, and whether its label was held out from learning."""
     scores = score_quality(read_table(spark, source, "documents"), quality_model(spark, source))
-    verdict = f"int(score >= {ACCEPTED_SCORE}D) AS predicted"
+    prediction = f"int(score >= {ACCEPTED_SCORE}D) AS predicted"
     counts = ("n_lines", "bigint(size(bad_lines)) AS n_bad_lines")
-    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", verdict, *counts)
+    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", prediction, *counts)
 
 
 def token_digests(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -3,14 +3,15 @@
 A window can only repeat if every shorter window inside it does (Karp, Miller and Rosenberg, "Rapid
 identification of repeated patterns in strings, trees and arrays", 1972). So the first level counts all short
 windows, and each later one looks at windows of twice the length, inside the passages that have repeated so
-far. Only those passages are written on, and the work ends early once none is left.
+far. Only those passages are written on, and the doubling ends when none is left. Removal can stop at its own
+window, since every longer repeat is made of repeated windows of that length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ from annalake.llm.blocks import BLOCK_SCHEMA, Block, BlockTable, read_blocks, st
 from annalake.llm.corpus import DOCUMENT_KEY, LAST_ID, in_steps, texts_of, with_findings
 from annalake.llm.totals import Entries, Layout, corpus_totals, read_totals
 from annalake.llm.words import owners, window_hashes, window_starts
+from annalake.operators.combine import union_all
 from annalake.session import materialize
 
-_SPANS = "doc_id long, text_hash long, start long, end long"
+_KEYS = "doc_id long, text_hash long"
+_SPANS = f"{_KEYS}, start long, end long"
 
 
 def remove_repeated_passages(
@@ -47,13 +50,7 @@ def remove_repeated_passages(
         lengths.insert(0, (lengths[0] + 1) // 2)
 
     def steps() -> DataFrame:
-        whole = texts_of(documents).selectExpr("*", "monotonically_increasing_id() AS row", "0L AS start")
-        passages = store_blocks(word_blocks(whole, layout))
-        for length, doubled in pairwise(lengths):
-            if not passages.n_words:
-                break
-            counted = _with_totals(passages, partial(_occurrences, length), np.add, layout)
-            passages = store_blocks(counted.mapInArrow(partial(_survivors, length, doubled), BLOCK_SCHEMA))
+        *_, passages = _levels(documents, lengths, layout)
         dated = _with_totals(passages, partial(_first_documents, window), np.minimum, layout)
         spans = dated.mapInArrow(partial(_later_spans, window), _SPANS)
         return spans.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS removed"))
@@ -74,6 +71,49 @@ def remove_repeated_passages(
     )
 
 
+def longest_repeats(documents: DataFrame, first_window: int = 5, layout: Layout = Layout()) -> DataFrame:
+    """One row per row of ``documents``: ``doc_id`` and its longest ``window`` that occurs twice in the corpus.
+
+    Windows double from ``first_window`` until none repeats, which shows what a choice of window would remove.
+    It is 0 without any repeat, as for null and empty texts. Repeated rows repeat each other; ids are passed on.
+    """
+    if first_window < 1:
+        raise ValueError("a window needs at least one word")
+
+    def steps() -> DataFrame:
+        lengths = (first_window << level for level in count())
+        whole, *repeated = _levels(documents, lengths, layout, keeps_short=True)
+        holders = [
+            passages.rows.mapInArrow(_holders, _KEYS).withColumn("window", F.lit(first_window << level))
+            for level, passages in enumerate(repeated or [BlockTable(whole.rows.limit(0), 0)])
+        ]
+        return union_all(holders).groupBy(*DOCUMENT_KEY).agg(F.expr("max(window) AS window"))
+
+    found = with_findings(documents.select("doc_id", "text"), in_steps(documents.sparkSession, steps))
+    return found.selectExpr("doc_id", "coalesce(window, 0) AS window")
+
+
+def _levels(
+    documents: DataFrame, lengths: Iterable[int], layout: Layout, keeps_short: bool = False
+) -> Iterator[BlockTable]:
+    """The candidate passages for each of the window ``lengths``, from whole texts on, until none survives.
+
+    Repeated passages that cannot hold the next window are left out, unless ``keeps_short``.
+    """
+    whole = texts_of(documents).selectExpr("*", "monotonically_increasing_id() AS row", "0L AS start")
+    yield (passages := store_blocks(word_blocks(whole, layout)))
+    for length, doubled in pairwise(lengths):
+        if not passages.n_words:
+            return
+        counted = _with_totals(passages, partial(_occurrences, length), np.add, layout)
+        survivors = partial(_survivors, length, length if keeps_short else doubled)
+        yield (passages := store_blocks(counted.mapInArrow(survivors, BLOCK_SCHEMA)))
+
+
+def _holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (block.details.select(DOCUMENT_KEY) for block, _ in read_blocks(batches))
+
+
 def _with_totals(passages: BlockTable, entries_of: partial, aggregate: np.ufunc, layout: Layout) -> DataFrame:
     totals = materialize(corpus_totals(passages.rows, entries_of, aggregate, passages.n_words, layout))
     return passages.rows.join(totals, "block")
@@ -90,15 +130,15 @@ def _occurrences(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Ent
         yield row["block"].as_py(), *np.unique(_windows(block, length)[1], return_counts=True)
 
 
-def _survivors(length: int, doubled: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each block down to the stretches of ``doubled`` or more words in which every window repeats."""
+def _survivors(length: int, fewest: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each block down to the stretches of ``fewest`` or more words in which every window repeats."""
     for block, row in read_blocks(batches):
         starts, hashes = _windows(block, length)
         starts = starts[read_totals(row["totals"])[np.unique(hashes, return_inverse=True)[1]] > 1]
         passage = owners(block.bounds)[starts]
         first, last = _runs(passage, starts, 1)
         sizes = starts[last] - starts[first] + length
-        first, sizes = first[sizes >= doubled], sizes[sizes >= doubled]
+        first, sizes = first[sizes >= fewest], sizes[sizes >= fewest]
         if len(first):
             yield block.excerpts(_places(block, passage[first], starts[first]), starts[first], sizes).to_row()
 

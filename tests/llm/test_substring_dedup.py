@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from annalake.llm.substring_dedup import remove_repeated_passages
+from annalake.llm.substring_dedup import longest_repeats, remove_repeated_passages
 from annalake.llm.totals import Layout
 from tests.llm.support import SEVERAL_HOPS, bag, documents, edited, odd_documents, prose, words_of
 
@@ -56,6 +56,16 @@ def test_doubling_ends_when_no_candidate_survives(spark, written_steps):
     assert [size > 0 for _, columns, size in written_steps if "codes" in columns] == [True, False]
 
 
+def test_doubling_goes_on_to_each_documents_longest_repeat(spark):
+    words = [f"w{n}" for n in range(200)]
+    rows = [(size, " ".join(words[:size])) for size in (4, 5, 9, 10, 39, 170, 200)]
+    odd = [(None, None), (0, ""), (1, "a b c d e"), (1, "a b c d e"), (2, "ha " * 21)]
+    expected = [(4, 0), (5, 5), (9, 5), (10, 10), (39, 20), (170, 160), (200, 160)]
+    found = longest_repeats(documents(spark, rows + odd))
+    assert bag(found) == bag([*expected, (None, 0), (0, 0), (1, 5), (1, 5), (2, 20)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows))) == bag([(1, 0, 0, [], "")] * len(rows))
+    assert bag(longest_repeats(documents(spark, rows))) == bag([(1, 0)] * len(rows))
