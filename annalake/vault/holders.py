@@ -8,7 +8,6 @@ a late record only concerns the partitions from its own year on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from annalake.functions.calendar import closing_year
 from annalake.operators.skew import size_up
