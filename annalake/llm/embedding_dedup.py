@@ -31,9 +31,7 @@ from annalake.session import materialize
 # A task compares this many vectors with a block at a time.
 STRIP_ROWS = 128
 
-_CODED = (
-    "family long, node long, copies long, vector array<double>, code binary, factor double, buckets array<long>"
-)
+_CODED = "family long, node long, copies long, vector {}, code binary, factor double, buckets array<long>"
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
              AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -92,7 +90,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     non-finite component. Repeated rows are linked with each other and get the same result. A null id counts as
     the largest. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "CAST(embedding AS array<double>) AS vector")
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding AS vector")
 
     def steps() -> DataFrame:
         equal = rows.where(_USABLE).groupBy("label", "vector")
@@ -134,7 +132,8 @@ def _coded(nodes: DataFrame, search: Search) -> DataFrame:
                 }
                 yield pa.record_batch({name: alike[name] for name in ("family", "node", "copies", "vector")} | coded)
 
-    return sized.select("family", "node", "copies", "vector", "dimension", "planes").mapInArrow(encode, _CODED)
+    schema = _CODED.format(nodes.schema["vector"].dataType.simpleString())
+    return sized.select("family", "node", "copies", "vector", "dimension", "planes").mapInArrow(encode, schema)
 
 
 def _buckets(units: np.ndarray, planes: int, search: Search) -> np.ndarray:
@@ -207,7 +206,7 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
