@@ -22,6 +22,7 @@ from annalake.session import materialize, start_session
 from annalake.sources.feeds import FeedSchemaError
 from annalake.sources.tables import MissingTableError, Warehouse
 from annalake.streaming.micro_batches import Pace
+from annalake.vault.loads import UnreadablePeriodError
 
 # Enough rows to show a report with one row per table in full.
 MOST_TABLES = 1000
@@ -197,5 +198,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("annalake").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (AnalysisException, FeedSchemaError, LoadOrderError, MissingTableError) as refusal:
+    except (AnalysisException, FeedSchemaError, LoadOrderError, MissingTableError, UnreadablePeriodError) as refusal:
         raise SystemExit(f"annalake: {refusal}") from refusal

@@ -24,6 +24,13 @@ from annalake.vault.staging import content_columns, dated, keyed, observations,
 
 REJECTED_PERIODS = "rejected_billing_periods"
 
+# Set this to "true" for a run to stop at an unreadable billing period, instead of setting it aside.
+STRICT_PERIODS = "spark.annalake.strictPeriods"
+
+
+class UnreadablePeriodError(ValueError):
+    """A run with ``STRICT_PERIODS`` has met a billing period that it cannot read."""
+
 
 def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input: ReadInput) -> None:
     """Load ``years`` into one table by its rule."""
@@ -43,9 +50,17 @@ def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input
 
 
 def load_rejected_periods(warehouse: Warehouse, years: Years, table: VaultTable, read_input: ReadInput) -> None:
-    """Set aside the billing periods that ``table`` cannot read, with the number of rows naming each."""
+    """Set aside the billing periods that ``table`` cannot read, with the number of rows naming each.
+
+    With ``STRICT_PERIODS``, any such period but a null one fails this load. The run then stops before the mart,
+    and can be resumed without the setting.
+    """
     unreadable = read_input(warehouse, table, years).rows.where(period_month().isNull())
     rejected = unreadable.groupBy("billing_period", "run_year").agg(F.expr("count(*) AS row_count"))
+    if warehouse.spark.conf.get(STRICT_PERIODS, "false").lower() == "true":
+        first = rejected.dropna(subset="billing_period").orderBy("run_year", "billing_period").first()
+        if first is not None:
+            raise UnreadablePeriodError(f"cannot read the billing period {first.billing_period!r} of {first.run_year}")
     warehouse.table(REJECTED_PERIODS).replace_partitions(rejected, "run_year", years)
 
 

@@ -5,6 +5,11 @@ import pytest
 
 from annalake.catalog import JOBS
 from annalake.cli import main
+from annalake.sources.feeds import BILLING
+from annalake.sources.tables import Warehouse
+from annalake.vault.loads import REJECTED_PERIODS, STRICT_PERIODS
+from tests.support.compare import assert_rows
+from tests.support.feeds import at, write_feeds
 
 
 def test_jobs_are_listed_with_what_they_do(capsys):
@@ -46,6 +51,23 @@ def test_a_refused_load_ends_with_a_message(spark, tmp_path):
         main(["load-vault", "--warehouse", str(tmp_path)])
 
 
+def test_a_strict_run_stops_at_an_unreadable_period_and_can_be_resumed(spark, tmp_path):
+    periods = [("2013-02", 2013), (None, 2013), ("n/a", 2014)]
+    bills = [{"user_id": 1, "billing_period": period, "created_at": at(f"{year}-03-01")} for period, year in periods]
+    folder = str(tmp_path / "warehouse")
+    command = ["run", "sat_billing_per", "--source", write_feeds(tmp_path, {BILLING: bills}), "--warehouse", folder]
+    strict, later_years = ["--conf", f"{STRICT_PERIODS}=true"], ["--first-year", "2014"]
+    try:
+        main([*command, *strict, "--last-year", "2013"])
+        with pytest.raises(SystemExit, match="cannot read the billing period 'n/a' of 2014"):
+            main([*command, *strict, *later_years])
+    finally:
+        spark.conf.unset(STRICT_PERIODS)
+    main([*command, *later_years])
+    rejected = Warehouse(spark, folder).read(REJECTED_PERIODS).dropna()
+    assert_rows(rejected.select("billing_period", "run_year", "row_count"), [("n/a", 2014, 1)])
+
+
 def test_stored_histories_can_be_audited(spark, sample, tmp_path, capsys):
     with pytest.raises(SystemExit, match="holds no vault table"):
         main(["audit", "--warehouse", str(tmp_path)])
