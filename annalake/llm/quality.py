@@ -6,6 +6,7 @@ a probability of being good, and a document scores the mean of these, weighted b
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ ACCEPTED_SCORE = 0.3
 # Classes of ASCII characters. All other ASCII characters form a further class, and all other bytes the last.
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-")
 
+# A document with more than this share of the sample's lines would crowd the others out of it.
+LARGEST_SHARE = 0.1
+
 _SCORES = "doc_id long, score double, n_lines long, bad_lines array<int>"
 
 
@@ -62,8 +66,9 @@ def fit_quality_model(
     """Learn from ``labels``, which gives the ``quality`` of some ``doc_id`` as 1 for good or 0 for bad.
 
     The sample takes whole labelled documents in the order of a hash, up to ``sample_documents`` of them and up to
-    ``sample_lines`` lines in all; only their features leave the executors. Each line inherits its document's
-    label. The documents are chained in twos, so that the field also sees the label change within a chain.
+    ``sample_lines`` lines in all, of which none may hold more than ``LARGEST_SHARE``. Only their features leave
+    the executors. Each line inherits its document's label. The documents are chained in twos, so that the field
+    also sees the label change within a chain.
 
     Labels that are null, contradict each other or name no document are left out, and repeated rows count once.
     With nothing to learn from, the result is the model without weights.
@@ -75,7 +80,8 @@ def fit_quality_model(
     described = marked.selectExpr("xxhash64(doc_id, text_hash) AS turn", "quality", "text").mapInArrow(
         _described, "turn long, quality double, n_lines long, features array<double>"
     )
-    described = materialize(described.where(f"n_lines BETWEEN 1 AND {sample_lines}").dropDuplicates(["turn"]))
+    most_lines = math.ceil(LARGEST_SHARE * sample_lines)
+    described = materialize(described.where(f"n_lines BETWEEN 1 AND {most_lines}").dropDuplicates(["turn"]))
     turns = described.select("turn", "n_lines").orderBy("turn").limit(sample_documents).toArrow()
     fitting = turns["turn"].to_numpy()[np.cumsum(turns["n_lines"].to_numpy()) <= sample_lines]
     if not len(fitting):

@@ -84,5 +84,12 @@ def test_unusable_labels_and_the_sample_bounds(spark):
     assert score_quality(table.where("doc_id = 2"), QualityModel()).first().score == 0.5
 
 
+def test_one_long_document_does_not_crowd_out_the_sample(spark):
+    rows = [(id_, GOOD if id_ % 2 else BAD) for id_ in range(40)]
+    labels = spark.createDataFrame([(id_, id_ % 2) for id_ in range(42)], "doc_id long, quality int")
+    with_long = fit_quality_model(documents(spark, [*rows, (41, "\n".join([GOOD] * 99))]), labels, sample_lines=100)
+    assert with_long == fit_quality_model(documents(spark, rows), labels, sample_lines=100)
+
+
 def test_empty_table(spark, model):
     assert drop_low_quality(documents(spark, []), model).isEmpty()
