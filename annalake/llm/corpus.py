@@ -21,6 +21,9 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 # Where the order of documents matters, those without an id come last.
 LAST_ID = 2**63 - 1
 
+# The text as Python can take it: never null, and with replacement characters for bytes that are not UTF-8.
+VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
+
 _KEY_COLUMNS = ("CAST(doc_id AS BIGINT) AS doc_id", "xxhash64(coalesce(text, '')) AS text_hash")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,8 +39,8 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Like ``keyed_texts``, but fit for Python: bytes that are not UTF-8 become replacement characters."""
-    return keyed_texts(documents).withColumn("text", F.make_valid_utf8("text"))
+    """Like ``keyed_texts``, but fit for Python."""
+    return documents.selectExpr(*_KEY_COLUMNS, f"{VALID_TEXT} AS text")
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:

@@ -10,7 +10,6 @@ import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.llm import crf
-from annalake.llm.corpus import texts_of, unchanged
+from annalake.llm.corpus import VALID_TEXT, texts_of
 from annalake.llm.words import as_lists, bounds_of, bytes_of, chunks, owners, split_words
 from annalake.session import materialize
 
@@ -90,7 +89,8 @@ def fit_quality_model(
     sample = described.where(F.col("turn") <= int(fitting[-1])).toArrow().sort_by("turn")
     n_lines = sample["n_lines"].to_numpy()
     chains = np.append(bounds_of(n_lines)[:-1:2], n_lines.sum())
-    features = _with_neighbours(pc.list_flatten(sample["features"]).to_numpy().reshape(chains[-1], -1), chains)
+    own = pc.list_flatten(sample["features"]).to_numpy().reshape(chains[-1], -1)
+    features = np.hstack([own[view] for view in _neighbourhood(chains)])
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
     standard = np.column_stack([(features - centre) / spread, np.ones(len(features))])
     fitted, coupling = crf.fit(standard, np.repeat(sample["quality"].to_numpy(), n_lines), chains, penalty)
@@ -116,20 +116,24 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, accepted: float = ACCEPTED_SCORE) -> DataFrame:
-    """The rows to which ``score_quality`` gives at least ``accepted``, with all their columns. Nothing is shuffled."""
-    rows = documents.selectExpr("struct(*) AS document", "make_valid_utf8(coalesce(text, '')) AS text")
-    return unchanged(rows.mapInArrow(partial(_accepted, model, accepted), rows.drop("text").schema))
+    """The rows to which ``score_quality`` gives at least ``accepted``, with all their columns, of whatever type.
 
+    Nothing is shuffled, and only the texts are sent to Python.
+    """
 
-def _accepted(model: QualityModel, accepted: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        yield chunk.drop_columns("text").filter(_scores(model, chunk["text"])["score"] >= accepted)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = (_scores(model, chunk["text"])["score"] for chunk in chunks([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
+
+    return documents.where(score(F.expr(VALID_TEXT)) >= accepted)
 
 
 def _scores(model: QualityModel, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     lines = _lines(texts)
-    features = _with_neighbours(lines.features, lines.bounds)
-    evidence = features @ np.array(model.weights or np.zeros(features.shape[1])) + model.bias
+    views = _neighbourhood(lines.bounds)
+    weights = np.reshape(model.weights or np.zeros(len(views) * lines.features.shape[1]), (len(views), -1))
+    evidence = model.bias + sum((lines.features @ own)[view] for own, view in zip(weights, views))
     good, text = crf.marginals(evidence, model.coupling, lines.bounds), owners(lines.bounds)
     total = np.bincount(text, lines.lengths, len(texts))
     return {
@@ -187,8 +191,7 @@ def _word_features(lines: pa.Array) -> list[np.ndarray]:
     return [1 / n_words, np.minimum(np.log(n_words) / 6, 1), *shares]
 
 
-def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each line's features beside those of the lines before and after it. At the edge, a line is its own neighbour."""
-    line, chain = np.arange(len(features)), owners(bounds)
-    before, after = np.maximum(line - 1, bounds[chain]), np.minimum(line + 1, bounds[chain + 1] - 1)
-    return np.hstack([features, features[before], features[after]])
+def _neighbourhood(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index of each line, of the one before and of the one after it. At the edge, a line is its own neighbour."""
+    line, chain = np.arange(bounds[-1]), owners(bounds)
+    return line, np.maximum(line - 1, bounds[chain]), np.minimum(line + 1, bounds[chain + 1] - 1)

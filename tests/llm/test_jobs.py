@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from annalake.llm import jobs, sql
@@ -74,6 +75,29 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, sample, stage):
     assert stage(spark, documents(spark, []), sample).isEmpty()
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_filters_pass_on_columns_of_any_type_and_broken_text(spark, sample, name):
+    extras = {
+        "tags": "map('a', array(1, NULL))",
+        "price": "1.50BD",
+        "raw": "X'00FF'",
+        "seen": "TIMESTAMP '2021-03-14 03:30:00.000001'",
+        "ancient": "DATE '0001-01-01'",
+        "age": "INTERVAL '1-2' YEAR TO MONTH",
+        "meta": """parse_json('{"a": 1}')""",
+        "nested": "named_struct('text', 1, 'doc_id', double('nan'))",
+        "doc_id": "int(doc_id)",
+        # A made-up fault: a byte that is not UTF-8.
+        "text": "concat(left(text, 9), string(X'FF'), substr(text, 10))",
+    }
+    rows = [(id_, " ".join(sentences(id_, 3))) for id_ in (6, 7, 7)]
+    docs = documents(spark, rows).drop("n_chars").withColumns({key: F.expr(value) for key, value in extras.items()})
+    kept = dict(corpus_pipeline.STAGES)[name](spark, materialize(docs), sample)
+    contents = ("to_json(struct(* EXCEPT (text)))", "hex(text)")
+    assert kept.dtypes == docs.dtypes
+    assert set(bag(kept.selectExpr(*contents))) == set(bag(docs.selectExpr(*contents)))
+
+
 def test_a_run_encodes_most_documents_and_leaves_only_its_result(spark, sample):
     def stored():
         return {file.parent for file in Path(shared_folder(spark).removeprefix("file:")).rglob("*.parquet")}
