@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from annalake.operators.combine import join_nulls_equal
 from annalake.session import materialize_last
@@ -58,11 +59,15 @@ def unchanged(joined: DataFrame) -> DataFrame:
 
 
 def rewritten(joined: DataFrame, text: str) -> DataFrame:
-    """Like ``unchanged``, with the column ``text`` as the new text; an ``n_chars`` column is kept true."""
+    """Like ``unchanged``, with the column ``text`` as the new text.
+
+    Where the text has changed, an ``n_chars`` of type int or bigint gets its new length. Any other is left alone.
+    """
     document = F.col("document").withField("text", F.col(text))
     fields = joined.schema["document"].dataType
-    if "n_chars" in fields.names:
-        document = document.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+    if "n_chars" in fields.names and fields["n_chars"].dataType in (IntegerType(), LongType()):
+        is_same = F.col(text).eqNullSafe(F.col("document.text"))
+        document = document.withField("n_chars", F.when(is_same, F.col("document.n_chars")).otherwise(F.length(text)))
     return unchanged(joined.select(document.alias("document")))
 
 

@@ -55,6 +55,14 @@ def test_hand_worked_documents_keep_their_columns(spark):
     assert bag(kept) == bag(expected)
 
 
+@pytest.mark.parametrize(("given", "expected"), [("-1", [-1, 3]), ("1Y", [1, 1]), ("array(0)", [[0], [0]])])
+def test_only_a_real_length_of_a_changed_text_is_updated(spark, given, expected):
+    table = documents(spark, [(1, "old " * 50), (2, "old\nnew")]).selectExpr("doc_id", "text", f"{given} AS n_chars")
+    kept = drop_repeated_lines(table, counters=4)
+    assert kept.dtypes == table.dtypes
+    assert [row.n_chars for row in kept.orderBy("doc_id").collect()] == expected
+
+
 def test_a_large_group_needs_neither_all_its_pairs_nor_python(spark, written_steps):
     rng = random.Random(2)
     original = [f"w{n}" for n in range(40)]
