@@ -16,8 +16,9 @@ from functools import partial
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from annalake.llm.corpus import texts_of
+from annalake.llm.corpus import VALID_TEXT, rewritten, texts_of
 from annalake.llm.words import chunks
 
 # Kinds that are known by their shape alone, and kinds that need a scheme or a cue word before them.
@@ -84,6 +85,22 @@ def mask_pii(documents: DataFrame) -> DataFrame:
     return texts_of(documents).drop("text_hash").mapInArrow(partial(_scan, True), f"{_SPANS}, text string")
 
 
+def drop_pii(documents: DataFrame) -> DataFrame:
+    """``documents`` with all their rows and columns, and the texts of ``mask_pii``.
+
+    A text without spans is unchanged, also if it is null. Only the texts are sent to Python.
+    """
+
+    @F.arrow_udf("string")
+    def masked_or_null(texts: pa.Array) -> pa.Array:
+        anchors = _anchors()
+        each = (text.as_py() for text in texts)
+        return pa.array((_masked(text, spans) if (spans := _spans(anchors, text)) else None for text in each), "string")
+
+    masked = F.coalesce(masked_or_null(F.expr(VALID_TEXT)), "text")
+    return rewritten(documents.select(F.struct("*").alias("document"), masked.alias("masked")), "masked")
+
+
 def _scan(masking: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchors = _anchors()
     for chunk in chunks(batches):

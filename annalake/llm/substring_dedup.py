@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.llm.blocks import BLOCK_SCHEMA, Block, BlockTable, read_blocks, store_blocks, word_blocks
-from annalake.llm.corpus import DOCUMENT_KEY, LAST_ID, in_steps, texts_of, with_findings
+from annalake.llm.corpus import DOCUMENT_KEY, LAST_ID, in_steps, rewritten, texts_of, with_findings
 from annalake.llm.totals import Entries, Layout, corpus_totals, read_totals
 from annalake.llm.words import owners, window_hashes, window_starts
 from annalake.operators.combine import union_all
@@ -28,6 +28,10 @@ from annalake.session import materialize
 _KEYS = "doc_id long, text_hash long"
 _SPANS = f"{_KEYS}, start long, end long"
 
+# The ``words`` that lie between the ``removed`` stretches.
+_KEPT_WORDS = """flatten(zip_with(array_prepend(removed.end, 0L), array_append(removed.start, bigint(size(words))),
+                                  (start, end) -> slice(words, int(start) + 1, int(end - start))))"""
+
 
 def remove_repeated_passages(
     documents: DataFrame, window: int = 20, first_window: int = 5, layout: Layout = Layout()
@@ -43,34 +47,37 @@ def remove_repeated_passages(
     A null text has no words. A null id comes after all others. Of rows with equal ids, repeated rows among them,
     none is earlier than another. Other columns are ignored, and an empty table gives an empty result.
     """
-    if min(window, first_window) < 1:
-        raise ValueError("a window needs at least one word")
-    lengths = [window]
-    while lengths[0] > first_window:
-        lengths.insert(0, (lengths[0] + 1) // 2)
-
-    def steps() -> DataFrame:
-        *_, passages = _levels(documents, lengths, layout)
-        dated = _with_totals(passages, partial(_first_documents, window), np.minimum, layout)
-        spans = dated.mapInArrow(partial(_later_spans, window), _SPANS)
-        return spans.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS removed"))
-
-    marked = with_findings(documents.select("doc_id", "text"), in_steps(documents.sparkSession, steps)).selectExpr(
+    stretches = _removed_stretches(documents, window, first_window, layout)
+    marked = with_findings(documents.select("doc_id", "text"), stretches).selectExpr(
         "doc_id",
         r"array_remove(split(coalesce(document.text, ''), '\\s'), '') AS words",
         "coalesce(removed, array()) AS removed",
     )
-    gaps = """zip_with(array_prepend(removed.end, 0L), array_append(removed.start, bigint(size(words))),
-                       (start, end) -> slice(words, int(start) + 1, int(end - start)))"""
     return marked.selectExpr(
         "doc_id",
         "bigint(size(words)) AS n_words",
         "aggregate(removed, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed",
         "removed",
-        f"array_join(flatten({gaps}), ' ') AS text",
+        f"array_join({_KEPT_WORDS}, ' ') AS text",
     )
 
 
+def drop_repeated_passages(
+    documents: DataFrame, window: int = 20, first_window: int = 5, layout: Layout = Layout()
+) -> DataFrame:
+    """``documents`` with all their columns, but without the words that ``remove_repeated_passages`` removes.
+
+    A word takes the white space after it along, and all other white space stays, so lines and paragraphs survive.
+    A document that loses all its words goes. One that loses none is unchanged, also if its text is null or empty.
+    """
+    found = with_findings(documents, _removed_stretches(documents, window, first_window, layout))
+    spaced = found.withColumn("words", F.expr(r"regexp_extract_all(nvl2(removed, document.text, ''), r'\S+\s*', 0)"))
+    rest = rf"concat(regexp_extract(document.text, r'\A\s*', 0), array_join({_KEPT_WORDS}, ''))"
+    has_words_left = "removed IS NULL OR removed[0].end - removed[0].start < size(words)"
+    cleaned = spaced.where(has_words_left).withColumn("rest", F.expr(f"nvl2(removed, {rest}, document.text)"))
+    return rewritten(cleaned, "rest")
+
+
 def longest_repeats(documents: DataFrame, first_window: int = 5, layout: Layout = Layout()) -> DataFrame:
     """One row per row of ``documents``: ``doc_id`` and its longest ``window`` that occurs twice in the corpus.
 
@@ -93,6 +100,23 @@ def longest_repeats(documents: DataFrame, first_window: int = 5, layout: Layout
     return found.selectExpr("doc_id", "coalesce(window, 0) AS window")
 
 
+def _removed_stretches(documents: DataFrame, window: int, first_window: int, layout: Layout) -> DataFrame:
+    """For each document that loses words, the ``removed`` stretches in order. No two of them touch."""
+    if min(window, first_window) < 1:
+        raise ValueError("a window needs at least one word")
+    lengths = [window]
+    while lengths[0] > first_window:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+
+    def steps() -> DataFrame:
+        *_, passages = _levels(documents, lengths, layout)
+        dated = _with_totals(passages, partial(_first_documents, window), np.minimum, layout)
+        spans = dated.mapInArrow(partial(_later_spans, window), _SPANS)
+        return spans.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS removed"))
+
+    return in_steps(documents.sparkSession, steps)
+
+
 def _levels(
     documents: DataFrame, lengths: Iterable[int], layout: Layout, keeps_short: bool = False
 ) -> Iterator[BlockTable]:

@@ -7,8 +7,8 @@ import random
 import re
 
 from annalake.llm.jobs import personal_data
-from annalake.llm.pii import SHAPED_KINDS, find_pii, mask_pii
-from tests.llm.support import bag, documents, odd_documents
+from annalake.llm.pii import SHAPED_KINDS, drop_pii, find_pii, mask_pii
+from tests.llm.support import bag, documents, odd_documents, plan_of
 
 
 def digits(text):
@@ -82,3 +82,14 @@ def test_the_job_counts_and_digests_the_spans(spark, sample):
 
 def test_empty_table(spark):
     assert mask_pii(documents(spark, [])).isEmpty()
+
+
+def test_dropping_personal_data_keeps_all_rows_and_columns(spark):
+    # The address is made up for the test.
+    untouched, found = [(1, None), (2, ""), (None, "nothing here")], (3, "write to\nann@example.org é")
+    cleaned = drop_pii(documents(spark, [*untouched, found, found]))
+    expected = documents(spark, [*untouched, *[(3, "write to\n[EMAIL] é")] * 2])
+    assert cleaned.dtypes == expected.dtypes
+    assert bag(cleaned) == bag(expected)
+    assert plan_of(cleaned).count("masked_or_null(") == 1
+    assert drop_pii(documents(spark, [])).isEmpty()

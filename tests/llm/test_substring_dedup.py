@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from annalake.llm.substring_dedup import longest_repeats, remove_repeated_passages
+from annalake.llm.substring_dedup import drop_repeated_passages, longest_repeats, remove_repeated_passages
 from annalake.llm.totals import Layout
 from tests.llm.support import SEVERAL_HOPS, bag, documents, edited, odd_documents, prose, words_of
 
@@ -69,3 +69,13 @@ def test_doubling_goes_on_to_each_documents_longest_repeat(spark):
 def test_tables_without_words(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows))) == bag([(1, 0, 0, [], "")] * len(rows))
     assert bag(longest_repeats(documents(spark, rows))) == bag([(1, 0)] * len(rows))
+
+
+def test_dropping_passages_keeps_the_spacing_and_the_columns(spark):
+    untouched = [(1, " a b\tc\n d "), (5, None), (6, ""), (7, " \n"), (None, "b c")]
+    rows = [(2, "\tx\n\na b c y  z\n"), (3, "a  b c d\n"), *[(4, "a b c\nnew\r\nb c d")] * 2, (8, "a b c b c d")]
+    kept = drop_repeated_passages(documents(spark, [*untouched, *rows]), window=3, first_window=2)
+    expected = documents(spark, [*untouched, (2, "\tx\n\ny  z\n"), *[(4, "new\r\n")] * 2])
+    assert kept.dtypes == expected.dtypes
+    assert bag(kept) == bag(expected)
+    assert drop_repeated_passages(documents(spark, [])).isEmpty()
