@@ -82,7 +82,7 @@ def in_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a block. No result may depend on it."""
+    """Change a setting of the session for the length of a block."""
     usual = spark.conf.get(name)
     spark.conf.set(name, value)
     try:

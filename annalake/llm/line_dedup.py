@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annalake.llm.corpus import DOCUMENT_KEY, LAST_ID, in_steps, keyed_texts, rewritten, setting, with_findings
@@ -22,13 +23,9 @@ from annalake.session import materialize
 # a counter look commoner than they are. That can add candidates, but never changes the result.
 COUNTERS = 2**20
 
-# A word that occurs more often than this may be the mark of a large group of similar lines.
+# A word that occurs in more lines than this may be the mark of a large group of similar lines.
 CROWD = 200
 
-# A count on a logarithmic scale that fits a byte.
-_GRADE = "least(floor(3 * log2({})), 127)"
-_IS_CROWDED = f"shiftright(word, 32) > {_GRADE.format(CROWD)}"
-
 _LENGTH_CLASS = "int(log2({}))"
 
 # The bitmap says little about a long line. Its prefix is therefore a word longer, and a partner must share two.
@@ -67,8 +64,8 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, counters:
 
 
 def _deduplicated(documents: DataFrame, threshold: float, counters: int) -> DataFrame:
-    if not 0 < threshold <= 1 or counters.bit_count() != 1:
-        raise ValueError("threshold must be above 0 and at most 1, and counters a power of two")
+    if not 0 < threshold <= 1 or counters.bit_count() != 1 or not 2 <= counters <= 2**26:
+        raise ValueError("threshold must be above 0 and at most 1, and counters a power of two from 2 to 2**26")
     least = Fraction(threshold).limit_denominator(10_000)
     first_lines = in_steps(documents.sparkSession, lambda: _first_lines(documents, least, counters))
     numbers = "transform(lines, (line, number) -> number)"
@@ -84,43 +81,64 @@ def _deduplicated(documents: DataFrame, threshold: float, counters: int) -> Data
 
 def _first_lines(documents: DataFrame, least: Fraction, counters: int) -> DataFrame:
     """Per document, the numbers of the ``first_lines``: those that have words and match no earlier line."""
-    lines = keyed_texts(documents).selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-    distinct = materialize(_in_corpus_order(_with_prefixes(lines, least, counters)))
-    settled = _verified(_leader_pairs(distinct, least), distinct, documents, least)
+    # Counting and ordering both read the hashed words. A lost block of them is computed again from the texts.
+    lines = _hashed_lines(documents).persist(StorageLevel.DISK_ONLY)
+    try:
+        counted = _word_counts(lines, counters)
+        distinct = materialize(_in_corpus_order(_with_prefixes(_by_rarity(lines, counted, counters), least)))
+    finally:
+        lines.unpersist(blocking=True)
+    is_crowded = f"word >= {(counted.where(f'count <= {CROWD}').count() << _uncounted_bits(counters)) - 2**31}"
+    settled = _verified(_leader_pairs(distinct, least, is_crowded), distinct, documents, least)
     marked = distinct.join(settled.withColumn("settled", F.lit(True)), "rank", "left")
-    pairs = _candidate_pairs(marked, least).join(settled.toDF("later"), "later", "left_anti")
+    pairs = _candidate_pairs(marked, least, is_crowded).join(settled.toDF("later"), "later", "left_anti")
     first = distinct.join(settled.union(_verified(pairs, distinct, documents, least)), "rank", "left_anti")
     return first.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(line_no) AS first_lines"))
 
 
-def _commonness(lines: DataFrame, counters: int) -> Column:
-    """All counters, in one byte each. As a scalar subquery, they are looked up without a shuffle."""
-    words = lines.selectExpr("explode_outer(split(lower(line), ' ')) AS word")
-    counted = words.groupBy(F.expr(f"xxhash64(word) & {counters - 1} AS id")).count()
-    every = lines.sparkSession.range(counters).join(counted.hint("shuffle_hash"), "id", "left")
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """Each line's place, two hashes of the line as it stands, and 32 bits of the ``hashes`` of its distinct words."""
+    lines = keyed_texts(documents).selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
+    # A cast that is declared outside ANSI mode keeps the low half of each number, and needs no lambda for that.
+    with setting(documents.sparkSession, "spark.sql.ansi.enabled", "false"):
+        return lines.selectExpr(
+            *DOCUMENT_KEY,
+            "line_no",
+            "xxhash64(line) AS line_hash",
+            "xxhash64(1, line) AS line_check",
+            f"CAST(array_remove(array_distinct({_hashed_parts('line')}), xxhash64('')) AS array<int>) AS hashes",
+        )
+
+
+def _word_counts(lines: DataFrame, counters: int) -> DataFrame:
+    """For the ``id`` of every counter, the ``count`` of the hashes that begin with it."""
+    ids = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"hash >>> {_uncounted_bits(counters)} AS id")
+    every = lines.sparkSession.range(counters).selectExpr("int(id) AS id")
     with setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
-        tagged = materialize(every.selectExpr(f"shiftleft(id, 8) + {_GRADE.format('coalesce(count, 1)')} AS counter"))
-    return tagged.selectExpr("transform(sort_array(collect_list(counter)), counter -> tinyint(counter & 255))").scalar()
+        return materialize(every.join(ids.groupBy("id").count().hint("shuffle_hash"), "id", "left").fillna(0))
 
 
-def _with_prefixes(lines: DataFrame, least: Fraction, counters: int) -> DataFrame:
-    """Reduce each line to its ``size``, its ``bitmap`` and its ``prefix``.
+def _by_rarity(lines: DataFrame, counted: DataFrame, counters: int) -> DataFrame:
+    """Turn each line's ``hashes`` into ``words``, which are numbers that ascend from the rarest word.
 
-    A word becomes a number with its commonness above its hash, which sorts by rarity.
+    A mask per counter replaces the first bits of a hash by that counter's place in the order of counts. The masks
+    are a scalar subquery, and so are looked up without a shuffle. Spark interprets lambdas, so this one is short.
     """
-    hashes = f"array_remove(array_distinct(transform({_parts('line')}, word -> xxhash64(word))), xxhash64(''))"
-    number = f"coalesce(grades[hash & {counters - 1}] * {1 << 32} | shiftrightunsigned(hash, 32), 0L)"
-    numbered = lines.withColumn("grades", _commonness(lines, counters)).selectExpr(
-        *DOCUMENT_KEY,
-        "line_no",
-        "xxhash64(line) AS line_hash",
-        "xxhash64(1, line) AS line_check",
-        f"sort_array(transform({hashes}, hash -> {number})) AS words",
-    )
-    return numbered.selectExpr(
+    placed = counted.withColumn("place", F.row_number().over(Window.orderBy("count", "id")) - 1 - counters // 2)
+    tagged = placed.selectExpr(f"shiftleft(bigint(id), 32) + ((id ^ place) & {counters - 1}) AS counter")
+    mask = f"shiftleft(int(counter & {counters - 1}), {_uncounted_bits(counters)})"
+    masks = tagged.selectExpr(f"transform(sort_array(collect_list(counter)), counter -> {mask})").scalar()
+    word = f"coalesce(hash ^ masks[hash >>> {_uncounted_bits(counters)}], 0)"
+    words = f"sort_array(transform(hashes, hash -> {word})) AS words"
+    return lines.withColumn("masks", masks).selectExpr("* EXCEPT (hashes, masks)", words)
+
+
+def _with_prefixes(lines: DataFrame, least: Fraction) -> DataFrame:
+    """Reduce each line's ``words`` to their ``size``, ``bitmap`` and ``prefix``. Shifts count modulo 64."""
+    return lines.selectExpr(
         "* EXCEPT (words)",
         "size(words) AS size",
-        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, word & 63)) AS bitmap",
+        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS bitmap",
         f"slice(words, 1, {_spare('size(words)', least)} + {_MATCHES.format('size(words)')}) AS prefix",
     )
 
@@ -134,35 +152,35 @@ def _in_corpus_order(lines: DataFrame) -> DataFrame:
     return ordered.withColumn("rank", F.monotonically_increasing_id())
 
 
-def _leader_pairs(distinct: DataFrame, least: Fraction) -> DataFrame:
+def _leader_pairs(distinct: DataFrame, least: Fraction, is_crowded: str) -> DataFrame:
     """Pair the lines that may belong to a large group with the first lines that have their words in the prefix.
 
     One earlier match settles a line. Nearly all members of a group find it here, and then never meet each other.
     """
     indexed = f"slice(prefix, 1, {_spare('size', 2 * least / (1 + least))} + 1)"
-    crowded = distinct.selectExpr("*", f"posexplode({indexed}) AS (position, word)").where(_IS_CROWDED)
+    crowded = distinct.selectExpr("*", f"posexplode({indexed}) AS (position, word)").where(is_crowded)
     firsts = (F.min_by(name, "rank").alias(name) for name in ("rank", "size", "bitmap"))
     leaders = materialize(crowded.groupBy("word", "position").agg(*firsts))
     pairs = _filtered_join(crowded, leaders, least, "1", "a.rank > b.rank")
     return pairs.selectExpr("a.rank AS later", "b.rank AS earlier", "a.size + b.size AS sizes").distinct()
 
 
-def _candidate_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
+def _candidate_pairs(lines: DataFrame, least: Fraction, is_crowded: str) -> DataFrame:
     """The pairs that pass all filters. They include every match of which at least one line is not ``settled``.
 
     The longer line of a pair probes with its whole prefix. The shorter one must share more of itself, and so is
     indexed by fewer words. A common word has an index key for each class of lengths, and a settled line looks
-    up the complement of that key, under which only unsettled lines are indexed once more.
+    up the odd number after that key, under which only unsettled lines are indexed once more.
     """
     kept = ("rank", "size", "bitmap", "position")
     probes = lines.selectExpr("*", "posexplode(prefix) AS (position, word)")
     classes = f"sequence({_LENGTH_CLASS.format('size - ' + _spare('size', least))}, {_LENGTH_CLASS.format('size')})"
-    probes = probes.selectExpr("*", f"explode(if({_IS_CROWDED}, {classes}, array(0))) AS class")
-    probes = probes.selectExpr(*kept, f"if({_IS_CROWDED} AND settled, ~(word + class), word + class) AS word")
+    probes = probes.selectExpr("*", f"explode(if({is_crowded}, {classes}, array(0))) AS class")
+    probes = probes.selectExpr(*kept, f"{_index_key('class')} + if({is_crowded} AND settled, 1, 0) AS word")
     indexed = f"slice(prefix, 1, {_spare('size', 2 * least / (1 + least))} + {_MATCHES.format('size')})"
     index = lines.selectExpr("*", f"posexplode({indexed}) AS (position, word)")
-    key = f"(word + {_LENGTH_CLASS.format('size')})"
-    spellings = f"if(NOT {_IS_CROWDED}, array(word), if(settled, array({key}), array({key}, ~{key})))"
+    key = _index_key(_LENGTH_CLASS.format("size"))
+    spellings = f"if({is_crowded}, if(settled, array({key}), array({key}, {key} + 1)), array({_index_key('0')}))"
     index = index.selectExpr(*kept, f"explode({spellings}) AS word")
     matches = f"least({_MATCHES.format('b.size')}, b.size - {_spare('b.size', least)})"
     met = _filtered_join(probes, index, least, matches, "(a.size > b.size OR (a.size = b.size AND a.rank > b.rank))")
@@ -193,21 +211,31 @@ def _verified(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, least
     # The outer array makes sure that a text is split once, however many of its lines are wanted.
     picked = "lines -> transform(wanted, one -> (one.rank AS rank, lines[one.line_no] AS line))"
     found = holders.selectExpr(rf"inline(transform(array(split(document.text, '\n')), {picked})[0])")
-    words = f"transform({_parts('line')}, word -> xxhash64(word)) AS words"
-    found = materialize(found.dropDuplicates(["rank"]).selectExpr("rank", words))
+    found = materialize(found.dropDuplicates(["rank"]).selectExpr("rank", f"{_hashed_parts('line')} AS words"))
     loaded = pairs.join(found.toDF("later", "a"), "later").join(found.toDF("earlier", "b"), "earlier")
     common = "size(array_remove(array_intersect(a, b), xxhash64('')))"
     return materialize(loaded.where(_suffices(common, "sizes", least)).selectExpr("later AS rank").distinct())
 
 
+def _uncounted_bits(counters: int) -> int:
+    """How many bits of a 32-bit hash follow those that name its counter."""
+    return 33 - counters.bit_length()
+
+
+def _index_key(length_class: str) -> str:
+    """An even number that stands for ``word`` in lines of one class of lengths."""
+    return f"(shiftleft(word & {2**32 - 1}, 6) + 2 * {length_class})"
+
+
 def _is_blank(line: str) -> str:
     return f"btrim({line}, ' {''.join(_BLANKS)}') = ''"
 
 
-def _parts(line: str) -> str:
-    """A line's words, among empty strings. Where it will do, splitting at a plain space is far cheaper."""
+def _hashed_parts(line: str) -> str:
+    """The hashes of a line's words and of empty strings. Where it will do, splitting at a space is far cheaper."""
     has_blanks = " OR ".join(f"contains({line}, '{blank}')" for blank in _BLANKS)
-    return rf"if({has_blanks}, split(lower({line}), '\\s'), split(lower({line}), ' '))"
+    parts = rf"if({has_blanks}, split(lower({line}), '\\s'), split(lower({line}), ' '))"
+    return f"transform({parts}, word -> xxhash64(word))"
 
 
 def _spare(size: str, share: Fraction) -> str:

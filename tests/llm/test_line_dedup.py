@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from annalake.llm.line_dedup import drop_repeated_lines, line_dedup_report
 from tests.llm.support import bag, documents, edited, odd_documents, plan_of, prose, words_of
@@ -25,7 +26,7 @@ def brute_force(table, threshold):
         yield results[row[:2]]
 
 
-@pytest.mark.parametrize(("threshold", "counters"), [(0.8, 2**12), (0.8, 4), (0.5, 2**6), (1, 2**10)])
+@pytest.mark.parametrize(("threshold", "counters"), [(0.8, 2**12), (0.8, 4), (0.5, 2**6), (1, 2**10), (0.75, 2)])
 def test_removed_lines_equal_those_of_all_pairs(spark, threshold, counters):
     rng, lines = random.Random(counters), ["", " \t"] * 5
     for n_words in (1, 2, 4, 5, 8, 13, 20, 40, 80, 90, 200):
@@ -73,5 +74,29 @@ def test_a_large_group_needs_neither_all_its_pairs_nor_python(spark, written_ste
     assert not re.search("Python|Pandas|Arrow", plan_of(report) + "".join(plan for plan, *_ in written_steps))
 
 
+def test_words_whose_hashes_end_alike_stay_different_words(spark):
+    words = spark.range(300_000).selectExpr("concat('w', id) AS word", "xxhash64(word) & 4294967295 AS low_half")
+    twins = words.groupBy("low_half").agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    _, one, other = twins.where("one != other").first()
+    lines = [one, other, f"{one} {other}", f"{other} {one}", f"{one} {other} a b", f"{one} {other} a b c"]
+    report = line_dedup_report(documents(spark, [(1, "\n".join(lines))]), counters=4)
+    assert report.first().removed_lines == [3, 5]
+
+
+def test_the_session_is_left_as_it_was(spark):
+    def state():
+        return spark.conf.get("spark.sql.ansi.enabled"), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    before = state()
+    line_dedup_report(documents(spark, [(1, "a b\nb a")]), counters=4)
+    assert state() == before
+
+
+@pytest.mark.parametrize("counters", [0, 1, 3, 2**27])
+def test_unusable_numbers_of_counters_are_refused(spark, counters):
+    with pytest.raises(ValueError, match="counters"):
+        line_dedup_report(documents(spark, []), counters=counters)
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, []), counters=4).isEmpty()
