@@ -191,10 +191,10 @@ def _candidate_pairs(lines: DataFrame, least: Fraction, is_crowded: str) -> Data
 
 def _filtered_join(probes: DataFrame, index: DataFrame, least: Fraction, matches: str, order: str) -> DataFrame:
     """Entries ``a`` and ``b`` of a word that can be among the first ``matches`` common words of similar lines."""
-    sizes = "a.size + b.size"
+    sizes = "double(a.size) + b.size"
     conditions = (
         "a.word = b.word",
-        _suffices(f"shiftright({sizes} - bit_count(a.bitmap ^ b.bitmap), 1)", sizes, least),
+        _suffices(f"({sizes} - bit_count(a.bitmap ^ b.bitmap)) * 0.5D", sizes, least),
         _suffices("least(a.size, b.size)", sizes, least),
         _suffices(f"least(a.size - a.position, b.size - b.position) + {matches} - 1", sizes, least),
         order,
@@ -244,5 +244,8 @@ def _spare(size: str, share: Fraction) -> str:
 
 
 def _suffices(common: str, sizes: str, least: Fraction) -> str:
-    """Whether so many common words give two lines of so many words together a similarity of ``least``."""
-    return f"bigint({common}) * {least.numerator + least.denominator} >= bigint({sizes}) * {least.numerator}"
+    """Whether so many common words give two lines of so many words together a similarity of ``least``.
+
+    Doubles hold these whole numbers exactly, and spare the join a check for overflow at every step.
+    """
+    return f"double({common}) * {least.numerator + least.denominator} >= double({sizes}) * {least.numerator}"
