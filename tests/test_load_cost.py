@@ -1,11 +1,13 @@
 """What the loads shuffle, write and hold in one task. All subscribers, devices and bills here are made up."""
 
 from annalake.functions.calendar import BUSINESS_YEARS
+from annalake.functions.keys import digest
 from annalake.legacy.activity import multiplied_activity
 from annalake.mart.measures import yearly_fact
 from annalake.plans.warehouse import backfill
+from annalake.sources.tables import Warehouse
 from annalake.vault import model
-from tests.support.compare import physical_plan
+from tests.support.compare import assert_rows, physical_plan
 
 
 def test_the_legacy_fact_reads_and_shuffles_no_digests(spark, awkward, tmp_path):
@@ -14,3 +16,11 @@ def test_the_legacy_fact_reads_and_shuffles_no_digests(spark, awkward, tmp_path)
     assert [entity.key for entity in model.HUB_OF if entity.key in plan] == []
     for table in (model.HUB_BILLING, model.LINK_BILLING_USER, model.LINK_BILLING_PERIOD, model.LINK_TRAFFIC_USER):
         assert f"/{table.name}/" in plan
+
+
+def test_a_stored_digest_takes_little_more_than_its_sixteen_bytes(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1).select("id", digest("id").alias("key"))
+    table = Warehouse(spark, str(tmp_path)).table("keys")
+    table.overwrite(rows)
+    assert_rows(table.read(), rows)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 18 * 50_000
