@@ -1,10 +1,16 @@
 """What the loads shuffle, write and hold in one task. All subscribers, devices and bills here are made up."""
 
+import os
+import time
+
 from annalake.functions.calendar import BUSINESS_YEARS
 from annalake.functions.keys import digest
 from annalake.legacy.activity import multiplied_activity
 from annalake.mart.measures import yearly_fact
+from annalake.plans.flows import ods_flow
+from annalake.plans.runs import run_flow
 from annalake.plans.warehouse import backfill
+from annalake.session import LOAD_SETTINGS
 from annalake.sources.tables import Warehouse
 from annalake.vault import model
 from tests.support.compare import assert_rows, physical_plan
@@ -24,3 +30,18 @@ def test_a_stored_digest_takes_little_more_than_its_sixteen_bytes(spark, tmp_pat
     table.overwrite(rows)
     assert_rows(table.read(), rows)
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 18 * 50_000
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {name for folder in folders for _, _, names in os.walk(folder) for name in names if "shuffle_" in name}
+
+
+def test_a_run_leaves_no_shuffle_files_and_no_settings_behind(spark, awkward, tmp_path):
+    files, settings = shuffle_files(spark), [spark.conf.get(name) for name in LOAD_SETTINGS]
+    run_flow(Warehouse(spark, str(tmp_path)), ods_flow(awkward), BUSINESS_YEARS)
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files(spark) <= files
+    assert [spark.conf.get(name) for name in LOAD_SETTINGS] == settings
