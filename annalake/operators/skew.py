@@ -89,7 +89,7 @@ def size_up(rows: DataFrame, keys: Sequence[str]) -> SizedKeys:
     """
     settings = rows.sparkSession.conf
     fixed = settings.get(LARGE_KEY_ROWS, None)
-    if not fixed and _planned_bytes(rows) <= ONE_TASK_BYTES:
+    if not fixed and fits_one_task(rows):
         return SizedKeys(tuple(keys), None)
     least = int(fixed or LEAST_LARGE_KEY_ROWS)
     part_of_all = 0 if fixed else LARGE_PART_OF_TASK / int(settings.get("spark.sql.shuffle.partitions"))
@@ -116,6 +116,11 @@ def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return ranged.withColumn("_stretch", F.spark_partition_id())
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are too few to be worth a pass that looks at their keys first."""
+    return _planned_bytes(rows) <= ONE_TASK_BYTES
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the rows' size, which it takes from the sizes of their files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

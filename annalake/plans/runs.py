@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from annalake.functions.calendar import Years
-from annalake.session import load_settings, run_concurrently
+from annalake.session import load_settings, run_concurrently, scratch_scope
 from annalake.sources.folders import Record, RecordLog
 from annalake.sources.tables import StoredTable, Warehouse
 
@@ -158,7 +158,7 @@ def _logged(table: str, load: Load, warehouse: Warehouse, years: Years) -> None:
     label, started = f"{table} {years}", time.monotonic()
     warehouse.spark.sparkContext.setJobDescription(label)
     try:
-        with load_settings(warehouse.spark):
+        with load_settings(warehouse.spark), scratch_scope(warehouse.spark):
             load(warehouse, years)
     except Exception as failure:
         log.error("failed to load %s", label)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annalake.functions.calendar import OPEN_END, Years, open_end, year_end
+from annalake.functions.calendar import OPEN_END, Years, closing_year, open_end, year_end
 from annalake.functions.periods import period_month
-from annalake.operators.combine import with_keys, without_keys
+from annalake.operators.combine import without_keys
 from annalake.operators.duplicates import first_per_key
+from annalake.operators.sieve import possibly_among
 from annalake.operators.versions import lasting
 from annalake.sources import histories
 from annalake.sources.tables import StoredTable, Warehouse
@@ -45,6 +46,8 @@ def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input
         _mirror_master(stored, table, given.rows, years)
     elif table.grows_only:
         _append_first_seen(stored, table, observations(table, given.rows, years), years)
+    elif table.rule is Rule.YEARLY:
+        _amend_versions(stored, table, given, years)
     else:
         _merge_versions(stored, table, given, years)
 
@@ -101,18 +104,30 @@ def _append_first_seen(stored: StoredTable, table: VaultTable, observed: DataFra
 
 def _merge_versions(stored: StoredTable, table: VaultTable, given: TableInput, years: Years) -> None:
     """Close the open versions that ``years`` change, and add the new ones."""
-    open_versions = _open_versions(stored, table, years)
-    if open_versions is not None and table.rule is Rule.YEARLY:
-        open_versions = with_keys(open_versions, observations(table, given.rows, years), table.identity)
-    versions = versions_of(table, given, years, open_versions)
+    versions = versions_of(table, given, years, _open_versions(stored, table, years))
+    histories.publish(stored, _storable(table, versions), years)
+
+
+def _amend_versions(stored: StoredTable, table: VaultTable, given: TableInput, years: Years) -> None:
+    """Like ``_merge_versions``, for the histories whose ends are stored apart.
+
+    A version of these ends only where its successor starts, so the stored ends need not be joined.
+    """
+    earlier = None
+    if stored.exists:
+        started = stored.read_unamended().where(f"run_year < {years.first}")
+        recurring = possibly_among(started, observations(table, given.rows, years), table.identity)
+        earlier = recurring.select(*content_columns(table))
+    versions = versions_of(table, given, years, earlier)
+    changed = versions.where(years.include("year(eff_dt)") | closing_year("exp_dt").between(years.first, years.last))
+    ended = _storable(table, changed).withColumn("ends", F.array("exp_dt"))
+    histories.publish_changes(stored, ended, years, [*table.identity, "eff_dt"])
+
+
+def _storable(table: VaultTable, versions: DataFrame) -> DataFrame:
     # A version from a year's last second that the next year's first instant replaces has no length. It is
     # still the one valid at that year's end, so it is stored for that year's fact; read_vault hides it.
-    kept = keyed(table, versions.where("eff_dt < exp_dt OR year(eff_dt) < year(exp_dt + INTERVAL 1 SECOND)"), "exp_dt")
-    if table.rule is Rule.YEARLY:
-        ended = kept.withColumn("ends", F.array("exp_dt"))
-        histories.publish_changes(stored, ended, years, [*table.identity, "eff_dt"])
-    else:
-        histories.publish(stored, kept, years)
+    return keyed(table, versions.where("eff_dt < exp_dt OR year(eff_dt) < year(exp_dt + INTERVAL 1 SECOND)"), "exp_dt")
 
 
 def _mirror_master(stored: StoredTable, table: VaultTable, master: DataFrame, years: Years) -> None:

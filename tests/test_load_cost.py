@@ -1,19 +1,24 @@
 """What the loads shuffle, write and hold in one task. All subscribers, devices and bills here are made up."""
 
 import os
+import re
 import time
 
-from annalake.functions.calendar import BUSINESS_YEARS
+import pytest
+
+from annalake.catalog import JOBS
+from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.functions.keys import digest
 from annalake.legacy.activity import multiplied_activity
 from annalake.mart.measures import yearly_fact
+from annalake.operators import sieve, skew
 from annalake.plans.flows import ods_flow
 from annalake.plans.runs import run_flow
 from annalake.plans.warehouse import backfill
 from annalake.session import LOAD_SETTINGS
-from annalake.sources.tables import Warehouse
+from annalake.sources.tables import StoredTable, Warehouse
 from annalake.vault import model
-from tests.support.compare import assert_rows, physical_plan
+from tests.support.compare import assert_matches_sql, assert_rows, physical_plan, sql_of
 
 
 def test_the_legacy_fact_reads_and_shuffles_no_digests(spark, awkward, tmp_path):
@@ -45,3 +50,41 @@ def test_a_run_leaves_no_shuffle_files_and_no_settings_behind(spark, awkward, tm
         time.sleep(0.1)
     assert shuffle_files(spark) <= files
     assert [spark.conf.get(name) for name in LOAD_SETTINGS] == settings
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Let no table count as small, so that loads take the ways that they take on large ones."""
+    monkeypatch.setattr(skew, "ONE_TASK_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of the latest write to each stored table."""
+    plans, write = {}, StoredTable._write
+
+    def watched(table, rows, *arguments, **options):
+        plans[table.name] = physical_plan(rows)
+        write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(StoredTable, "_write", watched)
+    return plans
+
+
+def test_the_sieve_keeps_all_shared_keys_however_many_they_are(spark, as_if_large, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None), (3, "c")], "x long, y string")
+    others = spark.createDataFrame([(1, "a"), (None, "b"), (None, "b"), (4, "d")], "x long, y string")
+    assert_rows(sieve.possibly_among(rows, others, ["x", "y"]), [(1, "a"), (1, "a"), (None, "b")])
+    monkeypatch.setattr(sieve, "MOST_SHARED_KEYS", 1)
+    assert_rows(sieve.possibly_among(rows, others, ["x", "y"]), rows)
+
+
+@pytest.mark.parametrize("job", ["sat_billing_prop", "sat_payment_prop", "sat_issue_prop"])
+def test_later_runs_join_no_stored_history_by_a_shuffle(spark, awkward, tmp_path, as_if_large, write_plans, job):
+    for years in (Years(2013, 2015), Years(2016, 2017), Years(2017, 2017)):
+        history = JOBS[job](spark, awkward, years, str(tmp_path))
+    assert_matches_sql(history, sql_of(job), awkward)
+    assert set(re.findall(r"\w+Join", write_plans[job])) == {"BroadcastHashJoin"}
