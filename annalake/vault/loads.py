@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from annalake.functions.calendar import OPEN_END, Years, closing_year, open_end, year_end
 from annalake.functions.periods import period_month
-from annalake.operators.combine import without_keys
+from annalake.operators.combine import union_all
 from annalake.operators.duplicates import first_per_key
 from annalake.operators.sieve import possibly_among
 from annalake.operators.versions import lasting
@@ -97,9 +97,13 @@ def store_new_keys(stored: StoredTable, table: VaultTable, rows: DataFrame, year
 def _append_first_seen(stored: StoredTable, table: VaultTable, observed: DataFrame, years: Years) -> None:
     """Add the keys that are not stored yet, each from its first year and earliest delivery."""
     if table.keys_recur:
-        observed = first_per_key(one_per_year(table, observed), table.identity, ["run_year", *table.lineage])
-    new_keys = without_keys(observed, keys_of_other_years(stored, table, years), table.identity)
-    store_new_keys(stored, table, dated(table, new_keys), years)
+        known = keys_of_other_years(stored, table, years)
+        if known is not None and table.follows_records:
+            known = possibly_among(known, observed, table.identity)
+        # A stored key competes without a year, and so comes before all its deliveries.
+        rivals = union_all([one_per_year(table, observed), None if known is None else known.select(*table.identity)])
+        observed = first_per_key(rivals, table.identity, ["run_year", *table.lineage]).where("run_year IS NOT NULL")
+    store_new_keys(stored, table, dated(table, observed), years)
 
 
 def _merge_versions(stored: StoredTable, table: VaultTable, given: TableInput, years: Years) -> None:

@@ -88,3 +88,11 @@ def test_later_runs_join_no_stored_history_by_a_shuffle(spark, awkward, tmp_path
         history = JOBS[job](spark, awkward, years, str(tmp_path))
     assert_matches_sql(history, sql_of(job), awkward)
     assert set(re.findall(r"\w+Join", write_plans[job])) == {"BroadcastHashJoin"}
+
+
+@pytest.mark.parametrize("job", ["hub_billing", "hub_payment"])
+def test_a_later_run_joins_no_stored_keys_by_a_shuffle(spark, awkward, tmp_path, as_if_large, write_plans, job):
+    for years in (Years(2013, 2016), Years(2017, 2017)):
+        hub = JOBS[job](spark, awkward, years, str(tmp_path))
+    assert_matches_sql(hub, sql_of(job), awkward)
+    assert set(re.findall(r"\w+Join", write_plans[job])) == {"BroadcastHashJoin"}
