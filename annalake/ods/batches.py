@@ -58,7 +58,9 @@ def precedence(feed: EventFeed, needed: Collection[str] | None = None) -> list[C
 
 def flagged_rows(batches: DataFrame, feed: EventFeed) -> DataFrame:
     """All batch rows with ``tech_dt``, their batch's first instant, and ``del_ind``, 0 on the live ones."""
-    flagged = flag_duplicates(batches, [*feed.key, "run_year"], precedence(feed))
+    # The rows come out sorted by these columns, in this order.
+    record = list(dict.fromkeys(["run_year", *feed.cluster, *feed.key]))
+    flagged = flag_duplicates(batches, record, precedence(feed), feed.cluster)
     return flagged.select(*feed.columns, year_start("run_year").alias("tech_dt"), "del_ind", "run_year")
 
 

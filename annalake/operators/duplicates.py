@@ -20,12 +20,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def flag_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def flag_duplicates(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], cluster: Sequence[str] = ()
+) -> DataFrame:
     """All rows with ``del_ind``: 0 on the first row of each key in ``order``, 1 on the others.
 
     Since the losers are kept, they cannot be reduced before the shuffle. A large key is therefore ranked in
     a tournament: its rows first compete in one heat per input partition, and only the heats' winners meet
     in the final.
+
+    Rows that agree in ``cluster``, some of the keys, end up in the same task unless they are too many for one.
     """
 
     def lost(*group: str) -> Column:
@@ -36,4 +40,14 @@ def flag_duplicates(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         final = heats.withColumn("_heat", F.expr("if(del_ind = 0, -1, _heat)"))
         return final.withColumn("del_ind", F.greatest("del_ind", lost("_heat"))).drop("_heat")
 
-    return size_up(rows, keys).split(rows, small=lambda few: few.withColumn("del_ind", lost()), large=tournament)
+    def together(few: DataFrame) -> DataFrame:
+        return (few.repartition(*cluster) if cluster else few).withColumn("del_ind", lost())
+
+    def large_clusters_by_key(few: DataFrame) -> DataFrame:
+        parted = few.withColumn("_part", F.when(sized.is_large, F.hash(*keys))).repartition(*cluster, "_part")
+        return parted.withColumn("del_ind", lost("_part")).drop("_part")
+
+    sized = size_up(rows, cluster or keys)
+    if cluster and sized.is_large is not None:
+        return size_up(rows, keys).split(rows, small=large_clusters_by_key, large=tournament)
+    return sized.split(rows, small=together, large=tournament)

@@ -79,11 +79,14 @@ class EventFeed(Feed):
 
     ``time`` puts a row into its yearly batch. Within a batch, rows equal in ``key`` are one record, and
     the row that is greatest by ``rank_by`` is the live one.
+
+    ``cluster`` is a part of the key that many records share. Stored and shuffled side by side, they compress well.
     """
 
     time: str
     key: tuple[str, ...]
     rank_by: str
+    cluster: tuple[str, ...] = ()
 
     @property
     def ranking(self) -> list[str]:
@@ -127,6 +130,7 @@ BILLING = EventFeed(
     time="created_at",
     key=("user_id", "billing_period", "service", "tariff"),
     rank_by="created_at",
+    cluster=("user_id",),
 )
 
 TRAFFIC = EventFeed(
@@ -144,6 +148,7 @@ TRAFFIC = EventFeed(
     time="timestamp_src",
     key=("user_id", "timestamp_src", "device_id"),
     rank_by="bytes_sent + bytes_received",
+    cluster=("user_id", "device_id"),
 )
 
 ISSUE = EventFeed(

@@ -3,7 +3,9 @@
 import os
 import re
 import time
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from annalake.catalog import JOBS
@@ -16,9 +18,11 @@ from annalake.plans.flows import ods_flow
 from annalake.plans.runs import run_flow
 from annalake.plans.warehouse import backfill
 from annalake.session import LOAD_SETTINGS
+from annalake.sources.feeds import BILLING, TRAFFIC
 from annalake.sources.tables import StoredTable, Warehouse
 from annalake.vault import model
 from tests.support.compare import assert_matches_sql, assert_rows, physical_plan, sql_of
+from tests.support.feeds import at, write_feeds
 
 
 def test_the_legacy_fact_reads_and_shuffles_no_digests(spark, awkward, tmp_path):
@@ -96,3 +100,26 @@ def test_a_later_run_joins_no_stored_keys_by_a_shuffle(spark, awkward, tmp_path,
         hub = JOBS[job](spark, awkward, years, str(tmp_path))
     assert_matches_sql(hub, sql_of(job), awkward)
     assert set(re.findall(r"\w+Join", write_plans[job])) == {"BroadcastHashJoin"}
+
+
+@pytest.fixture
+def regulars(tmp_path):
+    """Forty subscribers, each with a usage record and a bill in every month of 2013."""
+    months = [(user, at(f"2013-{month:02}-05")) for month in range(1, 13) for user in range(40)]
+    feeds = {
+        TRAFFIC: [{"user_id": user, "device_id": f"d{user}", "timestamp_src": day} for user, day in months],
+        BILLING: [{"user_id": user, "billing_period": f"{day:%Y-%m}", "created_at": day} for user, day in months],
+    }
+    return write_feeds(tmp_path / "feeds", feeds)
+
+
+def subscriber_stretches(folder):
+    """One subscriber for each stretch of neighbouring rows that name them in the files of a table."""
+    files = (pq.ParquetFile(path).read(["user_id"])["user_id"].to_pylist() for path in folder.rglob("*.parquet"))
+    return sorted(user for users in files for user, _ in groupby(users))
+
+
+def test_the_operational_store_keeps_a_subscribers_rows_together(spark, regulars, tmp_path, many_partitions):
+    run_flow(Warehouse(spark, str(tmp_path)), ods_flow(regulars, [TRAFFIC, BILLING]), Years(2013, 2013))
+    for table in ("ods_traffic", "ods_billing"):
+        assert subscriber_stretches(tmp_path / table) == list(range(40)), table
