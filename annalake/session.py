@@ -32,8 +32,12 @@ RECOMMENDED_SETTINGS = {
 }
 
 # These hold while tables are loaded. Spark otherwise keeps the shuffle files of a finished write until a garbage
-# collection happens to find them, so that those of all loads pile up.
-LOAD_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# collection happens to find them, so that those of all loads pile up. And unless a task may hold a file open for each
+# year, it sorts and spills all its finished rows just to write them year by year.
+LOAD_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
 
 # Per session: how many blocks are using the load settings, and the values from before the first of them.
 _loading: dict[SparkSession, tuple[int, dict[str, str]]] = {}

@@ -27,8 +27,14 @@ from annalake.sources.amendments import KIND, ROW, RULES
 from annalake.sources.folders import Folder, Record, RecordLog
 
 # Most stored bytes are hex digests, which Snappy cannot shrink and Zstandard halves. It does so best at its lowest
-# level and in the second page format, which keeps the lengths of texts apart from their characters.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+# level and in the second page format, which keeps the lengths of texts apart from their characters. Row groups are
+# small because a task buffers one for each of its open files.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+    "parquet.block.size": str(32 * 1024**2),
+}
 
 
 class MissingTableError(LookupError):

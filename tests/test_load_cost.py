@@ -15,7 +15,7 @@ from annalake.legacy.activity import multiplied_activity
 from annalake.mart.measures import yearly_fact
 from annalake.operators import sieve, skew
 from annalake.plans.flows import ods_flow
-from annalake.plans.runs import run_flow
+from annalake.plans.runs import Flow, run_flow
 from annalake.plans.warehouse import backfill
 from annalake.session import LOAD_SETTINGS
 from annalake.sources.feeds import BILLING, TRAFFIC
@@ -123,3 +123,17 @@ def test_the_operational_store_keeps_a_subscribers_rows_together(spark, regulars
     run_flow(Warehouse(spark, str(tmp_path)), ods_flow(regulars, [TRAFFIC, BILLING]), Years(2013, 2013))
     for table in ("ods_traffic", "ods_billing"):
         assert subscriber_stretches(tmp_path / table) == list(range(40)), table
+
+
+def test_a_load_writes_its_years_without_sorting_them(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "int(2013 + id % 5) AS run_year")
+
+    def load(warehouse, years):
+        warehouse.table("numbers").replace_partitions(rows, "run_year", years)
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    run_flow(warehouse, Flow("numbers", {"only": {"numbers": load}}), BUSINESS_YEARS)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_rows(warehouse.read("numbers"), rows)
