@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from annalake.functions.calendar import Years
 from annalake.operators.combine import union_all
 from annalake.operators.skew import LARGE_MARK, size_up
 from annalake.operators.versions import event_versions, lasting, snapshot_versions, sparse_versions
-from annalake.vault.inputs import TableInput, input_from_feed
+from annalake.vault.inputs import TableInput, in_clusters, input_from_feed
 from annalake.vault.model import Rule, VaultTable
 from annalake.vault.staging import dated, observations, one_per_year
 
@@ -27,7 +29,7 @@ def versions_of(
     timeline = union_all([dated(table, observed).drop("run_year"), open_versions])
     if table.rule is Rule.EVENTS:
         return event_versions(timeline, given.keys or size_up(observed, table.identity), table.tracked, table.ties)
-    return sparse_versions(timeline, table.identity, table.tracked)
+    return in_clusters(table, given, timeline, partial(sparse_versions, keys=table.identity, tracked=table.tracked))
 
 
 def history_from_feed(spark: SparkSession, source: str, years: Years, table: VaultTable) -> DataFrame:

@@ -12,7 +12,7 @@ from annalake.functions.calendar import Years
 from annalake.ods.batches import identified, in_batches, live_rows
 from annalake.ods.loads import stored_live_rows, stored_rows
 from annalake.ods.master import master_versions
-from annalake.operators.skew import SizedKeys, size_up
+from annalake.operators.skew import LARGE_MARK, SizedKeys, Transform, size_up
 from annalake.sources.feeds import MASTER
 from annalake.sources.tables import Warehouse
 from annalake.vault.model import Rule, VaultTable
@@ -60,6 +60,13 @@ def common_input(tables: Sequence[VaultTable], raw_rows: DataFrame, years: Years
     return _relevant_rows(tables, in_batches(raw_rows, feed, years))
 
 
+def in_clusters(table: VaultTable, given: TableInput, rows: DataFrame, per_key: Transform) -> DataFrame:
+    """Apply a step that groups ``rows`` by the table's key, without scattering the clusters of a stored input."""
+    if given.keys or not table.cluster:
+        return per_key(rows)
+    return size_up(rows, table.cluster).in_one_shuffle(rows, per_key).drop(LARGE_MARK)
+
+
 def _relevant_rows(tables: Sequence[VaultTable], batches: DataFrame) -> DataFrame:
     """The live rows with the columns that the tables use, or all rows if duplicates do not matter to them."""
     if not any(table.needs_winners for table in tables):

@@ -7,6 +7,8 @@ whose versions get closed are laid out as described in ``annalake.sources.histor
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from annalake.operators.versions import lasting
 from annalake.sources import histories
 from annalake.sources.tables import StoredTable, Warehouse
 from annalake.vault.history import versions_of
-from annalake.vault.inputs import ReadInput, TableInput
+from annalake.vault.inputs import ReadInput, TableInput, in_clusters
 from annalake.vault.model import HUB_OF, Rule, VaultTable
 from annalake.vault.staging import content_columns, dated, keyed, observations, one_per_year, with_derived_columns
 
@@ -45,7 +47,7 @@ def load_table(warehouse: Warehouse, years: Years, table: VaultTable, read_input
     if table.rule is Rule.MIRROR:
         _mirror_master(stored, table, given.rows, years)
     elif table.grows_only:
-        _append_first_seen(stored, table, observations(table, given.rows, years), years)
+        _append_first_seen(stored, table, given, years)
     elif table.rule is Rule.YEARLY:
         _amend_versions(stored, table, given, years)
     else:
@@ -94,15 +96,17 @@ def store_new_keys(stored: StoredTable, table: VaultTable, rows: DataFrame, year
     stored.replace_partitions(shaped, "run_year", years)
 
 
-def _append_first_seen(stored: StoredTable, table: VaultTable, observed: DataFrame, years: Years) -> None:
+def _append_first_seen(stored: StoredTable, table: VaultTable, given: TableInput, years: Years) -> None:
     """Add the keys that are not stored yet, each from its first year and earliest delivery."""
+    observed = observations(table, given.rows, years)
     if table.keys_recur:
         known = keys_of_other_years(stored, table, years)
         if known is not None and table.follows_records:
             known = possibly_among(known, observed, table.identity)
         # A stored key competes without a year, and so comes before all its deliveries.
         rivals = union_all([one_per_year(table, observed), None if known is None else known.select(*table.identity)])
-        observed = first_per_key(rivals, table.identity, ["run_year", *table.lineage]).where("run_year IS NOT NULL")
+        earliest = partial(first_per_key, keys=table.identity, order=["run_year", *table.lineage])
+        observed = in_clusters(table, given, rivals, earliest).where("run_year IS NOT NULL")
     store_new_keys(stored, table, dated(table, observed), years)
 
 

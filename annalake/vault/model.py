@@ -132,6 +132,11 @@ class VaultTable:
         """Whether the table is keyed like its feed, so that a key has at most one live row a year."""
         return self.owner is RECORD_OF[self.feed]
 
+    @property
+    def cluster(self) -> tuple[str, ...]:
+        """The part of the key, if any, by which the table keeps its rows together as its feed does."""
+        return self.feed.cluster if self.follows_records and self.feed is not MASTER else ()
+
     @property
     def keys_recur(self) -> bool:
         """Whether a key can occur in several years. A usage record cannot, as its time is part of its key."""

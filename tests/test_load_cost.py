@@ -16,6 +16,7 @@ from annalake.mart.measures import yearly_fact
 from annalake.operators import sieve, skew
 from annalake.plans.flows import ods_flow
 from annalake.plans.runs import Flow, run_flow
+from annalake.plans.tasks import load_table
 from annalake.plans.warehouse import backfill
 from annalake.session import LOAD_SETTINGS
 from annalake.sources.feeds import BILLING, TRAFFIC
@@ -137,3 +138,10 @@ def test_a_load_writes_its_years_without_sorting_them(spark, tmp_path):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert_rows(warehouse.read("numbers"), rows)
+
+
+def test_single_vault_loads_keep_a_subscribers_bills_together(spark, regulars, tmp_path, many_partitions):
+    load_table(spark, str(tmp_path), "ods_billing", 2013, regulars)
+    for table in ("hub_billing", "sat_billing_prop", "link_billing_user"):
+        load_table(spark, str(tmp_path), table, 2013)
+        assert subscriber_stretches(tmp_path / table) == list(range(40)), table
