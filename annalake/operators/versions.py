@@ -11,6 +11,8 @@ time, so they either go on or get their end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -149,5 +151,6 @@ def splice(
 
 
 def _equals_previous(columns: Sequence[str], window: WindowSpec) -> Column:
-    values = F.struct(*columns)
-    return F.lag(values).over(window).eqNullSafe(values)
+    """Compared one by one, because a struct of the columns would be shuffled as a second copy of them."""
+    equal = (F.lag(column).over(window).eqNullSafe(F.col(column)) for column in columns)
+    return reduce(and_, equal, F.row_number().over(window) > 1)

@@ -14,6 +14,7 @@ from annalake.functions.keys import digest
 from annalake.legacy.activity import multiplied_activity
 from annalake.mart.measures import yearly_fact
 from annalake.operators import sieve, skew
+from annalake.operators.versions import sparse_versions
 from annalake.plans.flows import ods_flow
 from annalake.plans.runs import Flow, run_flow
 from annalake.plans.tasks import load_table
@@ -145,3 +146,13 @@ def test_single_vault_loads_keep_a_subscribers_bills_together(spark, regulars, t
     for table in ("hub_billing", "sat_billing_prop", "link_billing_user"):
         load_table(spark, str(tmp_path), table, 2013)
         assert subscriber_stretches(tmp_path / table) == list(range(40)), table
+
+
+def test_versions_shuffle_their_tracked_columns_once(spark):
+    days = [at(f"2013-01-0{day}") for day in (1, 2, 3, 4)]
+    observed = [(1, value, day) for value, day in zip((None, None, "a", "a"), days)]
+    rows = spark.createDataFrame(observed, "key int, value string, eff_dt timestamp_ntz")
+    versions = sparse_versions(rows, ["key"], ["value"])
+    _, before_shuffle = physical_plan(versions).split("Exchange")
+    assert "struct(" not in before_shuffle
+    assert_rows(versions.select("value", "eff_dt"), [(None, days[0]), ("a", days[2])])
