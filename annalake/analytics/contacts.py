@@ -34,6 +34,7 @@ def asof_traffic_account(
     traffic = read_batches(spark, source, TRAFFIC, years)
     readings = traffic.selectExpr(*TRAFFIC.key, f"{TRAFFIC.rank_by} AS total_bytes")
     contacts, users = _contacts(spark, source, years, folder, traffic)
+    users = users.with_tasks_for(union_all([readings, contacts]))
     return (
         users.apart(_charged_records, readings, contacts.drop("user_phone"))
         .groupBy("user_account", month_start("timestamp_src").alias("month_start"))

@@ -33,15 +33,15 @@ def running(
         return frame.withColumns({column: aggregate(column).over(so_far) for column, aggregate in aggregates.items()})
 
     def whole(few: DataFrame) -> DataFrame:
-        return accumulated(few, Window.partitionBy(*keys.columns).orderBy(*order), include_current)
+        return accumulated(keys.spread(few), Window.partitionBy(*keys.columns).orderBy(*order), include_current)
 
     def piecewise(many: DataFrame) -> DataFrame:
         # The cuts depend on a sample, so they are fixed before the rows are read twice.
-        cut = materialize(in_stretches(many, keys.columns, order))
+        cut = materialize(in_stretches(many, keys.columns, order, keys.tasks))
         stretches = cut.groupBy(*keys.columns, "_stretch")
         totals = stretches.agg(*(aggregate(column).alias(column) for column, aggregate in aggregates.items()))
         openings = accumulated(totals, Window.partitionBy(*keys.columns).orderBy("_stretch"), with_current=False)
-        opened = union_all([cut, openings.withColumn("_opening", F.lit(True))])
+        opened = keys.spread(union_all([cut, openings.withColumn("_opening", F.lit(True))]), "_stretch")
         in_stretch = Window.partitionBy(*keys.columns, "_stretch").orderBy(F.desc_nulls_last("_opening"), *order)
         return accumulated(opened, in_stretch, include_current).where("_opening IS NULL").drop("_stretch", "_opening")
 

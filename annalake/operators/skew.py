@@ -7,7 +7,7 @@ themselves. That takes extra shuffles, so they do it only for the keys found her
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +31,32 @@ ROWS_PER_ESTIMATE = 100
 # The most keys that are named in a plan. If more are large, all keys are split.
 MOST_LISTED_KEYS = 2_000
 
+# How many narrow rows a task sorts where the number of tasks is chosen to fit the input.
+ROWS_PER_TASK = 500_000
+
 # The column that tells which half of ``SizedKeys.in_one_shuffle`` a row went through.
 LARGE_MARK = "_is_large"
 
 
 @dataclass(frozen=True)
 class SizedKeys:
-    """Key columns, with the condition on them that holds for the large keys; None if there are none."""
+    """Key columns, with the condition on them that holds for the large keys; None if there are none.
+
+    ``tasks`` is the number of tasks that running aggregates over the keys take; None leaves it to the session.
+    """
 
     columns: tuple[str, ...]
     is_large: Column | None
+    tasks: int | None = None
+
+    def with_tasks_for(self, rows: DataFrame) -> SizedKeys:
+        """The same keys, with so many tasks that a task's share of ``rows`` does not grow with their number."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return replace(self, tasks=max(cores, rows.count() // ROWS_PER_TASK + 1))
+
+    def spread(self, rows: DataFrame, *further: str) -> DataFrame:
+        """Shuffle rows by the keys and ``further`` columns into the chosen number of tasks, if there is one."""
+        return rows.repartition(self.tasks, *self.columns, *further) if self.tasks else rows
 
     def split(self, rows: DataFrame, small: Transform, large: Transform) -> DataFrame:
         """Transform the rows of the small keys in one way, and those of the large keys in another."""
@@ -56,8 +72,8 @@ class SizedKeys:
         """
         if self.is_large is None:
             return steps(self, *inputs)
-        few = steps(SizedKeys(self.columns, None), *(rows.where(~self.is_large) for rows in inputs))
-        many = steps(SizedKeys(self.columns, F.lit(True)), *(rows.where(self.is_large) for rows in inputs))
+        few = steps(replace(self, is_large=None), *(rows.where(~self.is_large) for rows in inputs))
+        many = steps(replace(self, is_large=F.lit(True)), *(rows.where(self.is_large) for rows in inputs))
         return few.unionByName(many)
 
     def in_one_shuffle(self, rows: DataFrame, transform: Transform) -> DataFrame:
@@ -106,13 +122,16 @@ def size_up(rows: DataFrame, keys: Sequence[str]) -> SizedKeys:
     return SizedKeys(tuple(keys), F.expr(f"{fingerprint} IN ({listed})") if found else None)
 
 
-def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def in_stretches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
     """Cut each key along ``order`` into task-sized pieces, which ``_stretch`` numbers in that order.
 
     The cuts follow the data, not the clock, so a burst is spread as evenly as a steady flow. Even rows
     that tie in ``order`` are parted, by the input partition they come from.
     """
-    ranged = rows.withColumn("_stretch", F.spark_partition_id()).repartitionByRange(*keys, *order, "_stretch")
+    marked, ranges = rows.withColumn("_stretch", F.spark_partition_id()), [*keys, *order, "_stretch"]
+    ranged = marked.repartitionByRange(tasks, *ranges) if tasks else marked.repartitionByRange(*ranges)
     return ranged.withColumn("_stretch", F.spark_partition_id())
 
 

@@ -13,6 +13,7 @@ from annalake.functions.calendar import BUSINESS_YEARS, Years
 from annalake.functions.keys import digest
 from annalake.legacy.activity import multiplied_activity
 from annalake.mart.measures import yearly_fact
+from annalake.ods.batches import read_batches
 from annalake.operators import sieve, skew
 from annalake.operators.versions import sparse_versions
 from annalake.plans.flows import ods_flow
@@ -156,3 +157,12 @@ def test_versions_shuffle_their_tracked_columns_once(spark):
     _, before_shuffle = physical_plan(versions).split("Exchange")
     assert "struct(" not in before_shuffle
     assert_rows(versions.select("value", "eff_dt"), [(None, days[0]), ("a", days[2])])
+
+
+def test_charging_usage_takes_more_tasks_for_more_records(spark, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
+    records = read_batches(spark, awkward, TRAFFIC, BUSINESS_YEARS).count()
+    charged = JOBS["asof_traffic_account"](spark, awkward)
+    sweeps = re.findall(r"hashpartitioning\(user_id#\w+, (?:_stretch#\d+, )?(\d+)\)", physical_plan(charged))
+    assert len(sweeps) >= 2 and sorted(map(int, sweeps))[-2] > records / 5
+    assert_matches_sql(charged, sql_of("asof_traffic_account"), awkward)
