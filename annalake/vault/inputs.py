@@ -39,14 +39,16 @@ def input_from_feed(table: VaultTable, raw_rows: DataFrame, years: Years) -> Tab
     """The same input, derived from the raw rows of the table's feed.
 
     Where the table goes on to group its input by the record key or a part of it, the rows are shuffled by
-    that part at once, so that the winners and the table share one shuffle.
+    that part at once, so that the winners and the table share one shuffle. A feed's clusters stay together
+    if none of them is too large for a task.
     """
     feed = table.feed
-    regroups_records = table.follows_records and table.keys_recur
-    if feed is MASTER or not (regroups_records or table.rule is Rule.EVENTS):
+    if feed is MASTER or not (table.follows_records or table.rule is Rule.EVENTS):
         return TableInput(common_input([table], raw_rows, years))
     batches = identified(in_batches(raw_rows, feed, years), feed)
-    keys = size_up(batches, feed.key if regroups_records else table.identity)
+    keys = size_up(batches, (feed.cluster or feed.key) if table.follows_records else table.identity)
+    if table.cluster and keys.is_large is not None:
+        keys = size_up(batches, feed.key)
     if not set(keys.columns) <= set(feed.key):
         return TableInput(_relevant_rows([table], batches), keys)
     return TableInput(keys.in_one_shuffle(batches, partial(_relevant_rows, [table])), keys.by_mark())

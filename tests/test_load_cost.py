@@ -166,3 +166,9 @@ def test_charging_usage_takes_more_tasks_for_more_records(spark, awkward, monkey
     sweeps = re.findall(r"hashpartitioning\(user_id#\w+, (?:_stretch#\d+, )?(\d+)\)", physical_plan(charged))
     assert len(sweeps) >= 2 and sorted(map(int, sweeps))[-2] > records / 5
     assert_matches_sql(charged, sql_of("asof_traffic_account"), awkward)
+
+
+@pytest.mark.parametrize("job", ["sat_traffic_prop", "sat_billing_prop"])
+def test_satellites_from_the_feeds_keep_a_subscriber_in_one_file(spark, regulars, tmp_path, many_partitions, job):
+    JOBS[job](spark, regulars, folder=str(tmp_path))
+    assert subscriber_stretches(tmp_path / job) == list(range(40))
