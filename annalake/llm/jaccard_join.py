@@ -172,7 +172,8 @@ def _at_least(share: Fraction, part: str, whole: str) -> str:
 
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     overlap = f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}"
-    prefix = f"slice(shared, 1, int(size(shared) - {overlap} + matches)) AS prefix"
+    # A set that shares too few shingles to link has no prefix. Spark may cut it before it filters such sets out.
+    prefix = f"slice(shared, 1, int(greatest(size(shared) - {overlap} + matches, 0))) AS prefix"
     return sets.selectExpr("node", "size", "matches", "bits", "more_bits", "bigint(size(shared)) AS n_shared", prefix)
 
 
