@@ -26,6 +26,15 @@ COUNTERS = 2**20
 # A word that occurs in more lines than this may be the mark of a large group of similar lines.
 CROWD = 200
 
+# Such a group has the word at nearly the same position in its prefixes. Fewer lines at one position need no leader.
+_FOLLOWERS = 16
+
+# A task shuffles every counter that it meets, and most partitions meet the same ones. So many are counted together.
+_PARTITIONS_PER_COUNT = 4
+
+# The few lines and documents that a step looks up are marked in this many 64-bit numbers, 1 MB for any corpus.
+_SIEVE_SLOTS = 2**17
+
 _LENGTH_CLASS = "int(log2({}))"
 
 # The bitmap says little about a long line. Its prefix is therefore a word longer, and a partner must share two.
@@ -92,8 +101,11 @@ def _first_lines(documents: DataFrame, least: Fraction, counters: int) -> DataFr
     settled = _verified(_leader_pairs(distinct, least, is_crowded), distinct, documents, least)
     marked = distinct.join(settled.withColumn("settled", F.lit(True)), "rank", "left")
     pairs = _candidate_pairs(marked, least, is_crowded).join(settled.toDF("later"), "later", "left_anti")
-    first = distinct.join(settled.union(_verified(pairs, distinct, documents, least)), "rank", "left_anti")
-    return first.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(line_no) AS first_lines"))
+    repeated = _places(distinct, settled.union(_verified(pairs, distinct, documents, least)))
+    repeated = repeated.selectExpr(*DOCUMENT_KEY, "line_no AS repeated")
+    listed = distinct.select(*DOCUMENT_KEY, "line_no").unionByName(repeated, allowMissingColumns=True)
+    first = "array_except(collect_list(line_no), collect_list(repeated)) AS first_lines"
+    return listed.groupBy(*DOCUMENT_KEY).agg(F.expr(first)).where("size(first_lines) > 0")
 
 
 def _hashed_lines(documents: DataFrame) -> DataFrame:
@@ -112,7 +124,8 @@ def _hashed_lines(documents: DataFrame) -> DataFrame:
 
 def _word_counts(lines: DataFrame, counters: int) -> DataFrame:
     """For the ``id`` of every counter, the ``count`` of the hashes that begin with it."""
-    ids = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"hash >>> {_uncounted_bits(counters)} AS id")
+    merged = lines.coalesce(max(1, lines.rdd.getNumPartitions() // _PARTITIONS_PER_COUNT))
+    ids = merged.selectExpr("explode(hashes) AS hash").selectExpr(f"hash >>> {_uncounted_bits(counters)} AS id")
     every = lines.sparkSession.range(counters).selectExpr("int(id) AS id")
     with setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
         return materialize(every.join(ids.groupBy("id").count().hint("shuffle_hash"), "id", "left").fillna(0))
@@ -160,8 +173,9 @@ def _leader_pairs(distinct: DataFrame, least: Fraction, is_crowded: str) -> Data
     indexed = f"slice(prefix, 1, {_spare('size', 2 * least / (1 + least))} + 1)"
     crowded = distinct.selectExpr("*", f"posexplode({indexed}) AS (position, word)").where(is_crowded)
     firsts = (F.min_by(name, "rank").alias(name) for name in ("rank", "size", "bitmap"))
-    leaders = materialize(crowded.groupBy("word", "position").agg(*firsts))
-    pairs = _filtered_join(crowded, leaders, least, "1", "a.rank > b.rank")
+    groups = crowded.groupBy("word", "position").agg(F.expr("count(*) AS members"), *firsts)
+    leaders = materialize(groups.where(f"members >= {_FOLLOWERS}").drop("members"))
+    pairs = _filtered_join(_sieved(crowded, leaders, "word"), leaders, least, "1", "a.rank > b.rank")
     return pairs.selectExpr("a.rank AS later", "b.rank AS earlier", "a.size + b.size AS sizes").distinct()
 
 
@@ -205,9 +219,9 @@ def _filtered_join(probes: DataFrame, index: DataFrame, least: Fraction, matches
 def _verified(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, least: Fraction) -> DataFrame:
     """The ``rank`` of each ``later`` line that truly matches the ``earlier`` line of one of its pairs."""
     pairs = materialize(pairs)
-    wanted = distinct.join(pairs.selectExpr("explode(array(later, earlier)) AS rank").distinct(), "rank")
-    wanted = wanted.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(rank, line_no)) AS wanted"))
-    holders = with_findings(documents.select("doc_id", "text"), wanted, "inner")
+    places = materialize(_places(distinct, pairs.selectExpr("explode(array(later, earlier)) AS rank")))
+    wanted = places.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(rank, line_no)) AS wanted"))
+    holders = with_findings(_sieved(documents.select("doc_id", "text"), places, "doc_id"), wanted, "inner")
     # The outer array makes sure that a text is split once, however many of its lines are wanted.
     picked = "lines -> transform(wanted, one -> (one.rank AS rank, lines[one.line_no] AS line))"
     found = holders.selectExpr(rf"inline(transform(array(split(document.text, '\n')), {picked})[0])")
@@ -217,6 +231,24 @@ def _verified(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, least
     return materialize(loaded.where(_suffices(common, "sizes", least)).selectExpr("later AS rank").distinct())
 
 
+def _places(distinct: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``rank``, the document and the ``line_no`` of each line whose rank is among ``ranks``."""
+    lines = _sieved(distinct.select("rank", *DOCUMENT_KEY, "line_no"), ranks, "rank")
+    return lines.join(ranks.distinct(), "rank")
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` shares a bit with one in ``wanted``. Equal keys do, and so do nulls.
+
+    The bits are a scalar subquery, so the other rows are dropped where they are read, and never shuffled.
+    """
+    slot, bit = f"(hash(bigint({key})) >>> 6) % {_SIEVE_SLOTS}", f"shiftleft(1L, hash(bigint({key})))"
+    empty = rows.sparkSession.range(_SIEVE_SLOTS, numPartitions=1).selectExpr("int(id) AS slot", "0L AS bits")
+    slots = empty.union(wanted.selectExpr(slot, bit)).groupBy("slot").agg(F.expr("bit_or(bits) AS bits"))
+    sieve = slots.selectExpr("sort_array(collect_list(struct(slot, bits))).bits").scalar()
+    return rows.where(F.get(sieve, F.expr(slot)).bitwiseAND(F.expr(bit)) != 0)
+
+
 def _uncounted_bits(counters: int) -> int:
     """How many bits of a 32-bit hash follow those that name its counter."""
     return 33 - counters.bit_length()
@@ -228,7 +260,7 @@ def _index_key(length_class: str) -> str:
 
 
 def _is_blank(line: str) -> str:
-    return f"btrim({line}, ' {''.join(_BLANKS)}') = ''"
+    return f"trim(LEADING ' {''.join(_BLANKS)}' FROM {line}) = ''"
 
 
 def _hashed_parts(line: str) -> str:

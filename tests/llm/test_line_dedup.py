@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from annalake.llm.corpus import setting
 from annalake.llm.line_dedup import drop_repeated_lines, line_dedup_report
 from tests.llm.support import bag, documents, edited, odd_documents, plan_of, prose, words_of
 
@@ -74,6 +75,24 @@ def test_a_large_group_needs_neither_all_its_pairs_nor_python(spark, written_ste
     assert not re.search("Python|Pandas|Arrow", plan_of(report) + "".join(plan for plan, *_ in written_steps))
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_verifying_a_few_lines_does_not_shuffle_all_texts(spark):
+    # Made up for the test: 64 MB of digests, which match nothing and hardly compress.
+    noise = "array_join(transform(sequence(1, 500), n -> sha2(concat(id, '-', n), 256)), '') AS text"
+    near = documents(spark, [(-1, "a b c d"), (2**40, "a b c d e"), (None, "a b c d e f")]).select("doc_id", "text")
+    table = spark.range(2000).selectExpr("id AS doc_id", noise).union(near)
+    before = shuffled_bytes(spark)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        report = line_dedup_report(table, counters=2**12)
+    assert shuffled_bytes(spark) - before < 32_000_000
+    assert bag(report.where("n_removed > 0")) == bag([(2**40, 1, 1, [0], ""), (None, 1, 1, [0], "")])
+
+
 def test_words_whose_hashes_end_alike_stay_different_words(spark):
     words = spark.range(300_000).selectExpr("concat('w', id) AS word", "xxhash64(word) & 4294967295 AS low_half")
     twins = words.groupBy("low_half").agg(F.min("word").alias("one"), F.max("word").alias("other"))
